@@ -1,0 +1,102 @@
+"""Reading times from text in whatever way it was written, without a list of formats."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordertrail.functions.text import matches
+from ordertrail.functions.times import ISO, MILLIS, PLAIN, from_second, parse_time
+from ordertrail.operators.columns import with_computed_once
+
+_MONTHS = "january february march april may june july august september october november december".split()
+_WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+
+
+def _any_word(names: list[str], *others: str) -> str:
+    return "(?<![a-z])(?:" + "|".join([*names, *(name[:3] for name in names), *others]) + ")(?![a-z])"
+
+
+_MONTH_NAME = _any_word(_MONTHS, "sept")
+_FILLER = _any_word(_WEEKDAYS, "tues", "thurs", "at", "on", "of", "t", "st", "nd", "rd", "th")
+_ZONE = r"(?: ?(?:z|utc|gmt|ist|bst|ces?t|[ecmp][sd]t)(?![a-z]))?(?: ?[+-]\d\d(?::?\d\d)?(?!\d))?(?: ?\([a-z ]+\))?"
+_CLOCK = (
+    r"(?<!\d)(\d\d?)(?::(\d\d?)(?::(\d\d?)(?:[.,]\d+)?)?(?![\d:])|(?= ?[ap]\.?m(?![a-z])))"
+    r"(?: ?([ap])\.?m(?![a-z])\.?)?" + _ZONE
+)
+_FIRST_TWO_DIGIT_YEAR_OF_1900S = 69
+
+
+def with_recovered_time(rows: DataFrame, text: str, name: str, day_first: bool = False) -> DataFrame:
+    """Add the time that column `text` spells, to the second, and the `reading` by which it was found.
+
+    The clock is taken out first; a zone after it is ignored, since the exports deal in wall-clock times.
+    What remains must be three numbers, or an English month name and two. Which number is which follows
+    from their size, and where that leaves a choice the month comes first unless `day_first` is set.
+    Ten or thirteen digits are seconds or milliseconds since 1970. Impossible dates give null.
+    """
+    # Most rows are in a standard form. They are settled by a cast and skip the regular expressions.
+    standard = with_computed_once(rows, "_standard", parse_time(text, PLAIN, MILLIS, ISO))
+    tidied = standard.withColumn("_text", _tidy(F.when(F.col("_standard").isNull(), F.col(text))))
+    cut = tidied.withColumns({"_clock": _clock_parts(F.col("_text")), "_date": F.regexp_replace("_text", _CLOCK, " ")})
+    words_known = matches(F.regexp_replace("_date", f"{_MONTH_NAME}|{_FILLER}", " "), r"[\d ,./:'-]*")
+    split = cut.withColumns(
+        {
+            "_months": F.regexp_extract_all("_date", F.lit(_MONTH_NAME), 0),
+            "_numbers": F.when(words_known, F.regexp_extract_all("_date", F.lit(r"\d+"), 0)),
+        }
+    )
+    dated = with_computed_once(split, "_day", _date_parts(F.col("_months"), F.col("_numbers"), day_first))
+
+    is_real = F.col("_day.year").between(1, 9999) & (F.col("_clock.second") < 60)
+    parts = ["_day.year", "_day.month", "_day.day", "_clock.hour", "_clock.minute", "_clock.second"]
+    spelled = F.when(is_real, F.try_make_timestamp_ntz(*parts))
+    counted = F.when(matches("_text", r"\d{10}(\d{3})?"), from_second(F.substring("_text", 1, 10).try_cast("bigint")))
+    timed = dated.withColumn(name, F.coalesce("_standard", spelled, counted))
+    reading = (
+        F.when(F.col(text).isNull(), "missing")
+        .when(F.col(name).isNull(), "unreadable")
+        .when(F.col("_standard").isNotNull(), "year_first")
+        .otherwise(F.coalesce("_day.reading", F.lit("epoch")))
+    )
+    return timed.select(*rows.columns, name, reading.alias("reading"))
+
+
+def _tidy(text: Column) -> Column:
+    """Lower case, single spaces, and separators put into all-digit dates such as `20260105T133700`."""
+    text = F.trim(F.regexp_replace(F.lower(text), r"[\s  ]+", " "))
+    text = F.regexp_replace(text, r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
+    return F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(?!\d)", "$1-$2-$3")
+
+
+def _clock_parts(text: Column) -> Column:
+    """Hour, minute and second; midnight if the text has no clock."""
+    hour, minute, second = (F.coalesce(F.regexp_extract(text, _CLOCK, n).try_cast("int"), F.lit(0)) for n in (1, 2, 3))
+    half_of_day = F.regexp_extract(text, _CLOCK, 4)
+    on_24_hours = F.when(half_of_day == "", hour).when(hour <= 12, hour % 12 + (half_of_day == "p").cast("int") * 12)
+    parts = F.struct(on_24_hours.alias("hour"), minute.alias("minute"), second.alias("second"))
+    return F.when(F.regexp_count(text, F.lit(_CLOCK)) <= 1, parts)
+
+
+def _date_parts(months: Column, numbers: Column, day_first: bool) -> Column:
+    texts = [F.get(numbers, place) for place in range(3)]
+    first, second, third = values = [text.try_cast("int") for text in texts]
+    month = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.substring(F.get(months, 0), 1, 3)).cast("int")
+
+    def read(reading: str, year_at: int, month: Column, day: Column) -> Column:
+        century = F.when(values[year_at] < _FIRST_TWO_DIGIT_YEAR_OF_1900S, 2000).otherwise(1900)
+        digits = F.length(texts[year_at])
+        year = F.when(digits == 4, values[year_at]).when(digits == 2, century + values[year_at])
+        return F.struct(F.lit(reading).alias("reading"), year.alias("year"), month.alias("month"), day.alias("day"))
+
+    is_named = (F.size(months) == 1) & (F.size(numbers) == 2)
+    is_numeric = (F.size(months) == 0) & (F.size(numbers) == 3)
+    starts_with_year = (F.length(texts[0]) > 2) | (first > 31)
+    starts_with_day = (first > 12) | (F.lit(day_first) & (second <= 12))
+    return (
+        F.when(is_named & starts_with_year, read("named_month", 0, month, second))
+        .when(is_named, read("named_month", 1, month, first))
+        .when(is_numeric & starts_with_year, read("year_first", 0, second, third))
+        .when(is_numeric & starts_with_day, read("day_first", 2, second, first))
+        .when(is_numeric, read("month_first", 2, first, second))
+    )
