@@ -24,6 +24,7 @@ _SHARED_VIEWS = {
     "funnel_by_order": "ordertrail.plans",
     "order_items": "ordertrail.plans",
     "bill_amount": "ordertrail.plans",
+    "combine_date_time": "ordertrail.plans",
 }
 
 

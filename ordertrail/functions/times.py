@@ -114,7 +114,7 @@ def from_second(second: Column | str) -> Column:
 
 def seconds(count: int) -> Column:
     """A constant interval."""
-    return F.make_dt_interval(secs=F.lit(count))
+    return F.expr(f"INTERVAL '{count:d}' SECOND")
 
 
 def slot(second: Column | str, width: int) -> Column:

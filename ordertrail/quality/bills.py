@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.cleaning import app_orders, first_bills
 from ordertrail.schemas import BILLS, MONEY, MONEY_TOTAL
 
+AMOUNT_COLUMNS = [name for name, kind in BILLS.types.items() if kind == MONEY]
+
+
+def amount_due() -> Column:
+    """What a bill's parts add up to; null if one is missing."""
+    charges = ("total_packing_charge", "total_delivery_charge", "total_convinience_charge", "total_tax")
+    return sum(map(F.col, charges), F.col("total_item_price_after_discount") - F.col("total_cart_discount"))
+
 
 def failed_bill_rules(bills: DataFrame) -> DataFrame:
     """One row per order and rule whose stated amount is missing, cannot be checked or is not as expected."""
-    charges = ("total_packing_charge", "total_delivery_charge", "total_convinience_charge", "total_tax")
-    after_discounts = F.col("total_item_price_after_discount") - F.col("total_cart_discount")
     rules = {
         "item_price": ("total_item_price_after_discount", F.col("total_item_cost_price") - F.col("total_menu_discount")),
         "coupon": ("coupon_value", F.col("total_cart_discount")),
-        "amount_paid": ("amount_paid_by_customer", sum(map(F.col, charges), after_discounts)),
+        "amount_paid": ("amount_paid_by_customer", amount_due()),
     }
     checks = [
         F.struct(F.lit(name).alias("rule_name"), F.col(stated).alias("stated"), expected.cast(MONEY_TOTAL).alias("expected"))
         for name, (stated, expected) in rules.items()
     ]
     return (
-        first_bills(bills, *[name for name, kind in BILLS.types.items() if kind == MONEY])
+        first_bills(bills, *AMOUNT_COLUMNS)
         .select("order_id", F.inline(F.array(*checks)))
         .withColumn("difference", (F.col("stated") - F.col("expected")).cast(MONEY_TOTAL))
         .where(~F.col("difference").eqNullSafe(0))

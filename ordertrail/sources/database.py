@@ -6,7 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
-from datetime import datetime
+from datetime import date, datetime
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -95,7 +95,7 @@ class Database:
         last_day = self.scalar(f"SELECT MAX({day}) {timed}")
         if last_day is None:
             return None
-        last_clock = self.scalar(f"SELECT MAX({clock}) {timed} AND {day} = (SELECT MAX({day}) {timed})")
+        last_clock = self.scalar(f"SELECT MAX({clock}) {timed} AND {day} = '{date.fromisoformat(last_day)}'")
         return datetime.fromisoformat(f"{last_day} {last_clock}")
 
 

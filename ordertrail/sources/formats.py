@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.csv_fields import NULL_TOKENS
 from ordertrail.operators.columns import conform, no_rows, trim_headers
-from ordertrail.schemas import PROVENANCE, ExportKind, Field, require_columns
+from ordertrail.schemas import PROVENANCE, STORE_ALIASES, ExportKind, Field, require_columns
 from ordertrail.sources.landing import Export, list_exports
 from ordertrail.sources.lines import read_lines
 from ordertrail.sources.records import align_records, file_headers, require_headers
@@ -62,7 +62,7 @@ class CsvFormat:
 
 @dataclass(frozen=True)
 class ParquetFormat:
-    """Parquet files with the columns of the raw tables. Their `seq` column gives the order of records."""
+    """Parquet files with the columns of the raw tables. `seq` orders the records of all but the alias list."""
 
     extension: ClassVar[str] = "parquet"
 
@@ -70,7 +70,8 @@ class ParquetFormat:
         if not exports:
             return Scan(no_rows(spark, _record_types(fields)))
         rows = trim_headers(spark.read.parquet(*[literal_path(e.path) for e in exports], mergeSchema=True))
-        require_columns(_describe(exports), rows.columns, ["seq", *(field.name for field in fields if field.required)])
+        order = [] if fields == STORE_ALIASES.fields else ["seq"]
+        require_columns(_describe(exports), rows.columns, [*order, *(field.name for field in fields if field.required)])
         return Scan(conform(rows, _record_types(fields)))
 
 
