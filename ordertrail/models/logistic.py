@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 _SCORE_BINS = 1000
 
+# Before seeing data, one deviation of a feature is expected to move the log odds by about a half. A prior,
+# unlike a fixed penalty, steadies small samples without biasing large ones.
+_PRIOR_PRECISION = 4.0
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -23,12 +27,12 @@ class LogisticModel:
         return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_logistic(
-    cases: DataFrame, features: Sequence[str], label: str, weight: Column | None = None, penalty: float = 0.01
-) -> LogisticModel:
+def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, weight: Column | None = None) -> LogisticModel:
     """Fit the chance that the boolean `label` is true. Without both outcomes there is nothing to learn from."""
-    if cases.select(label).distinct().count() < 2:
+    outcomes = dict(cases.groupBy(label).count().collect())
+    if len(outcomes) < 2:
         return LogisticModel(0.0, {})
+    penalty = _PRIOR_PRECISION / sum(outcomes.values())
     numbers = cases.select(
         *features, F.col(label).cast("double").alias("label"), (F.lit(1.0) if weight is None else weight).alias("weight")
     )

@@ -46,7 +46,7 @@ def estimate_uplift(
     propensity = fit_logistic(past, SNAPSHOT_FEATURES, "with_coupon").probability()
     weight = 1 / F.greatest(F.when(with_coupon, propensity).otherwise(1 - propensity), F.lit(_PROPENSITY_MARGIN))
     chances = {
-        name: fit_logistic(past.where(group), SNAPSHOT_FEATURES, "reordered", weight, penalty=0.05).probability()
+        name: fit_logistic(past.where(group), SNAPSHOT_FEATURES, "reordered", weight).probability()
         for name, group in {"chance_with_coupon": with_coupon, "chance_without": ~with_coupon}.items()
     }
 

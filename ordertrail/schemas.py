@@ -44,10 +44,11 @@ class Field:
 
 @dataclass(frozen=True)
 class ExportKind:
-    """One of the platform's exports. `stem` is the pattern of its file names, without the extension."""
+    """One of the platform's exports: the pattern of its file names, less the extension, and its raw table."""
 
     name: str
     stem: str
+    table: str
     fields: tuple[Field, ...]
 
     @property
@@ -64,9 +65,10 @@ class ExportKind:
 
 # File names and headers as the ordering platform writes them, misspellings included.
 EVENTS = ExportKind(
-    "events",
-    "funnelanalysis*",
-    (
+    name="events",
+    stem="funnelanalysis*",
+    table="funnel_events",
+    fields=(
         Field("action", "Action", required=True),
         Field("event_ts", "Timestamp", required=True),
         Field("customer_number", "Customer Number", required=True),
@@ -76,9 +78,10 @@ EVENTS = ExportKind(
 )
 
 BILLS = ExportKind(
-    "bills",
-    "response_*",
-    (
+    name="bills",
+    stem="response_*",
+    table="bills",
+    fields=(
         Field("order_id", "Order ID", required=True),
         Field("restaurant_name", "Restaurant Name"),
         Field("shop_id", "Shop ID"),
@@ -106,9 +109,10 @@ BILLS = ExportKind(
 )
 
 POS = ExportKind(
-    "pos",
-    "data*",
-    (
+    name="pos",
+    stem="data*",
+    table="pos_lines",
+    fields=(
         Field("pos_order_id", "Pos_Order_ID", required=True),
         Field("created", "Created", required=True),
         Field("item_name", "Item_Name", required=True),
@@ -120,15 +124,17 @@ POS = ExportKind(
 )
 
 SHOPS = ExportKind(
-    "shops",
-    "shops",
-    (Field("gfid", "GFID", required=True), Field("store_name", "Store name", required=True)),
+    name="shops",
+    stem="shops",
+    table="shops",
+    fields=(Field("gfid", "GFID", required=True), Field("store_name", "Store name", required=True)),
 )
 
 STORE_ALIASES = ExportKind(
-    "store_aliases",
-    "store_aliases",
-    (Field("spelling", "Spelling", required=True), Field("store_name", "Store name", required=True)),
+    name="store_aliases",
+    stem="store_aliases",
+    table="store_aliases",
+    fields=(Field("spelling", "Spelling", required=True), Field("store_name", "Store name", required=True)),
 )
 
 # The exports that arrive day after day, as opposed to the two hand-kept lists.
