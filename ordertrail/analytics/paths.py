@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.analytics.sessions import SESSION_GAP
-from ordertrail.functions.stages import ORDER, STAGES, is_action, is_stage, stage_name, stage_number
+from ordertrail.functions.stages import ORDER, STAGES, is_stage, stage_name, stage_number
 from ordertrail.functions.times import DAY, HOUR, slot
 from ordertrail.operators.cleaning import customer_events, once_each, shop_events
 from ordertrail.operators.sequences import with_neighbours, with_next_within
@@ -51,39 +51,42 @@ def order_probabilities(events: DataFrame) -> DataFrame:
     """
     journey = Window.partitionBy("customer", "shop_id", slot("second", DAY)).orderBy("second", "seq")
     steps = once_each(shop_events(events.where(is_stage())))
-    moves = steps.withColumn("to", F.lead("action", 1, _LEAVE).over(journey)).where(~is_action(ORDER))
-    chains = moves.groupBy("shop_id").agg(
-        F.array(*[F.count_if(is_action(start)) for start in _BROWSING]).alias("moves"),
-        *[
-            F.count_if(is_action(start) & (F.col("to") == end)).cast("double").alias(f"{start}>{end}")
-            for start in _BROWSING
-            for end in (*STAGES, _LEAVE)
-        ],
+    move = F.concat_ws("_to_", "action", F.lead("action", 1, _LEAVE).over(journey))
+    ends = (*STAGES, _LEAVE)
+    chains = (
+        steps.select("shop_id", move.alias("move"), F.lit(1.0).alias("weight"))
+        .groupBy("shop_id")
+        .pivot("move", [f"{start}_to_{end}" for start in _BROWSING for end in ends])
+        .sum("weight")
+        .fillna(0.0)
+        .withColumns({f"{start}_moves": F.expr(_total_weight(start, ends)) for start in _BROWSING})
     )
     for position, stage in enumerate(_BROWSING):
-        chains = _bypass(chains, stage, ends=(*STAGES[position + 1 :], _LEAVE))
+        chains = _bypass(chains, stage, ends[position + 1 :])
+    rows = [
+        f"'{start}', bigint({start}_moves), try_divide({start}_to_{ORDER}, {_total_weight(start, (ORDER, _LEAVE))})"
+        for start in _BROWSING
+    ]
+    per_stage = f"stack({len(rows)}, {', '.join(rows)}) AS (action, moves, order_probability)"
+    return chains.selectExpr("shop_id", per_stage).where("moves > 0")
 
-    def chance(start: str) -> Column:
-        to_order, to_leave = F.col(f"{start}>{ORDER}"), F.col(f"{start}>{_LEAVE}")
-        return F.try_divide(to_order, to_order + to_leave)
 
-    cells = [cell for n, start in enumerate(_BROWSING) for cell in (F.lit(start), F.col("moves")[n], chance(start))]
-    rows = F.stack(F.lit(len(_BROWSING)), *cells).alias("action", "moves", "order_probability")
-    return chains.select("shop_id", rows).where(F.col("moves") > 0)
+def _total_weight(start: str, ends: tuple[str, ...]) -> str:
+    return " + ".join(f"{start}_to_{end}" for end in ends)
 
 
 def _bypass(chains: DataFrame, stage: str, ends: tuple[str, ...]) -> DataFrame:
     """Send the weight of every move into `stage` straight on to where the chain goes from there.
 
     With all stages bypassed only ordering and leaving remain, which solves the chain exactly: there is no
-    iteration, and no subtraction that could turn an impossible order into a rounding error.
+    iteration, and no subtraction that could turn an impossible order into a tiny chance.
     """
-    leaving = sum(F.col(f"{stage}>{end}") for end in ends)
-    onward = {end: F.coalesce(F.try_divide(F.col(f"{stage}>{end}"), leaving), F.lit(0.0)) for end in ends}
-    return chains.withColumns(onward).withColumns(
-        {
-            f"{start}>{end}": F.col(f"{start}>{end}") + F.col(f"{start}>{stage}") * F.col(end)
-            for start in _BROWSING
-            for end in ends
-        }
-    )
+    shares = {f"on_to_{end}": f"nvl(try_divide({stage}_to_{end}, {_total_weight(stage, ends)}), 0)" for end in ends}
+    weights = {
+        f"{start}_to_{end}": f"{start}_to_{end} + {start}_to_{stage} * on_to_{end}"
+        for start in _BROWSING
+        for end in ends
+    }
+    for formulas in (shares, weights):
+        chains = chains.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+    return chains

@@ -11,6 +11,7 @@ from ordertrail.functions.stages import stage_number
 from ordertrail.functions.times import DAY, MINUTE, date_of, from_second, slot
 from ordertrail.operators.cleaning import EVENT_IDENTITY, customer_events
 from ordertrail.operators.sequences import in_overlapping_blocks
+from ordertrail.workspace import materialize
 
 SESSION_GAP = 30 * MINUTE
 
@@ -25,22 +26,31 @@ def sessions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
     Events in the same slot of `max_gap` seconds are always in the same session. So it is the slots that are
     put in order, and the busiest customer has no more of them than the calendar allows.
     """
-    slotted = _distinct_events(events).withColumn("slot", slot("second", max_gap))
-    slots = slotted.groupBy("customer", "slot").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    per_shop = materialize(
+        _distinct_events(events)
+        .groupBy("customer", slot("second", max_gap).alias("slot"), "shop_id")
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.count("*").alias("events"),
+            F.max(stage_number()).alias("stage"),
+        )
+    )
+    slots = per_shop.groupBy("customer", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("customer").orderBy("slot")
     starts_session = F.coalesce(F.col("first") - F.lag("last").over(in_order) > max_gap, F.lit(True))
     numbered = slots.withColumn("starts_session", starts_session).select(
         "customer", "slot", F.count_if("starts_session").over(in_order).alias("session_no")
     )
     return (
-        slotted.join(numbered, ["customer", "slot"])
+        per_shop.join(numbered, ["customer", "slot"])
         .groupBy("customer", "session_no")
         .agg(
-            from_second(F.min("second")).alias("start_time"),
-            from_second(F.max("second")).alias("end_time"),
-            F.count("*").alias("event_count"),
+            from_second(F.min("first")).alias("start_time"),
+            from_second(F.max("last")).alias("end_time"),
+            F.sum("events").alias("event_count"),
             F.count_distinct("shop_id").alias("shop_count"),
-            F.max(stage_number()).alias("deepest_stage"),
+            F.max("stage").alias("deepest_stage"),
         )
     )
 

@@ -21,8 +21,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (
     if len(others) == 1 and others == list(order_by):
         return rows.groupBy(*keys).agg(F.min(others[0]).alias(others[0])).select(*rows.columns)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    firsts = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return firsts.select(*keys, "_first.*").select(*rows.columns)
+    # This aggregate sorts by its keys. Leading with their hash spares comparing several texts per pair of rows.
+    grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    firsts = rows.groupBy(*grouping).agg(F.min_by(F.struct(*others), order).alias("_first"))
+    return firsts.selectExpr(*[f"`{name}`" if name in keys else f"_first.`{name}`" for name in rows.columns])
 
 
 def record_columns(rows: DataFrame) -> list[str]:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ordertrail.operators.joins import lookup_join
 from ordertrail.workspace import materialize
 
-_MOST_BROADCAST_NODES = 200_000
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 10
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -69,11 +68,10 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("label"))
 
-    lower_end = F.when(drawn("a") < drawn("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("label"))
-    return materialize(ends.groupBy("node").agg(F.min_by("label", drawn("label")).alias("label")))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(drawn("a"), drawn("b")).alias("lowest"))
+    return ends.groupBy("node").agg(F.min("lowest")["label"].alias("label"))
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -92,22 +90,21 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     )
     spread = F.when(F.col("outgoing").isNull(), even_share).otherwise((1 - damping) * even_share)
     to_everyone = nodes.toDF("source").join(outgoing, "source", "left").select("source", spread.alias("share"))
+    # The extra node moves as all nodes together do. In an array, its null id joins like any other.
     moves = materialize(
         along_edges.unionByName(to_everyone, allowMissingColumns=True)
         .groupingSets([["source", "target"], ["target"]], "source", "target")
         .agg(F.sum("share").alias("share"))
+        .select(F.array("source").alias("source"), F.array("target").alias("target"), "share")
     )
 
-    everyone = F.lit(None).cast(nodes.schema["node"].dataType)
-    amounts = nodes.sparkSession.range(1).select(everyone.alias("node"), F.lit(even_share).alias("amount"))
+    everyone = F.array(F.lit(None).cast(nodes.schema["node"].dataType))
+    amounts = nodes.sparkSession.range(1).select(everyone.alias("source"), F.lit(even_share).alias("amount"))
+    inflow = F.sum(F.col("amount") * F.col("share"))
     for iteration in range(1, iterations + 1):
-        known = F.broadcast(amounts) if size <= _MOST_BROADCAST_NODES else amounts
-        amounts = (
-            moves.join(known, F.col("source").eqNullSafe(F.col("node")))
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
-        )
+        amounts = moves.join(amounts, "source").groupBy("target").agg(inflow).toDF("source", "amount")
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
             amounts = materialize(amounts)
-    base = amounts.where(F.col("node").isNull()).agg(F.sum("amount")).scalar()
-    return nodes.join(amounts, "node", "left").select("node", (F.coalesce("amount", F.lit(0.0)) + base).alias("score"))
+    amounts = amounts.select(F.get("source", 0).alias("node"), "amount")
+    score = F.coalesce("amount", F.lit(0.0)) + amounts.where(F.col("node").isNull()).agg(F.sum("amount")).scalar()
+    return nodes.join(amounts, "node", "left").select("node", score.alias("score"))

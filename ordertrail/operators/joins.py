@@ -31,8 +31,10 @@ def lookup_join(
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins, without a hot task.
 
-    A lookup that passes the size check is broadcast. Otherwise the keys of `rows` are counted, the rows of
-    each hot key are spread over as many salts as they need, and only those keys' lookup rows are copied.
+    A lookup that passes the size check is broadcast, and `rows` that pass it are too few to be hot. Otherwise
+    the keys of `rows` are counted, the rows of each hot key are spread over as many salts as they need, and
+    only those keys' lookup rows are copied.
+
     Adaptive execution cannot be relied on for this: it does not split a join whose other side is an
     aggregate on the join key, which most lookups are.
 
@@ -43,6 +45,8 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
 
     hot_keys = F.broadcast(_salts_per_hot_key(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))

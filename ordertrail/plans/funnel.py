@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.functions.free_form_times import parse_free_form
 from ordertrail.functions.stages import ORDER, is_action
 from ordertrail.functions.text import clean_phone, cut_at_comma
 from ordertrail.functions.times import date_and_time, parse_time
@@ -67,7 +68,8 @@ def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:
     if rules.actions is not None:
         events = events.where(F.col("action").isin(*rules.actions))
     text = cut_at_comma("event_ts") if rules.cut_time_at_comma else F.col("event_ts")
-    timed = with_computed_once(events, "event_time", parse_time(text, *rules.time_patterns))
+    moment = parse_time(text, *rules.time_patterns) if rules.time_patterns else parse_free_form(text)
+    timed = with_computed_once(events, "event_time", moment)
     if rules.drop_untimed:
         timed = timed.dropna(subset=["event_time"])
     cleaned = timed.withColumns({**date_and_time("event_time"), "customer_number": clean_phone("customer_number")})

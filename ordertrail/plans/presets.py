@@ -44,7 +44,7 @@ class FunnelRules:
 
     Attributes:
         actions: The actions to keep; none keeps all.
-        time_patterns: The formats in which an event's time may be written.
+        time_patterns: The formats in which an event's time may be written; none accepts any readable one.
         cut_time_at_comma: Ignore whatever follows a comma in the time.
         drop_untimed: Leave out events with an unreadable time instead of storing them without one.
         shop_key: Find an event's shop by its `shop_id` or by its `store_name`.
@@ -54,7 +54,7 @@ class FunnelRules:
 
     grain: Grain
     actions: tuple[str, ...] | None = STAGES
-    time_patterns: tuple[str, ...] = tuple(KNOWN_FORMATS.values())
+    time_patterns: tuple[str, ...] | None = tuple(KNOWN_FORMATS.values())
     cut_time_at_comma: bool = False
     drop_untimed: bool = False
     shop_key: str = "shop_id"

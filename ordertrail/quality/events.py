@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.functions.free_form_times import parse_free_form
 from ordertrail.functions.stages import ORDER, is_action, is_stage, stage_number
 from ordertrail.functions.text import clean_phone
 from ordertrail.functions.times import KNOWN_FORMATS, event_time, has_shape, parse_time
@@ -41,6 +42,21 @@ def time_formats_per_file(events: DataFrame) -> DataFrame:
     )
 
 
+def recover_times(events: DataFrame, day_first: bool = False) -> DataFrame:
+    """Each event's time, read without a list of formats. `recovered` ones are lost to the standard load."""
+    outcome = (
+        F.when(F.col("event_ts").isNull(), "missing")
+        .when(F.col("standard").isNotNull(), "standard")
+        .when(F.col("event_time").isNotNull(), "recovered")
+        .otherwise("unreadable")
+    )
+    return (
+        events.withColumn("standard", event_time())
+        .withColumn("event_time", F.coalesce("standard", parse_free_form("event_ts", day_first)))
+        .select("seq", "file_name", "event_ts", "event_time", outcome.alias("outcome"))
+    )
+
+
 def unlisted_values(events: DataFrame, shops: DataFrame, aliases: DataFrame) -> DataFrame:
     """The shop ids and corrected store names that the shop list lacks, with the distinct events they cost.
 

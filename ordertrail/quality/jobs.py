@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
-from ordertrail.operators.free_form_times import with_recovered_time
 from ordertrail.quality import bills, events, landing, loads
 from ordertrail.sinks.files import publish
 from ordertrail.sources.tables import read_table, read_tables
@@ -29,9 +28,8 @@ def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each event's time from text in any format, and say how it was read."""
-    raw = read_table(spark, data_dir, "funnel_events").select("seq", "file_name", "event_ts")
-    return with_recovered_time(raw, "event_ts", "event_time")
+    """Recover each event's time from text in any format, marking those that the standard load would drop."""
+    return events.recover_times(read_table(spark, data_dir, "funnel_events"))
 
 
 def unmapped_events_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
+    # Noting the Python call site of every expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

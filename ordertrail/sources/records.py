@@ -16,7 +16,7 @@ from ordertrail.functions.money import parse_amount
 from ordertrail.functions.times import ISO, parse_time
 from ordertrail.operators.dedup import keep_first
 from ordertrail.operators.joins import lookup_join
-from ordertrail.schemas import MONEY, PROVENANCE, TIMESTAMP, Field, require_columns
+from ordertrail.schemas import MONEY, PROVENANCE, TEXT, TIMESTAMP, Field, require_columns
 from ordertrail.workspace import materialize
 
 
@@ -60,13 +60,16 @@ def align_records(
     lines: DataFrame, headers: DataFrame, fields: Sequence[Field], null_tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """One typed column per field, and `rejected_line`: the text of a rejected record, else null."""
-    positions = {f"_at_{field.name}": F.array_position("header", field.header).cast("int") - 1 for field in fields}
-    texts = split_records(lines, headers.withColumns(positions)).select(
-        *PROVENANCE,
-        F.when(F.col("rejected"), F.col("line_text")).alias("rejected_line"),
-        *[field_value(F.get("fields", f"_at_{field.name}"), null_tokens).alias(field.name) for field in fields],
+    wanted = F.lit([field.header for field in fields])
+    positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    values = F.transform("positions", lambda position: field_value(F.get("fields", position), null_tokens))
+    rejected_line = F.when(F.col("rejected"), F.col("line_text")).alias("rejected_line")
+    return (
+        split_records(lines, headers.withColumn("positions", positions))
+        .select(*PROVENANCE, rejected_line, values.alias("texts"))
+        .selectExpr(*PROVENANCE, "rejected_line", *[f"texts[{at}] AS {field.name}" for at, field in enumerate(fields)])
+        .withColumns({field.name: _typed(field) for field in fields if field.type != TEXT})
     )
-    return texts.withColumns({field.name: _typed(field) for field in fields})
 
 
 def _typed(field: Field) -> Column:

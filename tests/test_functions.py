@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ordertrail.functions import csv_fields, money, stages, text, times
-from ordertrail.operators.free_form_times import with_recovered_time
+from ordertrail.functions.free_form_times import parse_free_form
 from tests.compare import rows_of
 from tests.rows import at
 
@@ -103,11 +103,6 @@ def test_only_a_quote_that_opens_a_field_carries_a_record_on(spark):
     check(spark, csv_fields.ends_inside_quotes, {'a,"b': True, 'a,"b""': True, 'a,9" tray': False, '"a","b"': False})
 
 
-def recovered(spark, texts: list, **options) -> dict:
-    rows = rows_of(with_recovered_time(values_frame(spark, texts), "x", "moment", **options))
-    return {spelled: (moment, reading) for spelled, moment, reading in rows}
-
-
 @pytest.mark.parametrize(
     "spelling",
     [
@@ -129,21 +124,19 @@ def test_free_form_times_survive_a_round_trip(spark, with_daylight_saving, spell
     draw = random.Random(spelling)
     moments = [at("2026-03-08 02:30"), at("2026-01-01"), at("2026-12-31 12:00")]
     moments += [datetime(1990, 1, 1) + timedelta(seconds=draw.randrange(2 * 10**9)) for _ in range(200)]
-    expected = {moment.strftime(spelling): moment for moment in moments}
-    assert {spelled: moment for spelled, (moment, _) in recovered(spark, list(expected)).items()} == expected
+    check(spark, parse_free_form, {moment.strftime(spelling): moment for moment in moments})
 
 
-def test_free_form_times_say_how_they_were_read(spark):
+def test_free_form_times_put_the_month_first_when_in_doubt_and_invent_nothing(spark):
     junk = ["", "########", "Invalid date", ",417", "2026-02-30", "31/31/2026", "0000-00-00 00:00:00", "10:30"]
     junk += ["2026-01-05 25:00", "2026-01-05 10:00:60", "1/2/2026 13:00 pm", "order 1 of 2 2026", "1/2/2026 1:00 2:00"]
     cases = {
-        "03/04/2026": (at("2026-03-04"), "month_first"),
-        "13.04.2026 7:05": (at("2026-04-13 07:05"), "day_first"),
-        "1st of Sept '26, 5 p.m.": (at("2026-09-01 17:00"), "named_month"),
-        "20260105": (at("2026-01-05"), "year_first"),
-        "1767607200123": (at("2026-01-05 10:00"), "epoch"),
-        None: (None, "missing"),
-        **dict.fromkeys(junk, (None, "unreadable")),
+        "03/04/2026": at("2026-03-04"),
+        "13.04.2026 7:05": at("2026-04-13 07:05"),
+        "1st of Sept '26, 5 p.m.": at("2026-09-01 17:00"),
+        "20260105": at("2026-01-05"),
+        "1767607200123": at("2026-01-05 10:00"),
+        **dict.fromkeys([*junk, None]),
     }
-    assert recovered(spark, list(cases)) == cases
-    assert recovered(spark, ["03/04/2026"], day_first=True) == {"03/04/2026": (at("2026-04-03"), "day_first")}
+    check(spark, parse_free_form, cases)
+    check(spark, lambda value: parse_free_form(value, day_first=True), {"03/04/2026": at("2026-04-03")})
