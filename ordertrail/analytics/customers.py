@@ -60,7 +60,8 @@ def retention_cohorts(bills: DataFrame) -> DataFrame:
 
 def rfm_scores(bills: DataFrame) -> DataFrame:
     """Each buyer's recency, frequency and spend, and for each the fifth of all buyers that they fall in."""
-    buyers = customer_orders(bills, PAID).groupBy("customer").agg(
+    orders = customer_orders(bills, PAID)
+    buyers = orders.groupBy("customer").agg(
         F.max("created").cast("date").alias("last_order"), F.count("*").alias("order_count"), total(PAID).alias("paid")
     )
     measures = {

@@ -60,11 +60,10 @@ def order_value_quantiles(bills: DataFrame) -> DataFrame:
     """The approximate median, 90th and 99th percentile of what each shop's orders cost."""
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(PAID, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
-        first_bills(bills, "shop_id", PAID)
-        .dropna(subset=[PAID])
-        .groupBy("shop_id")
-        .agg(F.count("*").alias("order_count"), *[quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents)])
+    orders = first_bills(bills, "shop_id", PAID).dropna(subset=[PAID])
+    return orders.groupBy("shop_id").agg(
+        F.count("*").alias("order_count"),
+        *[quantiles[place].alias(f"p{percent}") for place, percent in enumerate(percents)],
     )
 
 

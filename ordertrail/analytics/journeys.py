@@ -23,6 +23,8 @@ from ordertrail.operators.dedup import keep_first
 from ordertrail.operators.sequences import in_overlapping_blocks
 from ordertrail.operators.shops import listed_shops
 
+CART_OUTCOMES = ("ordered", "recovered", "elsewhere", "abandoned")
+
 
 def _per_journey(events: DataFrame) -> GroupedData:
     return shop_events(events).groupBy("customer", "shop_id", date_of("second").alias("date"))
@@ -61,9 +63,10 @@ def ordered_steps(events: DataFrame) -> DataFrame:
 
     journeys = _per_journey(events).agg(F.sort_array(F.collect_set(moment)).alias("moments"))
     progress = journeys.select("date", F.aggregate("moments", F.lit(0), advance).alias("reached"))
+    steps = enumerate(STAGE_LABELS.values(), 1)
     return progress.groupBy("date").agg(
         F.count("*").alias("journeys"),
-        *[F.count_if(F.col("reached") >= n).alias(f"reached_{label}") for n, label in enumerate(STAGE_LABELS.values(), 1)],
+        *[F.count_if(F.col("reached") >= step).alias(f"reached_{label}") for step, label in steps],
     )
 
 
@@ -96,7 +99,8 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
             F.max(_second_of(ORDER)).alias("last_order"),
         )
     )
-    later_hours = Window.partitionBy("customer", "shop_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = Window.partitionBy("customer", "shop_id").orderBy(F.desc("hour"))
+    later_hours = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     order_here = F.when(last_order >= cart, last_order).otherwise(F.min(first_order).over(later_hours))
     days = (
         hours.withColumn("wait", order_here - cart)
@@ -124,10 +128,7 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .where(today & cart.isNotNull())
         .groupBy("shop_id")
-        .agg(
-            F.count("*").alias("carts"),
-            *[F.count_if(F.col("outcome") == name).alias(name) for name in ("ordered", "recovered", "elsewhere", "abandoned")],
-        )
+        .agg(F.count("*").alias("carts"), *[F.count_if(F.col("outcome") == name).alias(name) for name in CART_OUTCOMES])
     )
 
 
@@ -144,7 +145,9 @@ def conversion_drops(
         .agg(F.count("*").alias("checkouts"), F.count_if("ordered").alias("converted"))
     )
     before = Window.partitionBy("shop_id").orderBy(F.unix_date("date")).rangeBetween(-base_days, -1)
-    based = days.withColumns({f"base_{n}": F.coalesce(F.sum(n).over(before), F.lit(0)) for n in ("checkouts", "converted")})
+    based = days.withColumns(
+        {f"base_{name}": F.coalesce(F.sum(name).over(before), F.lit(0)) for name in ("checkouts", "converted")}
+    )
 
     def exact(name: str) -> Column:
         return F.col(name).cast("decimal(18,0)")

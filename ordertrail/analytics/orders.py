@@ -28,7 +28,8 @@ def _is_cancelled() -> Column:
 
 def daily_revenue(bills: DataFrame) -> DataFrame:
     """Orders, takings, cancellations and discounts per shop and date, with the takings of the trailing week."""
-    orders = first_bills(bills, "shop_id", "created", "order_status", PAID, "total_menu_discount", "total_cart_discount")
+    amounts = (PAID, "total_menu_discount", "total_cart_discount")
+    orders = first_bills(bills, "shop_id", "created", "order_status", *amounts)
     days = (
         orders.dropna(subset=["created"])
         .groupBy("shop_id", F.col("created").cast("date").alias("date"))
@@ -66,7 +67,7 @@ def coupon_performance(bills: DataFrame, reorder_within: int = 30 * DAY) -> Data
 
 def distance_bands(bills: DataFrame) -> DataFrame:
     """Orders, cancellations, changed delivery types and mean charge per delivery type and distance."""
-    distance = F.col("delivery_distance")
+    distance, charge = F.col("delivery_distance"), F.col("total_delivery_charge")
     band = F.when(distance.isNull() | F.isnan(distance) | (distance < 0), "unknown")
     for low, high in pairwise(DISTANCE_BAND_LIMITS_KM):
         band = band.when(distance < high, f"{low}-{high}")
@@ -77,7 +78,7 @@ def distance_bands(bills: DataFrame) -> DataFrame:
         F.count("*").alias("order_count"),
         F.count_if(_is_cancelled()).alias("cancelled_orders"),
         F.count_if(F.col("delivery_type") != F.col("user_selected_delivery_type")).alias("switched_orders"),
-        F.try_divide(F.sum("total_delivery_charge").cast("double"), F.count("total_delivery_charge")).alias("mean_charge"),
+        F.try_divide(F.sum(charge).cast("double"), F.count(charge)).alias("mean_charge"),
     )
 
 

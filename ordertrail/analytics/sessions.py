@@ -57,17 +57,21 @@ def sessions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
 
 def bursts(events: DataFrame, span: int = MINUTE, min_events: int = 8) -> DataFrame:
     """The customers with at least `min_events` distinct events within `span` seconds, and their peak."""
-    per_second = _distinct_events(events).groupBy("customer", "second").agg(F.count("*").alias("events"))
-    trailing = Window.partitionBy("customer", "block").orderBy("second").rangeBetween(1 - span, 0)
+    in_time_order = Window.partitionBy("customer", "block").orderBy("second")
+
+    def events_until(offset: int) -> Column:
+        """A running count. Unlike a sliding one, it is not added up afresh for every row."""
+        return F.count("*").over(in_time_order.rangeBetween(Window.unboundedPreceding, offset))
+
     return (
-        in_overlapping_blocks(per_second, F.col("second"), DAY, look_back=span - 1)
-        .withColumn("burst", F.sum("events").over(trailing))
+        in_overlapping_blocks(_distinct_events(events), F.col("second"), 30 * span, look_back=span - 1)
+        .withColumn("burst", events_until(0) - events_until(-span))
         .where("in_own_block")
         .groupBy("customer")
         .agg(
             F.max("burst").alias("peak_events"),
             from_second(F.min_by("second", F.struct(-F.col("burst"), "second"))).alias("peak_time"),
-            F.sum("events").alias("event_count"),
+            F.count("*").alias("event_count"),
         )
         .where(F.col("peak_events") >= min_events)
     )

@@ -22,15 +22,24 @@ from ordertrail.plans.targets import DatabaseTarget, ParquetTarget, Target
 from ordertrail.quality.landing import audit_files
 from ordertrail.session import build_session
 from ordertrail.sinks.files import publish
+from ordertrail.sinks.layouts import DEFAULT_ORDER_BUCKETS
 from ordertrail.sources.database import Database
-from ordertrail.sources.formats import FORMATS
+from ordertrail.sources.formats import FORMATS, CsvFormat
 from ordertrail.sources.landing import list_exports
-from ordertrail.sources.lines import read_lines
 from ordertrail.storage import join
 from ordertrail.streaming.ingest import ContinuousLoad
 
 _SHOWN_ROWS = 50
 
+_LOCATIONS = {
+    "--landing": "the folder in which exports arrive, next to the shop list",
+    "--archive": "where consumed exports, quarantined rows and each load's journal are kept",
+    "--export": "where the rows of the latest load are written as CSV",
+    "--target": "a folder of Parquet tables, or a JDBC URL",
+    "--data-dir": "the folder of raw tables",
+    "--output-dir": "where the job keeps its tables and its progress",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -52,7 +61,7 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         added.set_defaults(handler=handler)
         for option in required:
-            added.add_argument(option, required=True)
+            added.add_argument(option, required=True, help=_LOCATIONS[option])
         return added
 
     load = command("load", _load, "--landing", "--archive", "--export", "--target")
@@ -63,12 +72,15 @@ def _parser() -> ArgumentParser:
     for loading in (load, stream):
         loading.add_argument("--plan", choices=PRESETS, default=INCREMENTAL.name)
         loading.add_argument("--format", choices=FORMATS, default="csv", help="of the exports that a load reads")
-        loading.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and so on")
+        loading.add_argument("--order-buckets", type=int, default=DEFAULT_ORDER_BUCKETS, help="in a table by order id")
 
     run = command("run", _run, "--data-dir")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--output-dir", help="keep the result and the job's tables here")
     run.add_argument("--cutoff", type=date.fromisoformat, help="where past ends and present begins")
+    run.add_argument("--database", help="JDBC URL, for a job that writes to a database")
+    for connecting in (load, stream, run):
+        connecting.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and so on")
 
     command("import", _import, "--landing", "--data-dir")
     command("audit", _audit, "--landing")
@@ -76,11 +88,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession, url: str, options: Namespace) -> Database:
+    return Database(spark, url, json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {})
+
+
 def _target(spark: SparkSession, options: Namespace) -> Target:
-    if not options.target.startswith("jdbc:"):
-        return ParquetTarget(spark, options.target)
-    settings = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-    return DatabaseTarget(Database(spark, options.target, settings))
+    if options.target.startswith("jdbc:"):
+        return DatabaseTarget(_database(spark, options.target, options))
+    return ParquetTarget(spark, options.target, options.order_buckets)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -108,9 +123,13 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a batch job on the raw tables and show the start of its result."""
     job = BATCH_JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    if options.cutoff and "cutoff" not in accepted:
-        raise SystemExit(f"{options.job} takes no --cutoff")
-    settings = {name: value for name in ("output_dir", "cutoff") if name in accepted and (value := vars(options)[name])}
+    settings = {"output_dir": options.output_dir} if "output_dir" in accepted else {}
+    if options.cutoff:
+        settings["cutoff"] = options.cutoff
+    if options.database:
+        settings["database"] = _database(spark, options.database, options)
+    if unwanted := settings.keys() - accepted:
+        raise SystemExit(f"{options.job} takes no --{min(unwanted)}")
     result = job(spark, options.data_dir, **settings)
     if options.output_dir:
         result = publish(result, join(options.output_dir, "results"), options.job)
@@ -125,7 +144,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Check the CSV files in a landing folder without loading them."""
     exports = list_exports(spark, options.landing)
-    audit_files(read_lines(spark, exports, multiline=True)).orderBy("file_name").show(len(exports), truncate=False)
+    audit_files(CsvFormat().read_unparsed(spark, exports)).orderBy("file_name").show(len(exports), truncate=False)
 
 
 def _order(spark: SparkSession, options: Namespace) -> None:

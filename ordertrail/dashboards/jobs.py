@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.dashboards import measures
 from ordertrail.dashboards.daily_summary import DailySummary
+from ordertrail.maintenance.intake import take_in_new_rows
 from ordertrail.sinks.files import publish
-from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table, split_by_landing
+from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table
+from ordertrail.storage import join
 from ordertrail.workspace import output_folder
 
 
@@ -36,8 +38,12 @@ def dashboard_collated_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Build the daily summary from the events landed before `cutoff`, then refresh it with the later ones."""
-    summary = DailySummary(spark, output_folder(spark, output_dir))
-    for refresh_no, events in enumerate(split_by_landing(read_table(spark, data_dir, "funnel_events"), [cutoff]), 1):
-        summary.refresh(events, refresh_no)
+    """Bring the daily summary up to date with newly landed events, restating only the dates that they touch.
+
+    The first time, it is built from the events landed before `cutoff` and then refreshed with the rest.
+    """
+    output_dir = output_folder(spark, output_dir)
+    summary = DailySummary(spark, output_dir)
+    events = read_table(spark, data_dir, "funnel_events")
+    take_in_new_rows(events, join(output_dir, "progress", "daily_summary"), cutoff, summary.refresh)
     return summary.read()

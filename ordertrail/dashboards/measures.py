@@ -62,16 +62,19 @@ def measures_by_collated(funnel: DataFrame, dimension: str = "store_name") -> Da
 
     Comparing under a collation is slow, so it is done once per distinct spelling and not once per row.
     """
+    # Wrapped in a struct, a null name joins like any other.
     spelling = F.struct(dimension).alias("spelling")
     alike = Window.partitionBy(F.collate(dimension, NAME_COLLATION))
-    labels = funnel.select(dimension).distinct().select(
+    names = funnel.select(dimension).distinct()
+    labels = names.select(
         spelling, F.min(dimension).over(alike).alias(dimension), F.count(dimension).over(alike).alias("spellings")
     )
-    per_order = funnel.groupBy(dimension, "pos_order_id").agg(
-        F.count("*").alias("rows"), F.sum("total_order_value").alias("value")
+    per_order = (
+        funnel.groupBy(dimension, "pos_order_id")
+        .agg(F.count("*").alias("rows"), F.sum("total_order_value").alias("value"))
+        .select(spelling, "pos_order_id", "rows", "value")
     )
-    # Wrapped in a struct, a null name joins like any other.
-    labelled = lookup_join(per_order.select(spelling, "*").drop(dimension), labels, ["spelling"], spread_by=["pos_order_id"])
+    labelled = lookup_join(per_order, labels, ["spelling"], spread_by=["pos_order_id"])
     return labelled.groupBy(dimension, "spellings").agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("pos_order_id").alias("order_count"),

@@ -19,20 +19,19 @@ _LEADING_BYTE_ORDER_MARK = "\\A\ufeff"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line quoted as in RFC 4180, each still in its quotes."""
+    """The text of each field of a line quoted as in RFC 4180. Most lines have no quotes and are simply split."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.like('_%"'), inner).otherwise(field)
 
 
 def field_value(field: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """A field's text, untrimmed; null if it is one of `null_tokens`, quoted or not."""
-    spellings = [*null_tokens, *(f'"{token}"' for token in null_tokens)]
-    return F.when(~field.isin(spellings), unquote(field))
+    """A field's text, untrimmed; null if it is one of `null_tokens`."""
+    return F.when(~field.isin(*null_tokens), field)
 
 
 def header_names(line: Column) -> Column:
@@ -41,7 +40,7 @@ def header_names(line: Column) -> Column:
     def unmarked(text: Column) -> Column:
         return F.regexp_replace(text, _LEADING_BYTE_ORDER_MARK, "")
 
-    return F.transform(split_fields(unmarked(line)), lambda field: F.trim(unmarked(unquote(field))))
+    return F.transform(split_fields(unmarked(line)), lambda field: F.trim(unmarked(field)))
 
 
 def ends_inside_quotes(line: Column) -> Column:

@@ -54,6 +54,8 @@ def has_shape(text: Column | str, pattern: str) -> Column:
 
 
 def _as_plain_text(text: Column, pattern: str) -> Column:
+    if pattern in (PLAIN, ISO):
+        return text
     if pattern.startswith((PLAIN, ISO)):
         return F.substring(text, 1, len(PLAIN))
     offsets = _layout(pattern)[1]

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ordertrail.maintenance import history, shop_names
 from ordertrail.maintenance.bills import CurrentOrders
 from ordertrail.maintenance.events import EventStore
+from ordertrail.maintenance.intake import take_in_new_rows
 from ordertrail.sinks.files import publish
 from ordertrail.sinks.restated import RestatedTable
-from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table, split_by_landing
+from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table
 from ordertrail.storage import join
 from ordertrail.workspace import output_folder
 
@@ -20,21 +21,32 @@ from ordertrail.workspace import output_folder
 def events_merge_late(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store the events landed before `cutoff`, then merge in the later ones by identity, however late."""
-    store = EventStore(spark, join(output_folder(spark, output_dir), "events"))
-    for run_no, events in enumerate(split_by_landing(read_table(spark, data_dir, "funnel_events"), [cutoff]), 1):
-        store.merge(events, run_no)
+    """Merge newly landed events into a stored table by identity, so that late ones load and replays do not.
+
+    The first time, the events landed before `cutoff` are run 1 and the rest run 2.
+    """
+    output_dir = output_folder(spark, output_dir)
+    store = EventStore(spark, join(output_dir, "events"))
+    events = read_table(spark, data_dir, "funnel_events")
+    take_in_new_rows(events, join(output_dir, "progress", "events"), cutoff, store.merge)
     return store.read().drop("date")
 
 
 def bills_upsert_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Store the bills landed before `cutoff`, then let later cancellations and corrections replace them."""
-    orders = CurrentOrders(spark, join(output_folder(spark, output_dir), "current_orders"))
-    earlier, later = split_by_landing(read_table(spark, data_dir, "bills"), [cutoff])
-    orders.upsert(earlier, f"before-{cutoff}")
-    orders.upsert(later, f"from-{cutoff}")
+    """Upsert newly landed bills, so that later cancellations and corrections replace what is stored.
+
+    The first time, the bills landed before `cutoff` are stored first and the rest applied to them.
+    """
+    output_dir = output_folder(spark, output_dir)
+    orders = CurrentOrders(spark, join(output_dir, "current_orders"))
+    take_in_new_rows(
+        read_table(spark, data_dir, "bills"),
+        join(output_dir, "progress", "current_orders"),
+        cutoff,
+        lambda bills, run_no: orders.upsert(bills, f"run-{run_no}"),
+    )
     return orders.table.read()
 
 

@@ -33,9 +33,8 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, weight:
     if len(outcomes) < 2:
         return LogisticModel(0.0, {})
     penalty = _PRIOR_PRECISION / sum(outcomes.values())
-    numbers = cases.select(
-        *features, F.col(label).cast("double").alias("label"), (F.lit(1.0) if weight is None else weight).alias("weight")
-    )
+    weight = F.lit(1.0) if weight is None else weight
+    numbers = cases.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight"))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(numbers)
     model = LogisticRegression(regParam=penalty, weightCol="weight", tol=1e-4).fit(vectors)
     return LogisticModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

@@ -50,4 +50,6 @@ def segment_centres(segmented: DataFrame) -> DataFrame:
 def _standardise(rows: DataFrame, axes: list[Column]) -> list[Column]:
     """Each axis with mean 0 and deviation 1; a constant one is 0 throughout."""
     spreads = rows.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes]).first()
-    return [(axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, spreads)]
+    return [
+        (axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, spreads)
+    ]

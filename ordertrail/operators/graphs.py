@@ -39,8 +39,9 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 
 def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    distinct_ends = pairs.where(F.col(one) != F.col(other))
-    return materialize(distinct_ends.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct())
+    """The distinct undirected edges `a` < `b` between two columns."""
+    ends = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return materialize(ends.where(F.col("a") != F.col("b")).distinct())
 
 
 def _component_labels(edges: DataFrame) -> DataFrame:

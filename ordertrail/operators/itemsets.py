@@ -71,6 +71,7 @@ def _extend(occurrences: DataFrame, size: int) -> DataFrame:
 
 def _found_in(baskets: DataFrame, smaller_sets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """The candidates in each basket: those whose last item it has, and the rest among its `smaller_sets`."""
-    split = candidates.select("codes", F.slice("codes", 1, size - 1).alias("stem"), F.element_at("codes", -1).alias("code"))
+    split = candidates.withColumns({"stem": F.slice("codes", 1, size - 1), "code": F.element_at("codes", -1)})
     with_stem = lookup_join(split, smaller_sets.withColumnRenamed("codes", "stem"), ["stem"], spread_by=["code"])
-    return materialize(lookup_join(with_stem, baskets, ["basket", "code"], "left_semi", ["codes"]).select("basket", "codes"))
+    with_all = lookup_join(with_stem, baskets, ["basket", "code"], "left_semi", spread_by=["codes"])
+    return materialize(with_all.select("basket", "codes"))

@@ -19,14 +19,18 @@ def most_overlapping(memberships: DataFrame, top: int, roaming_from: int = 256)
     roaming members form a class, and those members are counted between classes. Of the groups in a class
     that share nothing else with a given group, the smallest score best, so only they can reach its top.
     """
-    distinct = memberships.select("member", "group").distinct()
-    breadth = F.count("*").over(Window.partitionBy("member"))
-    members = materialize(distinct.withColumn("roams", breadth >= roaming_from))
+    members = materialize(memberships.select("member", "group").distinct())
+    roamers = materialize(members.groupBy("member").count().where(F.col("count") >= roaming_from))
+    members = lookup_join(members, roamers, ["member"], "left", spread_by=["group"]).select(
+        "member", "group", F.col("count").isNotNull().alias("roams")
+    )
     groups = _classified_groups(members)
-    between_classes = _roamers_between_classes(members, groups)
+    smallest = _smallest_of_each_class(groups, top + 1)
+    between_classes = _roamers_between_classes(members, smallest.where(F.col("place") == 1))
 
-    smallest = groups.where(F.col("place") <= top + 1).select(F.col("group").alias("other"), F.col("class").alias("other_class"))
-    by_roamers = groups.join(between_classes, "class").join(smallest, "other_class")
+    others = smallest.select(F.col("group").alias("other"), F.col("class").alias("other_class"))
+    by_roamers = lookup_join(groups, between_classes, ["class"], spread_by=["group"])
+    by_roamers = lookup_join(by_roamers, others, ["other_class"], spread_by=["group"])
     candidates = (
         _ordinary_pairs(members)
         .unionByName(by_roamers.select("group", "other", F.lit(0).alias("ordinary")))
@@ -34,40 +38,45 @@ def most_overlapping(memberships: DataFrame, top: int, roaming_from: int = 256)
         .groupBy("group", "other")
         .agg(F.sum("ordinary").alias("ordinary"))
     )
-
-    facts = groups.select("group", "size", "class")
-    sized = lookup_join(candidates, facts, ["group"], spread_by=["other"])
-    sized = lookup_join(sized, facts.toDF("other", "other_size", "other_class"), ["other"], spread_by=["group"])
-    shared = F.col("ordinary") + F.coalesce("roamers", F.lit(0))
-    best_first = Window.partitionBy("group").orderBy(F.desc("jaccard"), "other")
-    return (
-        lookup_join(sized, between_classes, ["class", "other_class"], "left", ["group", "other"])
-        .withColumns({"shared": shared, "jaccard": shared / (F.col("size") + F.col("other_size") - shared)})
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= top)
-        .select("group", "rank", "other", "shared", "jaccard")
-    )
+    return _best_candidates(materialize(candidates), groups, between_classes, top)
 
 
 def _classified_groups(members: DataFrame) -> DataFrame:
-    """Each group's `size`, its `class`, named after the class's smallest group, and its `place` in that."""
-    roamer = F.when(F.col("roams"), F.col("member"))
-    digests = [F.sum(F.when(F.col("roams"), F.xxhash64(F.lit(seed), roamer).cast("decimal(20,0)"))) for seed in (1, 2)]
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.array(*digests).alias("roamers_digest"))
-    smallest_first = Window.partitionBy("roamers_digest").orderBy("size", "group")
-    placed = {"class": F.first("group").over(smallest_first), "place": F.row_number().over(smallest_first)}
-    return materialize(groups.withColumns(placed).drop("roamers_digest"))
+    """Each group's `size` and its `class`, a 128-bit digest of the set of its roaming members."""
+    halves = [F.bit_xor(F.when(F.col("roams"), F.xxhash64(F.lit(seed), "member")).otherwise(0)) for seed in (1, 2)]
+    return materialize(members.groupBy("group").agg(F.count("*").alias("size"), F.array(*halves).alias("class")))
+
 
+def _smallest_of_each_class(groups: DataFrame, count: int) -> DataFrame:
+    """The first `count` groups of each class by size, with their `place`. Tasks shuffle only their own first ones."""
+    place = F.row_number().over(Window.partitionBy("class").orderBy("size", "group"))
+    return materialize(groups.withColumn("place", place).where(F.col("place") <= count))
 
-def _roamers_between_classes(members: DataFrame, groups: DataFrame) -> DataFrame:
+
+def _roamers_between_classes(members: DataFrame, one_group_per_class: DataFrame) -> DataFrame:
     """The number of `roamers` that two classes share. One roamer's classes are tiled over several tasks."""
-    in_classes = members.where("roams").join(groups.where(F.col("place") == 1), "group").select("member", "class")
+    in_classes = members.where("roams").join(one_group_per_class, "group").select("member", "class")
     left = in_classes.withColumn("tile", F.pmod(F.hash("class"), _TILES))
     right = in_classes.toDF("member", "other_class").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-    return materialize(left.join(right, ["member", "tile"]).groupBy("class", "other_class").agg(F.count("*").alias("roamers")))
+    pairs = left.join(right, ["member", "tile"])
+    return materialize(pairs.groupBy("class", "other_class").agg(F.count("*").alias("roamers")))
 
 
 def _ordinary_pairs(members: DataFrame) -> DataFrame:
     lists = members.where(~F.col("roams")).groupBy("member").agg(F.collect_list("group").alias("groups"))
     firsts = lists.select("groups", F.explode("groups").alias("group"))
     return firsts.select("group", F.explode("groups").alias("other"), F.lit(1).alias("ordinary"))
+
+
+def _best_candidates(candidates: DataFrame, groups: DataFrame, between_classes: DataFrame, top: int) -> DataFrame:
+    sized = lookup_join(candidates, groups, ["group"], spread_by=["other"])
+    sized = lookup_join(sized, groups.toDF("other", "other_size", "other_class"), ["other"], spread_by=["group"])
+    shared = F.col("ordinary") + F.coalesce("roamers", F.lit(0))
+    best_first = Window.partitionBy("group").orderBy(F.desc("jaccard"), "other")
+    return (
+        lookup_join(sized, between_classes, ["class", "other_class"], "left", spread_by=["group", "other"])
+        .withColumns({"shared": shared, "jaccard": shared / (F.col("size") + F.col("other_size") - shared)})
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= top)
+        .select("group", "rank", "other", "shared", "jaccard")
+    )

@@ -56,8 +56,8 @@ def _rarest_chunks(names: DataFrame, max_distance: int) -> DataFrame:
 
 def _grams(queries: DataFrame, max_distance: int) -> DataFrame:
     """Every substring of each query, in each size that a name of nearly its length is cut into."""
-    length = F.length("query")
-    sizes = F.sequence(_chunk_size(length - max_distance, max_distance), _chunk_size(length + max_distance, max_distance))
+    shortest, longest = F.length("query") - max_distance, F.length("query") + max_distance
+    sizes = F.sequence(_chunk_size(shortest, max_distance), _chunk_size(longest, max_distance))
     return (
         queries.withColumn("size", F.explode(sizes))
         .withColumn("query_at", _starts("query", F.lit(1)))

@@ -77,13 +77,12 @@ def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:
 
 
 def locate_events(events: DataFrame, shops: DataFrame, rules: FunnelRules, aliases: DataFrame | None) -> DataFrame:
-    """Pair events with the shop list. Names are corrected on whichever side they are taken from."""
-    if rules.correct_store_names and aliases is not None:
-        if rules.shop_key == "store_name":
-            events = correct_store_names(events, aliases)
-        else:
-            shops = correct_store_names(shops, aliases)
-    return pair_with_shops(events, shops, rules.shop_key)
+    """Pair events with the shop list. A name is corrected before it is looked up, or else once it is found."""
+    if not rules.correct_store_names or aliases is None:
+        return pair_with_shops(events, shops, rules.shop_key)
+    if rules.shop_key == "store_name":
+        return pair_with_shops(correct_store_names(events, aliases), shops, "store_name")
+    return correct_store_names(pair_with_shops(events, shops, "shop_id"), aliases)
 
 
 def orders_from_bills(bills: DataFrame) -> DataFrame:

@@ -7,21 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import combine_date_time
+from ordertrail.functions.times import is_clock_time
 
 
 def high_water_mark(rows: DataFrame) -> datetime | None:
-    """The latest `date` plus `time`, or none if no row has both.
-
-    Times are read for the last date only, unless none of them is usable.
-    """
-
-    def latest(candidates: DataFrame) -> str | None:
-        return candidates.agg(F.max(combine_date_time()).cast("string")).first()[0]
-
-    last_date = rows.agg(F.max("date")).first()[0]
-    mark = last_date and (latest(rows.where(F.col("date") == last_date)) or latest(rows))
-    return datetime.fromisoformat(mark) if mark else None
+    """The latest `date` plus `time`, or none if no row has both."""
+    timed = rows.where(F.col("date").isNotNull() & is_clock_time("time")).select("date", "time")
+    latest = timed.orderBy(F.desc("date"), F.desc("time")).first()
+    return datetime.fromisoformat(f"{latest.date} {latest.time}") if latest else None
 
 
 def after_mark(rows: DataFrame, mark: datetime | None) -> DataFrame:

@@ -9,6 +9,8 @@ from ordertrail.operators.columns import conform, no_rows, union_by_name
 from ordertrail.plans.presets import BILL_AMOUNT, FUNNEL, ORDER_ITEMS, ORDER_KEYS
 from ordertrail.plans.targets import ParquetTarget
 from ordertrail.schemas import MONEY, TEXT
+from ordertrail.sinks.appended import AppendedTable
+from ordertrail.sinks.layouts import ByOrder
 
 _SERVED_COLUMNS = {
     FUNNEL: {"date": "date", "shop_id": TEXT, "total_order_value": MONEY},
@@ -27,15 +29,13 @@ def order_details(target: ParquetTarget, order_id: str | None = None) -> DataFra
 
     def rows_of(name: str) -> DataFrame:
         key = ORDER_KEYS[name]
-        table, types = target.table(name, key), {key: TEXT, **_SERVED_COLUMNS[name]}
-        wanted = table.layout.holding_orders() if order_id is None else table.layout.holding(order_id)
-        rows = conform(table.read(wanted), types) if table.exists() else no_rows(target.spark, types)
+        table, types = target.table(name), {key: TEXT, **_SERVED_COLUMNS[name]}
+        rows = conform(_read_orders(table, order_id), types) if table.exists() else no_rows(target.spark, types)
         return rows.select(F.col(key).alias("order_id"), F.struct(*types).alias(name))
 
-    per_order = (
-        union_by_name([rows_of(name) for name in _SERVED_COLUMNS])
-        .groupBy("order_id")
-        .agg(F.min(FUNNEL).alias(FUNNEL), F.min(BILL_AMOUNT).alias(BILL_AMOUNT), F.count(ORDER_ITEMS).alias("item_rows"))
+    stacked = union_by_name([rows_of(name) for name in _SERVED_COLUMNS])
+    per_order = stacked.groupBy("order_id").agg(
+        F.min(FUNNEL).alias(FUNNEL), F.min(BILL_AMOUNT).alias(BILL_AMOUNT), F.count(ORDER_ITEMS).alias("item_rows")
     )
     return per_order.select(
         "order_id",
@@ -44,3 +44,10 @@ def order_details(target: ParquetTarget, order_id: str | None = None) -> DataFra
         *[f"{name}.{column}" for name, columns in _SERVED_COLUMNS.items() for column in columns],
         "item_rows",
     )
+
+
+def _read_orders(table: AppendedTable, order_id: str | None) -> DataFrame:
+    layout = table.stored_layout()
+    if not isinstance(layout, ByOrder):
+        raise ValueError(f"{table.path} is stored by date; lookups need a plan that stores it by order")
+    return table.read(layout.holding_orders() if order_id is None else layout.holding(order_id))

@@ -71,9 +71,9 @@ def mask_non_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the loaded rows of each action that have an order id, and those that have none."""
-    keyed, unkeyed = (half.groupBy("action").count() for half in columns.split_by_null(_history(spark, data_dir), "pos_order_id"))
+    keyed, unkeyed = columns.split_by_null(_history(spark, data_dir), "pos_order_id")
     halves = [keyed.withColumn("has_order", F.lit(True)), unkeyed.withColumn("has_order", F.lit(False))]
-    return columns.union_by_name(halves).select("action", "has_order", F.col("count").alias("row_count"))
+    return columns.union_by_name(halves).groupBy("action", "has_order").agg(F.count("*").alias("row_count"))
 
 
 def join_shops_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +130,21 @@ def cut_at_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_customer_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the phone number by which each event is matched with orders."""
-    return _events(spark, data_dir).select("seq", "customer_number", text.clean_phone("customer_number").alias("customer"))
+    customer = text.clean_phone("customer_number")
+    return _events(spark, data_dir).select("seq", "customer_number", customer.alias("customer"))
 
 
 def alias_store_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each event's store name as sent and as corrected."""
     events, aliases = read_tables(spark, data_dir, "funnel_events", "store_aliases")
-    return shops.correct_store_names(events.select("seq", F.col("store_name").alias("name_as_sent"), "store_name"), aliases)
+    names = events.select("seq", F.col("store_name").alias("name_as_sent"), "store_name")
+    return shops.correct_store_names(names, aliases)
 
 
 def parse_ts_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each event's time in the plain format only."""
-    return _events(spark, data_dir).select("seq", "event_ts", times.parse_time("event_ts", times.PLAIN).alias("event_time"))
+    moment = times.parse_time("event_ts", times.PLAIN)
+    return _events(spark, data_dir).select("seq", "event_ts", moment.alias("event_time"))
 
 
 def parse_ts_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +165,8 @@ def combine_date_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the latest time in the loaded table, after which the next load may append."""
-    return spark.range(1).select(times.time_literal(incremental.high_water_mark(_history(spark, data_dir))).alias("mark"))
+    mark = incremental.high_water_mark(_history(spark, data_dir))
+    return spark.range(1).select(times.time_literal(mark).alias("mark"))
 
 
 def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:

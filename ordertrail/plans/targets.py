@@ -12,7 +12,7 @@ from ordertrail.plans.incremental import high_water_mark
 from ordertrail.schemas import TEXT_WIDTHS
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.database import append_to_database, split_by_width
-from ordertrail.sinks.layouts import ByDate, ByOrder
+from ordertrail.sinks.layouts import DEFAULT_ORDER_BUCKETS, ByDate, ByOrder
 from ordertrail.sources.database import Database
 from ordertrail.storage import join
 from ordertrail.workspace import materialize
@@ -27,20 +27,28 @@ class Appended:
 
 
 class ParquetTarget:
-    def __init__(self, spark: SparkSession, folder: str):
+    """A folder with one Parquet table per name. Those stored by order id get `order_buckets` buckets."""
+
+    def __init__(self, spark: SparkSession, folder: str, order_buckets: int = DEFAULT_ORDER_BUCKETS):
         self.spark = spark
         self.folder = folder
+        self.order_buckets = order_buckets
 
     def table(self, name: str, order_key: str | None = None) -> AppendedTable:
-        return AppendedTable(self.spark, join(self.folder, name), ByOrder(order_key) if order_key else ByDate())
+        layout = ByOrder(order_key, self.order_buckets) if order_key else ByDate()
+        return AppendedTable(self.spark, join(self.folder, name), layout)
 
     def read(self, name: str) -> DataFrame | None:
         table = self.table(name)
         return table.read() if table.exists() else None
 
     def high_water_mark(self, name: str) -> datetime | None:
-        rows = self.read(name)
-        return None if rows is None else high_water_mark(rows)
+        """Of a table stored by date only the last date is read, unless no row on it has a usable time."""
+        table = self.table(name)
+        if not table.exists():
+            return None
+        on_last_date = high_water_mark(table.read_last_date()) if table.stored_layout() == ByDate() else None
+        return on_last_date or high_water_mark(table.read())
 
     def append(self, name: str, rows: DataFrame, load_id: str, order_key: str | None = None) -> Appended:
         """Append once per `load_id`. With an `order_key` the table is bucketed by it, otherwise split by date."""
@@ -48,6 +56,8 @@ class ParquetTarget:
 
 
 class DatabaseTarget:
+    """A relational database, in which text columns are created with the given `widths`."""
+
     def __init__(self, database: Database, widths: Mapping[str, int] = TEXT_WIDTHS):
         self.database = database
         self.widths = widths

@@ -19,13 +19,14 @@ def amount_due() -> Column:
 
 def failed_bill_rules(bills: DataFrame) -> DataFrame:
     """One row per order and rule whose stated amount is missing, cannot be checked or is not as expected."""
+    discounted_price = F.col("total_item_cost_price") - F.col("total_menu_discount")
     rules = {
-        "item_price": ("total_item_price_after_discount", F.col("total_item_cost_price") - F.col("total_menu_discount")),
-        "coupon": ("coupon_value", F.col("total_cart_discount")),
-        "amount_paid": ("amount_paid_by_customer", amount_due()),
+        "item_price": (F.col("total_item_price_after_discount"), discounted_price),
+        "coupon": (F.col("coupon_value"), F.col("total_cart_discount")),
+        "amount_paid": (F.col("amount_paid_by_customer"), amount_due()),
     }
     checks = [
-        F.struct(F.lit(name).alias("rule_name"), F.col(stated).alias("stated"), expected.cast(MONEY_TOTAL).alias("expected"))
+        F.struct(F.lit(name).alias("rule_name"), stated.alias("stated"), expected.cast(MONEY_TOTAL).alias("expected"))
         for name, (stated, expected) in rules.items()
     ]
     return (
@@ -59,4 +60,5 @@ def till_against_bills(lines: DataFrame, bills: DataFrame) -> DataFrame:
         .when(F.col("bill_value") != F.col("pos_value"), "different")
         .otherwise("value_missing")
     )
-    return billed.join(rung_up, "order_id", "full").select("order_id", "bill_value", "pos_value", outcome.alias("outcome"))
+    compared = billed.join(rung_up, "order_id", "full")
+    return compared.select("order_id", "bill_value", "pos_value", outcome.alias("outcome"))

@@ -11,6 +11,7 @@ from ordertrail.functions.text import clean_phone
 from ordertrail.functions.times import KNOWN_FORMATS, event_time, has_shape, parse_time
 from ordertrail.operators.columns import with_computed_once
 from ordertrail.operators.shops import correct_store_names, with_listed_flag
+from ordertrail.schemas import PROVENANCE
 
 OK = "ok"
 
@@ -65,7 +66,7 @@ def unlisted_values(events: DataFrame, shops: DataFrame, aliases: DataFrame) ->
     stages = events.where(is_stage()).withColumn("name_as_sent", F.col("store_name"))
     flagged = with_listed_flag(correct_store_names(stages, aliases), shops, "shop_id", "id_listed")
     flagged = with_listed_flag(flagged, shops, "store_name", "name_listed")
-    distinct = flagged.where(~(F.col("id_listed") & F.col("name_listed"))).drop("seq", "file_name", "landed_at").distinct()
+    distinct = flagged.where(~(F.col("id_listed") & F.col("name_listed"))).drop(*PROVENANCE).distinct()
     lookups = F.stack(F.lit(2), F.lit("id"), "shop_id", "id_listed", F.lit("name"), "store_name", "name_listed")
     return (
         distinct.select("action", lookups.alias("match_by", "lookup_value", "listed"))

@@ -61,11 +61,14 @@ def _copies(lines: DataFrame, files: DataFrame) -> DataFrame:
     starts = numbered.groupBy("header_seq").agg(F.min("row_no").alias("start"))
     line_no = F.col("row_no") - F.col("start")
     halves = [F.sum(F.xxhash64(F.lit(half), line_no, "line_hash").cast("decimal(20,0)")) for half in (1, 2)]
-    digests = lookup_join(numbered, starts, ["header_seq"]).groupBy("file_name", "header_seq").agg(
-        F.array(*halves).alias("digest")
+    digests = (
+        lookup_join(numbered, starts, ["header_seq"])
+        .groupBy("file_name", "header_seq")
+        .agg(F.array(*halves).alias("digest"))
     )
     originals = digests.groupBy("digest").agg(F.min_by("file_name", "header_seq").alias("copy_of"))
-    return digests.join(originals, "digest").where(F.col("copy_of") != F.col("file_name")).select("file_name", "copy_of")
+    copies = digests.join(originals, "digest").where(F.col("copy_of") != F.col("file_name"))
+    return copies.select("file_name", "copy_of")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method of over 8,000 bytes. With this, Spark splits wide projections instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_METHODS,
     # Noting the Python call site of every expression triples the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams remember three days of events, which belong on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

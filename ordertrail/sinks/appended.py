@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordertrail.schemas import as_ddl
-from ordertrail.sinks.layouts import ByDate, Layout
+from ordertrail.sinks.layouts import ByDate, Layout, layout_from
 from ordertrail.storage import Storage, join, literal_path, parent
 
+# How Spark names the folder of rows whose partition column is null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class AppendedTable:
     """Plain partitioned Parquet with one `load_id=` folder per load, which any engine can read.
 
     A load is written beside the table and then renamed into it. Readers never see half a load, and
-    appending the same load id again changes nothing.
+    appending the same load id again changes nothing. The first load fixes the columns and the layout.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = ByDate()):
@@ -26,25 +31,42 @@ class AppendedTable:
     def exists(self) -> bool:
         return self._storage.exists(self._description)
 
+    def stored_layout(self) -> Layout:
+        """The layout with which the table was created, which a reader therefore need not know."""
+        return layout_from(self._storage.read_json(self._description)["layout"])
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The table's rows. `where` may use the layout's partition column."""
-        return self._read(self.path, where)
+        return self._read([self.path], where)
 
     def read_load(self, load_id: str) -> DataFrame | None:
         """The rows that one load appended, if it appended any."""
-        folder = self._folder_of(load_id)
-        return self._read(folder) if self._storage.exists(folder) else None
+        return self._read([self._folder_of(load_id)]) if self.has_load(load_id) else None
+
+    def read_last_date(self) -> DataFrame:
+        """The rows of the latest date in a table stored by date. Files of other dates are not even listed."""
+        folders: dict[str, list[str]] = {}
+        for load in self._storage.names(self.path):
+            for partition in self._storage.names(join(self.path, load)):
+                if not partition.endswith(_NULL_PARTITION):
+                    folders.setdefault(partition, []).append(join(self.path, load, partition))
+        return self._read(folders[max(folders)] if folders else [])
+
+    def has_load(self, load_id: str) -> bool:
+        return self._storage.exists(self._folder_of(load_id))
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store `rows` once and return them as stored. No rows leave the table untouched, or uncreated."""
-        if not self._storage.exists(self._folder_of(load_id)):
-            self._write(rows, load_id)
+        """`store` the rows, and return them as stored."""
+        self.store(rows, load_id)
         stored = self.read_load(load_id)
         return rows.limit(0) if stored is None else stored
 
-    def _write(self, rows: DataFrame, load_id: str) -> None:
+    def store(self, rows: DataFrame, load_id: str) -> None:
+        """Store `rows` unless this load already has. No rows leave the table untouched, or uncreated."""
+        if self.has_load(load_id):
+            return
         arranged = self.layout.arrange(rows)
-        description = {"columns": rows.columns, "types": dict(arranged.dtypes)}
+        description = {"columns": rows.columns, "types": dict(arranged.dtypes), "layout": asdict(self.layout)}
         if self.exists() and self._storage.read_json(self._description) != description:
             raise ValueError(f"{self.path} holds a table with other columns or another layout")
         with self._storage.temporary_folder(parent(self.path)) as draft:
@@ -55,9 +77,10 @@ class AppendedTable:
                     self._storage.write_json(self._description, description)
                 self._storage.move(written, self._folder_of(load_id))
 
-    def _read(self, folder: str, where: Column | None = None) -> DataFrame:
+    def _read(self, folders: list[str], where: Column | None = None) -> DataFrame:
         description = self._storage.read_json(self._description)
-        rows = self.spark.read.schema(as_ddl(description["types"])).parquet(literal_path(folder))
+        reader = self.spark.read.schema(as_ddl(description["types"])).option("basePath", self.path)
+        rows = reader.parquet(*map(literal_path, folders))
         return (rows if where is None else rows.where(where)).select(*description["columns"])
 
     def _folder_of(self, load_id: str) -> str:

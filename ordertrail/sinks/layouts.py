@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ORDER_BUCKETS = 16
+DEFAULT_ORDER_BUCKETS = 16
 _NO_ORDER = -1
 
 
@@ -29,30 +29,41 @@ class ByDate:
 class ByOrder:
     """One folder per hash bucket of the order id, sorted by that id: the counterpart of an index on it.
 
-    A lookup opens one bucket, where Parquet's statistics lead to a page per file. Rows without an order,
-    which are most of a funnel table, have a folder of their own and stay together by date.
+    A lookup opens one bucket, where Parquet's statistics lead to a page per file. Choose so many `buckets`
+    that a load puts a few files in each. Rows without an order, which are most of a funnel table, have a
+    folder of their own and stay together by date.
     """
 
     key: str
+    buckets: int = DEFAULT_ORDER_BUCKETS
     partition_column: str = "order_bucket"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        key, bucket = F.col(self.key), self.partition_column
+        key = F.col(self.key)
+        bucket = self._bucket_of(key)
         dates = [F.when(key.isNull(), F.col("date"))] if "date" in rows.columns else []
-        bucketed = rows.withColumns({bucket: _bucket_of(key), "_together": F.hash(_bucket_of(key), *dates)})
-        return bucketed.hint("rebalance", "_together").drop("_together").sortWithinPartitions(bucket, key, *dates)
+        return (
+            rows.withColumns({self.partition_column: bucket, "_together": F.hash(bucket, *dates)})
+            .hint("rebalance", "_together")
+            .drop("_together")
+            .sortWithinPartitions(self.partition_column, key, *dates)
+        )
 
     def holding(self, order_id: str) -> Column:
         """The filter that finds one order and prunes all other buckets."""
-        return (F.col(self.partition_column) == _bucket_of(F.lit(order_id))) & (F.col(self.key) == order_id)
+        return (F.col(self.partition_column) == self._bucket_of(F.lit(order_id))) & (F.col(self.key) == order_id)
 
     def holding_orders(self) -> Column:
         """The filter that prunes the rows without an order."""
         return F.col(self.partition_column) != _NO_ORDER
 
+    def _bucket_of(self, order_id: Column) -> Column:
+        return F.when(order_id.isNull(), _NO_ORDER).otherwise(F.pmod(F.hash(order_id), self.buckets))
+
 
 Layout = ByDate | ByOrder
 
 
-def _bucket_of(order_id: Column) -> Column:
-    return F.when(order_id.isNull(), _NO_ORDER).otherwise(F.pmod(F.hash(order_id), ORDER_BUCKETS))
+def layout_from(settings: dict) -> Layout:
+    """The inverse of `dataclasses.asdict` for a layout."""
+    return ByOrder(**settings) if "key" in settings else ByDate(**settings)

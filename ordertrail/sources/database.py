@@ -40,7 +40,10 @@ class Database:
 
     @contextmanager
     def connect(self) -> Iterator[JavaObject]:
-        """A `java.sql.Connection`, for statements that move no rows between Spark and the database."""
+        """A `java.sql.Connection`, for statements that move no rows between Spark and the database.
+
+        It is opened the way Spark opens its own, since `DriverManager` does not see what `--jars` adds.
+        """
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "query": "none"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)

@@ -9,11 +9,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.functions.csv_fields import NULL_TOKENS
+from ordertrail.functions.csv_fields import NULL_TOKENS, ends_inside_quotes
 from ordertrail.operators.columns import conform, no_rows, trim_headers
 from ordertrail.schemas import PROVENANCE, STORE_ALIASES, ExportKind, Field, require_columns
+from ordertrail.session import COMPILABLE_METHODS, session_settings
 from ordertrail.sources.landing import Export, list_exports
-from ordertrail.sources.lines import read_lines
+from ordertrail.sources.lines import fixed_splits, read_lines
 from ordertrail.sources.records import align_records, file_headers, require_headers
 from ordertrail.storage import join, literal_path
 from ordertrail.workspace import materialize
@@ -32,7 +33,7 @@ class CsvFormat:
     """CSV files with the platform's headers, in any order and padding.
 
     Records are ordered by file and line, unless they carry their own running number under `order_header`.
-    Turning `multiline` off saves a pass over exports that never have line breaks inside a field.
+    With `multiline` off, a line is always a record, even if it leaves a quote open.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
@@ -45,20 +46,36 @@ class CsvFormat:
             return Scan(no_rows(spark, _record_types(fields)))
         numbering = [Field("_number", self.order_header, "bigint", required=True)] if self.order_header else []
         wanted = [*fields, *numbering]
-        lines = read_lines(spark, exports, self.multiline)
-        headers = file_headers(lines)
-        require_headers(_describe(exports), headers, [field.header for field in wanted if field.required])
-        aligned = align_records(lines, headers, wanted, self.null_tokens)
-        if numbering:
-            aligned = aligned.drop("seq").withColumnRenamed("_number", "seq")
-        # Text is parsed once, however often a load goes over the records, and `seq` is fixed for good.
-        parsed = materialize(aligned)
+        with fixed_splits(spark), session_settings(spark, COMPILABLE_METHODS):
+            lines, headers = self._lines_and_headers(spark, exports)
+            require_headers(_describe(exports), headers, [field.header for field in wanted if field.required])
+            aligned = align_records(lines, headers, wanted, self.null_tokens)
+            if numbering:
+                aligned = aligned.drop("seq").withColumnRenamed("_number", "seq")
+            # Text is parsed once, however often a load goes over the records, and `seq` is fixed for good.
+            parsed = materialize(aligned)
         rejected_line = F.col("rejected_line")
         return Scan(
             parsed.where(rejected_line.isNull()).select(*_record_types(fields)),
             parsed.where(rejected_line.isNotNull()).select(*PROVENANCE, rejected_line.alias("line_text")),
         )
 
+    def read_unparsed(self, spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
+        """The text of every header and record, for checks on files whose columns are not known."""
+        with fixed_splits(spark):
+            return materialize(self._lines_and_headers(spark, exports)[0])
+
+    def _lines_and_headers(self, spark: SparkSession, exports: Sequence[Export]) -> tuple[DataFrame, DataFrame]:
+        """The pass for the headers also finds the files with line breaks in fields, which are then read anew."""
+        lines = read_lines(spark, exports)
+        if self.multiline:
+            headers = file_headers(lines, F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("multiline"))
+            parts = {part_no for (part_no,) in headers.where("multiline").select("part_no").collect()}
+            if not parts:
+                return lines, headers
+            lines = read_lines(spark, exports, multiline_parts=parts)
+        return lines, file_headers(lines)
+
 
 @dataclass(frozen=True)
 class ParquetFormat:

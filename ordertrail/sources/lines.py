@@ -2,61 +2,78 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.functions.csv_fields import ends_inside_quotes, join_fields
+from ordertrail.functions.csv_fields import join_fields
 from ordertrail.operators.columns import no_rows, union_by_name
 from ordertrail.operators.joins import lookup_join
 from ordertrail.operators.sequences import ROW_BITS, row_in_partition
 from ordertrail.schemas import RAW_TABLES, TIMESTAMP
+from ordertrail.session import session_settings
 from ordertrail.sources.landing import Export
-from ordertrail.storage import Storage, literal_path
+from ordertrail.storage import Entry, Storage, literal_path
 
 LINE_TYPES = {**RAW_TABLES["landing_lines"], "part_no": "bigint"}
 
 _SPLIT_BITS = 29
 _MOST_MULTILINE_COLUMNS = 96
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def read_lines(spark: SparkSession, exports: Sequence[Export], multiline: bool = False) -> DataFrame:
-    """One row per line of the exports. `seq` rises in the order given; `part_no` tells physical files apart.
+def fixed_splits(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark cut the same files into the same splits for the length of a block.
 
-    Large files are split over tasks. With `multiline`, a first pass finds the files that have line breaks
-    inside quoted fields. Only those are read from start to end by one task, and give one row per record.
+    Splits normally follow the number of live cores, and a line's `seq` follows its split. Two passes over
+    the files would disagree on it if executors came or went in between.
+    """
+    splits = spark.conf.get(_LEAST_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
+    return session_settings(spark, {_LEAST_SPLITS_SETTING: str(splits)})
+
+
+def read_lines(spark: SparkSession, exports: Sequence[Export], multiline_parts: Collection[int] = ()) -> DataFrame:
+    """One row per line of the exports. `seq` rises in the order given; `part_no` numbers the physical files.
+
+    Large files are split over tasks. Those in `multiline_parts` have line breaks inside quoted fields, so
+    each is read from start to end and gives one row per record. Passes that must agree on `seq` belong in
+    one `fixed_splits` block.
     """
     storage = Storage(spark)
     parts = [(export, entry) for export in exports for entry in storage.entries(export.path) if entry.size]
     if not parts:
         return no_rows(spark, LINE_TYPES)
-    paths = {storage.uri(entry.path): literal_path(entry.path) for _, entry in parts}
-    *starts, total_bytes = accumulate((entry.size for _, entry in parts), initial=0)
+    paths = [literal_path(entry.path) for _, entry in parts]
+    plain_paths = [path for part_no, path in enumerate(paths) if part_no not in multiline_parts]
+    scans = [_placed(spark.read.text(plain_paths), F.col("value"))] if plain_paths else []
+    if multiline_parts:
+        scans.append(_whole_records(spark, [paths[part_no] for part_no in sorted(multiline_parts)]))
+    lines = lookup_join(union_by_name(scans), _listing(spark, parts), ["uri"], spread_by=["split_start"])
+
+    # Splits are told apart by where they start, in units so large that the numbers fit above the row count.
+    unit = (sum(entry.size for _, entry in parts) >> _SPLIT_BITS) + 1
+    split_no = F.floor((F.col("start") + F.col("split_start")) / unit) + F.col("part_no")
+    seq = F.shiftleft(split_no, ROW_BITS) + row_in_partition(F.col("row_id"))
+    return lines.withColumn("seq", seq).select(*LINE_TYPES)
+
+
+def _listing(spark: SparkSession, parts: Sequence[tuple[Export, Entry]]) -> DataFrame:
+    """One row per physical file, with the byte at which it would `start` if all were laid end to end."""
+    storage = Storage(spark)
     listing = pa.table(
         {
-            "uri": list(paths),
+            "uri": [storage.uri(entry.path) for _, entry in parts],
             "part_no": range(len(parts)),
-            "start": starts,
+            "start": list(accumulate((entry.size for _, entry in parts[:-1]), initial=0)),
             "file_name": [export.name for export, _ in parts],
             "landed_at": pa.array([export.landed_ms for export, _ in parts], pa.timestamp("ms")).cast(pa.string()),
         }
     )
-
-    spanning = _files_with_spanning_records(spark, list(paths.values())) if multiline else set()
-    plain = [path for uri, path in paths.items() if uri not in spanning]
-    scans = [_placed(spark.read.text(plain), F.col("value"))] if plain else []
-    if spanning:
-        scans.append(_whole_records(spark, [paths[uri] for uri in sorted(spanning)]))
-    lines = lookup_join(union_by_name(scans), spark.createDataFrame(listing), ["uri"], spread_by=["split_start"])
-
-    # Splits are told apart by where they start, in units so large that the numbers fit above the row count.
-    unit = (total_bytes >> _SPLIT_BITS) + 1
-    split_no = F.floor((F.col("start") + F.col("split_start")) / unit) + F.col("part_no")
-    seq = F.shiftleft(split_no, ROW_BITS) + row_in_partition(F.col("row_id"))
-    return lines.withColumns({"seq": seq, "landed_at": F.col("landed_at").cast(TIMESTAMP)}).select(*LINE_TYPES)
+    return spark.createDataFrame(listing).withColumn("landed_at", F.col("landed_at").cast(TIMESTAMP))
 
 
 def _placed(scan: DataFrame, line: Column) -> DataFrame:
@@ -68,11 +85,6 @@ def _placed(scan: DataFrame, line: Column) -> DataFrame:
     )
 
 
-def _files_with_spanning_records(spark: SparkSession, paths: list[str]) -> set[str]:
-    unfinished = spark.read.text(paths).where(ends_inside_quotes(F.col("value")))
-    return {uri for (uri,) in unfinished.select("_metadata.file_path").distinct().collect()}
-
-
 def _whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Let Spark's CSV reader find where records end, and put each one back together as text."""
     columns = [f"field_{number}" for number in range(_MOST_MULTILINE_COLUMNS)]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ordertrail.functions.csv_fields import NULL_TOKENS, field_value, header_names, split_fields
 from ordertrail.functions.money import parse_amount
 from ordertrail.functions.times import ISO, parse_time
-from ordertrail.operators.dedup import keep_first
 from ordertrail.operators.joins import lookup_join
 from ordertrail.schemas import MONEY, PROVENANCE, TEXT, TIMESTAMP, Field, require_columns
 from ordertrail.workspace import materialize
@@ -29,17 +28,20 @@ def filled_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_text") != "")
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a line: the `header` as an array of names, and its `header_seq`."""
-    keys = file_keys(lines)
-    first = keep_first(filled_lines(lines).select(*keys, "seq", "line_text"), keys)
-    return materialize(
-        first.select(*keys, F.col("seq").alias("header_seq"), header_names(F.col("line_text")).alias("header"))
-    )
+def file_headers(lines: DataFrame, *summaries: Column) -> DataFrame:
+    """One row per file that has a line: the `header` as an array of names, and its `header_seq`.
+
+    `summaries` are further aggregates over each file's lines, to be had in the same pass.
+    """
+    header = header_names(F.min_by("line_text", "seq")).alias("header")
+    per_file = filled_lines(lines).groupBy(*file_keys(lines))
+    return materialize(per_file.agg(F.min("seq").alias("header_seq"), header, *summaries))
 
 
 def require_headers(source: str, headers: DataFrame, required: Sequence[str]) -> None:
     """Fail unless each required name is in the header of some file. Files that lack one give nulls."""
+    if not required:
+        return
     found = headers.agg(F.count("*"), *[F.bool_or(F.array_contains("header", name)) for name in required]).first()
     if found[0]:
         require_columns(source, [name for name, present in zip(required, found[1:]) if present], required)
@@ -62,19 +64,17 @@ def align_records(
     """One typed column per field, and `rejected_line`: the text of a rejected record, else null."""
     wanted = F.lit([field.header for field in fields])
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    values = F.transform("positions", lambda position: field_value(F.get("fields", position), null_tokens))
-    rejected_line = F.when(F.col("rejected"), F.col("line_text")).alias("rejected_line")
+    texts = [f"get(fields, positions[{place}]) AS {field.name}" for place, field in enumerate(fields)]
     return (
         split_records(lines, headers.withColumn("positions", positions))
-        .select(*PROVENANCE, rejected_line, values.alias("texts"))
-        .selectExpr(*PROVENANCE, "rejected_line", *[f"texts[{at}] AS {field.name}" for at, field in enumerate(fields)])
-        .withColumns({field.name: _typed(field) for field in fields if field.type != TEXT})
+        .selectExpr(*PROVENANCE, "if(rejected, line_text, NULL) AS rejected_line", *texts)
+        .withColumns({field.name: _typed(field_value(F.col(field.name), null_tokens), field.type) for field in fields})
     )
 
 
-def _typed(field: Field) -> Column:
-    if field.type == MONEY:
-        return parse_amount(field.name)
-    if field.type == TIMESTAMP:
-        return parse_time(field.name, ISO)
-    return F.col(field.name).try_cast(field.type)
+def _typed(text: Column, column_type: str) -> Column:
+    if column_type == MONEY:
+        return parse_amount(text)
+    if column_type == TIMESTAMP:
+        return parse_time(text, ISO)
+    return text if column_type == TEXT else text.try_cast(column_type)

@@ -9,6 +9,7 @@ import json
 import posixpath
 import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -40,6 +41,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def any_of(folder: str, patterns: Iterable[str]) -> str:
+    """The wildcard path for the entries of a folder that fit one of the name patterns."""
+    return join(literal_path(folder), "{" + ",".join(patterns) + "}")
+
+
 class Storage:
     """The Hadoop file systems of a session."""
 

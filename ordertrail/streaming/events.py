@@ -53,11 +53,11 @@ class DistinctEvents(StreamJob):
 
     def _append(self, events: DataFrame, batch: str) -> None:
         table = AppendedTable(self.spark, self.path())
-        if table.read_load(batch) is None:
-            table.append(events, batch)
-        else:
+        if table.has_load(batch):
             # A retried batch is stored already, but must still run for its state to be committed.
             events.write.format("noop").mode("append").save()
+        else:
+            table.store(events, batch)
 
 
 class HourlyStageCounts(StreamJob):

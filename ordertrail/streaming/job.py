@@ -20,7 +20,7 @@ _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.p
 
 
 class StreamJob(ABC):
-    """Follows the exports in `landing`. Its tables and its progress are kept together in `output_dir`."""
+    """Follows the exports, or raw tables, in `landing`. Its tables and progress are kept together in `output_dir`."""
 
     name: ClassVar[str]
     kinds: ClassVar[tuple[ExportKind, ...]] = (EVENTS,)
@@ -57,8 +57,8 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def feed(self, kind: ExportKind = EVENTS, **options: str) -> DataFrame:
-        return read_feed(self.spark, self.landing, kind, **options)
+    def feed(self, kind: ExportKind = EVENTS) -> DataFrame:
+        return read_feed(self.spark, self.landing, kind)
 
     def path(self, table: str | None = None) -> str:
         """Where a table of the job is; by default its main one."""

@@ -42,7 +42,7 @@ class AbandonedCheckouts(AppendingJob):
 
     Of the checkouts in one half hour of the clock only the last can be abandoned, and whether it is depends on
     that half hour's last order and the next one's first event. A sliding window over both halves therefore
-    needs three times as its state, however many events a customer sends.
+    keeps only three timestamps as its state, however many events a customer sends.
     """
 
     name = "abandoned_checkouts"
@@ -50,7 +50,8 @@ class AbandonedCheckouts(AppendingJob):
     def rows(self) -> DataFrame:
         events = on_time_events(self.feed(), _has_customer_and_shop() & F.col("action").isin(CHECKOUT, ORDER))
         two_halves = F.window("clock", f"{2 * CHECKOUT_PATIENCE} seconds", f"{CHECKOUT_PATIENCE} seconds")
-        windowed = events.select("customer", "shop_id", "action", "event_time", F.unix_seconds("clock").alias("second"), two_halves)
+        second = F.unix_seconds("clock").alias("second")
+        windowed = events.select("customer", "shop_id", "action", "event_time", second, two_halves)
         moment = F.col("event_time")
         in_first_half = F.col("second") < F.unix_seconds("window.start") + CHECKOUT_PATIENCE
         halves = windowed.groupBy("customer", "shop_id", "window").agg(

@@ -91,7 +91,7 @@ def test_fields_come_back_as_pythons_csv_module_wrote_them(spark, records):
         return written.getvalue().removesuffix("\r\n")
 
     lines = [line(fields) for fields in records]
-    assert apply(spark, lambda value: F.transform(csv_fields.split_fields(value), csv_fields.unquote), lines) == records
+    assert apply(spark, csv_fields.split_fields, lines) == records
     assert not any(apply(spark, csv_fields.ends_inside_quotes, lines))
 
 

@@ -12,6 +12,7 @@ import pytest
 from ordertrail.plans.raw_tables import import_exports
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS, MissingColumnsError
 from ordertrail.session import session_settings
+from ordertrail.sources import formats
 from ordertrail.sources.formats import CsvFormat, ParquetFormat
 from ordertrail.sources.scans import scan_events, scan_folder, scan_orders
 from ordertrail.sources.tables import read_table
@@ -79,6 +80,20 @@ def test_reading_order_holds_across_files_and_splits(spark, landing):
         assert events_in(spark, landing, "event_ts") == [(str(n),) for n in range(1, 4000)]
 
 
+def test_losing_executors_between_the_passes_over_the_files_changes_nothing(spark, landing, monkeypatch):
+    cores, align_records = "spark.sql.leafNodeDefaultParallelism", formats.align_records
+
+    def align_on_a_shrunken_cluster(*arguments):
+        spark.conf.set(cores, "1")
+        return align_records(*arguments)
+
+    monkeypatch.setattr(formats, "align_records", align_on_a_shrunken_cluster)
+    for label in "abcd":
+        land_csv(landing, EVENTS, label, [event("PLP", label)])
+    with session_settings(spark, {cores: "8"}):
+        assert events_in(spark, landing, "event_ts") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_an_export_can_be_a_folder_of_parts(spark, landing):
     export = landing / "funnelanalysis.csv"
     export.mkdir()
