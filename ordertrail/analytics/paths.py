@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ordertrail.analytics.sessions import SESSION_GAP
 from ordertrail.functions.stages import ORDER, STAGES, is_stage, stage_name, stage_number
 from ordertrail.functions.times import DAY, HOUR, slot
 from ordertrail.operators.cleaning import customer_events, once_each, shop_events
-from ordertrail.operators.sequences import with_neighbours, with_next_within
+from ordertrail.operators.sequences import with_next_within
 
 _LEAVE = "LEAVE"
 _BROWSING = STAGES[:-1]
@@ -28,18 +28,42 @@ def action_transitions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFra
 
 
 def paths_to_order(events: DataFrame, length: int = 5) -> DataFrame:
-    """The last `length` steps of the day before each order. Repeating an action is still one step."""
-    stages = once_each(customer_events(events.where(is_stage()))).select(
-        "customer", slot("second", DAY).alias("day"), "second", "seq", stage_number().alias("stage")
+    """The last `length` steps of the day before each order. Repeating an action is still one step.
+
+    Steps are put in order hour by hour. Only an hour's first and last few meet those of the day's other
+    hours, so that a day of the guest number is never sorted in one place.
+    """
+    stage, place = F.col("stage"), F.col("place")
+    in_hour = Window.partitionBy("customer", "hour").orderBy("second", "seq")
+    in_day = Window.partitionBy("customer", "day").orderBy("second", "seq")
+
+    def repeats(window: WindowSpec) -> Column:
+        return stage.eqNullSafe(F.lag(stage).over(window))
+
+    def path(window: WindowSpec) -> Column:
+        earlier = [stage_name(F.lag(stage, distance).over(window)) for distance in range(length, 0, -1)]
+        return F.when(stage_name(stage) == ORDER, F.concat_ws(">", *earlier, F.lit(ORDER)))
+
+    steps = (
+        once_each(customer_events(events.where(is_stage())))
+        .withColumns({"stage": stage_number(), "hour": slot("second", HOUR), "day": slot("second", DAY)})
+        .withColumn("repeats", repeats(in_hour))
+        .where(~F.col("repeats"))
+        .withColumns({"place": F.row_number().over(in_hour), "path": path(in_hour)})
+        .withColumn("ends_hour", F.lead(stage, length).over(in_hour).isNull())
+    )
+    starts_hour = place <= length
+    continued = (
+        steps.where(starts_hour | F.col("ends_hour"))
+        .withColumn("repeats", (place == 1) & repeats(in_day))
+        .where(~F.col("repeats"))
+        .withColumn("path", path(in_day))
     )
-    per_day = {"keys": ["customer", "day"], "order_by": ["second", "seq"], "block": slot("second", HOUR)}
-    preceded = with_neighbours(stages, **per_day, neighbours={"previous": ("stage", -1)})
-    steps = preceded.where(~F.col("stage").eqNullSafe(F.col("previous"))).drop("previous")
-    earlier = {f"back_{distance}": ("stage", -distance) for distance in range(length, 0, -1)}
     return (
-        with_neighbours(steps, **per_day, neighbours=earlier)
-        .where(stage_name("stage") == ORDER)
-        .groupBy(F.concat_ws(">", *map(stage_name, earlier), F.lit(ORDER)).alias("path"))
+        continued.where(starts_hour)
+        .unionByName(steps.where(~starts_hour))
+        .where(stage_name(stage) == ORDER)
+        .groupBy("path")
         .agg(F.count("*").alias("order_steps"), F.count_distinct("customer").alias("customers"))
     )
 

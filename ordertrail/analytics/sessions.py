@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.functions.stages import stage_number
-from ordertrail.functions.times import DAY, MINUTE, date_of, from_second, slot
+from ordertrail.functions.times import MINUTE, date_of, from_second, slot
 from ordertrail.operators.cleaning import EVENT_IDENTITY, customer_events
 from ordertrail.operators.sequences import in_overlapping_blocks
 from ordertrail.workspace import materialize

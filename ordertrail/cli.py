@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from ordertrail.catalog import BATCH_JOBS, STREAM_JOBS
+from ordertrail.functions.times import HOUR
 from ordertrail.plans.order_detail import order_details
 from ordertrail.plans.presets import INCREMENTAL, PRESETS
 from ordertrail.plans.raw_tables import import_exports
@@ -27,6 +28,7 @@ from ordertrail.sources.database import Database
 from ordertrail.sources.formats import FORMATS, CsvFormat
 from ordertrail.sources.landing import list_exports
 from ordertrail.storage import join
+from ordertrail.streaming.feeds import Lateness
 from ordertrail.streaming.ingest import ContinuousLoad
 
 _SHOWN_ROWS = 50
@@ -68,6 +70,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "--landing", "--output-dir")
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help='keep running and look this often, such as "10 minutes"')
+    stream.add_argument("--late-hours", type=int, default=Lateness.allowed // HOUR, help="how long to wait for a row")
     stream.add_argument("--target", help="for the job `load`; by default a folder in the output folder")
     for loading in (load, stream):
         loading.add_argument("--plan", choices=PRESETS, default=INCREMENTAL.name)
@@ -107,7 +110,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Follow a landing folder with a streaming job."""
-    job_type, settings = STREAM_JOBS[options.job], {}
+    job_type, settings = STREAM_JOBS[options.job], {"lateness": Lateness(options.late_hours * HOUR)}
     if job_type is ContinuousLoad:
         target = _target(spark, options) if options.target else None
         settings = {"plan": PRESETS[options.plan], "file_format": FORMATS[options.format], "target": target}

@@ -60,7 +60,8 @@ def build_funnel(
     columns = [*rules.event_columns, *rules.order_columns]
     if rules.grain is Grain.ITEM:
         return rows.select(*columns)
-    return rows.select(*columns).unionByName(attach_orders(located, orders).select(*columns))
+    attached = attach_orders(located, orders.select("order_seq", "customer_number", *rules.order_columns))
+    return rows.select(*columns).unionByName(attached.select(*columns))
 
 
 def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:

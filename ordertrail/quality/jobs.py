@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
-from ordertrail.quality import bills, events, landing, loads
+from ordertrail.quality import bills, events, landing, ledger, loads, repairs
 from ordertrail.sinks.files import publish
 from ordertrail.sources.tables import read_table, read_tables
 from ordertrail.workspace import output_folder
@@ -22,6 +22,12 @@ def events_validate_quarantine(spark: SparkSession, data_dir: str, output_dir: s
     return union_by_name([clean, quarantined]).select("seq", "event_time", "customer", "verdict")
 
 
+def events_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the times and shop ids of events that the standard load drops, and store them for a replay."""
+    repaired = repairs.repair_events(*read_tables(spark, data_dir, "funnel_events", "shops", "store_aliases"))
+    return publish(repaired, output_dir, "repaired_events")
+
+
 def event_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which time formats occur in which event file."""
     return events.time_formats_per_file(read_table(spark, data_dir, "funnel_events"))
@@ -42,6 +48,11 @@ def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.multiplying_keys(*read_tables(spark, data_dir, "funnel_events", "shops", "bills"))
 
 
+def load_row_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the rows that each step of the standard load adds or drops, without running it."""
+    return ledger.row_ledger(*read_tables(spark, data_dir, "funnel_events", "shops", "bills"))
+
+
 def export_repeats_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each export without its repeated records, and show which files overlap or came twice."""
     output_dir = output_folder(spark, output_dir)
@@ -64,6 +75,11 @@ def incremental_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.losses_to_the_mark(read_table(spark, data_dir, "funnel_events"))
 
 
+def landing_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late each export's rows land, to choose how long the streaming jobs wait for them."""
+    return loads.landing_delays(*read_tables(spark, data_dir, "funnel_events", "pos_lines", "bills"))
+
+
 def bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bills whose amounts do not add up."""
     return bills.failed_bill_rules(read_table(spark, data_dir, "bills"))

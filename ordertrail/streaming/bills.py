@@ -17,7 +17,6 @@ from ordertrail.maintenance.bills import VERSION_COLUMNS, CurrentOrders
 from ordertrail.operators.cleaning import CANCELLED
 from ordertrail.schemas import BILLS, EVENTS
 from ordertrail.sinks.restated import RestatedTable
-from ordertrail.streaming.feeds import on_time, on_time_events
 from ordertrail.streaming.job import AppendingJob, StreamJob
 
 
@@ -30,19 +29,35 @@ class OrderBillMatches(AppendingJob):
 
     name = "order_bill_matches"
     kinds = (EVENTS, BILLS)
+    _slot_width = 2 * BILLING_TOLERANCE
 
     def rows(self) -> DataFrame:
-        width = 2 * BILLING_TOLERANCE
-        events = on_time_events(self.feed(EVENTS), is_action(ORDER) & F.col("customer").isNotNull()).select(
+        # The condition on the clocks tells Spark when to forget a row. The last one is exact below a second.
+        clock, tolerance = F.col("clock"), seconds(BILLING_TOLERANCE)
+        matching = [
+            *[F.col(key) == F.col(f"bill_{key}") for key in ("customer", "shop_id", "slot")],
+            F.col("bill_clock").between(clock - tolerance, clock + tolerance),
+            F.abs(F.col("created") - F.col("event_time")) <= tolerance,
+        ]
+        pairs = self._order_events().join(self._bills(), matching, "left")
+        return pairs.select("event_seq", "bill_seq", "event_time", "order_id", PAID)
+
+    def _order_events(self) -> DataFrame:
+        wanted = is_action(ORDER) & F.col("customer").isNotNull()
+        return self.lateness.on_time_events(self.feed(EVENTS), wanted).select(
             F.col("seq").alias("event_seq"),
             "event_time",
             "clock",
             "customer",
             "shop_id",
-            slot(F.unix_seconds("clock"), width).alias("slot"),
+            slot(F.unix_seconds("clock"), self._slot_width).alias("slot"),
         )
-        first_slot = slot(F.unix_seconds("bill_clock") - BILLING_TOLERANCE, width)
-        bills = on_time(self.feed(BILLS), "created", F.col("order_id").isNotNull(), clock="bill_clock").select(
+
+    def _bills(self) -> DataFrame:
+        """Each bill twice: once for either slot in which its event can lie."""
+        wanted = F.col("order_id").isNotNull()
+        first_slot = slot(F.unix_seconds("bill_clock") - BILLING_TOLERANCE, self._slot_width)
+        return self.lateness.on_time(self.feed(BILLS), "created", wanted, clock="bill_clock").select(
             F.col("seq").alias("bill_seq"),
             "order_id",
             PAID,
@@ -52,14 +67,6 @@ class OrderBillMatches(AppendingJob):
             F.col("shop_id").alias("bill_shop_id"),
             F.explode(F.array(first_slot, first_slot + 1)).alias("bill_slot"),
         )
-        # The condition on the clocks tells Spark when to forget a row. The last one is exact below a second.
-        clock, tolerance = F.col("clock"), seconds(BILLING_TOLERANCE)
-        matching = [
-            *[F.col(key) == F.col(f"bill_{key}") for key in ("customer", "shop_id", "slot")],
-            F.col("bill_clock").between(clock - tolerance, clock + tolerance),
-            F.abs(F.col("created") - F.col("event_time")) <= tolerance,
-        ]
-        return events.join(bills, matching, "left").select("event_seq", "bill_seq", "event_time", "order_id", PAID)
 
 
 class DailyRevenue(StreamJob):

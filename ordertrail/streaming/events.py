@@ -15,7 +15,6 @@ from ordertrail.operators.columns import no_rows
 from ordertrail.schemas import TEXT, TIMESTAMP
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.restated import RestatedTable
-from ordertrail.streaming.feeds import is_on_time, on_time_events
 from ordertrail.streaming.job import StreamJob
 from ordertrail.workspace import materialize
 
@@ -33,7 +32,7 @@ class DistinctEvents(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         first_sightings = (
-            on_time_events(self.feed(), F.lit(True))
+            self.lateness.on_time_events(self.feed(), F.lit(True))
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("clock", *self._identity)
             .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
@@ -41,7 +40,7 @@ class DistinctEvents(StreamJob):
             .select(*self._identity, F.col("event_time").cast("date").alias("date"))
         )
         feed = self.feed()
-        untimely = timed_events(feed).where(~is_on_time("event_time")).select(*feed.columns)
+        untimely = timed_events(feed).where(~self.lateness.is_on_time("event_time")).select(*feed.columns)
         return {
             self.name: self.per_batch(first_sightings, self._append).outputMode("update"),
             self.side_table: untimely.writeStream.format("parquet").option("path", self.path(self.side_table)),
@@ -71,7 +70,7 @@ class HourlyStageCounts(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         counts = (
-            on_time_events(self.feed(), is_stage())
+            self.lateness.on_time_events(self.feed(), is_stage())
             .groupBy(F.window("clock", "1 hour"), "shop_id")
             .agg(*[F.count_if(is_action(stage)).alias(f"{label}_events") for stage, label in STAGE_LABELS.items()])
             .select(from_second(F.unix_seconds("window.start")).alias("hour_start"), "*")

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertrail.schemas import EVENTS, ExportKind
 from ordertrail.session import session_settings
 from ordertrail.storage import Storage, join
-from ordertrail.streaming.feeds import read_feed
+from ordertrail.streaming.feeds import Lateness, read_feed
 from ordertrail.workspace import scratch_scope
 
 # Each task merges its own events into sessions first, so that a hot key is shuffled as a few sessions.
@@ -20,15 +20,19 @@ _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.p
 
 
 class StreamJob(ABC):
-    """Follows the exports, or raw tables, in `landing`. Its tables and progress are kept together in `output_dir`."""
+    """Follows the exports, or raw tables, in `landing`. Its tables and progress are kept together in `output_dir`.
+
+    Jobs that forget old state take only the rows that are on time by `lateness`. The others take all.
+    """
 
     name: ClassVar[str]
     kinds: ClassVar[tuple[ExportKind, ...]] = (EVENTS,)
 
-    def __init__(self, spark: SparkSession, landing: str, output_dir: str):
+    def __init__(self, spark: SparkSession, landing: str, output_dir: str, lateness: Lateness = Lateness()):
         self.spark = spark
         self.landing = landing
         self.output_dir = output_dir
+        self.lateness = lateness
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:

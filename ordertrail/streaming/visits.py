@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ordertrail.analytics.sessions import SESSION_GAP
 from ordertrail.functions.stages import CHECKOUT, ORDER, is_action
 from ordertrail.functions.times import MINUTE, seconds
-from ordertrail.streaming.feeds import on_time_events
 from ordertrail.streaming.job import AppendingJob
 
 CHECKOUT_PATIENCE = 30 * MINUTE
@@ -25,7 +24,7 @@ class ShopVisits(AppendingJob):
 
     def rows(self) -> DataFrame:
         return (
-            on_time_events(self.feed(), _has_customer_and_shop())
+            self.lateness.on_time_events(self.feed(), _has_customer_and_shop())
             .groupBy("customer", "shop_id", F.session_window("clock", f"{SESSION_GAP} seconds"))
             .agg(
                 F.min("event_time").alias("start_time"),
@@ -48,7 +47,8 @@ class AbandonedCheckouts(AppendingJob):
     name = "abandoned_checkouts"
 
     def rows(self) -> DataFrame:
-        events = on_time_events(self.feed(), _has_customer_and_shop() & F.col("action").isin(CHECKOUT, ORDER))
+        wanted = _has_customer_and_shop() & F.col("action").isin(CHECKOUT, ORDER)
+        events = self.lateness.on_time_events(self.feed(), wanted)
         two_halves = F.window("clock", f"{2 * CHECKOUT_PATIENCE} seconds", f"{CHECKOUT_PATIENCE} seconds")
         second = F.unix_seconds("clock").alias("second")
         windowed = events.select("customer", "shop_id", "action", "event_time", second, two_halves)

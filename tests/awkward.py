@@ -84,7 +84,9 @@ def _event(draw: random.Random, moment: datetime, customer: str | None, shop_id:
     return {**described, "event_ts": text, "customer_number": customer, "shop_id": shop_id}
 
 
-def _bill(draw: random.Random, moment: datetime, customer: str | None, shop_id: str | None, order_id: str | None) -> dict:
+def _bill(
+    draw: random.Random, moment: datetime, customer: str | None, shop_id: str | None, order_id: str | None
+) -> dict:
     created = moment + timedelta(seconds=draw.choice([0, 0, 0, 0, 0.5, -0.5, 600, -600, 600.5, -600.5, 601]))
     return {
         **{name: _money(draw) for name, kind in BILLS.types.items() if kind == MONEY},
@@ -162,7 +164,8 @@ def _csv_file(draw: random.Random, kind: ExportKind, records: list[dict], drifti
     for record in records:
         values = [record.get(name) for _, name in columns]
         values = [value.isoformat() if isinstance(value, datetime) else value for value in values]
-        values[draw.randrange(len(values))] = draw.choice([values[0], "NA", "N/A", "NaN", "null", "NULL", " NA", "1.234"])
+        odd_value = draw.choice([values[0], "NA", "N/A", "NaN", "null", "NULL", " NA", "1.234"])
+        values[draw.randrange(len(values))] = odd_value
         file += [line(draw.choice([values] * 8 + [values[:-2], [*values, ""], [*values, "x"]]))]
         file += draw.choice([[]] * 12 + [[""], [None]])
     return file

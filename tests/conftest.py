@@ -50,7 +50,11 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Nothing is small enough to broadcast and most keys count as hot, so joins take their large-data path."""
-    settings = {BROADCAST_BYTES_SETTING: "-1", ROWS_PER_SALT_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        BROADCAST_BYTES_SETTING: "-1",
+        ROWS_PER_SALT_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield
 

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from unittest.mock import patch
 
+from ordertrail.storage import Storage
+
 
 class Stopped(Exception):
     pass
@@ -21,3 +23,8 @@ def stopping_at(owner: object, name: str, when: Callable[..., bool] = lambda *_:
         return original(*arguments, **options)
 
     return patch.object(owner, name, guarded)
+
+
+def stopping_before(destination: str) -> AbstractContextManager:
+    """Within the block, the job stops just before a file or folder appears whose path holds `destination`."""
+    return stopping_at(Storage, "move", lambda _, source, target: destination in target)

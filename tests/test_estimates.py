@@ -46,7 +46,8 @@ def test_switch_rank_is_twenty_iterations_of_pagerank(spark, data_dir):
 
 
 def test_order_probabilities_are_those_of_the_converged_chain(spark, data_dir):
-    steps = first_of_each([e for e in shop_events(data_dir) if e.action in STAGES], "customer", "time", "shop_id", "action")
+    in_funnel = [e for e in shop_events(data_dir) if e.action in STAGES]
+    steps = first_of_each(in_funnel, "customer", "time", "shop_id", "action")
     order, leave = 4, 5
     moves = defaultdict(lambda: np.zeros((6, 6)))
     for (_, shop_id, _), journey in grouped(steps, "customer", "shop_id", "date").items():
@@ -57,7 +58,8 @@ def test_order_probabilities_are_those_of_the_converged_chain(spark, data_dir):
         chain = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         chain[order, order] = chain[leave, leave] = 1
         chances = np.linalg.matrix_power(chain, 2**16)[:, order]
-        expected += [(shop_id, STAGES[n], int(counts[n].sum()), float(chances[n])) for n in range(order) if counts[n].any()]
+        seen = [stage for stage in range(order) if counts[stage].any()]
+        expected += [(shop_id, STAGES[stage], int(counts[stage].sum()), float(chances[stage])) for stage in seen]
     found = rows_of(jobs.stage_order_probability(spark, data_dir))
     assert_same_rows(found, expected)
     assert {row for row in found if row[3] == 0} == {row for row in expected if row[3] == 0}
@@ -79,7 +81,8 @@ def test_reach_rollup(spark, data_dir):
     exact = defaultdict(list)
     for e in shop_events(data_dir):
         month = e.date.replace(day=1)
-        for key in [("shop_month", e.shop_id, month), ("shop", e.shop_id, None), ("month", None, month), ("all", None, None)]:
+        by_shop = [("shop_month", e.shop_id, month), ("shop", e.shop_id, None)]
+        for key in [*by_shop, ("month", None, month), ("all", None, None)]:
             exact[key].append(e.customer)
     assert_reach_is_close(rows_of(jobs.approx_reach_rollup(spark, data_dir)), exact)
 
@@ -101,6 +104,7 @@ def test_order_value_quantiles(spark, data_dir):
 def test_heavy_keys_are_exactly_those_above_the_share(spark, data_dir):
     events, expected = raw(data_dir), []
     customers = [e["customer_number"].replace(".0", "") for e in events if e["customer_number"] is not None]
-    for kind, keys in {"customer": customers, "shop": [e["shop_id"] for e in events if e["shop_id"] is not None]}.items():
+    shops = [e["shop_id"] for e in events if e["shop_id"] is not None]
+    for kind, keys in {"customer": customers, "shop": shops}.items():
         expected += [(kind, key, count) for key, count in Counter(keys).items() if count > 0.002 * len(keys)]
     assert_same_rows(rows_of(jobs.approx_heavy_keys(spark, data_dir)), expected)

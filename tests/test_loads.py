@@ -17,10 +17,9 @@ from ordertrail.plans.targets import DatabaseTarget, ParquetTarget
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS, STORE_ALIASES, MissingColumnsError
 from ordertrail.sinks.files import read_csv_export
 from ordertrail.sources.database import throwaway_database
-from ordertrail.storage import Storage
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import bill, event, land_csv, shop, till_line
-from tests.stops import Stopped, stopping_at
+from tests.stops import Stopped, stopping_before
 
 FIRST_EVENTS = [
     event("PLP", "2026-02-01 10:00:00", "5550001.0", "S1", store_name="Alpha Deli."),
@@ -42,7 +41,8 @@ class Site:
         self.locations = Locations(*[str(root / name) for name in ("landing", "archive", "export", "target")])
         land_csv(self.landing, SHOPS, "", [shop("S1", "Alpha Deli"), shop("S2", "Beta Wok"), shop("S2", "Beta Wok")])
         land_csv(self.landing, EVENTS, 1, FIRST_EVENTS)
-        land_csv(self.landing, BILLS, 1, [bill("SWYO1", paid="100"), bill("SWYO2", paid="250.5"), bill("SWYO3", "5550009")])
+        bills = [bill("SWYO1", paid="100"), bill("SWYO2", paid="250.5"), bill("SWYO3", "5550009")]
+        land_csv(self.landing, BILLS, 1, bills)
         items = [("SWYO1", "Tea"), ("SWYO1", "Bun"), ("SWYO1", "Bun"), ("SWYO2", "Pie"), ("EXT4", "Tea")]
         land_csv(self.landing, POS, 1, [till_line(*item, customer_name="Ann\nback door") for item in items])
 
@@ -105,7 +105,8 @@ def test_the_item_load_takes_the_newest_export_and_needs_one(site):
     older = land_csv(site.landing, EVENTS, 2, [event("PLP", "2026-01-01 00:00:00")], landed="2026-01-02")
     counts = site.load(presets.NEWEST_EXPORT).counts
     assert (counts["funnel_data_rows"], counts["unique_customers"], counts["unique_stores"]) == (10, 3, 2)
-    assert sorted(item for (item,) in site.rows(presets.NEWEST_EXPORT, "item_name") if item) == sorted(["Bun", "Pie", "Tea"] * 2)
+    items = [item for (item,) in site.rows(presets.NEWEST_EXPORT, "item_name") if item]
+    assert sorted(items) == sorted(["Bun", "Pie", "Tea"] * 2)
     assert older.exists()
     with pytest.raises(FileNotFoundError, match="funnelanalysis"):
         run_load(site.spark, presets.NEWEST_EXPORT, replace(site.locations, landing=str(site.root / "elsewhere")))
@@ -127,8 +128,10 @@ def test_shops_can_be_found_by_corrected_name(site):
     assert site.rows(presets.THREE_TABLES_BY_NAME, "store_name", "shop_id") == [("Alpha Deli", "S1")] * 3
 
 
-def test_looking_an_order_up_opens_only_its_bucket(site):
-    site.load(presets.THREE_TABLES_BY_ID)
+@pytest.mark.parametrize("buckets", [16, 1000])
+def test_looking_an_order_up_opens_only_its_bucket(site, buckets):
+    bucketed = ParquetTarget(site.spark, site.locations.target, buckets)
+    run_load(site.spark, presets.THREE_TABLES_BY_ID, replace(site.locations, target=bucketed))
     for file in (site.root / "target" / presets.FUNNEL).glob("*/order_bucket=-1/*.parquet"):
         file.write_bytes(b"spoilt on purpose, so that reading this file would fail")
     target = ParquetTarget(site.spark, site.locations.target)
@@ -150,8 +153,9 @@ def test_a_load_stopped_at_any_step_ends_as_an_unbroken_one_does(spark, site, tm
     plan = replace(presets.THREE_TABLES_BY_ID, incremental=True)
     unbroken = Site(spark, tmp_path / "unbroken")
     expected_counts = unbroken.load(plan).counts
-    for destination in ("funnel_data/load_id", "funnel_data.json", "bill_amount.json", "response_1.csv", "finished.json"):
-        with stopping_at(Storage, "move", lambda _, source, target: destination in target), pytest.raises(Stopped):
+    destinations = ("funnel_data/load_id", "funnel_data.json", "bill_amount.json", "response_1.csv", "finished.json")
+    for destination in destinations:
+        with stopping_before(destination), pytest.raises(Stopped):
             site.load(plan)
         land_csv(site.landing, EVENTS, "_meanwhile", [event("PLP", "2026-02-09 10:00:00")])
     with pytest.raises(ValueError, match="three_tables_by_id"):
@@ -167,7 +171,7 @@ def test_a_database_can_be_the_target(spark, site):
     plan = replace(presets.THREE_TABLES_BY_ID, incremental=True)
     with throwaway_database(spark) as database:
         site.locations = replace(site.locations, target=DatabaseTarget(database))
-        with stopping_at(Storage, "move", lambda _, source, target: "funnel_data.json" in target), pytest.raises(Stopped):
+        with stopping_before("funnel_data.json"), pytest.raises(Stopped):
             site.load(plan)
         site.load(plan)
         later = [event("PLP", "2026-02-09 10:00:00", number) for number in ("5550004", "5" * 21)]
@@ -178,8 +182,10 @@ def test_a_database_can_be_the_target(spark, site):
         assert [len(site.rows(plan, table=table)) for table in plan.tables] == [7, 3, 3]
 
 
-def test_the_command_line_imports_reports_and_loads(site, capsys):
+def test_the_command_line_audits_imports_reports_and_loads(site, capsys):
     raw = ["--data-dir", str(site.root / "raw")]
+    main(["audit", "--landing", str(site.landing)])
+    assert "funnelanalysis1.csv" in capsys.readouterr().out
     main(["import", "--landing", str(site.landing), *raw])
     main(["run", "funnel_stage_conversion", *raw, "--output-dir", str(site.root / "reports")])
     assert "Alpha Deli" in capsys.readouterr().out

@@ -49,8 +49,9 @@ def test_classifiers_rank_held_out_cases_well_and_say_so(spark, sample_dir, tmp_
 
 def test_conversion_cases_are_days_that_open_with_three_other_steps(spark, awkward_dir):
     events = [e for e in timed_events(AWKWARD["funnel_events"]) if e.action in STAGES and e.customer is not None]
+    distinct = first_of_each(events, "customer", "time", "shop_id", "action")
     expected = []
-    for (customer, day), steps in grouped(first_of_each(events, "customer", "time", "shop_id", "action"), "customer", "date").items():
+    for (customer, day), steps in grouped(distinct, "customer", "date").items():
         actions = [step.action for step in steps]
         if day >= CUTOFF and len(actions) >= 3 and "ORDER" not in actions[:3]:
             expected.append((customer, day, "ORDER" in actions))
@@ -62,7 +63,8 @@ def test_churn_cases_are_the_earlier_buyers(spark, awkward_dir):
         SELECT customer, count(*) FILTER (created < '{CUTOFF}') AS past_orders,
                NOT bool_or(created >= '{CUTOFF}' AND created < '{CUTOFF + timedelta(28)}') AS churned
         FROM first_bills WHERE customer IS NOT NULL GROUP BY customer HAVING past_orders > 0"""
-    assert_matches_sql(jobs.customer_churn_model(spark, awkward_dir).drop("probability"), awkward_dir, with_shared_views(sql))
+    cases = jobs.customer_churn_model(spark, awkward_dir).drop("probability")
+    assert_matches_sql(cases, awkward_dir, with_shared_views(sql))
 
 
 @pytest.mark.parametrize(
@@ -78,7 +80,10 @@ def test_predictions_are_the_same_without_the_held_out_period(spark, awkward_dir
     past_only = write_tables(
         tmp_path,
         funnel_events=[row for row in AWKWARD["funnel_events"] if row["seq"] not in later],
-        bills=[b if b["created"] and b["created"].date() < CUTOFF else {**b, "created": None} for b in AWKWARD["bills"]],
+        bills=[
+            row if row["created"] and row["created"].date() < CUTOFF else {**row, "created": None}
+            for row in AWKWARD["bills"]
+        ],
         shops=AWKWARD["shops"],
     )
     assert_same_rows(rows_of(job(spark, past_only).drop(outcome)), rows_of(job(spark, awkward_dir).drop(outcome)))
@@ -86,7 +91,8 @@ def test_predictions_are_the_same_without_the_held_out_period(spark, awkward_dir
 
 def test_segments_are_tight_and_settled(spark, sample_dir, tmp_path):
     buyers = jobs.customer_segments(spark, sample_dir, str(tmp_path)).toPandas()
-    points = np.column_stack([np.log(buyers.order_count), np.log1p(buyers.mean_paid), buyers.coupon_share, buyers.pickup_share])
+    axes = [np.log(buyers.order_count), np.log1p(buyers.mean_paid), buyers.coupon_share, buyers.pickup_share]
+    points = np.column_stack(axes)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -109,7 +115,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, samp
     sql = f"""
         SELECT customer, list(DISTINCT shop_id) FILTER (date < '{CUTOFF}'), list(shop_id) FILTER (date >= '{CUTOFF}')
         FROM customer_events SEMI JOIN listed_shops USING (shop_id) GROUP BY customer"""
-    customers = {name: (set(past), set(later or [])) for name, past, later in run_sql(sample_dir, with_shared_views(sql))[1] if past}
+    _, visits = run_sql(sample_dir, with_shared_views(sql))
+    customers = {name: (set(past), set(later or [])) for name, past, later in visits if past}
     popularity = Counter(shop_id for past, _ in customers.values() for shop_id in past)
     ranking = sorted(popularity, key=lambda shop_id: (-popularity[shop_id], shop_id))
     picks = grouped(jobs.shop_recommendations(spark, sample_dir).orderBy("pick_rank").collect(), "customer")
@@ -128,7 +135,9 @@ def test_recommendations_are_new_to_the_customer_and_beat_popularity(spark, samp
 
 
 def test_the_forecast_beats_each_shops_mean(spark, sample_dir):
-    sql = "SELECT shop_id, created::DATE, count(*) FROM first_bills WHERE shop_id IS NOT NULL AND created IS NOT NULL GROUP BY ALL"
+    sql = """
+        SELECT shop_id, created::DATE, count(*)
+        FROM first_bills WHERE shop_id IS NOT NULL AND created IS NOT NULL GROUP BY ALL"""
     orders = {(shop_id, day): count for shop_id, day, count in run_sql(sample_dir, with_shared_views(sql))[1]}
     trained = Counter()
     for (shop_id, day), count in orders.items():
@@ -149,8 +158,13 @@ def test_a_bill_is_unusual_by_the_standard_of_its_own_shop(spark, tmp_path):
         return bill(order_id, paid=str(price - coupon), shop_id=shop_id, **amounts)
 
     levels = {"stall": 50, "banquets": 5000, None: 300}
-    bills = [priced(f"{name}{n}", name, int(level * draw.uniform(0.7, 1.4))) for name, level in levels.items() for n in range(300)]
-    bills += [priced("test order", "banquets", 50), priced("coupon abuse", "stall", 150, coupon=100), {"order_id": "blank"}]
+    bills = [
+        priced(f"{name}{number}", name, int(level * draw.uniform(0.7, 1.4)))
+        for name, level in levels.items()
+        for number in range(300)
+    ]
+    bills += [priced("test order", "banquets", 50), priced("coupon abuse", "stall", 150, coupon=100)]
+    bills += [{"order_id": "blank"}]
     scores = jobs.bill_anomaly_scores(spark, write_tables(tmp_path, bills=bills))
     flagged = dict(rows_of(scores.where("needs_review").select("order_id", "main_reason")))
     assert flagged == {"test order": "low_amount_paid", "coupon abuse": "high_coupon_share"}
@@ -164,17 +178,21 @@ def test_coupons_go_to_the_customers_who_respond_to_them(spark, tmp_path):
         while day < 84:
             coupon = draw.random() < (0.6 if responds else 0.3)
             placed = {"created": datetime(2026, 1, 5) + timedelta(day), "landed_at": at("2026-03-30 04:00")}
-            bills.append(bill(str(len(bills)), str(customer), "80" if responds else "600", coupons_applied=coupon and "HI" or None, **placed))
+            paid, code = "80" if responds else "600", "HI" if coupon else None
+            bills.append(bill(str(len(bills)), str(customer), paid, coupons_applied=code, **placed))
             day += draw.randint(3, 14) if draw.random() < 0.4 + 0.35 * (coupon and responds) else draw.randint(15, 30)
     decided = jobs.coupon_uplift_model(spark, write_tables(tmp_path / "raw", bills=bills), str(tmp_path)).toPandas()
     by_kind = decided.groupby(decided.customer.astype(int) % 2)
     assert by_kind.uplift.mean().tolist() == pytest.approx([0, 0.35], abs=0.08)
     assert by_kind.send_coupon.mean()[1] > 0.95
-    held_out = dict(rows_of(spark.read.parquet(str(tmp_path / "coupon_uplift_quality")).select("send_coupon", "observed_uplift")))
+    quality = spark.read.parquet(str(tmp_path / "coupon_uplift_quality"))
+    held_out = dict(rows_of(quality.select("send_coupon", "observed_uplift")))
     assert held_out[True] > held_out[False] + 0.15
 
 
-@pytest.mark.parametrize(("job", "score"), [(jobs.bill_anomaly_scores, "anomaly_score"), (jobs.coupon_uplift_model, "uplift")])
+@pytest.mark.parametrize(
+    ("job", "score"), [(jobs.bill_anomaly_scores, "anomaly_score"), (jobs.coupon_uplift_model, "uplift")]
+)
 def test_awkward_rows_get_finite_scores(spark, awkward_dir, job, score):
     scores = job(spark, awkward_dir).toPandas()[score]
     assert len(scores) > 0

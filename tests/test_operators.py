@@ -60,13 +60,13 @@ def test_neighbours_equal_those_of_a_whole_key_window(skewed):
 def test_next_row_within_a_gap_equals_that_of_a_whole_key_window(skewed):
     whole = Window.partitionBy("key").orderBy("second", "seq")
     gap = F.lead("second").over(whole) - F.col("second")
-    plain = skewed.select("*", F.when(gap <= 7, F.lead("value").over(whole)).alias("a"), F.when(gap <= 7, gap).alias("b"))
+    plain = skewed.withColumns({"next": F.when(gap <= 7, F.lead("value").over(whole)), "gap": F.when(gap <= 7, gap)})
     assert_same_rows(rows_of(sequences.with_next_within(skewed, ["key"], "value", 7)), rows_of(plain))
 
 
 def test_running_total_equals_that_of_a_whole_key_window(skewed):
-    rows = skewed.dropna()
-    blocked = sequences.with_running_total(rows, ["key"], ["second", "seq"], F.floor(F.col("second") / 25), "value", "sum")
+    rows, block = skewed.dropna(), F.floor(F.col("second") / 25)
+    blocked = sequences.with_running_total(rows, ["key"], ["second", "seq"], block, "value", "sum")
     plain = rows.withColumn("sum", F.sum("value").over(Window.partitionBy("key").orderBy("second", "seq")))
     assert_same_rows(rows_of(blocked), rows_of(plain))
 
@@ -125,7 +125,7 @@ def test_similar_names_are_all_found(spark):
         return name
 
     queries = {mistyped(name) for name in sorted(names) * 3}
-    expected = [(query, name, cost) for query, name in product(queries, names) if (cost := edit_distance(query, name)) <= 2]
+    expected = [(*pair, cost) for pair in product(queries, names) if (cost := edit_distance(*pair)) <= 2]
     found = names_within(table(spark, "query", zip(queries)), table(spark, "name", zip(names)), 2)
     assert_same_rows(rows_of(found), expected)
 
@@ -150,7 +150,8 @@ def test_overlap_is_exact_however_many_members_count_as_roaming(spark, roaming_f
             groups[group].add(member)
     expected = []
     for group, own in groups.items():
-        others = [(-len(own & them) / len(own | them), other, len(own & them)) for other, them in groups.items() if own & them]
+        touching = {other: them for other, them in groups.items() if own & them}
+        others = [(-len(own & them) / len(own | them), other, len(own & them)) for other, them in touching.items()]
         best = sorted(found for found in others if found[1] != group)[:3]
         expected += [(group, rank, other, shared, -negated) for rank, (negated, other, shared) in enumerate(best, 1)]
     memberships = table(spark, "member group", [(member, group) for group, own in groups.items() for member in own] * 2)

@@ -7,11 +7,10 @@ import pytest
 from ordertrail.dashboards.jobs import dashboard_incremental_refresh
 from ordertrail.expected import expected_sql
 from ordertrail.maintenance.jobs import bills_upsert_latest, events_merge_late
-from ordertrail.storage import Storage
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, event, write_tables
-from tests.stops import Stopped, stopping_at
+from tests.stops import Stopped, stopping_before
 
 TABLES = awkward_tables(seed=3)
 
@@ -27,7 +26,7 @@ def test_two_runs_on_growing_tables_equal_one_run_on_everything(spark, tmp_path,
 def test_rows_that_arrive_while_a_merge_is_stopped_get_a_run_of_their_own(spark, tmp_path):
     output = str(tmp_path / "output")
     events = [event("PLP", "2026-02-01 10:00:00"), event("PDP", "2026-02-01 10:00:00", landed_at=at("2026-03-05"))]
-    with stopping_at(Storage, "move", lambda _, source, target: "finished" in target), pytest.raises(Stopped):
+    with stopping_before("finished"), pytest.raises(Stopped):
         events_merge_late(spark, write_tables(tmp_path / "earlier", funnel_events=events), output)
     data_dir = write_tables(tmp_path / "later", funnel_events=[*events, *events, event("ORDER", "2026-01-01 09:00:00")])
     for _ in range(2):

@@ -13,6 +13,7 @@ from ordertrail.dashboards.daily_summary import DailySummary
 from ordertrail.maintenance.bills import CurrentOrders
 from ordertrail.maintenance.events import EventStore
 from ordertrail.maintenance.history import restate_store_names
+from ordertrail.plans.targets import ParquetTarget
 from ordertrail.schemas import TEXT_WIDTHS
 from ordertrail.sinks import database as database_sink
 from ordertrail.sinks.appended import AppendedTable
@@ -72,6 +73,20 @@ def test_a_load_is_appended_once_and_an_empty_one_creates_nothing(spark, tmp_pat
         table.append(rows.drop("time"), "third")
 
 
+def test_the_parquet_mark_needs_only_the_last_date_that_has_a_time(spark, tmp_path):
+    target = ParquetTarget(spark, str(tmp_path / "odd [name]"))
+    assert target.high_water_mark("funnel") is None
+    target.append("funnel", history(spark, {"time": "23:00:00"}), "undated")
+    assert target.high_water_mark("funnel") is None
+    target.append("funnel", history(spark, {"date": DAY_1, "time": "08:15:00"}, {"date": DAY_2, "time": "x"}), "first")
+    assert target.high_water_mark("funnel") == at("2026-02-01 08:15:00")
+
+    target.append("funnel", history(spark, {"date": DAY_2, "time": "07:00:00"}), "second")
+    (earlier_file,) = tmp_path.glob(f"*/funnel/*/date={DAY_1}/*.parquet")
+    earlier_file.write_bytes(b"spoilt on purpose, so that reading this file would fail")
+    assert target.high_water_mark("funnel") == at("2026-02-02 07:00:00")
+
+
 def test_a_merge_takes_late_events_and_refuses_replays(spark, tmp_path):
     store = EventStore(spark, str(tmp_path / "events"))
     known, late = event(None, "2026-02-09 10:00:00", None, None), event("PLP", "2026-01-01 10:00:00")
@@ -95,7 +110,8 @@ def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_repeated(spark, tm
 
     assert orders.upsert(moved, "second") == orders.upsert(moved, "second") == {"2026-02-01", "2026-02-02"}
     orders.upsert(frame(spark, "bills", first), "first replayed")
-    assert dict(rows_of(orders.table.read().select("order_id", "created"))) == {"A": at("2026-02-02"), "B": at("2026-02-05")}
+    created = dict(rows_of(orders.table.read().select("order_id", "created")))
+    assert created == {"A": at("2026-02-02"), "B": at("2026-02-05")}
     in_use = orders.table.read().inputFiles()
     assert orders.table.obsolete_folders()
     assert not [folder for folder in orders.table.obsolete_folders() if any(folder in file for file in in_use)]
@@ -103,8 +119,9 @@ def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_repeated(spark, tm
 
 def test_restating_twice_replaces_no_name_twice(spark, tmp_path):
     table = RestatedTable(spark, str(tmp_path), F.col("date"))
-    table.replace(history(spark, {"store_name": "A"}, {"store_name": "B"}, {"store_name": "Z", "date": DAY_2}), (), "copy")
-    aliases = frame(spark, "store_aliases", [{"spelling": "A", "store_name": "B"}, {"spelling": "B", "store_name": "C"}])
+    rows = history(spark, {"store_name": "A"}, {"store_name": "B"}, {"store_name": "Z", "date": DAY_2})
+    table.replace(rows, (), "copy")
+    aliases = frame(spark, "store_aliases", [{"spelling": old, "store_name": new} for old, new in ("AB", "BC")])
     assert restate_store_names(table, aliases) == restate_store_names(table, aliases) == {"none"}
     assert dict(rows_of(table.read().select("id", "store_name"))) == {1: "B", 2: "C", 3: "Z"}
 

@@ -55,7 +55,7 @@ def test_columns_are_matched_by_each_files_own_header(spark, landing):
 
 def test_null_tokens_become_null_and_other_text_stays_as_it_is(spark, landing):
     (landing / "funnelanalysis.csv").write_text('Action\nNA\n"N/A"\n""\nNULL\n NA\n"a, ""b"""\n007\n')
-    assert events_in(spark, landing, "action") == [(None,), (None,), (None,), ("NULL",), (" NA",), ('a, "b"',), ("007",)]
+    assert events_in(spark, landing, "action") == [(None,)] * 3 + [("NULL",), (" NA",), ('a, "b"',), ("007",)]
     assert events_in(spark, landing, "action", null_tokens=("NULL",))[:4] == [("NA",), ("N/A",), ("",), (None,)]
 
 
@@ -112,10 +112,12 @@ def test_no_export_gives_no_rows_but_the_same_columns(spark, landing):
 
 def test_order_files_are_typed_and_numbered_with_bills_first(spark, landing):
     land_csv(landing, POS, 1, [till_line("SWYO1", "Tea", value="1.234", created="soon")], landed="2026-02-01")
-    land_csv(landing, BILLS, "b", [bill("B1", created=at("2026-02-01 10:00")), bill("B2", paid="-3")], landed="2026-02-02")
+    earlier_bills = [bill("B1", created=at("2026-02-01 10:00")), bill("B2", paid="-3")]
+    land_csv(landing, BILLS, "b", earlier_bills, landed="2026-02-02")
     land_csv(landing, BILLS, "a", [bill("A1")], landed="2026-02-03")
     scanned = scan_orders(spark, str(landing), str(landing.parent)).orderBy("row_no")
-    assert rows_of(scanned.select("row_no", "order_id", "created", "amount_paid", "item_name", "total_order_value")) == [
+    columns = ("row_no", "order_id", "created", "amount_paid", "item_name", "total_order_value")
+    assert rows_of(scanned.select(*columns)) == [
         (1, "A1", None, Decimal(10), None, None),
         (2, "B1", at("2026-02-01 10:00"), Decimal(10), None, None),
         (3, "B2", None, Decimal(-3), None, None),

@@ -11,19 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordertrail.functions.stages import STAGES
+from ordertrail.functions.times import DAY
+from ordertrail.plans.raw_tables import import_exports
 from ordertrail.schemas import BILLS, EVENTS, SHOPS
 from ordertrail.sources.formats import CsvFormat
-from ordertrail.storage import Storage
 from ordertrail.streaming.bills import DailyRevenue, OrderBillMatches
 from ordertrail.streaming.events import CustomerState, DistinctEvents, HourlyStageCounts
-from ordertrail.streaming.feeds import end_feed
+from ordertrail.streaming.feeds import Lateness, end_feed
 from ordertrail.streaming.ingest import ContinuousLoad, EventIngest
 from ordertrail.streaming.visits import AbandonedCheckouts, ShopVisits
 from tests.awkward import awkward_tables
 from tests.by_hand import grouped, numbered, timed_events
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, bill, event, land_csv, land_parquet, shop
-from tests.stops import stopping_at
+from tests.stops import stopping_before
 
 TABLES = {name: numbered(rows) for name, rows in awkward_tables(seed=2).items()}
 TIMED = timed_events(TABLES["funnel_events"])
@@ -91,10 +92,12 @@ def test_hourly_stage_counts(spark, tmp_path, with_daylight_saving):
 
 
 def test_customer_state(spark, tmp_path):
+    in_funnel = [e for e in TIMED if e.action in STAGES and e.customer is not None]
     expected = []
-    for (customer,), steps in grouped([e for e in TIMED if e.action in STAGES and e.customer is not None], "customer").items():
+    for (customer,), steps in grouped(in_funnel, "customer").items():
+        first, last = steps[0], steps[-1]
         deepest = max(STAGES.index(step.action) + 1 for step in steps)
-        expected.append((customer, steps[0].time, steps[-1].time, steps[-1].action, steps[-1].shop_id, deepest, len(steps)))
+        expected.append((customer, first.time, last.time, last.action, last.shop_id, deepest, len(steps)))
     assert_same_rows(rows_of(follow(spark, tmp_path, CustomerState).read()), expected)
 
 
@@ -170,9 +173,8 @@ def test_the_continuous_load_resumes_a_delivery_and_rereads_the_shop_list(spark,
     land_csv(landing, SHOPS, "", [shop("S1", "Alpha")])
     land_csv(landing, EVENTS, " (1)", [event("ORDER", "2026-02-01 10:00:00")])
     land_csv(landing, BILLS, 1, [bill("SWYO1")])
-    with stopping_at(Storage, "move", lambda _, source, target: target.endswith("response_1.csv")):
-        with pytest.raises(StreamingQueryException):
-            job.catch_up()
+    with stopping_before("response_1.csv"), pytest.raises(StreamingQueryException):
+        job.catch_up()
     land_csv(landing, SHOPS, "", [shop("S1", "Renamed")])
     land_csv(landing, EVENTS, 2, [event("ORDER", "2026-02-01 10:00:00"), event("ORDER", "2026-02-02 10:00:00")])
     job.catch_up()
@@ -180,3 +182,14 @@ def test_the_continuous_load_resumes_a_delivery_and_rereads_the_shop_list(spark,
     job.catch_up()
     assert_same_rows(rows_of(job.read().select("store_name", "pos_order_id")), [("Alpha", "SWYO1"), ("Renamed", None)])
     assert [path.name for path in landing.iterdir()] == ["shops.csv"]
+
+
+def test_a_stream_follows_imported_csv_exports_with_the_lateness_it_is_given(spark, tmp_path):
+    landing, raw = tmp_path / "landing", str(tmp_path / "raw")
+    land_csv(landing, SHOPS, "", [shop("S1", "Alpha")])
+    job = HourlyStageCounts(spark, raw, str(tmp_path / "output"), Lateness(allowed=5 * DAY))
+    for day in (2, 6, 7):
+        land_csv(landing, EVENTS, day, [event("PLP", "2026-02-01 10:15:00")], landed=f"2026-02-0{day} 02:00")
+        import_exports(spark, str(landing), raw)
+        job.catch_up()
+    assert rows_of(job.read()) == [(at("2026-02-01 10:00"), "S1", 2, 0, 0, 0, 0)]
