@@ -89,7 +89,31 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
     shop within a day, or `abandoned`. Carts are never paired with orders: the first and last order of each
     hour and day are enough to tell whether one lies in reach.
     """
-    cart, first_order, last_order = F.col("cart"), F.col("first_order"), F.col("last_order")
+    cart, today = F.col("cart"), F.col("in_own_block")
+    all_shops = Window.partitionBy("customer", "block")
+    last_order_today = F.max(F.when(today, F.col("last_order"))).over(all_shops)
+    first_order_tomorrow = F.min(F.when(~today, F.col("first_order"))).over(all_shops)
+    outcome = (
+        F.when(F.col("wait") <= HOUR, "ordered")
+        .when(F.col("wait") <= DAY, "recovered")
+        .when((last_order_today >= cart) | (first_order_tomorrow <= cart + DAY), "elsewhere")
+        .otherwise("abandoned")
+    )
+    return (
+        in_overlapping_blocks(_carts_and_orders(events), F.col("day"), DAY, look_ahead=DAY)
+        .where(today | F.col("first_order").isNotNull())
+        .withColumn("outcome", outcome)
+        .where(today & cart.isNotNull())
+        .groupBy("shop_id")
+        .agg(F.count("*").alias("carts"), *[F.count_if(F.col("outcome") == name).alias(name) for name in CART_OUTCOMES])
+    )
+
+
+def _carts_and_orders(events: DataFrame) -> DataFrame:
+    """Per journey, in seconds: its last `cart`, its first and last order, and the cart's `wait` for an order there.
+
+    A wait that ends within the cart's own hour of the clock may be overstated, but is still under an hour.
+    """
     hours = (
         shop_events(events.where(F.col("action").isin(VIEW_CART, ORDER)))
         .groupBy("customer", "shop_id", (slot("second", HOUR) * HOUR).alias("hour"))
@@ -99,38 +123,21 @@ def cart_outcomes(events: DataFrame) -> DataFrame:
             F.max(_second_of(ORDER)).alias("last_order"),
         )
     )
+    cart, last_order = F.col("cart"), F.col("last_order")
     latest_first = Window.partitionBy("customer", "shop_id").orderBy(F.desc("hour"))
     later_hours = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    order_here = F.when(last_order >= cart, last_order).otherwise(F.min(first_order).over(later_hours))
-    days = (
-        hours.withColumn("wait", order_here - cart)
+    order_there = F.when(last_order >= cart, last_order).otherwise(F.min("first_order").over(later_hours))
+    return (
+        hours.withColumn("wait", order_there - cart)
         .groupBy("customer", "shop_id", (slot("hour", DAY) * DAY).alias("day"))
         .agg(
             F.max(cart).alias("cart"),
             F.max_by("wait", cart).alias("wait"),
-            F.min(first_order).alias("first_order"),
+            F.min("first_order").alias("first_order"),
             F.max(last_order).alias("last_order"),
         )
     )
 
-    today, all_shops = F.col("in_own_block"), Window.partitionBy("customer", "block")
-    last_today = F.max(F.when(today, last_order)).over(all_shops)
-    first_tomorrow = F.min(F.when(~today, first_order)).over(all_shops)
-    outcome = (
-        F.when(F.col("wait") <= HOUR, "ordered")
-        .when(F.col("wait") <= DAY, "recovered")
-        .when((last_today >= cart) | (first_tomorrow <= cart + DAY), "elsewhere")
-        .otherwise("abandoned")
-    )
-    return (
-        in_overlapping_blocks(days, F.col("day"), DAY, look_ahead=DAY)
-        .where(today | first_order.isNotNull())
-        .withColumn("outcome", outcome)
-        .where(today & cart.isNotNull())
-        .groupBy("shop_id")
-        .agg(F.count("*").alias("carts"), *[F.count_if(F.col("outcome") == name).alias(name) for name in CART_OUTCOMES])
-    )
-
 
 def conversion_drops(
     events: DataFrame, base_days: int = 14, min_checkouts: int = 5, min_base_checkouts: int = 20

@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from ordertrail.catalog import BATCH_JOBS, STREAM_JOBS
 from ordertrail.functions.times import HOUR
 from ordertrail.plans.order_detail import order_details
-from ordertrail.plans.presets import INCREMENTAL, PRESETS
+from ordertrail.plans.presets import INCREMENTAL, PRESETS, LoadPlan
 from ordertrail.plans.raw_tables import import_exports
 from ordertrail.plans.runner import Locations, run_load
 from ordertrail.plans.targets import DatabaseTarget, ParquetTarget, Target
@@ -75,6 +75,11 @@ def _parser() -> ArgumentParser:
     for loading in (load, stream):
         loading.add_argument("--plan", choices=PRESETS, default=INCREMENTAL.name)
         loading.add_argument("--format", choices=FORMATS, default="csv", help="of the exports that a load reads")
+        loading.add_argument(
+            "--time-format",
+            action="append",
+            help='read event times by a pattern such as "dd.MM.yyyy HH:mm", or in "any" format; can be repeated',
+        )
         loading.add_argument("--order-buckets", type=int, default=DEFAULT_ORDER_BUCKETS, help="in a table by order id")
 
     run = command("run", _run, "--data-dir")
@@ -101,10 +106,18 @@ def _target(spark: SparkSession, options: Namespace) -> Target:
     return ParquetTarget(spark, options.target, options.order_buckets)
 
 
+def _plan(options: Namespace) -> LoadPlan:
+    plan = PRESETS[options.plan]
+    if not (options.time_format and plan.funnel):
+        return plan
+    patterns = None if "any" in options.time_format else tuple(options.time_format)
+    return replace(plan, funnel=replace(plan.funnel, time_patterns=patterns, cut_time_at_comma=False))
+
+
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the landed exports into a folder of Parquet tables or a JDBC URL, or finish a stopped load."""
     locations = Locations(options.landing, options.archive, options.export, _target(spark, options))
-    report = run_load(spark, PRESETS[options.plan], locations, FORMATS[options.format])
+    report = run_load(spark, _plan(options), locations, FORMATS[options.format])
     print(json.dumps(asdict(report), default=str) if report else "Nothing to load.")
 
 
@@ -113,7 +126,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job_type, settings = STREAM_JOBS[options.job], {"lateness": Lateness(options.late_hours * HOUR)}
     if job_type is ContinuousLoad:
         target = _target(spark, options) if options.target else None
-        settings = {"plan": PRESETS[options.plan], "file_format": FORMATS[options.format], "target": target}
+        settings = {"plan": _plan(options), "file_format": FORMATS[options.format], "target": target}
     job = job_type(spark, options.landing, options.output_dir, **settings)
     if options.every:
         job.start(options.every)

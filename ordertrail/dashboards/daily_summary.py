@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.functions.times import date_literal
 from ordertrail.maintenance.events import EventStore
 from ordertrail.sinks.restated import RestatedTable
 from ordertrail.storage import join
@@ -34,7 +35,7 @@ class DailySummary:
         """
         new_events = self._events.merge(raw_events, refresh_no)
         dates = [day for (day,) in new_events.select("date").distinct().collect()]
-        is_restated = F.col("date").isin(dates)
+        is_restated = F.col("date").isin([date_literal(day) for day in dates])
         months = {str(day.replace(day=1)) for day in dates}
         rows = summarize(self._events.read().where(is_restated))
         if self._summary.exists():

@@ -83,6 +83,11 @@ def time_literal(moment: datetime | date | str | None) -> Column:
     return F.lit(None if moment is None else str(moment)).cast(TIMESTAMP)
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. `lit` fails on the years before 1000, to which broken clocks are sometimes reset."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def date_and_time(moment: Column | str) -> dict[str, Column]:
     """The `date` and `time` (`HH:mm:ss`) columns in which published tables hold a time."""
     moment = as_column(moment)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators.cleaning import once_each, timed_events
-from ordertrail.operators.columns import conform, no_rows
+from ordertrail.functions.times import date_literal
+from ordertrail.operators.cleaning import timed_events
+from ordertrail.operators.columns import no_rows, union_by_name
 from ordertrail.schemas import TEXT, TIMESTAMP
 from ordertrail.sinks.appended import AppendedTable
 
@@ -29,14 +27,21 @@ class EventStore:
     def merge(self, raw_events: DataFrame, run_no: int) -> DataFrame:
         """Insert the events that the store lacks, and return them.
 
-        Only the stored dates on which the new events lie are compared with. A run is inserted whole or not
-        at all, and once per `run_no`, so each delivery needs a number of its own.
+        The arriving events and the stored ones of the same dates are grouped together, which drops repeats and
+        replays in one shuffle. A run is inserted whole or not at all, and once per `run_no`, so each delivery
+        needs a number of its own.
         """
-        timed = timed_events(raw_events).withColumn("date", F.col("event_time").cast("date"))
-        arriving = once_each(timed, [*_IDENTITY, "date"]).withColumnRenamed("seq", "first_seq")
+        keys = [*_IDENTITY, "date"]
+        events = timed_events(raw_events).withColumn("date", F.col("event_time").cast("date"))
+        events = events.select(*keys, "seq", F.lit(False).alias("is_stored"))
         if self._table.exists():
-            dates = [day for (day,) in timed.select("date").distinct().collect()]
-            stored = self._table.read(F.col("date").isin(dates))
-            same_event = reduce(and_, [arriving[name].eqNullSafe(stored[name]) for name in _IDENTITY])
-            arriving = arriving.join(stored, same_event, "left_anti")
-        return self._table.append(conform(arriving.withColumn("run_no", F.lit(run_no)), _COLUMNS), f"run-{run_no}")
+            dates = [date_literal(day) for (day,) in events.select("date").distinct().collect()]
+            stored = self._table.read(F.col("date").isin(dates)).select(*keys, F.lit(True).alias("is_stored"))
+            events = union_by_name([events, stored])
+        missing = (
+            events.groupBy(*keys)
+            .agg(F.min("seq").alias("first_seq"), F.bool_or("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+            .withColumn("run_no", F.lit(run_no))
+        )
+        return self._table.append(missing.select(*_COLUMNS), f"run-{run_no}")

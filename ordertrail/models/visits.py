@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions.stages import ORDER, STAGE_LABELS, STAGES, is_action, is_stage
+from ordertrail.functions.stages import ORDER, STAGE_LABELS, STAGES, is_stage
 from ordertrail.functions.times import date_of
 from ordertrail.models.logistic import fit_logistic
 from ordertrail.operators.cleaning import customer_events, once_each
@@ -31,23 +33,23 @@ def _opening_steps(events: DataFrame) -> DataFrame:
 
     Spark applies the limit on `step_no` in every task before the shuffle, so no day is gathered whole.
     """
-    steps = once_each(customer_events(events.where(is_stage())))
-    steps = steps.withColumns({"date": date_of("second"), "is_order": is_action(ORDER)})
-    step_no = F.row_number().over(Window.partitionBy("customer", "date", "is_order").orderBy("second", "seq"))
-    step, is_order = F.struct("second", "seq", "action", "shop_id"), F.col("is_order")
+    day = ["customer", "date"]
+    timed = customer_events(events.where(is_stage())).withColumn("date", date_of("second"))
+    order_days = timed.where(F.col("action") == ORDER).select(*day).distinct().withColumn("ordered", F.lit(True))
+    step = F.struct("second", "action", "shop_id")
     days = (
-        steps.withColumn("step_no", step_no)
+        once_each(timed)
+        .withColumn("date", date_of("second"))
+        .withColumn("step_no", F.row_number().over(Window.partitionBy(*day).orderBy("second", "seq")))
         .where(F.col("step_no") <= len(_STEPS))
-        .groupBy("customer", "date")
-        .agg(
-            *[F.min(F.when(~is_order & (F.col("step_no") == n), step)).alias(f"step_{n}") for n in _STEPS],
-            F.min(F.when(is_order, step)).alias("first_order"),
-        )
-        .withColumn("ordered", F.col("first_order").isNotNull())
+        .groupBy(*day)
+        .agg(*[F.min(F.when(F.col("step_no") == n, step)).alias(f"step_{n}") for n in _STEPS])
+        .join(order_days, day, "left")
+        .fillna({"ordered": False})
     )
     earlier = Window.partitionBy("customer").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     record = {"earlier_days": F.count("*").over(earlier), "earlier_order_days": F.count_if("ordered").over(earlier)}
-    opens_without_order = F.coalesce(F.col("step_3") < F.col("first_order"), F.col("step_3").isNotNull())
+    opens_without_order = reduce(and_, [F.col(f"step_{n}.action") != ORDER for n in _STEPS])
     return days.withColumns(record).where(opens_without_order)
 
 

@@ -83,8 +83,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     no global total to fetch in between.
     """
     nodes = materialize(nodes.select("node"))
-    size = nodes.count()
-    even_share = 1 / max(size, 1)
+    even_share = 1 / max(nodes.count(), 1)
+    moves = materialize(_moves(nodes, edges, damping, even_share))
+
+    everyone = F.array(F.lit(None).cast(nodes.schema["node"].dataType))
+    amounts = nodes.sparkSession.range(1).select(everyone.alias("source"), F.lit(even_share).alias("amount"))
+    inflow = F.sum(F.col("amount") * F.col("share"))
+    for iteration in range(1, iterations + 1):
+        amounts = moves.join(amounts, "source").groupBy("target").agg(inflow).toDF("source", "amount")
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            amounts = materialize(amounts)
+
+    amounts = amounts.select(F.get("source", 0).alias("node"), "amount")
+    spread_evenly = amounts.where(F.col("node").isNull()).agg(F.sum("amount")).scalar()
+    score = F.coalesce("amount", F.lit(0.0)) + spread_evenly
+    return nodes.join(amounts, "node", "left").select("node", score.alias("score"))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The `share` of its amount that each `source` passes to each `target` in one iteration."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     along_edges = lookup_join(edges, outgoing, ["source"], spread_by=["target"]).select(
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
@@ -92,20 +109,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     spread = F.when(F.col("outgoing").isNull(), even_share).otherwise((1 - damping) * even_share)
     to_everyone = nodes.toDF("source").join(outgoing, "source", "left").select("source", spread.alias("share"))
     # The extra node moves as all nodes together do. In an array, its null id joins like any other.
-    moves = materialize(
+    return (
         along_edges.unionByName(to_everyone, allowMissingColumns=True)
         .groupingSets([["source", "target"], ["target"]], "source", "target")
         .agg(F.sum("share").alias("share"))
         .select(F.array("source").alias("source"), F.array("target").alias("target"), "share")
     )
-
-    everyone = F.array(F.lit(None).cast(nodes.schema["node"].dataType))
-    amounts = nodes.sparkSession.range(1).select(everyone.alias("source"), F.lit(even_share).alias("amount"))
-    inflow = F.sum(F.col("amount") * F.col("share"))
-    for iteration in range(1, iterations + 1):
-        amounts = moves.join(amounts, "source").groupBy("target").agg(inflow).toDF("source", "amount")
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-            amounts = materialize(amounts)
-    amounts = amounts.select(F.get("source", 0).alias("node"), "amount")
-    score = F.coalesce("amount", F.lit(0.0)) + amounts.where(F.col("node").isNull()).agg(F.sum("amount")).scalar()
-    return nodes.join(amounts, "node", "left").select("node", score.alias("score"))

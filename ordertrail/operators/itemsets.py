@@ -29,32 +29,39 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int, wide_fro
     items = materialize(frequent_items.withColumn("code", F.monotonically_increasing_id()))
     coded = lookup_join(contents, items, ["item"], spread_by=["basket"]).select("basket", "code")
 
+    members = _count_level_by_level(coded, min_baskets, max_size, wide_from).withColumn("code", F.explode("codes"))
+    return (
+        lookup_join(members, items, ["code"], spread_by=["codes"])
+        .groupBy("codes", "baskets")
+        .agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets"))).alias("members"))
+        .select(F.col("members.item").alias("items"), "baskets", "members.item_baskets")
+    )
+
+
+def _count_level_by_level(coded: DataFrame, min_baskets: int, max_size: int, wide_from: int) -> DataFrame:
+    """The `codes` and number of `baskets` of each frequent set."""
     widths = coded.groupBy("basket").count().where(F.col("count") >= wide_from)
     wide_baskets = materialize(widths.orderBy(F.desc("count"), "basket").limit(min_baskets - 1).select("basket"))
-    ordinary, wide = (lookup_join(coded, wide_baskets, ["basket"], how, ["code"]) for how in ("left_anti", "left_semi"))
     set_aside = wide_baskets.count()
+    ordinary = lookup_join(coded, wide_baskets, ["basket"], "left_anti", spread_by=["code"])
+    wide = lookup_join(coded, wide_baskets, ["basket"], "left_semi", spread_by=["code"])
 
-    occurrences, in_wide = (rows.select("basket", F.array("code").alias("codes")) for rows in (ordinary, wide))
+    in_ordinary = ordinary.select("basket", F.array("code").alias("codes"))
+    in_wide = wide.select("basket", F.array("code").alias("codes"))
     levels = []
     for size in range(2, max_size + 1):
-        occurrences = _extend(occurrences, size)
-        counts = occurrences.groupBy("codes").agg(F.count("*").alias("baskets"))
+        in_ordinary = _extend(in_ordinary, size)
+        counts = in_ordinary.groupBy("codes").agg(F.count("*").alias("baskets"))
         if set_aside:
             candidates = materialize(counts.where(F.col("baskets") >= min_baskets - set_aside))
             in_wide = _found_in(wide, in_wide, candidates, size)
             both = candidates.unionByName(in_wide.select("codes", F.lit(1).alias("baskets")))
             counts = both.groupBy("codes").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+        levels.append(frequent)
         if size < max_size:
-            occurrences = materialize(lookup_join(occurrences, levels[-1], ["codes"], "left_semi", ["basket"]))
-
-    members = union_by_name(levels).withColumn("code", F.explode("codes"))
-    return (
-        lookup_join(members, items, ["code"], spread_by=["codes"])
-        .groupBy("codes", "baskets")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets"))).alias("members"))
-        .select(F.col("members.item").alias("items"), "baskets", "members.item_baskets")
-    )
+            in_ordinary = materialize(lookup_join(in_ordinary, frequent, ["codes"], "left_semi", spread_by=["basket"]))
+    return union_by_name(levels)
 
 
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:

@@ -50,6 +50,9 @@ def build_funnel(
     order_prefix: str = APP_ORDER_PREFIX,
 ) -> DataFrame:
     """The funnel rows of raw events. `orders` are raw bills or till lines, as `rules.order_source` says."""
+    if rules.missing_number is not None:
+        events = events.fillna({"customer_number": rules.missing_number})
+        orders = orders.fillna({"customer_contact": rules.missing_number})
     located = locate_events(clean_events(events, rules), shops, rules, aliases)
     if rules.grain is Grain.BILL:
         orders = orders_from_bills(orders)

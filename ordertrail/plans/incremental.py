@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import is_clock_time
+from ordertrail.functions.times import date_literal, is_clock_time
 
 
 def high_water_mark(rows: DataFrame) -> datetime | None:
@@ -21,5 +21,5 @@ def after_mark(rows: DataFrame, mark: datetime | None) -> DataFrame:
     """Built rows strictly after the mark; all of them, even those without a time, if there is no mark."""
     if mark is None:
         return rows
-    day, clock = mark.date(), mark.time().isoformat("seconds")
+    day, clock = date_literal(mark.date()), mark.time().isoformat("seconds")
     return rows.where((F.col("date") > day) | ((F.col("date") == day) & (F.col("time") > clock)))

@@ -50,6 +50,8 @@ class FunnelRules:
         shop_key: Find an event's shop by its `shop_id` or by its `store_name`.
         correct_store_names: Apply the list of store aliases, if the landing folder has one.
         keep_shop_id: Publish the shop id next to the store name.
+        missing_number: A text to stand for a missing phone number. Events and orders without a number then
+            count as one customer; by default they match nothing.
     """
 
     grain: Grain
@@ -60,6 +62,7 @@ class FunnelRules:
     shop_key: str = "shop_id"
     correct_store_names: bool = False
     keep_shop_id: bool = True
+    missing_number: str | None = None
 
     @property
     def order_source(self) -> ExportKind:

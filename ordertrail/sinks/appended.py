@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ordertrail.schemas import as_ddl
-from ordertrail.sinks.layouts import ByDate, Layout, layout_from
+from ordertrail.sinks.layouts import ByDate, Layout, layout_from, write_partitioned
 from ordertrail.storage import Storage, join, literal_path, parent
 
 # How Spark names the folder of rows whose partition column is null.
@@ -71,7 +71,7 @@ class AppendedTable:
             raise ValueError(f"{self.path} holds a table with other columns or another layout")
         with self._storage.temporary_folder(parent(self.path)) as draft:
             written = join(draft.path, "rows")
-            arranged.write.partitionBy(self.layout.partition_column).parquet(written)
+            write_partitioned(arranged, self.layout.partition_column, written)
             if self._storage.names(written):
                 if not self.exists():
                     self._storage.write_json(self._description, description)

@@ -11,9 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.session import session_settings
+
 DEFAULT_ORDER_BUCKETS = 16
 _NO_ORDER = -1
 
+# Creating a file takes as long however little goes into it, so small partitions are not all left to one task.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 @dataclass(frozen=True)
 class ByDate:
@@ -67,3 +72,9 @@ Layout = ByDate | ByOrder
 def layout_from(settings: dict) -> Layout:
     """The inverse of `dataclasses.asdict` for a layout."""
     return ByOrder(**settings) if "key" in settings else ByDate(**settings)
+
+
+def write_partitioned(arranged: DataFrame, partition_column: str, path: str) -> None:
+    """Write rebalanced rows to a new folder, with a subfolder per value of `partition_column`."""
+    with session_settings(arranged.sparkSession, _MANY_SMALL_FILES):
+        arranged.write.partitionBy(partition_column).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertrail.sinks.layouts import write_partitioned
 from ordertrail.storage import Storage, join, literal_path
 
 _PARTITION = "partition"
@@ -63,7 +64,7 @@ class RestatedTable:
             return touched
         edition = uuid.uuid4().hex
         arranged = rows.select("*", self._partition).hint("rebalance", _PARTITION)
-        arranged.write.partitionBy(_PARTITION).parquet(join(self.path, "data", edition))
+        write_partitioned(arranged, _PARTITION, join(self.path, "data", edition))
         written = {
             name.removeprefix(f"{_PARTITION}="): join(edition, name)
             for name in self._storage.names(join(self.path, "data", edition))
@@ -101,8 +102,8 @@ class RestatedTable:
         affected = rows.unionByName(against_new(self.read(), "left_semi")) if keys_can_move else rows
         partitions = self.partitions_of(affected)
         stored = self.read(partitions)
-        merged = combine(against_new(stored, "left_semi").unionByName(rows)) if combine else rows
-        return self.replace(against_new(stored, "left_anti").unionByName(merged), partitions, change)
+        merged = combine(stored.unionByName(rows)) if combine else against_new(stored, "left_anti").unionByName(rows)
+        return self.replace(merged, partitions, change)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the current table does not use. They can be expired once no job reads or writes it."""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from ordertrail.expected import with_shared_views
 from ordertrail.plans.jobs import funnel_by_bill
 from ordertrail.quality import jobs
 from ordertrail.quality.events import judge_events
 from ordertrail.quality.repairs import repair_events
 from ordertrail.schemas import RAW_TABLES
 from ordertrail.sources.tables import read_table
-from tests.compare import assert_same_rows, rows_of
-from tests.rows import event, frame, shop
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.rows import at, event, frame, shop, write_tables
 
 
 def test_the_ledger_ends_at_the_size_of_the_funnel_table(spark, awkward_dir):
@@ -36,3 +37,24 @@ def test_a_repair_never_chooses_between_shops(spark):
         rows_of(repaired.select("shop_id", "shop_repair")),
         [("S1", "tidied_id"), ("S1", "store_name"), ("S9", "impossible"), ("X1 ", "impossible")],
     )
+
+
+def test_free_form_reading_says_which_times_the_standard_load_would_lose(spark, tmp_path):
+    # The malformed times are made up for the test.
+    cases = {
+        "2026-02-01 10:00:00,250": (at("2026-02-01 10:00"), "standard"),
+        "02/01/2026 10:00:00": (at("2026-02-01 10:00"), "recovered"),
+        " Sunday, 1 February 2026 10:00 pm": (at("2026-02-01 22:00"), "recovered"),
+        "2026-02-30 10:00:00": (None, "unreadable"),
+        "": (None, "unreadable"),
+        None: (None, "missing"),
+    }
+    data_dir = write_tables(tmp_path, funnel_events=[event("PLP", text) for text in cases] * 2)
+    recovered = jobs.event_time_free_form(spark, data_dir).select("event_ts", "event_time", "outcome")
+    assert_same_rows(rows_of(recovered), [(text, *reading) for text, reading in cases.items()] * 2)
+
+
+def test_free_form_reading_agrees_with_the_known_formats_on_the_samples(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sql = with_shared_views("SELECT seq, mixed_time AS event_time FROM parsed_events")
+    assert_matches_sql(jobs.event_time_free_form(spark, data_dir).select("seq", "event_time"), data_dir, sql)

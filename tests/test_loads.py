@@ -11,6 +11,7 @@ import pytest
 
 from ordertrail.cli import main
 from ordertrail.plans import presets
+from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.order_detail import order_details
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.plans.targets import DatabaseTarget, ParquetTarget
@@ -18,7 +19,7 @@ from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS, STORE_ALIASES, Missing
 from ordertrail.sinks.files import read_csv_export
 from ordertrail.sources.database import throwaway_database
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import bill, event, land_csv, shop, till_line
+from tests.rows import bill, event, frame, land_csv, shop, till_line
 from tests.stops import Stopped, stopping_before
 
 FIRST_EVENTS = [
@@ -191,3 +192,22 @@ def test_the_command_line_audits_imports_reports_and_loads(site, capsys):
     assert "Alpha Deli" in capsys.readouterr().out
     main(["load", *[f"--{name}={path}" for name, path in vars(site.locations).items()]])
     assert json.loads(capsys.readouterr().out)["counts"]["funnel_data_rows"] == 8
+
+
+@pytest.mark.parametrize(("time_format", "times"), [("dd.MM.yyyy HH:mm", ["09:05"]), ("any", ["09:05", "17:30"])])
+def test_a_load_reads_times_in_the_format_it_is_given(site, time_format, times):
+    land_csv(site.landing, EVENTS, 1, [event("PLP", text, None) for text in ("13.02.2026 09:05", "13 Feb 26, 5:30pm")])
+    main(["load", "--time-format", time_format, *[f"--{name}={path}" for name, path in vars(site.locations).items()]])
+    expected = [(date(2026, 2, 13), f"{time}:00") for time in times]
+    assert_same_rows(site.rows(presets.INCREMENTAL, "date", "time"), expected)
+
+
+@pytest.mark.parametrize(("missing_number", "order_id"), [(None, None), ("nan", "SWYO1")])
+def test_missing_phone_numbers_match_only_if_a_text_stands_for_them(spark, missing_number, order_id):
+    funnel = build_funnel(
+        frame(spark, "funnel_events", [event("ORDER", "2026-02-01 10:00:00", customer=None)]),
+        frame(spark, "shops", [shop("S1", "Alpha Deli")]),
+        frame(spark, "bills", [bill("SWYO1", customer=None)]),
+        replace(presets.BILL_FUNNEL, missing_number=missing_number),
+    )
+    assert rows_of(funnel.select("customer_number", "pos_order_id")) == [(missing_number, order_id)]

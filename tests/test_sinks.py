@@ -138,6 +138,14 @@ def test_a_refresh_stopped_between_its_two_tables_is_completed(spark, tmp_path):
     assert_same_rows(rows_of(summary.read()), [(DAY_1, "S1", "PLP", 2, 1), (DAY_2, "S1", "PLP", 1, 1)])
 
 
+def test_a_refresh_copes_with_clocks_at_the_ends_of_the_calendar(spark, tmp_path):
+    summary, days = DailySummary(spark, str(tmp_path)), [date.min, date(1582, 10, 10), date.max]
+    for refresh_no, clocks in enumerate([["00:00:00"], ["00:00:00", "23:59:59"]], 1):
+        events = [event("PLP", f"{day} {clock}") for day in days for clock in clocks]
+        summary.refresh(frame(spark, "funnel_events", events), refresh_no)
+    assert_same_rows(rows_of(summary.read()), [(day, "S1", "PLP", 2, 1) for day in days])
+
+
 def test_a_database_load_is_stored_once_with_nulls_and_wide_characters(spark, database):
     rows = history(spark, {"customer_name": "😀" * 255, "action": "PLP ", "date": DAY_1}, {"date": DAY_2}, {})
     append_to_database(rows.limit(0), database, "funnel", "empty", TEXT_WIDTHS)
