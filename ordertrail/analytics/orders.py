@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from ordertrail.functions.money import total
 from ordertrail.functions.stages import ORDER
-from ordertrail.functions.times import DAY, HOUR, MINUTE, from_second, seconds, slot, to_second
-from ordertrail.operators.cleaning import CANCELLED, first_bills, once_each, shop_events
+from ordertrail.functions.times import DAY, MINUTE, from_second, seconds, to_second
+from ordertrail.operators.cleaning import CANCELLED, first_bills, shop_events
 from ordertrail.operators.columns import union_by_name
-from ordertrail.operators.sequences import in_overlapping_blocks, with_neighbours
+from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.sequences import in_balanced_blocks, in_overlapping_blocks, with_neighbours
 from ordertrail.schemas import MONEY_TOTAL
+from ordertrail.workspace import materialize
 
 PAID = "amount_paid_by_customer"
+AS_PLACED = ("created", "seq")
 DISTANCE_BAND_LIMITS_KM = (0, 1, 3, 5, 10)
 
 # How far the clocks of the app and of the billing system may be apart for one order.
@@ -49,10 +52,10 @@ def coupon_performance(bills: DataFrame, reorder_within: int = 30 * DAY) -> Data
     """Per coupon: its orders and cost, how many were a customer's first, and how many were followed by another."""
     orders = first_bills(bills, "customer", "created", "coupons_applied", "coupon_value", PAID).drop("order_id")
     sequenced = with_neighbours(
-        orders.dropna(subset=["created"]),
+        in_balanced_blocks(orders.dropna(subset=["created"]), ["customer", *AS_PLACED]),
         keys=["customer"],
-        order_by=["created", "seq"],
-        block=slot(to_second("created"), HOUR),
+        order_by=AS_PLACED,
+        block=F.col("block"),
         neighbours={"previous": ("created", -1), "next": ("created", 1)},
     )
     is_known = F.col("customer").isNotNull()
@@ -86,31 +89,37 @@ def double_orders(bills: DataFrame, within: int = 2 * MINUTE) -> DataFrame:
     """Orders that repeat the same customer's previous one, at the same shop and price, `within` seconds."""
     same_order = ("customer", "shop_id", "item_names", PAID)
     orders = first_bills(bills, *same_order, "created").dropna()
-    in_order = Window.partitionBy(*same_order, "block").orderBy("created", "seq")
-    return (
-        in_overlapping_blocks(orders, to_second("created"), 10 * within, look_back=within)
-        .withColumns({f"previous_{name}": F.lag(name).over(in_order) for name in ("order_id", "created")})
-        .where(F.col("in_own_block") & (F.col("created") <= F.col("previous_created") + seconds(within)))
-        .select("order_id", "previous_order_id", "customer", PAID)
+    sequenced = with_neighbours(
+        in_balanced_blocks(orders, [*same_order, *AS_PLACED]),
+        keys=same_order,
+        order_by=AS_PLACED,
+        block=F.col("block"),
+        neighbours={"previous_order_id": ("order_id", -1), "previous_created": ("created", -1)},
     )
+    doubles = sequenced.where(F.col("created") <= F.col("previous_created") + seconds(within))
+    return doubles.select("order_id", "previous_order_id", "customer", PAID)
 
 
 def nearest_order_events(events: DataFrame, bills: DataFrame, tolerance: int = BILLING_TOLERANCE) -> DataFrame:
     """Each order with its customer's nearest ORDER event at that shop, if one is within `tolerance` seconds.
 
-    This is an as-of join in both directions: orders and events are sorted together and each order takes the
-    event just before or just after it, so the work is linear however many of both a customer has.
+    This is an as-of join in both directions. The distinct seconds of orders and of events are sorted together,
+    and each order takes the event just before or just after it. The work is linear, and a block of time is
+    small, however many of both a customer has.
     """
     place = ["customer", "shop_id", "second"]
-    orders = first_bills(bills, "customer", "shop_id", "created").select(
-        "order_id", "customer", "shop_id", to_second("created").alias("second")
+    orders = first_bills(bills, "customer", "shop_id", "created").withColumn("second", to_second("created"))
+    orders = materialize(orders.select("order_id", *place))
+    order_events = shop_events(events.where(F.col("action") == ORDER)).select(*place, "seq")
+    timeline = (
+        union_by_name([orders.dropna(), order_events])
+        .groupBy(*place)
+        .agg(F.min("seq").alias("seq"), F.count("order_id").alias("orders"))
+        .withColumn("event", F.when(F.col("seq").isNotNull(), F.struct("second", "seq")))
     )
-    order_events = once_each(shop_events(events.where(F.col("action") == ORDER)), place)
-    timeline = union_by_name([orders.dropna(), order_events.select(*place, F.struct("second", "seq").alias("event"))])
 
     def closest_so_far(direction: Column) -> Column:
-        """Events sort ahead of the orders of their second, as their order id is null."""
-        passed = Window.partitionBy("customer", "shop_id", "block").orderBy(direction, "order_id")
+        passed = Window.partitionBy("customer", "shop_id", "block").orderBy(direction)
         event = F.last("event", ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, 0))
         distance = F.abs(F.col("second") - event["second"])
         found = F.struct(distance.alias("distance"), event["seq"].alias("seq"), event["second"].alias("second"))
@@ -119,13 +128,11 @@ def nearest_order_events(events: DataFrame, bills: DataFrame, tolerance: int = B
     matched = (
         in_overlapping_blocks(timeline, F.col("second"), 12 * tolerance, look_back=tolerance, look_ahead=tolerance)
         .withColumn("nearest", F.least(closest_so_far(F.asc("second")), closest_so_far(F.desc("second"))))
-        .where(F.col("in_own_block") & F.col("order_id").isNotNull())
-        .select(
-            "order_id",
-            F.col("nearest.seq").alias("event_seq"),
-            from_second("nearest.second").alias("event_time"),
-            (F.col("second") - F.col("nearest.second")).alias("gap_seconds"),
-        )
+        .where(F.col("in_own_block") & (F.col("orders") > 0))
+    )
+    return lookup_join(orders, matched.select(*place, "nearest"), place, "left", spread_by=["order_id"]).select(
+        "order_id",
+        F.col("nearest.seq").alias("event_seq"),
+        from_second("nearest.second").alias("event_time"),
+        (F.col("second") - F.col("nearest.second")).alias("gap_seconds"),
     )
-    unplaced = orders.where(F.col("customer").isNull() | F.col("shop_id").isNull() | F.col("second").isNull())
-    return union_by_name([matched, unplaced.select("order_id")])

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import HOUR, slot, to_second
 from ordertrail.operators.cleaning import first_bills
-from ordertrail.operators.sequences import with_neighbours, with_running_total
+from ordertrail.operators.sequences import in_balanced_blocks, with_neighbours, with_running_total
 
 
 def name_versions(bills: DataFrame) -> DataFrame:
     """One row per run of a shop's consecutive orders under one name, valid until the next run starts."""
     orders = first_bills(bills, "shop_id", "restaurant_name", "created").drop("order_id").dropna()
-    per_shop = {"keys": ["shop_id"], "order_by": ["created", "seq"], "block": slot(to_second("created"), HOUR)}
+    orders = in_balanced_blocks(orders, ["shop_id", "created", "seq"])
+    per_shop = {"keys": ["shop_id"], "order_by": ["created", "seq"], "block": F.col("block")}
     neighbours = {"name_before": ("restaurant_name", -1), "name_after": ("restaurant_name", 1), "next": ("created", 1)}
     name = F.col("restaurant_name")
     marked = with_neighbours(orders, **per_shop, neighbours=neighbours).select(

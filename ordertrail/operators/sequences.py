@@ -1,7 +1,10 @@
 """Ordered computations that never give a whole key to one task.
 
 A window partitioned by customer sends the shared guest number, a large part of all events, to a single
-task. The operators here cut each key into blocks of time and give exactly the result of that window.
+task. The operators here cut each key into blocks and give exactly the result of that window.
+
+Blocks of time cost no extra pass, and suit distinct events, of which only so many fit into a second. Any
+number of orders can share an instant, so those are cut by `in_balanced_blocks`.
 """
 
 from __future__ import annotations
@@ -21,6 +24,14 @@ from ordertrail.workspace import materialize
 ROW_BITS = 33
 
 
+def in_balanced_blocks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add a `block` number that rises along `order_by`. Blocks are of about equal size whatever the skew.
+
+    Spark draws the blocks' limits from a sample, so they are stored: every later pass sees the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order_by).withColumn("block", F.spark_partition_id()))
+
+
 def in_overlapping_blocks(
     rows: DataFrame, second: Column, width: int, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from ordertrail.analytics.orders import BILLING_TOLERANCE, PAID
 from ordertrail.functions.money import total
 from ordertrail.functions.stages import ORDER, is_action
 from ordertrail.functions.text import clean_phone
-from ordertrail.functions.times import seconds, slot
+from ordertrail.functions.times import HOUR, seconds, slot
 from ordertrail.maintenance.bills import VERSION_COLUMNS, CurrentOrders
 from ordertrail.operators.cleaning import CANCELLED
 from ordertrail.schemas import BILLS, EVENTS
@@ -25,17 +25,19 @@ class OrderBillMatches(AppendingJob):
 
     Whichever side lands first waits in state until the watermark rules out a partner. A time slot is part of
     the join key, so a busy customer's rows spread over tasks and each is compared only with its neighbours.
+    Copies of one event share their slot, so events are also spread over `salts`, each with a copy of the bills.
+    More salts spread them further at the cost of more state. A checkpoint must keep the number it started with.
     """
 
     name = "order_bill_matches"
     kinds = (EVENTS, BILLS)
-    _slot_width = 2 * BILLING_TOLERANCE
+    salts = 4
 
     def rows(self) -> DataFrame:
         # The condition on the clocks tells Spark when to forget a row. The last one is exact below a second.
         clock, tolerance = F.col("clock"), seconds(BILLING_TOLERANCE)
         matching = [
-            *[F.col(key) == F.col(f"bill_{key}") for key in ("customer", "shop_id", "slot")],
+            *[F.col(key) == F.col(f"bill_{key}") for key in ("customer", "shop_id", "slot", "salt")],
             F.col("bill_clock").between(clock - tolerance, clock + tolerance),
             F.abs(F.col("created") - F.col("event_time")) <= tolerance,
         ]
@@ -50,13 +52,15 @@ class OrderBillMatches(AppendingJob):
             "clock",
             "customer",
             "shop_id",
-            slot(F.unix_seconds("clock"), self._slot_width).alias("slot"),
+            slot(F.unix_seconds("clock"), HOUR).alias("slot"),
+            F.pmod(F.hash("seq"), self.salts).alias("salt"),
         )
 
     def _bills(self) -> DataFrame:
-        """Each bill twice: once for either slot in which its event can lie."""
+        """Each bill once for every slot and salt that its event can have."""
         wanted = F.col("order_id").isNotNull()
-        first_slot = slot(F.unix_seconds("bill_clock") - BILLING_TOLERANCE, self._slot_width)
+        second = F.unix_seconds("bill_clock")
+        slots = F.sequence(slot(second - BILLING_TOLERANCE, HOUR), slot(second + BILLING_TOLERANCE, HOUR))
         return self.lateness.on_time(self.feed(BILLS), "created", wanted, clock="bill_clock").select(
             F.col("seq").alias("bill_seq"),
             "order_id",
@@ -65,7 +69,8 @@ class OrderBillMatches(AppendingJob):
             "bill_clock",
             clean_phone("customer_contact").alias("bill_customer"),
             F.col("shop_id").alias("bill_shop_id"),
-            F.explode(F.array(first_slot, first_slot + 1)).alias("bill_slot"),
+            F.explode(slots).alias("bill_slot"),
+            F.explode(F.lit(list(range(self.salts)))).alias("bill_salt"),
         )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -88,6 +89,16 @@ def test_one_key_is_put_in_order_by_many_tasks(spark, operator):
         assert max(rows_per_task(operator(one_key))) < size / 4
 
 
+def test_rows_of_one_key_and_instant_are_cut_into_balanced_blocks(spark):
+    size = 20_000
+    one_instant = spark.range(size).selectExpr("id AS seq", "'guest' AS key", "0 AS second")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        blocked = sequences.in_balanced_blocks(one_instant, ["key", "second", "seq"])
+    blocks = [block for *_, block in sorted(rows_of(blocked))]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) < size / 4
+
+
 def rows_per_task(rows: DataFrame) -> list[int]:
-    tasks = [row[-1] for row in rows_of(rows.withColumn("task", F.spark_partition_id()))]
-    return [tasks.count(task) for task in set(tasks)]
+    tasks = [task for *_, task in rows_of(rows.withColumn("task", F.spark_partition_id()))]
+    return list(Counter(tasks).values())
