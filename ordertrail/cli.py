@@ -59,43 +59,51 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the batch and streaming jobs.")
 
-    def command(name: str, handler: Callable, *required: str) -> ArgumentParser:
+    def command(name: str, handler: Callable, *locations: str) -> ArgumentParser:
         added = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
-        added.set_defaults(handler=handler)
-        for option in required:
+        added.set_defaults(handler=handler, order_buckets=DEFAULT_ORDER_BUCKETS)
+        for option in locations:
             added.add_argument(option, required=True, help=_LOCATIONS[option])
         return added
 
-    load = command("load", _load, "--landing", "--archive", "--export", "--target")
-    stream = command("stream", _stream, "--landing", "--output-dir")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--every", help='keep running and look this often, such as "10 minutes"')
-    stream.add_argument("--late-hours", type=int, default=Lateness.allowed // HOUR, help="how long to wait for a row")
-    stream.add_argument("--target", help="for the job `load`; by default a folder in the output folder")
-    for loading in (load, stream):
-        loading.add_argument("--plan", choices=PRESETS, default=INCREMENTAL.name)
-        loading.add_argument("--format", choices=FORMATS, default="csv", help="of the exports that a load reads")
-        loading.add_argument(
-            "--time-format",
-            action="append",
-            help='read event times by a pattern such as "dd.MM.yyyy HH:mm", or in "any" format; can be repeated',
-        )
-        loading.add_argument("--order-buckets", type=int, default=DEFAULT_ORDER_BUCKETS, help="in a table by order id")
+    command("audit", _audit, "--landing")
+    command("import", _import, "--landing", "--data-dir")
+    _add_load_options(command("load", _load, "--landing", "--archive", "--export", "--target"))
+    command("order", _order, "--target").add_argument("order_id")
 
     run = command("run", _run, "--data-dir")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--output-dir", help="keep the result and the job's tables here")
     run.add_argument("--cutoff", type=date.fromisoformat, help="where past ends and present begins")
-    run.add_argument("--database", help="JDBC URL, for a job that writes to a database")
-    for connecting in (load, stream, run):
-        connecting.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and so on")
+    run.add_argument("--target", help="for a dashboard job: read the funnel table from this target of a load")
+    run.add_argument("--database", help="for a job that writes to a database: its JDBC URL")
+    _add_jdbc_options(run)
 
-    command("import", _import, "--landing", "--data-dir")
-    command("audit", _audit, "--landing")
-    command("order", _order, "--target").add_argument("order_id")
+    stream = command("stream", _stream, "--landing", "--output-dir")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help='keep running and look this often, such as "10 minutes"')
+    stream.add_argument("--late-hours", type=int, default=Lateness.allowed // HOUR, help="how long to wait for a row")
+    stream.add_argument("--target", help="for the job `load`; by default a folder in the output folder")
+    _add_load_options(stream)
     return parser
 
 
+def _add_load_options(command: ArgumentParser) -> None:
+    command.add_argument("--plan", choices=PRESETS, default=INCREMENTAL.name, help="what a load builds")
+    command.add_argument("--format", choices=FORMATS, default="csv", help="of the exports that a load reads")
+    command.add_argument(
+        "--time-format",
+        action="append",
+        help='read event times by a pattern such as "dd.MM.yyyy HH:mm", or in "any" format; can be repeated',
+    )
+    command.add_argument("--order-buckets", type=int, help="in Parquet tables that are stored by order id")
+    _add_jdbc_options(command)
+
+
+def _add_jdbc_options(command: ArgumentParser) -> None:
+    command.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and so on")
+
+
 def _database(spark: SparkSession, url: str, options: Namespace) -> Database:
     return Database(spark, url, json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {})
 
@@ -142,6 +150,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     settings = {"output_dir": options.output_dir} if "output_dir" in accepted else {}
     if options.cutoff:
         settings["cutoff"] = options.cutoff
+    if options.target:
+        settings["target"] = _target(spark, options)
     if options.database:
         settings["database"] = _database(spark, options.database, options)
     if unwanted := settings.keys() - accepted:

@@ -1,4 +1,7 @@
-"""Dashboard tables from the raw tables in `data_dir`. Jobs that keep tables put them in `output_dir`."""
+"""Dashboard tables from the raw tables in `data_dir`. Jobs that keep tables put them in `output_dir`.
+
+The measures are taken from the funnel history, or else straight from the funnel table in a load's `target`.
+"""
 
 from __future__ import annotations
 
@@ -9,30 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from ordertrail.dashboards import measures
 from ordertrail.dashboards.daily_summary import DailySummary
 from ordertrail.maintenance.intake import take_in_new_rows
+from ordertrail.plans.presets import FUNNEL
+from ordertrail.plans.targets import Target
 from ordertrail.sinks.files import publish
 from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table
 from ordertrail.storage import join
 from ordertrail.workspace import output_folder
 
 
-def dashboard_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _funnel(spark: SparkSession, data_dir: str, target: Target | None) -> DataFrame:
+    if target is None:
+        return read_table(spark, data_dir, "funnel_history")
+    loaded = target.read(FUNNEL)
+    if loaded is None:
+        raise FileNotFoundError(f"no load has created {FUNNEL} in the target yet")
+    return loaded
+
+
+def dashboard_summary_counts(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Count the rows, customers and stores of the loaded funnel table."""
-    return measures.summary_counts(read_table(spark, data_dir, "funnel_history"))
+    return measures.summary_counts(_funnel(spark, data_dir, target))
 
 
-def dashboard_measures_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_measures_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: Target | None = None
+) -> DataFrame:
     """Store the measures for every combination of store, action and date, with subtotals."""
-    return publish(measures.measures_cube(read_table(spark, data_dir, "funnel_history")), output_dir, "measures_cube")
+    return publish(measures.measures_cube(_funnel(spark, data_dir, target)), output_dir, "measures_cube")
 
 
-def dashboard_year_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_year_hour(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Compute the measures by year and hour of the day."""
-    return measures.measures_by_year_and_hour(read_table(spark, data_dir, "funnel_history"))
+    return measures.measures_by_year_and_hour(_funnel(spark, data_dir, target))
 
 
-def dashboard_collated_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_collated_stores(spark: SparkSession, data_dir: str, target: Target | None = None) -> DataFrame:
     """Total each store as a dashboard groups it, ignoring case and accents in its name."""
-    return measures.measures_by_collated(read_table(spark, data_dir, "funnel_history"))
+    return measures.measures_by_collated(_funnel(spark, data_dir, target))
 
 
 def dashboard_incremental_refresh(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordertrail.operators.dedup import group_for_sorting
 from ordertrail.sinks.restated import RestatedTable
 from ordertrail.workspace import materialize, scratch_scope
 
@@ -20,7 +21,7 @@ def newest_versions(bills: DataFrame) -> DataFrame:
 
 def _keep_newest(versions: DataFrame) -> DataFrame:
     """Gives the same result in any order and grouping, so bills may be replayed or arrive out of order."""
-    merged = versions.groupBy("order_id").agg(
+    merged = group_for_sorting(versions, ["order_id"]).agg(
         F.max_by(F.struct(*VERSION_COLUMNS), F.struct("last_landed_at", "seq")).alias("newest"),
         F.min("first_landed_at").alias("first_landed_at"),
         F.max("last_landed_at").alias("last_landed_at"),

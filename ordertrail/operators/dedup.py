@@ -8,22 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import split_by_null
 from ordertrail.schemas import PROVENANCE
 
 
+def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates of texts, structs or arrays, which Spark computes by sorting on the keys.
+
+    Ids and phone numbers mostly begin alike, so a leading `_key_hash` column spares comparing them in full.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ("seq",)) -> DataFrame:
     """The first row of each key. Null keys form one group; `order_by` must not tie within a key."""
     others = [name for name in rows.columns if name not in keys]
     if len(others) == 1 and others == list(order_by):
         return rows.groupBy(*keys).agg(F.min(others[0]).alias(others[0])).select(*rows.columns)
     order = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-    # This aggregate sorts by its keys. Leading with their hash spares comparing several texts per pair of rows.
-    grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
-    firsts = rows.groupBy(*grouping).agg(F.min_by(F.struct(*others), order).alias("_first"))
+    firsts = group_for_sorting(rows, keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
     return firsts.selectExpr(*[f"`{name}`" if name in keys else f"_first.`{name}`" for name in rows.columns])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import conform, no_rows, union_by_name
+from ordertrail.operators.dedup import group_for_sorting
 from ordertrail.plans.presets import BILL_AMOUNT, FUNNEL, ORDER_ITEMS, ORDER_KEYS
 from ordertrail.plans.targets import ParquetTarget
 from ordertrail.schemas import MONEY, TEXT
@@ -34,7 +35,7 @@ def order_details(target: ParquetTarget, order_id: str | None = None) -> DataFra
         return rows.select(F.col(key).alias("order_id"), F.struct(*types).alias(name))
 
     stacked = union_by_name([rows_of(name) for name in _SERVED_COLUMNS])
-    per_order = stacked.groupBy("order_id").agg(
+    per_order = group_for_sorting(stacked, ["order_id"]).agg(
         F.min(FUNNEL).alias(FUNNEL), F.min(BILL_AMOUNT).alias(BILL_AMOUNT), F.count(ORDER_ITEMS).alias("item_rows")
     )
     return per_order.select(

@@ -12,7 +12,7 @@ from ordertrail.sinks.files import quarantine, write_table
 from ordertrail.sinks.layouts import ByDate
 from ordertrail.sources.formats import CsvFormat, read_hand_kept_list
 from ordertrail.sources.landing import list_exports, named_like
-from ordertrail.storage import join
+from ordertrail.storage import Storage, join
 from ordertrail.workspace import scratch_scope
 
 
@@ -32,15 +32,27 @@ def import_exports(
 
 
 def _import(spark: SparkSession, landing: str, data_dir: str, kind: ExportKind, csv_format: CsvFormat) -> int:
+    """Each import leaves a note of its files, so that the table itself is never scanned.
+
+    The note is written first, and counts only once the import's rows are in the table.
+    """
+    storage, notes_folder = Storage(spark), join(data_dir, "imports", kind.table)
     table = AppendedTable(spark, join(data_dir, f"{kind.table}.parquet"), ByDate("landed_date"))
-    last_seq_of_file = dict(table.read().groupBy("file_name").agg(F.max("seq")).collect()) if table.exists() else {}
-    exports = [e for e in named_like(list_exports(spark, landing), kind.pattern()) if e.name not in last_seq_of_file]
+    notes = [storage.read_json(join(notes_folder, name)) for name in storage.names(notes_folder)]
+    known = {name for note in notes if table.has_load(note["load_id"]) for name in note["files"]}
+    exports = [e for e in named_like(list_exports(spark, landing), kind.pattern()) if e.name not in known]
     if not exports:
         return 0
-    last_seq = max(last_seq_of_file.values(), default=0)
+
+    load_id, last_seq = f"import-{len(notes) + 1:08d}", notes[-1]["last_seq"] if notes else 0
     scan = csv_format.read(spark, exports, kind.fields)
-    quarantine(scan.rejected, join(data_dir, "quarantine", f"{kind.table}-after-{last_seq}"))
-    numbered = with_row_numbers(scan.records, ["seq"], "row_no").withColumns(
-        {"seq": F.col("row_no") + last_seq, "landed_date": F.col("landed_at").cast("date")}
-    )
-    return table.append(numbered.drop("row_no"), f"after-{last_seq}").count()
+    quarantine(scan.rejected, join(data_dir, "quarantine", kind.table, load_id))
+    count = scan.records.count()
+    if count:
+        note = {"load_id": load_id, "files": [export.name for export in exports], "last_seq": last_seq + count}
+        storage.write_json(join(notes_folder, f"{load_id}.json"), note)
+        numbered = with_row_numbers(scan.records, ["seq"], "row_no").withColumns(
+            {"seq": F.col("row_no") + last_seq, "landed_date": F.col("landed_at").cast("date")}
+        )
+        table.store(numbered.drop("row_no"), load_id)
+    return count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
-from ordertrail.quality import bills, events, landing, ledger, loads, repairs
+from ordertrail.quality import bills, events, landing, ledger, loads, repairs, repeats
 from ordertrail.sinks.files import publish
 from ordertrail.sources.tables import read_table, read_tables
 from ordertrail.workspace import output_folder
@@ -59,8 +59,9 @@ def export_repeats_report(spark: SparkSession, data_dir: str, output_dir: str |
     reports = []
     for source in ("funnel_events", "pos_lines", "bills"):
         rows = read_table(spark, data_dir, source)
-        originals = publish(loads.original_records(rows), output_dir, f"{source}_originals")
-        reports.append(loads.repeats_per_file(rows, originals).select(F.lit(source).alias("source"), "*"))
+        files = repeats.list_files(rows)
+        originals = publish(repeats.original_records(rows, files), output_dir, f"{source}_originals")
+        reports.append(repeats.repeats_per_file(files, originals).select(F.lit(source).alias("source"), "*"))
     return union_by_name(reports)
 
 

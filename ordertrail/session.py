@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One load generates more classes than the default cache holds, so a continuous one would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Streams remember three days of events, which belong on disk and not on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (

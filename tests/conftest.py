@@ -12,6 +12,8 @@ from ordertrail.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn600m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -24,7 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

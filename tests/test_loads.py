@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from ordertrail.cli import main
+from ordertrail.dashboards.jobs import dashboard_summary_counts
 from ordertrail.plans import presets
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.order_detail import order_details
@@ -181,6 +182,7 @@ def test_a_database_can_be_the_target(spark, site):
         assert (counts["funnel_data_rows"], counts["funnel_data_rejected"]) == (1, 1)
         assert "bill_amount_rows" not in counts
         assert [len(site.rows(plan, table=table)) for table in plan.tables] == [7, 3, 3]
+        assert rows_of(dashboard_summary_counts(spark, str(site.root), site.locations.target)) == [(7, 4, 2)]
 
 
 def test_the_command_line_audits_imports_reports_and_loads(site, capsys):

@@ -18,6 +18,7 @@ from ordertrail.sources.scans import scan_events, scan_folder, scan_orders
 from ordertrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, bill, event, land_csv, shop, till_line
+from tests.stops import Stopped, stopping_before
 
 
 @pytest.fixture
@@ -155,3 +156,13 @@ def test_importing_adds_each_export_to_the_raw_tables_once(spark, landing, tmp_p
     events = read_table(spark, data_dir, "funnel_events").orderBy("seq")
     assert rows_of(events.select("seq", "action")) == [(1, "PLP"), (2, "PDP"), (3, "ORDER")]
     assert rows_of(read_table(spark, data_dir, "shops").drop("seq")) == [("S1", "Alpha")]
+
+
+def test_a_stopped_import_is_made_up_for_by_the_next(spark, landing, tmp_path):
+    data_dir = str(tmp_path / "raw")
+    land_csv(landing, SHOPS, "", [shop("S1", "Alpha")])
+    land_csv(landing, EVENTS, 1, [event("PLP", "a")])
+    with stopping_before("load_id="), pytest.raises(Stopped):
+        import_exports(spark, str(landing), data_dir)
+    assert [import_exports(spark, str(landing), data_dir)["funnel_events"] for _ in range(2)] == [1, 0]
+    assert rows_of(read_table(spark, data_dir, "funnel_events").select("action")) == [("PLP",)]
