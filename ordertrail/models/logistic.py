@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,26 @@ def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, weight:
     return LogisticModel(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 
 
+def probability_error(model: LogisticModel, cases: DataFrame, weight: Column) -> Column:
+    """The standard error of `model.probability()`, given the weighted `cases` that it was fitted on.
+
+    This is the delta method on a sandwich estimate, for which two sums per pair of features are enough.
+    """
+    if not model.weights:
+        return F.lit(0.5)
+    terms = ["1", *model.weights]
+    products = [f"{one} * {other}" for one in terms for other in terms]
+    slope = model.probability() * (1 - model.probability())
+    sums = [f"sum({factor} * {product})" for factor in ("once", "twice") for product in products]
+    weighted = cases.withColumns({"once": slope * weight, "twice": slope * weight**2})
+    information, scatter = np.reshape(weighted.selectExpr(*sums).first(), (2, len(terms), len(terms)))
+
+    inverse = np.linalg.pinv(information, rcond=1e-10, hermitian=True)
+    covariance = inverse @ scatter @ inverse
+    variance = F.expr(" + ".join(f"{value:.16e} * {product}" for value, product in zip(covariance.flat, products)))
+    return slope * F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
 def quality_report(scored: DataFrame, label: str) -> DataFrame:
     """One row on how well `probability` foretells `label`: cases, rates, Brier score and area under the ROC curve.
 

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.models.logistic import fit_logistic
+from ordertrail.models.logistic import fit_logistic, probability_error
 from ordertrail.models.snapshots import SNAPSHOT_FEATURES, buyer_snapshots, order_history
 from ordertrail.operators.dedup import keep_first
 from ordertrail.workspace import materialize
@@ -20,6 +20,9 @@ from ordertrail.workspace import materialize
 # Estimated chances of a coupon are kept this far from 0 and 1, so that no single trial outweighs the rest.
 _PROPENSITY_MARGIN = 0.05
 
+# Standard errors by which an estimate must clear the bar: one-sided confidence of 95%.
+_CAUTION = 1.645
+
 
 @dataclass(frozen=True)
 class Uplift:
@@ -34,7 +37,8 @@ def estimate_uplift(
 ) -> Uplift:
     """Fit one model of reordering with a coupon and one without, on trials that were over by `cutoff`.
 
-    Buyers are scored as of the day after the last bill landed, and get a coupon from `min_uplift` on.
+    Buyers are scored as of the day after the last bill landed. The difference of two models is noisy, so a
+    buyer gets a coupon only if the trials show with confidence that their uplift is at least `min_uplift`.
     """
     orders = order_history(bills)
     training = [cutoff - timedelta(2 * period_days), cutoff - timedelta(3 * period_days)]
@@ -45,18 +49,22 @@ def estimate_uplift(
     past, with_coupon = trials.where(F.col("as_of") < cutoff), F.col("with_coupon")
     propensity = fit_logistic(past, SNAPSHOT_FEATURES, "with_coupon").probability()
     weight = 1 / F.greatest(F.when(with_coupon, propensity).otherwise(1 - propensity), F.lit(_PROPENSITY_MARGIN))
-    chances = {
-        name: fit_logistic(past.where(group), SNAPSHOT_FEATURES, "reordered", weight).probability()
-        for name, group in {"chance_with_coupon": with_coupon, "chance_without": ~with_coupon}.items()
-    }
+    chances, errors = {}, []
+    for name, group in {"chance_with_coupon": with_coupon, "chance_without": ~with_coupon}.items():
+        model = fit_logistic(past.where(group), SNAPSHOT_FEATURES, "reordered", weight)
+        chances[name] = model.probability()
+        errors.append(probability_error(model, past.where(group), weight))
 
     def decide(rows: DataFrame) -> DataFrame:
-        uplift = F.col("chance_with_coupon") - F.col("chance_without")
-        return rows.withColumns(chances).withColumns({"uplift": uplift, "send_coupon": uplift >= min_uplift})
+        return (
+            rows.withColumns({**chances, "uplift_error": F.hypot(*errors)})
+            .withColumn("uplift", F.col("chance_with_coupon") - F.col("chance_without"))
+            .withColumn("send_coupon", F.col("uplift") - _CAUTION * F.col("uplift_error") >= min_uplift)
+        )
 
     customers = decide(snapshots.where(F.col("as_of") == today))
     return Uplift(
-        customers.select("customer", "past_orders", *chances, "uplift", "send_coupon"),
+        customers.select("customer", "past_orders", *chances, "uplift", "uplift_error", "send_coupon"),
         _validate(decide(trials.where(F.col("as_of") == cutoff)).withColumn("weight", weight)),
     )
 

@@ -10,10 +10,12 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ordertrail.expected import with_shared_views
 from ordertrail.functions.stages import STAGES
 from ordertrail.models import jobs
+from ordertrail.models.logistic import fit_logistic, probability_error
 from ordertrail.sources.tables import DEFAULT_CUTOFF as CUTOFF
 from tests.awkward import awkward_tables
 from tests.by_hand import first_of_each, grouped, numbered, timed_events
@@ -171,6 +173,14 @@ def test_a_bill_is_unusual_by_the_standard_of_its_own_shop(spark, tmp_path):
     assert scores.count() == len(bills)
 
 
+def test_the_error_of_a_chance_is_binomial_for_separate_groups(spark):
+    cases = spark.range(5000).selectExpr("int(id < 1000) AS in_small_group", "0 AS constant", "id % 4 = 0 AS happened")
+    model = fit_logistic(cases, ["in_small_group", "constant"], "happened")
+    errors = cases.select("in_small_group", probability_error(model, cases, F.lit(3.0))).distinct()
+    expected = {1: np.sqrt(0.25 * 0.75 / 1000), 0: np.sqrt(0.25 * 0.75 / 4000)}
+    assert dict(rows_of(errors)) == pytest.approx(expected, rel=0.01)
+
+
 def test_coupons_go_to_the_customers_who_respond_to_them(spark, tmp_path):
     draw, bills = random.Random(1), []
     for customer in range(4000):

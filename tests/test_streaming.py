@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -193,3 +194,19 @@ def test_a_stream_follows_imported_csv_exports_with_the_lateness_it_is_given(spa
         import_exports(spark, str(landing), raw)
         job.catch_up()
     assert rows_of(job.read()) == [(at("2026-02-01 10:00"), "S1", 2, 0, 0, 0, 0)]
+
+
+def test_ingest_takes_old_files_and_archives_none_that_it_has_not_read(spark, tmp_path):
+    landing = tmp_path / "landing"
+    job = EventIngest(spark, str(landing), str(tmp_path / "output"))
+    land_parquet(landing, SHOPS, "", [shop("S1", "Alpha")])
+    land_parquet(landing, EVENTS, 1, [event("PLP", "2026-02-01 10:00:00")])
+    job.catch_up()
+
+    land_parquet(landing, EVENTS, 1, [event("ORDER", "2026-02-01 10:00:00")])
+    land_parquet(landing, EVENTS, "_empty", [])
+    land_parquet(landing, EVENTS, "_old", [event("PDP", "2026-02-01 10:00:00")])
+    os.utime(landing / "funnelanalysis_old.parquet", (DAY, DAY))
+    job.catch_up()
+    assert_same_rows(rows_of(job.read().select("action")), [("PLP",), ("PDP",)])
+    assert {path.name for path in landing.iterdir()} == {"shops.parquet", "funnelanalysis1.parquet"}
