@@ -28,12 +28,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("seq",),
+    rows_per_key: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins, without a hot task.
 
     A lookup that passes the size check is broadcast, and `rows` that pass it are too few to be hot. Otherwise
     the keys of `rows` are counted, the rows of each hot key are spread over as many salts as they need, and
-    only those keys' lookup rows are copied.
+    only those keys' lookup rows are copied. Where a key multiplies its rows, pass `rows_per_key`: the keys with
+    a `count` of about how many rows each will yield. It affects the balance and never the result.
 
     Adaptive execution cannot be relied on for this: it does not split a join whose other side is an
     aggregate on the join key, which most lookups are.
@@ -48,24 +50,24 @@ def lookup_join(
     if fits_broadcast(rows):
         return rows.join(lookup, keys, how)
 
-    hot_keys = F.broadcast(_salts_per_hot_key(rows, keys))
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    counts = rows.groupBy(key_hash).count() if rows_per_key is None else rows_per_key.select(key_hash, "count")
+    hot_keys = F.broadcast(_salts_per_hot_key(counts))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+        return side.select("*", key_hash).join(hot_keys, "_key_hash", "left")
 
     spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
     copied = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salts_per_hot_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _salts_per_hot_key(counts: DataFrame) -> DataFrame:
     """Two numbers for each of the hottest keys, so at most a few megabytes. Other keys join unsalted."""
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+    rows_per_salt = int(counts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
     return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
+        counts.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MOST_SALTED_KEYS)
         .select("_key_hash", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS)).alias("_salts"))

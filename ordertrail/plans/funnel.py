@@ -56,10 +56,12 @@ def build_funnel(
     located = locate_events(clean_events(events, rules), shops, rules, aliases)
     if rules.grain is Grain.BILL:
         orders = orders_from_bills(orders)
-        rows = _events_once_per_bill(located, orders, rules)
+        rows = repeat_rows(_with_details(located, _bill_details(orders, rules), events), "copies")
     else:
+        # Both sides are distinct before the join, which leaves no repeats to remove after it.
         orders = orders_from_till_lines(orders, order_prefix)
-        rows = _distinct_events_with_details(located, orders, rules)
+        distinct_events = located.select(*rules.event_columns).distinct()
+        rows = _with_details(distinct_events, _line_details(orders, rules), events).where(F.col("copies") > 0)
     columns = [*rules.event_columns, *rules.order_columns]
     if rules.grain is Grain.ITEM:
         return rows.select(*columns)
@@ -115,29 +117,43 @@ def _as_each_kind_of_event_sees(orders: DataFrame) -> DataFrame:
     return known.withColumn("for_order_event", F.explode(F.lit([True, False])))
 
 
-def _events_once_per_bill(located: DataFrame, bills: DataFrame, rules: FunnelRules) -> DataFrame:
-    """The pairs that end up without an order id. Equal ones are counted, joined once and then copied."""
+def _bill_details(bills: DataFrame, rules: FunnelRules) -> DataFrame:
+    """What a customer's bills add to their events, apart from order ids. Equal details are counted as `copies`."""
     on_order_event, has_id = F.col("for_order_event"), F.col("pos_order_id").isNotNull()
     seen = _as_each_kind_of_event_sees(bills).withColumn("stays", ~(on_order_event & has_id))
-    details = (
+    return (
         mask_unless(seen, on_order_event & ~has_id, rules.order_columns)
         .groupBy(*_PAIRING_KEYS, *rules.order_columns)
         .agg(F.count_if("stays").alias("copies"))
     )
-    paired = lookup_join(located.withColumn("for_order_event", is_action(ORDER)), details, _PAIRING_KEYS, "left")
-    return repeat_rows(paired.fillna({"copies": 1}), "copies")
 
 
-def _distinct_events_with_details(located: DataFrame, lines: DataFrame, rules: FunnelRules) -> DataFrame:
-    """Both sides are made distinct before the join, which leaves no repeats to remove after it.
+def _line_details(lines: DataFrame, rules: FunnelRules) -> DataFrame:
+    """The distinct details that a customer's till lines add to their events.
 
-    At order grain, an ORDER event stays here only if its customer has no lines; `attach_orders` has the rest.
+    At order grain, the ORDER events of a customer with lines get no `copies`: `attach_orders` takes their place.
     """
     on_order_event = F.col("for_order_event")
     stays = F.lit(True) if rules.grain is Grain.ITEM else ~on_order_event
     seen = mask_unless(_as_each_kind_of_event_sees(lines), stays, rules.order_columns)
     masked = mask_unless(seen, on_order_event, [name for name in rules.order_columns if name != "customer_name"])
-    details = masked.select(*_PAIRING_KEYS, *rules.order_columns, stays.alias("stays")).distinct()
-    events = located.select(*rules.event_columns).distinct().withColumn("for_order_event", is_action(ORDER))
-    paired = lookup_join(events, details, _PAIRING_KEYS, "left", spread_by=rules.event_columns)
-    return paired.where(F.coalesce("stays", F.lit(True)))
+    return masked.select(*_PAIRING_KEYS, *rules.order_columns, stays.cast("bigint").alias("copies")).distinct()
+
+
+def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Each event with each detail of its customer, and the `copies` of that pair. Without details it stays once.
+
+    A customer is spread over tasks by the rows that they will yield, not only by their events. Those are
+    estimated from `raw_events`, which spares parsing every time twice.
+    """
+    for_order_event = is_action(ORDER).alias("for_order_event")
+    rows_per_key = (
+        raw_events.groupBy(clean_phone("customer_number").alias("customer_number"), for_order_event)
+        .count()
+        .join(details.groupBy(*_PAIRING_KEYS).agg(F.sum("copies").alias("copies")), _PAIRING_KEYS, "left")
+        .withColumn("count", F.col("count") * F.greatest("copies", F.lit(1)))
+    )
+    paired = lookup_join(
+        events.select("*", for_order_event), details, _PAIRING_KEYS, "left", events.columns, rows_per_key
+    )
+    return paired.fillna({"copies": 1})

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from ordertrail.catalog import BATCH_JOBS
 from ordertrail.functions.times import DAY, HOUR, slot
 from ordertrail.operators import sequences
+from ordertrail.plans.funnel import build_funnel
+from ordertrail.plans.presets import BILL_FUNNEL
 from ordertrail.session import session_settings
 from tests.compare import rows_of
+from tests.rows import bill, event, frame, shop
 
 FUNNELS = ["funnel_by_bill", "funnel_by_item", "funnel_by_order"]
 ORDERED_REPORTS = [
@@ -59,6 +62,15 @@ def test_beyond_the_size_limit_only_the_list_of_hot_keys_is_broadcast(plan_of, a
     assert set(broadcast_keys) == {"_key_hash"}
 
 
+def test_a_customer_with_few_events_but_many_bills_is_multiplied_by_several_tasks(spark, as_if_large):
+    events = frame(spark, "funnel_events", [event("PLP", "2026-02-01 10:00:00")] * 18)
+    bills = frame(spark, "bills", [bill(f"SWYO{number}") for number in range(50)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_per_task(build_funnel(events, frame(spark, "shops", [shop("S1", "Alpha")]), bills, BILL_FUNNEL))
+    assert sum(sizes) == 18 * 50
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("funnel_by_order")
     assert "In(action, [CHECKOUT,ORDER,PDP,PLP,VIEW_CART])" in plan
