@@ -153,7 +153,6 @@ def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame)
         .join(details.groupBy(*_PAIRING_KEYS).agg(F.sum("copies").alias("copies")), _PAIRING_KEYS, "left")
         .withColumn("count", F.col("count") * F.greatest("copies", F.lit(1)))
     )
-    paired = lookup_join(
-        events.select("*", for_order_event), details, _PAIRING_KEYS, "left", events.columns, rows_per_key
-    )
+    keyed = events.select("*", for_order_event)
+    paired = lookup_join(keyed, details, _PAIRING_KEYS, "left", spread_by=events.columns, rows_per_key=rows_per_key)
     return paired.fillna({"copies": 1})

@@ -40,7 +40,10 @@ def bill_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_detail_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the funnel, item and billing tables by order id, and serve one joined record per order."""
+    """Store the funnel, item and billing tables by order id, and serve one joined record per order.
+
+    This is a backfill: tables that `output_dir` already has from it are kept, and three-table loads add to them.
+    """
     target = ParquetTarget(spark, output_folder(spark, output_dir))
     builders = {presets.FUNNEL: funnel_by_order, presets.ORDER_ITEMS: order_items, presets.BILL_AMOUNT: bill_amount}
     for table, build in builders.items():

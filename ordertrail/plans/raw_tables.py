@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.operators.sequences import with_row_numbers
+from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.sequences import ROW_BITS
 from ordertrail.schemas import DELIVERED_KINDS, RAW_TABLES, SHOPS, STORE_ALIASES, ExportKind
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.files import quarantine, write_table
@@ -13,7 +14,7 @@ from ordertrail.sinks.layouts import ByDate
 from ordertrail.sources.formats import CsvFormat, read_hand_kept_list
 from ordertrail.sources.landing import list_exports, named_like
 from ordertrail.storage import Storage, join
-from ordertrail.workspace import scratch_scope
+from ordertrail.workspace import materialize, scratch_scope
 
 
 def import_exports(
@@ -49,10 +50,23 @@ def _import(spark: SparkSession, landing: str, data_dir: str, kind: ExportKind,
     quarantine(scan.rejected, join(data_dir, "quarantine", kind.table, load_id))
     count = scan.records.count()
     if count:
-        note = {"load_id": load_id, "files": [export.name for export in exports], "last_seq": last_seq + count}
+        numbered, last_seq = _numbered_after(scan.records, last_seq)
+        note = {"load_id": load_id, "files": [export.name for export in exports], "last_seq": last_seq}
         storage.write_json(join(notes_folder, f"{load_id}.json"), note)
-        numbered = with_row_numbers(scan.records, ["seq"], "row_no").withColumns(
-            {"seq": F.col("row_no") + last_seq, "landed_date": F.col("landed_at").cast("date")}
-        )
-        table.store(numbered.drop("row_no"), load_id)
+        table.store(numbered.withColumn("landed_date", F.col("landed_at").cast("date")), load_id)
     return count
+
+
+def _numbered_after(records: DataFrame, last_seq: int) -> tuple[DataFrame, int]:
+    """The records with a `seq` that carries on from `last_seq` in the same order, and the new last one.
+
+    The reader leaves wide gaps between file splits. Closing them moves each split by a constant, so the records
+    are not sorted, and only one row per split passes through the window.
+    """
+    split = F.shiftright("seq", ROW_BITS).alias("split")
+    spans = records.groupBy(split).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    new_last = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy("split")) + last_seq
+    spans = materialize(spans.withColumn("new_last", new_last))
+    moved = lookup_join(records.select("*", split), spans, ["split"])
+    moved = moved.withColumn("seq", F.col("seq") - F.col("last") + F.col("new_last"))
+    return moved.select(*records.columns), spans.agg(F.max("new_last")).first()[0]
