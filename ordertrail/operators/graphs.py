@@ -24,7 +24,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     linked = memberships.where(F.col("link").isNotNull())
     centres = linked.groupBy("link").agg(F.min("member").alias("centre"), F.count("*").alias("members"))
     spokes = lookup_join(linked, centres.where(F.col("members") > 1), ["link"], spread_by=["member"])
-    labels = _component_labels(_edges(spokes, "member", "centre"))
+    labels = component_labels(spokes, "member", "centre")
 
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     grouped = lookup_join(labels, groups, ["label"], spread_by=["node"]).withColumnRenamed("node", "member")
@@ -44,16 +44,17 @@ def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return materialize(ends.where(F.col("a") != F.col("b")).distinct())
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """A `label` per `node`, equal exactly within a connected component.
+def component_labels(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """A `label` for each `node` that is paired with another, equal exactly within a connected component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
     itself and its neighbours has the lowest hash. The graph shrinks by a constant factor in each pass
     whatever its shape, so that long chains take a logarithmic number of passes.
     """
+    edges = _edges(pairs, one, other)
     merges = []
     for seed in count():
-        merges.append(_lowest_neighbours(edges, seed))
+        merges.append(materialize(_lowest_neighbours(edges, seed)))
         for end in ("a", "b"):
             labelled = lookup_join(edges, merges[-1].toDF(end, "label"), [end], spread_by=["a", "b"])
             edges = labelled.withColumn(end, F.col("label")).select("a", "b")
@@ -62,9 +63,9 @@ def _component_labels(edges: DataFrame) -> DataFrame:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
-        relabelled = earlier.join(labels.toDF("label", "later_label"), "label", "left")
-        labels = relabelled.select("node", F.coalesce("later_label", "label").alias("label"))
-    return materialize(labels)
+        relabelled = lookup_join(earlier, labels.toDF("label", "later_label"), ["label"], "left", spread_by=["node"])
+        labels = materialize(relabelled.select("node", F.coalesce("later_label", "label").alias("label")))
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

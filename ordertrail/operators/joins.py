@@ -4,22 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES_SETTING = "spark.ordertrail.join.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.ordertrail.join.rowsPerSalt"
 
 _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _DEFAULT_ROWS_PER_SALT = 250_000
-_MOST_SALTS = 4096
 _MOST_SALTED_KEYS = 100_000
 
 
+def rows_per_salt(spark: SparkSession) -> int:
+    """How many rows of one key a task should get at most."""
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark derives for `rows` from their files is within the broadcast limit."""
+    """Whether `rows`, as they would lie in memory, are within the broadcast limit.
+
+    Rows whose files are beyond the limit fail without being read. Small files prove nothing, as millions of rows can
+    compress to a few megabytes, so their rows are measured.
+    """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    by_files = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return by_files <= limit and _bytes_in_memory(rows) <= limit
+
+
+def _bytes_in_memory(rows: DataFrame) -> int:
+    """Eight bytes for each row and value, plus the length of texts, binaries and nested values."""
+    names = [f"_{place}" for place in range(len(rows.columns))]
+    sizes = [f"{8 * (len(names) + 1)}L"] + [
+        f"coalesce(octet_length(cast({name} AS string)), 0)"
+        for name, field in zip(names, rows.schema, strict=True)
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType)
+    ]
+    return rows.toDF(*names).selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
 
 
 def lookup_join(
@@ -65,10 +86,10 @@ def lookup_join(
 
 def _salts_per_hot_key(counts: DataFrame) -> DataFrame:
     """Two numbers for each of the hottest keys, so at most a few megabytes. Other keys join unsalted."""
-    rows_per_salt = int(counts.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(_DEFAULT_ROWS_PER_SALT)))
+    most_rows = rows_per_salt(counts.sparkSession)
     return (
-        counts.where(F.col("count") > rows_per_salt)
+        counts.where(F.col("count") > most_rows)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(_MOST_SALTED_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(_MOST_SALTS)).alias("_salts"))
+        .select("_key_hash", F.ceil(F.col("count") / most_rows).alias("_salts"))
     )
