@@ -77,14 +77,18 @@ class HashIndex:
     def __init__(self, keys: np.ndarray):
         self._entries = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._entries]
-        bits = min(len(keys).bit_length() + 5, 25)
+        bits = min(len(keys).bit_length() + 7, 23)
         self._shift = np.uint64(64 - bits)
         self._occupied = np.zeros(1 << bits, bool)
         self._occupied[keys >> self._shift] = True
 
+    def may_hold(self, queries: np.ndarray) -> np.ndarray:
+        """True for every query that is among the keys, and for a few others."""
+        return self._occupied[(queries >> self._shift).view(np.int64)]
+
     def find(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places among the queries, ascending, and among the keys, of every equal pair."""
-        likely = np.flatnonzero(self._occupied[(queries >> self._shift).view(np.int64)])
+        likely = np.flatnonzero(self.may_hold(queries))
         low = np.searchsorted(self._keys, queries[likely])
         counts = np.searchsorted(self._keys, queries[likely], "right") - low
         return np.repeat(likely, counts), self._entries[ranges(low, counts)]

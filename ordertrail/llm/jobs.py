@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 from ordertrail.llm import bpe
 from ordertrail.llm.boilerplate import remove_boilerplate
+from ordertrail.llm.decontamination import find_leaks
+from ordertrail.llm.html_text import extract_text
+from ordertrail.llm.licenses import scan_licenses
+from ordertrail.llm.near_duplicates import near_duplicate_classes
+from ordertrail.llm.personal_data import RULE_KINDS, find_personal_data
+from ordertrail.llm.quality import fit_line_model, judge_quality
+from ordertrail.llm.sharding import assign_shards
 from ordertrail.llm.substrings import remove_repeats
 from ordertrail.storage import join
 
@@ -23,6 +30,30 @@ def _sha256(values: Column | str) -> Column:
     return F.sha2(values, 256)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document, and count and digest the part that rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    by_rule = F.filter("spans", lambda span: span.by_rule)
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(count, RULE_KINDS),
+        _sha256(listed(by_rule)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.array_size("spans") - F.array_size(by_rule)).cast("long").alias("n_discovered"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each web page as plain text."""
+    return extract_text(read_corpus_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out passages of 13 words or more that an earlier document holds, and digest the words that remain."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -35,6 +66,52 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Give each document a shard and a slot in it, balancing the shards by bytes."""
+    return assign_shards(read_corpus_table(spark, data_dir), shards=shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents which lines are content, and decide which documents to keep."""
+    docs = read_corpus_table(spark, data_dir)
+    return judge_quality(docs, fit_line_model(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of each document whether it holds benchmark items, which ones, and how closely."""
+    docs = read_corpus_table(spark, data_dir)
+    leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy(F.col("doc_id").alias("leaking"))
+    leaks = leaks.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("distance").alias("min_distance"))
+    return docs.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left").select(
+        "doc_id",
+        F.col("min_distance").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "min_distance",
+    )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each document into its class of near duplicates, of which the first is kept."""
+    classes = near_duplicate_classes(read_corpus_table(spark, data_dir))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence that each document matches best, and list all that it holds."""
+    best = F.array_max(F.transform("licenses", lambda found: F.struct(found.score, found.alias("found"))))["found"]
+    return scan_licenses(read_corpus_table(spark, data_dir)).select(
+        "doc_id", *(best[name].alias(name) for name in ("license", "family", "score")), "licenses"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, and digest both."""
     return bpe.round_trip(read_corpus_table(spark, data_dir)).select(

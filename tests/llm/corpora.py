@@ -22,6 +22,11 @@ ODD_TEXTS = [
     "Straße İstanbul ǅ ΣΟΦΟΣ é 日本語のテキスト 🙂👩‍👩‍👧",
     "nul\x00inside ﻿mark <|endoftext|> it's we'll DON'T '",
 ]
+# Names that the operators give to their own columns, and one that needs quoting.
+CLASHING_NAMES = [
+    *"_0 _1 block class_id digest ids item_id Kept key label licenses line lines n_removed N_WORDS others".split(),
+    *"row shard site size slot spans start title version a.b`c".split(),
+]
 
 
 def words_of(text: str | None) -> list[str]:
