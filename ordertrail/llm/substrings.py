@@ -2,7 +2,7 @@
 
 1. Winnowing gives each window of `min_words` words an anchor: its run of `anchor_words` words with the lowest hash.
    Equal windows have equal anchors, and neighbouring windows share theirs, so few are shuffled and none is missed.
-2. The occurrences of an anchor that occurs twice are seeds. The earliest leads and the others follow.
+2. The occurrences of an anchor that two documents hold are seeds. The earliest leads and the others follow.
 3. Each follower is joined to its leader alone, and the match is extended both ways over the windows that it anchors.
 4. A window on which follower and leader differ can still equal that of another follower. These few are matched by
    their content, which makes the result exact without pairing followers with each other.
@@ -65,9 +65,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
         surroundings(False)
         .join(leaders.hint("merge"), "anchor", "left")
         .sortWithinPartitions("anchor", "doc_id", "start")
-        .mapInArrow(partial(_extend, min_words), "doc_id long, start long, end long, anchor long, content long")
+        .mapInArrow(partial(_extend, winnowing), "doc_id long, start long, length long, anchor long, content long")
     )
-    spans = _in_earlier_documents(matches).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    repeated = _in_earlier_documents(matches)
+    spans = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut_out, "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, text string"
     )
@@ -103,39 +104,40 @@ class _Winnowing(NamedTuple):
 
 
 def _seeds(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
-    """For each document, which of its anchors occur elsewhere too, and whether they lead."""
+    """For each document, its anchors that another one holds too: twice their number, plus one if they lead."""
     occurrences = texts.sortWithinPartitions("doc_id").mapInArrow(
         partial(_occurrences, winnowing), "key long, doc_id long, code long"
     )
-    same_anchor = Window.partitionBy("key").orderBy("doc_id", "code")
+    in_order = Window.partitionBy("key").orderBy("doc_id", "code")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     state = F.col("code") % _STATES
-    follows = (state == _FOLLOWS) | F.lag("code").over(same_anchor).isNotNull()
-    followed = (state == _FOLLOWED) | F.lead("code").over(same_anchor).isNotNull()
-    seed = F.struct(F.expr(f"code div {_STATES}").alias("number"), (~F.col("follows")).alias("leads"))
+    is_shared = (F.max(state).over(whole) != _ALONE) | (F.min("doc_id").over(whole) < F.max("doc_id").over(whole))
+    leads = (F.row_number().over(in_order) == 1) & (state != _FOLLOWS)
+    seed = 2 * F.expr(f"code div {_STATES}") + leads.cast("int")
     return (
-        occurrences.withColumns({"follows": follows, "followed": followed})
-        .where(F.col("follows") | F.col("followed"))
+        occurrences.withColumns({"is_shared": is_shared, "seed": seed})
+        .where("is_shared")
         .groupBy("doc_id")
-        .agg(F.collect_list(seed).alias("seeds"))
+        .agg(F.collect_list("seed").alias("seeds"))
     )
 
 
 def _occurrences(winnowing: _Winnowing, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """Each anchor of documents that come in order, with its number in the document and its state as one `code`.
 
-    An occurrence that follows another in this task need not meet the rest, and is salted with its document. So a
-    task sends about one row to the group of a hot anchor, however often it holds it.
+    An anchor that an earlier document of this task holds need not meet the rest, and is salted with its document. So
+    a task sends about one document to the group of a hot anchor, however many hold it.
     """
     frequent = np.empty(0, np.uint64)
     for batch in slices(batches, "text"):
         words = Words.verbatim(batch["text"])
         anchors = winnowing.anchors(words)
-        row, place = words.owner[anchors.at], np.arange(len(anchors.at))
+        row = words.owner[anchors.at]
         doc_ids = batch["doc_id"].to_numpy()[row]
-        first, count = first_and_count(anchors.hashes)
+        first = first_and_count(anchors.hashes)[0]
         met_before = np.searchsorted(frequent, anchors.hashes) < np.searchsorted(frequent, anchors.hashes, "right")
-        follows = met_before | (first < place)
-        followed = ~follows & (count > 1)
+        follows = met_before | (row[first] < row)
+        followed = ~follows & (np.bincount(first[follows], minlength=len(first)) > 0)
         remembered = frequent if len(frequent) < _REMEMBERED_ANCHORS else frequent[:0]
         frequent = np.sort(np.concatenate([remembered, anchors.hashes[followed]]))
         keys = np.where(follows, salted(anchors.hashes, doc_ids), anchors.hashes)
@@ -144,51 +146,58 @@ def _occurrences(winnowing: _Winnowing, batches: _Batches) -> Iterator[pa.Record
 
 
 def _surroundings(winnowing: _Winnowing, leading: bool, batches: _Batches) -> Iterator[pa.RecordBatch]:
-    """The `passage` that the windows of each leader, or each follower, span, and its words `before` the anchor."""
+    """The `passage` that the windows of each leader, or each follower, span, and its words `before` the anchor.
+
+    The join vouches for the anchor, so only its first word stands in the passage.
+    """
     for batch in slices(batches, "text"):
         words = Words.verbatim(batch["text"])
         anchors = winnowing.anchors(words)
-        seeds = batch["seeds"].flatten()
-        wanted = seeds.field("leads").to_numpy(zero_copy_only=False) == leading
-        row = owners(list_sizes(batch["seeds"]))[wanted]
-        chosen = np.searchsorted(anchors.at, words.first)[row] + seeds.field("number").to_numpy()[wanted]
+        numbers, leads = np.divmod(batch["seeds"].flatten().to_numpy(), 2)
+        row = owners(list_sizes(batch["seeds"]))[leads == leading]
+        chosen = np.searchsorted(anchors.at, words.first)[row] + numbers[leads == leading]
         hashes, at, start, end = (values[chosen] for values in anchors)
-        sizes = words.ends[end - 1] - words.starts[start]
+        side_starts = np.column_stack([words.starts[start], words.ends[at + winnowing.anchor_words - 1]]).ravel()
+        sizes = np.column_stack([words.ends[at], words.ends[end - 1]]).ravel() - side_starts
         yield pa.record_batch(
             {
                 "anchor": hashes.view(np.int64),
                 "doc_id": batch["doc_id"].take(row),
                 "start": start - words.first[row],
                 "before": (at - start).astype(np.int32),
-                "passage": divided(words.data[ranges(words.starts[start], sizes)], offsets_of(sizes), pa.string()),
+                "passage": divided(words.data[ranges(side_starts, sizes)], offsets_of(sizes)[::2], pa.string()),
             }
         )
 
 
-def _extend(min_words: int, batches: _Batches) -> Iterator[pa.RecordBatch]:
+def _extend(winnowing: _Winnowing, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """Spans that are known repeats, without `content`, and windows that are still in question, with it."""
+    left_out = winnowing.anchor_words - 1
+    window = winnowing.window_words - left_out
     for batch in slices(batches, "passage", row_bytes=64):
         own = Words.verbatim(batch["passage"])
         doc_ids, origin = batch["doc_id"].to_numpy(), batch["start"].to_numpy()
         left, right = _common_span(own, batch)
         is_later = doc_ids > batch["leader_id"].fill_null(0).to_numpy()
-        repeats = np.flatnonzero(is_later & (right - left >= min_words))
+        repeats = np.flatnonzero(is_later & (right - left >= window))
         unneeded = pa.nulls(len(repeats), pa.int64())
-        yield _spans(doc_ids[repeats], (origin + left)[repeats], (origin + right)[repeats], unneeded, unneeded)
+        yield _spans(doc_ids[repeats], (origin + left)[repeats], (right - left + left_out)[repeats], unneeded, unneeded)
 
         place = ranges(0, own.counts)
-        differs = (place < left[own.owner]) | (place + min_words > right[own.owner])
-        windows = np.flatnonzero(differs & (own.remaining() >= min_words))
-        row, contents = own.owner[windows], own.grams(min_words)[windows].view(np.int64)
+        differs = (place < left[own.owner]) | (place + window > right[own.owner])
+        windows = np.flatnonzero(differs & (own.remaining() >= window))
+        row = own.owner[windows]
+        anchors = batch["anchor"].to_numpy()[row]
+        anchor_places = batch["before"].to_numpy()[row] - place[windows]
+        contents = salted(salted(own.grams(window)[windows], anchor_places), anchors).view(np.int64)
         # Rows come in order of their documents, so a window that this slice has already shown is settled.
         settled = doc_ids[row] > doc_ids[row][first_and_count(contents)[0]]
-        start = origin[row] + place[windows]
-        keys = (pa.array(values, mask=settled) for values in (batch["anchor"].to_numpy()[row], contents))
-        yield _spans(doc_ids[row], start, start + min_words, *keys)
+        keys = (pa.array(values, mask=settled) for values in (anchors, contents))
+        yield _spans(doc_ids[row], origin[row] + place[windows], np.full(len(row), winnowing.window_words), *keys)
 
 
 def _spans(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["doc_id", "start", "end", "anchor", "content"])
+    return pa.record_batch(list(columns), ["doc_id", "start", "length", "anchor", "content"])
 
 
 def _common_span(own: Words, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -215,8 +224,8 @@ def _cut_out(batches: _Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words.verbatim(batch["text"])
         spans = batch["spans"].flatten()
-        origin = words.first[owners(list_sizes(batch["spans"]))]
-        removed = covered(origin + spans.field("start").to_numpy(), origin + spans.field("end").to_numpy(), len(words))
+        span_starts = words.first[owners(list_sizes(batch["spans"]))] + spans.field("start").to_numpy()
+        removed = covered(span_starts, span_starts + spans.field("length").to_numpy(), len(words))
         bounds = run_bounds(np.where(removed, words.owner, -1))
         is_repeat = removed[bounds[:-1]]
         start, end = bounds[:-1][is_repeat], bounds[1:][is_repeat]
