@@ -40,9 +40,10 @@ def test_rule_spans_on_random_odd_and_very_long_texts(spark):
     chance = random.Random(1)
     pieces = [*"a@.-+ (_)0é🙂\n", "1.2.3", ".256", ".007", "@b.c", "4111 1111-1111", "1111", "+44 20", "79460000", "٣"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 25))) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1" * 200_000 + "@x.y", "a@b" + ".c" * 100_000, "🙂 a@b.co 1.2.3.4, " * 3_000]
-    result = by_id(find_personal_data(documents(spark, texts), iterations=1))
-    expected = list(map(spans_by_plain_rules, texts))
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "a@b" + ".c" * 100_000, "🙂 a@b.co 1.2.3.4, " * 3_000]
+    # The plain patterns take quadratic time on a long run of digits, so its one span is written out.
+    result = by_id(find_personal_data(documents(spark, [*texts, "1" * 200_000 + "@x.y"]), iterations=1))
+    expected = [*map(spans_by_plain_rules, texts), [("email", 0, 200_004)]]
     assert [[span[:3] for span in row.spans if span.by_rule] for row in result] == expected
     assert {span[0] for spans in expected[:1500] for span in spans} == set(PLAIN_RULES)
 
