@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.analytics.orders import PAID
@@ -70,23 +72,20 @@ def order_value_quantiles(bills: DataFrame) -> DataFrame:
 def heavy_keys(events: DataFrame, share: float = 0.002) -> DataFrame:
     """The customers and shops that are each on more than `share` of the events that have one.
 
-    A first pass keeps a fixed number of counters per task and finds a short list that holds every heavy key.
-    A second pass counts the keys on that list, and all others as one, so neither pass shuffles the keys.
+    One pass fills a sketch of counters per task, and only sketches are shuffled. Their counts are never too low, and
+    too high by less than a quarter of that share.
     """
     keys = events.select(clean_phone("customer_number").alias("customer"), F.col("shop_id").alias("shop"))
-    shortlist = (
-        keys.freqItems(keys.columns, share / 2)
+    top, counters = math.ceil(2 / share), math.ceil(12 / share)
+    summaries = [
+        F.struct(F.expr(f"approx_top_k({kind}, {top}, {counters})").alias("top"), F.count(kind).alias("all_rows"))
+        for kind in keys.columns
+    ]
+    return (
+        keys.agg(*summaries)
         .toDF(*keys.columns)
-        .unpivot([], keys.columns, "key_kind", "values")
-        .select("key_kind", F.explode("values").alias("key_value"), F.lit(True).alias("shortlisted"))
-    )
-    # The list has at most 2 / share entries of each kind, whatever the size of the input.
-    counts = (
-        keys.unpivot([], keys.columns, "key_kind", "key_value")
-        .dropna()
-        .join(F.broadcast(shortlist), ["key_kind", "key_value"], "left")
-        .groupBy("key_kind", F.when(F.col("shortlisted"), F.col("key_value")).alias("key_value"))
-        .agg(F.count("*").alias("rows_estimate"))
-        .withColumn("all_rows", F.sum("rows_estimate").over(Window.partitionBy("key_kind")))
+        .unpivot([], keys.columns, "key_kind", "summary")
+        .select("key_kind", "summary.all_rows", F.inline("summary.top").alias("key_value", "rows_estimate"))
+        .where(F.col("key_value").isNotNull() & (F.col("rows_estimate") > share * F.col("all_rows")))
+        .drop("all_rows")
     )
-    return counts.where(F.col("rows_estimate") > share * F.col("all_rows")).dropna().drop("all_rows")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ordertrail.analytics.sessions import SESSION_GAP
 from ordertrail.functions.stages import ORDER, STAGES, is_stage, stage_name, stage_number
-from ordertrail.functions.times import DAY, HOUR, slot
+from ordertrail.functions.times import DAY, slot
 from ordertrail.operators.cleaning import customer_events, once_each, shop_events
-from ordertrail.operators.sequences import with_next_within
+from ordertrail.operators.sequences import in_balanced_blocks, with_next_within
 
 _LEAVE = "LEAVE"
 _BROWSING = STAGES[:-1]
@@ -30,11 +30,11 @@ def action_transitions(events: DataFrame, max_gap: int = SESSION_GAP) -> DataFra
 def paths_to_order(events: DataFrame, length: int = 5) -> DataFrame:
     """The last `length` steps of the day before each order. Repeating an action is still one step.
 
-    Steps are put in order hour by hour. Only an hour's first and last few meet those of the day's other
-    hours, so that a day of the guest number is never sorted in one place.
+    Steps are put in order block by block. Only a block's first and last few meet those of the day's other
+    blocks, so that a day of the guest number is never sorted in one place.
     """
     stage, place = F.col("stage"), F.col("place")
-    in_hour = Window.partitionBy("customer", "hour").orderBy("second", "seq")
+    in_block = Window.partitionBy("customer", "day", "block").orderBy("second", "seq")
     in_day = Window.partitionBy("customer", "day").orderBy("second", "seq")
 
     def repeats(window: WindowSpec) -> Column:
@@ -44,24 +44,25 @@ def paths_to_order(events: DataFrame, length: int = 5) -> DataFrame:
         earlier = [stage_name(F.lag(stage, distance).over(window)) for distance in range(length, 0, -1)]
         return F.when(stage_name(stage) == ORDER, F.concat_ws(">", *earlier, F.lit(ORDER)))
 
+    distinct = once_each(customer_events(events.where(is_stage()))).drop("shop_id")
     steps = (
-        once_each(customer_events(events.where(is_stage())))
-        .withColumns({"stage": stage_number(), "hour": slot("second", HOUR), "day": slot("second", DAY)})
-        .withColumn("repeats", repeats(in_hour))
+        in_balanced_blocks(distinct, ["customer", "second", "seq"])
+        .withColumns({"stage": stage_number(), "day": slot("second", DAY)})
+        .withColumn("repeats", repeats(in_block))
         .where(~F.col("repeats"))
-        .withColumns({"place": F.row_number().over(in_hour), "path": path(in_hour)})
-        .withColumn("ends_hour", F.lead(stage, length).over(in_hour).isNull())
+        .withColumns({"place": F.row_number().over(in_block), "path": path(in_block)})
+        .withColumn("ends_block", F.lead(stage, length).over(in_block).isNull())
     )
-    starts_hour = place <= length
+    starts_block = place <= length
     continued = (
-        steps.where(starts_hour | F.col("ends_hour"))
+        steps.where(starts_block | F.col("ends_block"))
         .withColumn("repeats", (place == 1) & repeats(in_day))
         .where(~F.col("repeats"))
         .withColumn("path", path(in_day))
     )
     return (
-        continued.where(starts_hour)
-        .unionByName(steps.where(~starts_hour))
+        continued.where(starts_block)
+        .unionByName(steps.where(~starts_block))
         .where(stage_name(stage) == ORDER)
         .groupBy("path")
         .agg(F.count("*").alias("order_steps"), F.count_distinct("customer").alias("customers"))

@@ -61,17 +61,19 @@ def bursts(events: DataFrame, span: int = MINUTE, min_events: int = 8) -> DataFr
 
     def events_until(offset: int) -> Column:
         """A running count. Unlike a sliding one, it is not added up afresh for every row."""
-        return F.count("*").over(in_time_order.rangeBetween(Window.unboundedPreceding, offset))
+        return F.zeroifnull(F.sum("count").over(in_time_order.rangeBetween(Window.unboundedPreceding, offset)))
 
+    # With a row per second, a block is no larger for the busiest customer than the clock allows.
+    per_second = _distinct_events(events).groupBy("customer", "second").count()
     return (
-        in_overlapping_blocks(_distinct_events(events), F.col("second"), 30 * span, look_back=span - 1)
+        in_overlapping_blocks(per_second, F.col("second"), 30 * span, look_back=span - 1)
         .withColumn("burst", events_until(0) - events_until(-span))
         .where("in_own_block")
         .groupBy("customer")
         .agg(
             F.max("burst").alias("peak_events"),
             from_second(F.min_by("second", F.struct(-F.col("burst"), "second"))).alias("peak_time"),
-            F.count("*").alias("event_count"),
+            F.sum("count").alias("event_count"),
         )
         .where(F.col("peak_events") >= min_events)
     )

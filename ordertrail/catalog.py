@@ -17,7 +17,7 @@ from ordertrail.quality import jobs as quality
 from ordertrail.sinks import jobs as exports
 from ordertrail.streaming.bills import DailyRevenue, OrderBillMatches
 from ordertrail.streaming.events import CustomerState, DistinctEvents, HourlyStageCounts
-from ordertrail.streaming.ingest import ContinuousLoad, EventIngest
+from ordertrail.streaming.ingest import ContinuousLoad, EventIngest, RecordIngest
 from ordertrail.streaming.job import StreamJob
 from ordertrail.streaming.visits import AbandonedCheckouts, ShopVisits
 
@@ -34,6 +34,7 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     for job in (
         ContinuousLoad,
         EventIngest,
+        RecordIngest,
         DistinctEvents,
         HourlyStageCounts,
         CustomerState,

@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from ordertrail.catalog import BATCH_JOBS, STREAM_JOBS
 from ordertrail.functions.times import HOUR
+from ordertrail.models import jobs as models
 from ordertrail.plans.order_detail import order_details
 from ordertrail.plans.presets import INCREMENTAL, PRESETS, LoadPlan
 from ordertrail.plans.raw_tables import import_exports
@@ -25,11 +26,11 @@ from ordertrail.session import build_session
 from ordertrail.sinks.files import publish
 from ordertrail.sinks.layouts import DEFAULT_ORDER_BUCKETS
 from ordertrail.sources.database import Database
-from ordertrail.sources.formats import FORMATS, CsvFormat
+from ordertrail.sources.formats import FORMATS, CsvFormat, FileFormat
 from ordertrail.sources.landing import list_exports
 from ordertrail.storage import join
 from ordertrail.streaming.feeds import Lateness
-from ordertrail.streaming.ingest import ContinuousLoad
+from ordertrail.streaming.ingest import ContinuousLoad, RecordIngest
 
 _SHOWN_ROWS = 50
 
@@ -67,14 +68,18 @@ def _parser() -> ArgumentParser:
         return added
 
     command("audit", _audit, "--landing")
-    command("import", _import, "--landing", "--data-dir")
+    importing = command("import", _import, "--landing", "--data-dir")
+    importing.add_argument("--archive", help="move the imported exports here")
+    importing.set_defaults(format="csv")
+    _add_created_format(importing)
     _add_load_options(command("load", _load, "--landing", "--archive", "--export", "--target"))
     command("order", _order, "--target").add_argument("order_id")
 
     run = command("run", _run, "--data-dir")
     run.add_argument("job", choices=BATCH_JOBS, metavar="job")
     run.add_argument("--output-dir", help="keep the result and the job's tables here")
-    run.add_argument("--cutoff", type=date.fromisoformat, help="where past ends and present begins")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="where past ends and present begins; models need it")
+    run.add_argument("--order-buckets", type=int, help="in Parquet tables that are stored by order id")
     run.add_argument("--target", help="for a dashboard job: read the funnel table from this target of a load")
     run.add_argument("--database", help="for a job that writes to a database: its JDBC URL")
     _add_jdbc_options(run)
@@ -97,9 +102,14 @@ def _add_load_options(command: ArgumentParser) -> None:
         help='read event times by a pattern such as "dd.MM.yyyy HH:mm", or in "any" format; can be repeated',
     )
     command.add_argument("--order-buckets", type=int, help="in Parquet tables that are stored by order id")
+    _add_created_format(command)
     _add_jdbc_options(command)
 
 
+def _add_created_format(command: ArgumentParser) -> None:
+    command.add_argument("--created-format", action="append", help="a pattern for the times of orders; can be repeated")
+
+
 def _add_jdbc_options(command: ArgumentParser) -> None:
     command.add_argument("--jdbc-options", type=Path, help="JSON file with the user, password and so on")
 
@@ -114,8 +124,16 @@ def _target(spark: SparkSession, options: Namespace) -> Target:
     return ParquetTarget(spark, options.target, options.order_buckets)
 
 
+def _file_format(options: Namespace) -> FileFormat:
+    if options.format == "csv" and options.created_format:
+        return CsvFormat(time_patterns=tuple(options.created_format))
+    return FORMATS[options.format]
+
+
 def _plan(options: Namespace) -> LoadPlan:
     plan = PRESETS[options.plan]
+    if options.created_format:
+        plan = replace(plan, created_patterns=tuple(options.created_format))
     if not (options.time_format and plan.funnel):
         return plan
     patterns = None if "any" in options.time_format else tuple(options.time_format)
@@ -125,7 +143,7 @@ def _plan(options: Namespace) -> LoadPlan:
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load the landed exports into a folder of Parquet tables or a JDBC URL, or finish a stopped load."""
     locations = Locations(options.landing, options.archive, options.export, _target(spark, options))
-    report = run_load(spark, _plan(options), locations, FORMATS[options.format])
+    report = run_load(spark, _plan(options), locations, _file_format(options))
     print(json.dumps(asdict(report), default=str) if report else "Nothing to load.")
 
 
@@ -134,22 +152,26 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job_type, settings = STREAM_JOBS[options.job], {"lateness": Lateness(options.late_hours * HOUR)}
     if job_type is ContinuousLoad:
         target = _target(spark, options) if options.target else None
-        settings = {"plan": _plan(options), "file_format": FORMATS[options.format], "target": target}
+        settings = {"plan": _plan(options), "file_format": _file_format(options), "target": target}
+    if job_type is RecordIngest:
+        patterns = {"event_patterns": options.time_format, "created_patterns": options.created_format}
+        settings = {name: given for name, given in patterns.items() if given}
     job = job_type(spark, options.landing, options.output_dir, **settings)
+    job.catch_up()
     if options.every:
         job.start(options.every)
         spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up()
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a batch job on the raw tables and show the start of its result."""
     job = BATCH_JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    settings = {"output_dir": options.output_dir} if "output_dir" in accepted else {}
+    settings = {name: getattr(options, name) for name in ("output_dir", "order_buckets") if name in accepted}
     if options.cutoff:
         settings["cutoff"] = options.cutoff
+    elif "cutoff" in accepted and job.__module__ == models.__name__:
+        raise SystemExit(f"{options.job} needs a --cutoff: it learns from the time before that date")
     if options.target:
         settings["target"] = _target(spark, options)
     if options.database:
@@ -164,7 +186,7 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Add the landed CSV exports to the raw tables that the batch jobs read."""
-    print(json.dumps(import_exports(spark, options.landing, options.data_dir)))
+    print(json.dumps(import_exports(spark, options.landing, options.data_dir, _file_format(options), options.archive)))
 
 
 def _audit(spark: SparkSession, options: Namespace) -> None:

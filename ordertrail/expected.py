@@ -45,5 +45,6 @@ def with_shared_views(sql: str) -> str:
 
 def expected_sql(job: Callable) -> str | None:
     """The self-contained statement for a job; none for estimates and models, which have no single answer."""
-    sql = statement(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    sql = statement(package, job.__name__) if package else None
     return sql and with_shared_views(sql)

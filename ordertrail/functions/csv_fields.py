@@ -48,7 +48,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
 
 
-def join_fields(values: Column) -> Column:
-    """The line for an array of values, up to the last one that is not null."""
-    quoted = F.transform(values, lambda v: F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"')))
-    return F.rtrim(F.array_join(quoted, ",", ""), F.lit(","))
+def has_lone_quote(line: Column) -> Column:
+    """Whether a line has a quote that is not doubled, so that it cannot lie wholly inside a quoted field."""
+    return F.replace(line, F.lit('""')).contains('"')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Whether a line would properly end a quoted field that an earlier line left open."""
+    return line.rlike(r'\A(?:[^"]++|"")*+"(?:,|\z)')

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.text import drop_float_suffix
 from ordertrail.operators.columns import split_by_null
 from ordertrail.operators.dedup import keep_first
-from ordertrail.operators.joins import lookup_join
 from ordertrail.operators.shops import correct_store_names
 from ordertrail.sinks.restated import RestatedTable
 
@@ -29,11 +30,15 @@ def to_order_grain(history: DataFrame) -> DataFrame:
 def restate_store_names(table: RestatedTable, aliases: DataFrame) -> set[str]:
     """Correct the names in a stored funnel table, rewriting only the partitions that have a wrong one.
 
-    A replacement can itself be a listed spelling, so applying a list twice would change it again. The change
-    is therefore named after the list's content, and a rerun with the same list does nothing.
+    A replacement can itself be a listed spelling, so names are always corrected from the `name_as_loaded` that
+    the table keeps beside them. The list can then be applied again, or edited, and no name is replaced twice.
     """
-    digest = aliases.agg(F.hex(F.bit_xor(F.xxhash64("spelling", "store_name")))).first()[0]
-    spellings = aliases.select(F.col("spelling").alias("store_name"))
-    partitions = table.partitions_of(lookup_join(table.read(), spellings, ["store_name"], "left_semi", ["id"]))
-    corrected = correct_store_names(table.read(partitions), aliases, spread_by=["id"])
-    return table.replace(corrected, partitions, f"aliases-{digest}")
+
+    def corrected(rows: DataFrame) -> DataFrame:
+        as_loaded = rows.withColumns({"stored_name": F.col("store_name"), "store_name": F.col("name_as_loaded")})
+        return correct_store_names(as_loaded, aliases, spread_by=["id"])
+
+    partitions = table.partitions_of(corrected(table.read()).where("store_name IS DISTINCT FROM stored_name"))
+    if partitions:
+        table.replace(corrected(table.read(partitions)).drop("stored_name"), partitions, f"aliases-{uuid.uuid4().hex}")
+    return partitions

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.maintenance import history, shop_names
+from ordertrail.maintenance import history, new_shops, shop_names
 from ordertrail.maintenance.bills import CurrentOrders
 from ordertrail.maintenance.events import EventStore
-from ordertrail.maintenance.intake import take_in_new_rows
+from ordertrail.maintenance.intake import require_same_input, take_in_new_rows
+from ordertrail.plans.funnel import build_funnel
+from ordertrail.plans.presets import BILL_FUNNEL
 from ordertrail.sinks.files import publish
 from ordertrail.sinks.restated import RestatedTable
-from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table
+from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table, read_tables
 from ordertrail.storage import join
 from ordertrail.workspace import output_folder
 
@@ -56,10 +58,33 @@ def history_to_order_grain(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def history_restate_aliases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the store-name corrections to the stored funnel table, which starts as a copy of the history."""
+    """Apply the store-name corrections to the stored funnel table, which starts as a copy of the history.
+
+    The list of corrections may change between runs. A history that has changed since it was copied is refused.
+    """
+    loaded = read_table(spark, data_dir, "funnel_history")
+    if output_dir:
+        require_same_input(join(output_dir, "progress", "funnel_history.json"), loaded)
     table = RestatedTable(spark, join(output_folder(spark, output_dir), "funnel_history"), F.col("date"))
-    table.replace(read_table(spark, data_dir, "funnel_history"), (), "copy")
+    table.replace(loaded.withColumn("name_as_loaded", F.col("store_name")), (), "copy")
     history.restate_store_names(table, read_table(spark, data_dir, "store_aliases"))
+    return table.read().drop("name_as_loaded")
+
+
+def funnel_restate_new_shops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Complete the shop list from the bills, and restate the stored funnel table with the events that this recovers.
+
+    The table starts as the standard load of all raw tables. A rerun changes nothing, and is refused if they have.
+    """
+    events, shops, bills, aliases = read_tables(spark, data_dir, "funnel_events", "shops", "bills", "store_aliases")
+    if output_dir:
+        require_same_input(join(output_dir, "progress", "restated_funnel.json"), events, shops, bills, aliases)
+    output_dir = output_folder(spark, output_dir)
+    table = RestatedTable(spark, join(output_dir, "restated_funnel"), F.col("date"))
+    if not table.exists():
+        table.replace(build_funnel(events, shops, bills, BILL_FUNNEL), (), "load")
+    completed = publish(new_shops.completed_shop_list(shops, bills, aliases), output_dir, "completed_shops")
+    publish(new_shops.restate_funnel(table, events, completed, bills), output_dir, "new_shops_report")
     return table.read()
 
 

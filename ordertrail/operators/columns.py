@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ordertrail.functions.text import float_as_text
 from ordertrail.schemas import TEXT, require_columns
 
-_LONGEST_REPEAT = 100_000
+# A row with this column stands for that many equal rows.
+COPIES = "copies"
+_LONGEST_RUN = 256
 
 
 def _named(name: str) -> Column:
@@ -73,11 +75,16 @@ def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
     return union_by_name(tables[:middle]).unionByName(union_by_name(tables[middle:]), allowMissingColumns=True)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Replace each row by as many copies as its `copies` column says, in runs of bounded length."""
-    count = F.col(copies)
-    return (
-        rows.withColumn("_left", F.explode(F.when(count > 0, F.sequence(count, F.lit(1), F.lit(-_LONGEST_REPEAT)))))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(_LONGEST_REPEAT)))))
-        .drop(copies, "_left", "_copy")
-    )
+def in_bounded_runs(rows: DataFrame) -> DataFrame:
+    """Divide rows of very many `copies` into several, so that the size of a shuffle still says how much it holds."""
+    count = F.col(COPIES)
+    left = F.explode(F.when(count > 0, F.sequence(count, F.lit(1), F.lit(-_LONGEST_RUN))))
+    return rows.withColumn("_left", left).withColumn(COPIES, F.least("_left", F.lit(_LONGEST_RUN))).drop("_left")
+
+
+def repeat_rows(rows: DataFrame, copies: str = COPIES) -> DataFrame:
+    """Replace each row by as many copies as its `copies` column says. Without that column, rows stay as they are."""
+    if copies not in rows.columns:
+        return rows
+    runs = in_bounded_runs(rows.withColumnRenamed(copies, COPIES))
+    return runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES, "_copy")

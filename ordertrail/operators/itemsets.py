@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
-from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.joins import lookup_join, pairs_within
 from ordertrail.workspace import materialize
 
 
@@ -46,7 +46,7 @@ def _count_level_by_level(coded: DataFrame, min_baskets: int, max_size: int, wid
     ordinary = lookup_join(coded, wide_baskets, ["basket"], "left_anti", spread_by=["code"])
     wide = lookup_join(coded, wide_baskets, ["basket"], "left_semi", spread_by=["code"])
 
-    in_ordinary = ordinary.select("basket", F.array("code").alias("codes"))
+    in_ordinary = materialize(ordinary.select("basket", F.array("code").alias("codes")))
     in_wide = wide.select("basket", F.array("code").alias("codes"))
     levels = []
     for size in range(2, max_size + 1):
@@ -66,14 +66,9 @@ def _count_level_by_level(coded: DataFrame, min_baskets: int, max_size: int, wid
 
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Within a basket, two frequent sets that differ only in their last item make a candidate of `size`."""
-    families = occurrences.groupBy("basket", F.slice("codes", 1, size - 2).alias("stem")).agg(
-        F.sort_array(F.collect_list(F.element_at("codes", -1))).alias("endings")
-    )
-    return (
-        families.select("basket", "stem", "endings", F.posexplode("endings").alias("at", "first"))
-        .withColumn("second", F.explode(F.slice("endings", F.col("at") + 2, F.size("endings"))))
-        .select("basket", F.concat("stem", F.array("first", "second")).alias("codes"))
-    )
+    stem, ending = F.slice("codes", 1, size - 2).alias("stem"), F.element_at("codes", -1).alias("first")
+    pairs = pairs_within(occurrences.select("basket", stem, ending), ["basket", "stem"], "first", "second")
+    return pairs.where("first < second").select("basket", F.concat("stem", F.array("first", "second")).alias("codes"))
 
 
 def _found_in(baskets: DataFrame, smaller_sets: DataFrame, candidates: DataFrame, size: int) -> DataFrame:

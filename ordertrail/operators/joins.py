@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from ordertrail.workspace import materialize
+
 BROADCAST_BYTES_SETTING = "spark.ordertrail.join.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.ordertrail.join.rowsPerSalt"
 
 _DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 _DEFAULT_ROWS_PER_SALT = 250_000
 _MOST_SALTED_KEYS = 100_000
+_SAMPLED_PER_SALT = 2_500
 
 
 def rows_per_salt(spark: SparkSession) -> int:
@@ -49,13 +52,13 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = ("seq",),
-    rows_per_key: DataFrame | None = None,
+    rows_per_key: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)` for inner, left, semi and anti joins, without a hot task.
 
     A lookup that passes the size check is broadcast, and `rows` that pass it are too few to be hot. Otherwise
-    the keys of `rows` are counted, the rows of each hot key are spread over as many salts as they need, and
-    only those keys' lookup rows are copied. Where a key multiplies its rows, pass `rows_per_key`: the keys with
+    the hot keys are found in a sample of `rows`, their rows are spread over as many salts as they need, and only
+    their lookup rows are copied. Where a key multiplies its rows, pass `rows_per_key`, which gives the keys with
     a `count` of about how many rows each will yield. It affects the balance and never the result.
 
     Adaptive execution cannot be relied on for this: it does not split a join whose other side is an
@@ -68,12 +71,13 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(rows):
+    if rows_per_key is None and fits_broadcast(rows):
         return rows.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    counts = rows.groupBy(key_hash).count() if rows_per_key is None else rows_per_key.select(key_hash, "count")
-    hot_keys = F.broadcast(_salts_per_hot_key(counts))
+    counts = rows_per_key() if rows_per_key else sampled_counts(rows.select(*keys))
+    # Both sides must see the same sample, so what it shows is stored.
+    hot_keys = F.broadcast(materialize(_salts_per_hot_key(counts.select(key_hash, "count"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -84,6 +88,22 @@ def lookup_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], member: str, other: str) -> DataFrame:
+    """Each `member` of a group with each `other` one and itself. A group gets as many tasks as its pairs need."""
+
+    def pairs_per_group() -> DataFrame:
+        return rows.groupBy(*keys).agg((F.count("*") ** 2).alias("count"))
+
+    partners = rows.select(*keys, F.col(member).alias(other))
+    return lookup_join(rows, partners, keys, spread_by=[member], rows_per_key=pairs_per_group)
+
+
+def sampled_counts(keys: DataFrame) -> DataFrame:
+    """About how often each row of `keys` occurs, as its `count`, from a sample that no hot key escapes."""
+    fraction = min(1.0, _SAMPLED_PER_SALT / rows_per_salt(keys.sparkSession))
+    return keys.sample(fraction, seed=0).groupBy(*keys.columns).agg((F.count("*") / fraction).alias("count"))
+
+
 def _salts_per_hot_key(counts: DataFrame) -> DataFrame:
     """Two numbers for each of the hottest keys, so at most a few megabytes. Other keys join unsalted."""
     most_rows = rows_per_salt(counts.sparkSession)

@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.joins import lookup_join, pairs_within
 from ordertrail.workspace import materialize
 
-_TILES = 16
-
 
 def most_overlapping(memberships: DataFrame, top: int, roaming_from: int = 256) -> DataFrame:
     """For each `group`, the `top` `other` groups that share a `member` with it: `rank`, `shared`, `jaccard`.
@@ -54,11 +52,9 @@ def _smallest_of_each_class(groups: DataFrame, count: int) -> DataFrame:
 
 
 def _roamers_between_classes(members: DataFrame, one_group_per_class: DataFrame) -> DataFrame:
-    """The number of `roamers` that two classes share. One roamer's classes are tiled over several tasks."""
+    """The number of `roamers` that two classes share."""
     in_classes = members.where("roams").join(one_group_per_class, "group").select("member", "class")
-    left = in_classes.withColumn("tile", F.pmod(F.hash("class"), _TILES))
-    right = in_classes.toDF("member", "other_class").withColumn("tile", F.explode(F.lit(list(range(_TILES)))))
-    pairs = left.join(right, ["member", "tile"])
+    pairs = pairs_within(materialize(in_classes), ["member"], "class", "other_class")
     return materialize(pairs.groupBy("class", "other_class").agg(F.count("*").alias("roamers")))
 
 

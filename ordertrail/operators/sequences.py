@@ -3,8 +3,8 @@
 A window partitioned by customer sends the shared guest number, a large part of all events, to a single
 task. The operators here cut each key into blocks and give exactly the result of that window.
 
-Blocks of time cost no extra pass, and suit distinct events, of which only so many fit into a second. Any
-number of orders can share an instant, so those are cut by `in_balanced_blocks`.
+Blocks of time cost no extra pass, and suit rows that are already totals per second. Any number of events
+or orders can share an instant, so those are cut by `in_balanced_blocks`.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import slot
+from ordertrail.functions.times import DAY, slot
 from ordertrail.operators.joins import lookup_join
 from ordertrail.workspace import materialize
 
@@ -50,11 +50,12 @@ def with_next_within(rows: DataFrame, keys: Sequence[str], column: str, max_gap:
 
     Both are null where no row follows within `max_gap` seconds.
     """
-    blocks = in_overlapping_blocks(rows, F.col("second"), width=4 * max_gap, look_ahead=max_gap)
-    order = Window.partitionBy(*keys, "block").orderBy("second", "seq")
-    followed = blocks.withColumns({"_next": F.lead(column).over(order), "_then": F.lead("second").over(order)})
+    blocks = in_balanced_blocks(rows, [*keys, "second", "seq"])
+    # Cutting the blocks by week as well lets hashing deal them out to tasks more evenly.
+    block = F.struct("block", slot("second", 7 * DAY))
+    followed = with_neighbours(blocks, keys, ["second", "seq"], block, {"_next": (column, 1), "_then": ("second", 1)})
     gap = F.col("_then") - F.col("second")
-    return followed.where("in_own_block").select(
+    return followed.select(
         *rows.columns,
         F.when(gap <= max_gap, F.col("_next")).alias(f"next_{column}"),
         F.when(gap <= max_gap, gap).alias("gap"),

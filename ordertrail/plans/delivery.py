@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.dedup import record_columns
 from ordertrail.operators.shops import correct_store_names, unlisted_events
-from ordertrail.plans.funnel import build_funnel
+from ordertrail.plans.funnel import build_funnel, clean_events
 from ordertrail.plans.presets import BILL_AMOUNT, ORDER_ITEMS, LoadPlan
 from ordertrail.plans.side_tables import build_bill_amounts, build_order_items
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS, STORE_ALIASES, ExportKind, Field
@@ -58,12 +58,20 @@ class Delivery:
 
     def build(self, table: str) -> DataFrame:
         if table == ORDER_ITEMS:
-            return build_order_items(self._records(POS), self.plan.order_prefix)
+            return build_order_items(self._records(POS), self.plan.order_prefix, self.plan.created_patterns)
         if table == BILL_AMOUNT:
             return build_bill_amounts(self._records(BILLS))
         rules = self.plan.funnel
         events, shops, orders, aliases = map(self._records, (EVENTS, SHOPS, rules.order_source, STORE_ALIASES))
-        return build_funnel(events, shops, orders, rules, aliases, self.plan.order_prefix)
+        return build_funnel(events, shops, orders, rules, aliases, self.plan.order_prefix, counted=True)
+
+    def has_records(self, kind: ExportKind) -> bool:
+        return not self._records(kind).isEmpty()
+
+    def count_untimed_events(self) -> int:
+        """How many events with a wanted action have no time that the plan can read."""
+        cleaned = clean_events(self._records(EVENTS), replace(self.plan.funnel, drop_untimed=False))
+        return cleaned.where(F.col("date").isNull()).count()
 
     def count_unlisted_events(self) -> int:
         """How many distinct events with a wanted action the funnel loses because their shop is not listed."""

@@ -15,11 +15,12 @@ from ordertrail.functions.stages import ORDER, is_action
 from ordertrail.functions.text import clean_phone, cut_at_comma
 from ordertrail.functions.times import date_and_time, parse_time
 from ordertrail.operators.cleaning import APP_ORDER_PREFIX, app_orders
-from ordertrail.operators.columns import mask_unless, repeat_rows, select_renamed, with_computed_once
+from ordertrail.operators.columns import in_bounded_runs, mask_unless, repeat_rows, select_renamed, with_computed_once
 from ordertrail.operators.dedup import keep_first
-from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.joins import lookup_join, sampled_counts
 from ordertrail.operators.shops import correct_store_names, pair_with_shops
 from ordertrail.plans.presets import FunnelRules, Grain
+from ordertrail.workspace import materialize
 
 _FROM_BILLS = {
     "seq": "order_seq",
@@ -48,15 +49,19 @@ def build_funnel(
     rules: FunnelRules,
     aliases: DataFrame | None = None,
     order_prefix: str = APP_ORDER_PREFIX,
+    counted: bool = False,
 ) -> DataFrame:
-    """The funnel rows of raw events. `orders` are raw bills or till lines, as `rules.order_source` says."""
+    """The funnel rows of raw events. `orders` are raw bills or till lines, as `rules.order_source` says.
+
+    With `counted`, a table that repeats rows has a number of `copies` on each instead, for a target to make.
+    """
     if rules.missing_number is not None:
         events = events.fillna({"customer_number": rules.missing_number})
         orders = orders.fillna({"customer_contact": rules.missing_number})
     located = locate_events(clean_events(events, rules), shops, rules, aliases)
     if rules.grain is Grain.BILL:
         orders = orders_from_bills(orders)
-        rows = repeat_rows(_with_details(located, _bill_details(orders, rules), events), "copies")
+        rows = _with_details(located, _bill_details(orders, rules), events)
     else:
         # Both sides are distinct before the join, which leaves no repeats to remove after it.
         orders = orders_from_till_lines(orders, order_prefix)
@@ -66,7 +71,10 @@ def build_funnel(
     if rules.grain is Grain.ITEM:
         return rows.select(*columns)
     attached = attach_orders(located, orders.select("order_seq", "customer_number", *rules.order_columns))
-    return rows.select(*columns).unionByName(attached.select(*columns))
+    if rules.grain is Grain.ORDER:
+        return rows.select(*columns).unionByName(attached.select(*columns))
+    all_rows = rows.select(*columns, "copies").union(attached.select(*columns, F.lit(1)))
+    return in_bounded_runs(all_rows) if counted else repeat_rows(all_rows)
 
 
 def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:
@@ -74,7 +82,8 @@ def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:
     if rules.actions is not None:
         events = events.where(F.col("action").isin(*rules.actions))
     text = cut_at_comma("event_ts") if rules.cut_time_at_comma else F.col("event_ts")
-    moment = parse_time(text, *rules.time_patterns) if rules.time_patterns else parse_free_form(text)
+    patterns = rules.time_patterns
+    moment = parse_time(text, *patterns) if patterns else parse_free_form(text, near="landed_at")
     timed = with_computed_once(events, "event_time", moment)
     if rules.drop_untimed:
         timed = timed.dropna(subset=["event_time"])
@@ -107,7 +116,8 @@ def attach_orders(located: DataFrame, orders: DataFrame) -> DataFrame:
     order_events = located.where((F.col("action") == ORDER) & F.col("customer_number").isNotNull())
     first_events = keep_first(order_events, ["customer_number"], ["seq", "shop_seq"])
     keyed_orders = orders.dropna(subset=["pos_order_id", "customer_number"])
-    pairs = lookup_join(keyed_orders, first_events, ["customer_number"], spread_by=["order_seq"])
+    # Both sides grow with the data, so Spark chooses the join. Each gets a shuffle of its own, which it can split.
+    pairs = keyed_orders.join(first_events, "customer_number")
     return keep_first(pairs, ["pos_order_id"], ["seq", "shop_seq", "order_seq"])
 
 
@@ -144,15 +154,18 @@ def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame)
     """Each event with each detail of its customer, and the `copies` of that pair. Without details it stays once.
 
     A customer is spread over tasks by the rows that they will yield, not only by their events. Those are
-    estimated from `raw_events`, which spares parsing every time twice.
+    estimated from a sample of `raw_events`, which spares parsing any time twice.
     """
+    details = materialize(details)
     for_order_event = is_action(ORDER).alias("for_order_event")
-    rows_per_key = (
-        raw_events.groupBy(clean_phone("customer_number").alias("customer_number"), for_order_event)
-        .count()
-        .join(details.groupBy(*_PAIRING_KEYS).agg(F.sum("copies").alias("copies")), _PAIRING_KEYS, "left")
-        .withColumn("count", F.col("count") * F.greatest("copies", F.lit(1)))
-    )
+
+    def rows_per_key() -> DataFrame:
+        return (
+            sampled_counts(raw_events.select(clean_phone("customer_number").alias("customer_number"), for_order_event))
+            .join(details.groupBy(*_PAIRING_KEYS).agg(F.sum("copies").alias("copies")), _PAIRING_KEYS, "left")
+            .withColumn("count", F.col("count") * F.greatest("copies", F.lit(1)))
+        )
+
     keyed = events.select("*", for_order_event)
     paired = lookup_join(keyed, details, _PAIRING_KEYS, "left", spread_by=events.columns, rows_per_key=rows_per_key)
     return paired.fillna({"copies": 1})

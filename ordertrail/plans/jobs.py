@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.maintenance.intake import require_same_input
 from ordertrail.plans import presets
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.order_detail import order_details
 from ordertrail.plans.side_tables import build_bill_amounts, build_order_items
 from ordertrail.plans.targets import ParquetTarget
+from ordertrail.sinks.layouts import DEFAULT_ORDER_BUCKETS
 from ordertrail.sources.tables import read_table, read_tables
+from ordertrail.storage import join
 from ordertrail.workspace import output_folder
 
 
@@ -39,12 +42,18 @@ def bill_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_bill_amounts(read_table(spark, data_dir, "bills"))
 
 
-def order_detail_by_key(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_detail_by_key(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, order_buckets: int = DEFAULT_ORDER_BUCKETS
+) -> DataFrame:
     """Store the funnel, item and billing tables by order id, and serve one joined record per order.
 
     This is a backfill: tables that `output_dir` already has from it are kept, and three-table loads add to them.
+    A rerun on raw tables that have changed since is refused.
     """
-    target = ParquetTarget(spark, output_folder(spark, output_dir))
+    if output_dir:
+        inputs = read_tables(spark, data_dir, "funnel_events", "shops", "store_aliases", "pos_lines", "bills")
+        require_same_input(join(output_dir, "progress", "backfill.json"), *inputs)
+    target = ParquetTarget(spark, output_folder(spark, output_dir), order_buckets)
     builders = {presets.FUNNEL: funnel_by_order, presets.ORDER_ITEMS: order_items, presets.BILL_AMOUNT: bill_amount}
     for table, build in builders.items():
         target.append(table, build(spark, data_dir), "backfill", presets.ORDER_KEYS[table])

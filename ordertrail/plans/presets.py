@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from enum import Enum
 
 from ordertrail.functions.stages import STAGES
-from ordertrail.functions.times import KNOWN_FORMATS, PLAIN
+from ordertrail.functions.times import ISO, KNOWN_FORMATS, PLAIN
 from ordertrail.operators.cleaning import APP_ORDER_PREFIX
 from ordertrail.schemas import BILLS, EVENTS, POS, ExportKind
 
@@ -85,9 +85,11 @@ class LoadPlan:
 
     Attributes:
         order_prefix: Only till orders whose id starts with this are loaded.
+        created_patterns: The formats in which the time of a till order may be written.
         incremental: Append only funnel rows later than the latest one in the target.
         newest_events_only: Read the newest event export and no other.
         fail_without_input: Treat an empty landing folder as an error.
+        wait_for_records: Leave everything waiting while the exports of the first kind hold no record.
         store_by_order: Arrange the tables for lookups by order id instead of by date.
         archive: Move the consumed exports out of the landing folder.
         report_reach: Also count the distinct customers and stores among the new funnel rows.
@@ -98,9 +100,11 @@ class LoadPlan:
     funnel: FunnelRules | None
     side_tables: tuple[str, ...] = ()
     order_prefix: str = APP_ORDER_PREFIX
+    created_patterns: tuple[str, ...] = (ISO,)
     incremental: bool = False
     newest_events_only: bool = False
     fail_without_input: bool = False
+    wait_for_records: bool = False
     store_by_order: bool = False
     archive: bool = True
     report_reach: bool = False

@@ -2,71 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import asdict
+
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.operators.joins import lookup_join
-from ordertrail.operators.sequences import ROW_BITS
 from ordertrail.schemas import DELIVERED_KINDS, RAW_TABLES, SHOPS, STORE_ALIASES, ExportKind
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.files import quarantine, write_table
 from ordertrail.sinks.layouts import ByDate
 from ordertrail.sources.formats import CsvFormat, read_hand_kept_list
-from ordertrail.sources.landing import list_exports, named_like
+from ordertrail.sources.landing import Export, archive_exports, list_exports, named_like
+from ordertrail.sources.lines import numbered_after
 from ordertrail.storage import Storage, join
-from ordertrail.workspace import materialize, scratch_scope
+from ordertrail.workspace import scratch_scope
 
 
 def import_exports(
-    spark: SparkSession, landing: str, data_dir: str, csv_format: CsvFormat = CsvFormat()
+    spark: SparkSession, landing: str, data_dir: str, csv_format: CsvFormat = CsvFormat(), archive: str | None = None
 ) -> dict[str, int]:
-    """Add the CSV exports whose names the raw tables do not know yet, and refresh the two lists.
+    """Add the CSV exports that the raw tables do not hold yet, refresh the two lists, and count the new rows per table.
 
-    The exports stay where they are, so run this ahead of the load that archives them. Returns the number
-    of new rows per table.
+    Without an `archive` the exports stay where they are, so that this can run ahead of the load that archives them.
     """
     with scratch_scope():
         for kind in (SHOPS, STORE_ALIASES):
             entries = read_hand_kept_list(spark, landing, kind, optional=kind is STORE_ALIASES).records
             write_table(entries.select(*RAW_TABLES[kind.table]), join(data_dir, f"{kind.table}.parquet"))
-        return {kind.table: _import(spark, landing, data_dir, kind, csv_format) for kind in DELIVERED_KINDS}
-
+    return {kind.table: import_kind(spark, landing, data_dir, kind, csv_format, archive) for kind in DELIVERED_KINDS}
 
-def _import(spark: SparkSession, landing: str, data_dir: str, kind: ExportKind, csv_format: CsvFormat) -> int:
-    """Each import leaves a note of its files, so that the table itself is never scanned.
 
-    The note is written first, and counts only once the import's rows are in the table.
-    """
-    storage, notes_folder = Storage(spark), join(data_dir, "imports", kind.table)
-    table = AppendedTable(spark, join(data_dir, f"{kind.table}.parquet"), ByDate("landed_date"))
-    notes = [storage.read_json(join(notes_folder, name)) for name in storage.names(notes_folder)]
-    known = {name for note in notes if table.has_load(note["load_id"]) for name in note["files"]}
-    exports = [e for e in named_like(list_exports(spark, landing), kind.pattern()) if e.name not in known]
-    if not exports:
-        return 0
+def raw_table(spark: SparkSession, data_dir: str, kind: ExportKind) -> AppendedTable:
+    return AppendedTable(spark, join(data_dir, f"{kind.table}.parquet"), ByDate("landed_date"))
 
-    load_id, last_seq = f"import-{len(notes) + 1:08d}", notes[-1]["last_seq"] if notes else 0
-    scan = csv_format.read(spark, exports, kind.fields)
-    quarantine(scan.rejected, join(data_dir, "quarantine", kind.table, load_id))
-    count = scan.records.count()
-    if count:
-        numbered, last_seq = _numbered_after(scan.records, last_seq)
-        note = {"load_id": load_id, "files": [export.name for export in exports], "last_seq": last_seq}
-        storage.write_json(join(notes_folder, f"{load_id}.json"), note)
-        table.store(numbered.withColumn("landed_date", F.col("landed_at").cast("date")), load_id)
-    return count
 
+def import_kind(
+    spark: SparkSession,
+    landing: str,
+    data_dir: str,
+    kind: ExportKind,
+    csv_format: CsvFormat = CsvFormat(),
+    archive: str | None = None,
+) -> int:
+    """Add each waiting export of one kind to its raw table exactly once, also one that has the name of an earlier one.
 
-def _numbered_after(records: DataFrame, last_seq: int) -> tuple[DataFrame, int]:
-    """The records with a `seq` that carries on from `last_seq` in the same order, and the new last one.
-
-    The reader leaves wide gaps between file splits. Closing them moves each split by a constant, so the records
-    are not sorted, and only one row per split passes through the window.
+    Each import leaves a note of its exports and their numbers of records, so that the table itself is never scanned.
+    The note is written first, and counts only once the import's rows are in the table. Imported exports go to a
+    folder per import in `archive`, including those that a stopped run left behind.
     """
-    split = F.shiftright("seq", ROW_BITS).alias("split")
-    spans = records.groupBy(split).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
-    new_last = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy("split")) + last_seq
-    spans = materialize(spans.withColumn("new_last", new_last))
-    moved = lookup_join(records.select("*", split), spans, ["split"])
-    moved = moved.withColumn("seq", F.col("seq") - F.col("last") + F.col("new_last"))
-    return moved.select(*records.columns), spans.agg(F.max("new_last")).first()[0]
+    storage, notes_folder, table = Storage(spark), join(data_dir, "imports", kind.table), raw_table(spark, data_dir, kind)
+    notes = [storage.read_json(join(notes_folder, name)) for name in storage.names(notes_folder)]
+    waiting = set(named_like(list_exports(spark, landing), kind.pattern()))
+    imported = {}
+    for note in notes:
+        still_waiting = waiting.intersection(Export(**export) for export in note["exports"])
+        if still_waiting and (not any(note["records"].values()) or table.has_load(note["load_id"])):
+            imported[note["load_id"]] = still_waiting
+
+    counts = {}
+    if new := sorted(waiting.difference(*imported.values())):
+        load_id, last_seq = f"import-{len(notes) + 1:08d}", notes[-1]["last_seq"] if notes else 0
+        with scratch_scope():
+            scan = csv_format.read(spark, new, kind.fields)
+            counts = {export.name: 0 for export in new} | dict(scan.records.groupBy("file_name").count().collect())
+            rejected = quarantine(scan.rejected, join(data_dir, "quarantine", kind.table, load_id))
+            records = scan.records
+            if not csv_format.order_header:
+                records, last_seq = numbered_after(records, last_seq)
+            note = {"exports": list(map(asdict, new)), "records": counts, "rejected": rejected, "last_seq": last_seq}
+            storage.write_json(join(notes_folder, f"{load_id}.json"), {"load_id": load_id, **note})
+            table.store(records.withColumn("landed_date", F.col("landed_at").cast("date")), load_id)
+        imported[load_id] = new
+    if archive:
+        for load_id, exports in imported.items():
+            archive_exports(spark, exports, join(archive, kind.table, load_id))
+    return sum(counts.values())

@@ -43,7 +43,10 @@ class Locations:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The mark that a load started from, and its counts of files, new rows and rejected rows."""
+    """The mark that a load started from, and its counts of files, new rows and rejected rows.
+
+    A load that leaves out events whose time it cannot read counts them as `untimed_events`.
+    """
 
     load_id: str
     mark: datetime | None
@@ -88,7 +91,8 @@ class Load:
     def run(self, landed: Sequence[Export], on_step: Callable[[str], None] | None = None) -> LoadReport | None:
         delivery = Delivery(self.spark, self.plan, self.locations.landing, self._exports(landed), self.file_format)
         needed = self.plan.sources[0]
-        if not delivery.exports_of(needed):
+        waits = self.plan.wait_for_records and self.journal.result(STARTED) is None
+        if not delivery.exports_of(needed) or (waits and not delivery.has_records(needed)):
             message = f"no {needed.pattern(self.file_format.extension)} to load in {self.locations.landing}"
             if self.plan.fail_without_input:
                 raise FileNotFoundError(message)
@@ -133,7 +137,7 @@ class Load:
         }
 
     def _publish(self, delivery: Delivery, table: str, mark: datetime | None) -> dict:
-        if table == BILL_AMOUNT and not delivery.exports_of(BILLS):
+        if table == BILL_AMOUNT and not delivery.has_records(BILLS):
             return {}
         rows = after_mark(delivery.build(table), mark if table == FUNNEL else None)
         appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
@@ -142,6 +146,10 @@ class Load:
             f"{table}_rows": appended.stored.count(),
             f"{table}_rejected": quarantine(appended.rejected, self._quarantine_path(table)),
         }
+        if table == FUNNEL and (self.plan.funnel.drop_untimed or mark):
+            counts["untimed_events"] = delivery.count_untimed_events()
+            if counts["untimed_events"] > counts[f"{table}_rows"]:
+                log.warning("%d events were left out for their time; check its format", counts["untimed_events"])
         if table == FUNNEL and self.plan.report_reach:
             counts.update(summary_counts(appended.stored).first().asDict())
         if table == FUNNEL and self.plan.report_unlisted:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ from ordertrail.operators.dedup import keep_first
 from ordertrail.plans.presets import BILLING_COLUMNS, ORDER_ITEM_COLUMNS
 
 
-def build_order_items(lines: DataFrame, order_prefix: str = APP_ORDER_PREFIX) -> DataFrame:
+def build_order_items(
+    lines: DataFrame, order_prefix: str = APP_ORDER_PREFIX, created_patterns: Sequence[str] = (ISO,)
+) -> DataFrame:
     """The distinct items of each app order, with the order's date, time and postal code."""
-    timed = app_orders(lines, prefix=order_prefix).withColumn("created", parse_time("created", ISO))
+    timed = app_orders(lines, prefix=order_prefix).withColumn("created", parse_time("created", *created_patterns))
     return (
         timed.withColumns({**date_and_time("created"), "delivery_address": F.col("delivery_pincode")})
         .select(*ORDER_ITEM_COLUMNS)

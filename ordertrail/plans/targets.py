@@ -8,8 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordertrail.operators.columns import repeat_rows
 from ordertrail.plans.incremental import high_water_mark
-from ordertrail.schemas import TEXT_WIDTHS
+from ordertrail.schemas import PUBLISHED_TYPES, TEXT_WIDTHS
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.database import append_to_database, split_by_width
 from ordertrail.sinks.layouts import DEFAULT_ORDER_BUCKETS, ByDate, ByOrder
@@ -63,17 +64,19 @@ class DatabaseTarget:
         self.widths = widths
 
     def read(self, name: str) -> DataFrame | None:
+        """A table in the published types, also one that holds its dates as text and its money as floats."""
         if not self.database.has_table(name):
             return None
         columns = self.database.read(name).columns
-        return self.database.read(name, split_on="date" if "date" in columns else None)
+        rows = self.database.read(name, split_on="date" if "date" in columns else None)
+        return rows.withColumns({key: rows[key].try_cast(kind) for key, kind in PUBLISHED_TYPES.items() if key in columns})
 
     def high_water_mark(self, name: str) -> datetime | None:
         return self.database.high_water_mark(name)
 
     def append(self, name: str, rows: DataFrame, load_id: str, order_key: str | None = None) -> Appended:
         """Append once per `load_id`, indexed on `order_key`. Rows too wide for the table are refused, not cut."""
-        fitting, too_wide = split_by_width(materialize(rows), self.widths)
+        fitting, too_wide = split_by_width(repeat_rows(materialize(rows)), self.widths)
         append_to_database(fitting, self.database, name, load_id, self.widths, index_on=order_key)
         return Appended(fitting, too_wide)
 

@@ -161,6 +161,9 @@ RAW_TABLES = {
     "funnel_events": {**PROVENANCE, **EVENTS.types},
     "bills": {**PROVENANCE, **BILLS.types},
     "pos_lines": {**PROVENANCE, **POS.types},
+    "partner_events": {**PROVENANCE, **EVENTS.types},
+    "campaign_bills": {**PROVENANCE, **BILLS.types},
+    "coupon_offers": {"offer_id": "bigint", "customer_number": TEXT, "offered_on": "date", "coupon": TEXT},
     "landing_lines": {**PROVENANCE, "line_text": TEXT},
     "shops": {"seq": "bigint", **SHOPS.types},
     "store_aliases": STORE_ALIASES.types,

@@ -6,6 +6,7 @@ from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from ordertrail.operators.columns import repeat_rows
 from ordertrail.schemas import as_ddl
 from ordertrail.sinks.layouts import ByDate, Layout, layout_from, write_partitioned
 from ordertrail.storage import Storage, join, literal_path, parent
@@ -59,14 +60,15 @@ class AppendedTable:
         """`store` the rows, and return them as stored."""
         self.store(rows, load_id)
         stored = self.read_load(load_id)
-        return rows.limit(0) if stored is None else stored
+        return repeat_rows(rows).limit(0) if stored is None else stored
 
     def store(self, rows: DataFrame, load_id: str) -> None:
         """Store `rows` unless this load already has. No rows leave the table untouched, or uncreated."""
         if self.has_load(load_id):
             return
         arranged = self.layout.arrange(rows)
-        description = {"columns": rows.columns, "types": dict(arranged.dtypes), "layout": asdict(self.layout)}
+        columns = [name for name in rows.columns if name in arranged.columns]
+        description = {"columns": columns, "types": dict(arranged.dtypes), "layout": asdict(self.layout)}
         if self.exists() and self._storage.read_json(self._description) != description:
             raise ValueError(f"{self.path} holds a table with other columns or another layout")
         with self._storage.temporary_folder(parent(self.path)) as draft:

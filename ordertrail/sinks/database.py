@@ -47,7 +47,11 @@ def append_to_database(
     expected = rows.count()
     if not expected:
         return
-    _create_if_absent(rows, database, table, widths or {}, index_on)
+    create_if_absent(rows, database, table, widths or {}, index_on)
+    # A table made by other software may hold dates as text, which databases do not convert by themselves.
+    stored_types = dict(database.read(table).dtypes)
+    as_text = [name for name, kind in rows.dtypes if kind == "date" and stored_types.get(name, kind) != kind]
+    rows = rows.withColumns({name: F.col(name).cast("string") for name in as_text})
     for _ in range(_STAGING_ATTEMPTS):
         staging = f"ordertrail_stage_{uuid.uuid4().hex[:12]}"
         try:
@@ -60,13 +64,22 @@ def append_to_database(
     raise RuntimeError(f"could not stage exactly {expected} rows for {table} in {_STAGING_ATTEMPTS} attempts")
 
 
+def appended_loads(database: Database, table: str, prefix: str) -> set[str]:
+    """The ids with this plain prefix of the loads that a table has been given."""
+    if not database.has_table(LEDGER_TABLE):
+        return set()
+    start = f"{checked_name(table)}/{checked_name(prefix)}"
+    entries = database.query(f"SELECT entry FROM {LEDGER_TABLE} WHERE entry LIKE '{start}%'").collect()
+    return {entry.partition("/")[2] for (entry,) in entries if entry.startswith(start)}
+
+
 def _writer(rows: DataFrame, database: Database, table: str) -> DataFrameWriter:
     settings = {"batchsize": BATCH_ROWS, "numPartitions": database.max_connections, **database.options}
     return rows.write.format("jdbc").options(url=database.url, dbtable=table, **settings)
 
 
-def _create_if_absent(
-    rows: DataFrame, database: Database, table: str, widths: Mapping[str, int], index_on: str | None
+def create_if_absent(
+    rows: DataFrame, database: Database, table: str, widths: Mapping[str, int], index_on: str | None = None
 ) -> None:
     if not database.has_table(LEDGER_TABLE):
         database.execute(f"CREATE TABLE {LEDGER_TABLE} (entry VARCHAR(190) NOT NULL PRIMARY KEY)")

@@ -9,7 +9,7 @@ from ordertrail.storage import Storage, join, literal_path
 from ordertrail.workspace import output_folder
 
 # RFC 4180 quoting. Spark's defaults escape with a backslash and trim values when writing.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -25,13 +25,13 @@ _ROWS_PER_CSV_FILE = 1_000_000
 def export_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of UTF-8 CSV files, each with a header, in place of an earlier export."""
     _require_replaceable(rows.sparkSession, path)
-    writer = rows.write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_CSV_FILE)
+    writer = rows.write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_CSV_FILE)
     writer.mode("overwrite").csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV files that share one header, with a declared schema or else with inferred types."""
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(literal_path(path), schema=schema, inferSchema=schema is None)
 
 

@@ -1,7 +1,7 @@
 """How the rows of a Parquet table are arranged in folders and files.
 
 Writes are rebalanced, so a partition that holds a large share of the rows is split over many tasks and the
-small ones still get few files.
+small ones still get few files. Rows that come with a count of `copies` are repeated only after that shuffle.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.operators.columns import repeat_rows
 from ordertrail.session import session_settings
 
 DEFAULT_ORDER_BUCKETS = 16
@@ -27,7 +28,7 @@ class ByDate:
     partition_column: str = "date"
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_column)
+        return repeat_rows(rows.hint("rebalance", self.partition_column))
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,9 @@ class ByOrder:
         key = F.col(self.key)
         bucket = self._bucket_of(key)
         dates = [F.when(key.isNull(), F.col("date"))] if "date" in rows.columns else []
-        return (
-            rows.withColumns({self.partition_column: bucket, "_together": F.hash(bucket, *dates)})
-            .hint("rebalance", "_together")
-            .drop("_together")
-            .sortWithinPartitions(self.partition_column, key, *dates)
-        )
+        bucketed = rows.withColumns({self.partition_column: bucket, "_together": F.hash(bucket, *dates)})
+        balanced = bucketed.hint("rebalance", "_together").drop("_together")
+        return repeat_rows(balanced).sortWithinPartitions(self.partition_column, key, *dates)
 
     def holding(self, order_id: str) -> Column:
         """The filter that finds one order and prunes all other buckets."""

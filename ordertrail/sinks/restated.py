@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import and_
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordertrail.sinks.layouts import write_partitioned
-from ordertrail.storage import Storage, join, literal_path
+from ordertrail.storage import OwnFolder, Storage, join, literal_path
 
 _PARTITION = "partition"
 
@@ -24,14 +23,19 @@ class RestatedTable:
     file saying which folder holds each partition. Until that file appears, readers see the earlier table.
     Every change has a name, and a name is applied only once. There must be one writer at a time.
 
+    Folders that this object wrote expire once none of the last `kept_versions` versions uses them, so a long-running
+    job does not pile them up. Those of earlier runs are left alone, and listed by `obsolete_folders`.
+
     `partition` computes a row's partition: a date or a small number.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, partition: Column, kept_versions: int = 3):
         self.spark = spark
         self.path = path
         self._partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(_PARTITION)
         self._storage = Storage(spark)
+        self._kept_versions = kept_versions
+        self._own_folders: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         return bool(self._changes())
@@ -49,6 +53,9 @@ class RestatedTable:
         reader = self.spark.read.schema(StructType.fromJson(current["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
+    def partitions(self) -> set[str]:
+        return set((self._current() or {}).get("folders", {}))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
 
@@ -62,12 +69,12 @@ class RestatedTable:
         touched = self.touched_by(change)
         if touched is not None:
             return touched
-        edition = uuid.uuid4().hex
+        edition = self._storage.new_folder(join(self.path, "data"))
         arranged = rows.select("*", self._partition).hint("rebalance", _PARTITION)
-        write_partitioned(arranged, _PARTITION, join(self.path, "data", edition))
+        write_partitioned(arranged, _PARTITION, join(edition.path, "rows"))
         written = {
-            name.removeprefix(f"{_PARTITION}="): join(edition, name)
-            for name in self._storage.names(join(self.path, "data", edition))
+            name.removeprefix(f"{_PARTITION}="): join(edition.name, "rows", name)
+            for name in self._storage.names(join(edition.path, "rows"))
         }
         earlier = (self._current() or {}).get("folders", {})
         kept = {partition: folder for partition, folder in earlier.items() if partition not in partitions}
@@ -76,6 +83,8 @@ class RestatedTable:
         touched = {*partitions, *written}
         record = {"schema": rows.schema.jsonValue(), "folders": {**kept, **written}, "touched": sorted(touched)}
         self._storage.write_json(join(self.path, "changes", f"{len(self._changes()):08d}-{change}.json"), record)
+        self._own_folders.update(dict.fromkeys(written.values(), edition))
+        self._expire_own_folders()
         return touched
 
     def upsert(
@@ -109,9 +118,15 @@ class RestatedTable:
         """Folders that the current table does not use. They can be expired once no job reads or writes it."""
         used = set((self._current() or {}).get("folders", {}).values())
         data = join(self.path, "data")
-        folders = [join(e, name) for e in self._storage.names(data) for name in self._storage.names(join(data, e))]
+        editions = [join(edition, "rows") for edition in self._storage.names(data)]
+        folders = [join(edition, name) for edition in editions for name in self._storage.names(join(data, edition))]
         return [join(data, folder) for folder in folders if folder not in used]
 
+    def _expire_own_folders(self) -> None:
+        recent = [self._storage.read_json(record) for record in list(self._changes().values())[-self._kept_versions :]]
+        for folder in self._own_folders.keys() - {used for version in recent for used in version["folders"].values()}:
+            self._own_folders.pop(folder).discard_part(folder.partition("/")[2])
+
     def _changes(self) -> dict[str, str]:
         """The record file of each applied change, oldest first."""
         folder = join(self.path, "changes")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from datetime import date, datetime
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -78,16 +79,38 @@ class Database:
             with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as tables:
                 return any(tables.getString("TABLE_NAME") == name for _ in iter(tables.next, False))
 
+    def query(self, sql: str) -> DataFrame:
+        """The result of a query that the database runs. One task fetches it, so let the database reduce it first."""
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self._read_options()).load()
+
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """Read a table, in parallel if `split_on` names a number or date column to cut it by."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, dbtable=checked_name(table), fetchsize=5000)
-        if split_on:
-            low, high = (self.scalar(f"SELECT {end}({self.quoted(split_on)}) FROM {table}") for end in ("MIN", "MAX"))
-            if low is not None:
-                reader.options(
-                    partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.max_connections
-                )
-        return reader.options(**self.options).load()
+        """Read a table, in parallel if `split_on` names a column of numbers, dates or dates as text to cut it by."""
+        whole = self.spark.read.jdbc(self.url, checked_name(table), properties=self._read_options())
+        if not split_on:
+            return whole
+        column = self.quoted(split_on)
+        if dict(whole.dtypes)[split_on].startswith(("string", "varchar", "char")):
+            ranges = self._text_ranges(table, column)
+            return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=self._read_options())
+        low, high = (self.scalar(f"SELECT {end}({column}) FROM {table}") for end in ("MIN", "MAX"))
+        if low is None:
+            return whole
+        cuts = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high}
+        options = {**cuts, "numPartitions": str(self.max_connections), **self._read_options()}
+        return self.spark.read.jdbc(self.url, table, properties=options)
+
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": "5000", **{name: str(value) for name, value in self.options.items()}}
+
+    def _text_ranges(self, table: str, column: str) -> list[str]:
+        """Conditions that cut a table at some of the dates in a text column. Every row meets exactly one."""
+        found = self.query(f"SELECT DISTINCT {column} FROM {table} WHERE {column} LIKE '____-__-__'").collect()
+        days = sorted(day for (day,) in found if re.fullmatch(r"[0-9-]{10}", day))
+        cuts = days[:: len(days) // self.max_connections + 1][1:]
+        if not cuts:
+            return ["1 = 1"]
+        between = [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts)]
+        return [f"{column} < '{cuts[0]}' OR {column} IS NULL", *between, f"{column} >= '{cuts[-1]}'"]
 
     def high_water_mark(self, table: str) -> datetime | None:
         """The latest `date` plus `time` in a table, found by the database; none if it is missing or empty."""

@@ -9,12 +9,14 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertrail.functions.csv_fields import NULL_TOKENS, ends_inside_quotes
+from ordertrail.functions.csv_fields import NULL_TOKENS
+from ordertrail.functions.times import ISO
 from ordertrail.operators.columns import conform, no_rows, trim_headers
-from ordertrail.schemas import PROVENANCE, STORE_ALIASES, ExportKind, Field, require_columns
+from ordertrail.operators.joins import lookup_join
+from ordertrail.schemas import PROVENANCE, STORE_ALIASES, TEXT, ExportKind, Field, require_columns
 from ordertrail.session import COMPILABLE_METHODS, session_settings
 from ordertrail.sources.landing import Export, list_exports
-from ordertrail.sources.lines import fixed_splits, read_lines
+from ordertrail.sources.lines import file_listing, join_continued_lines, physical_files, read_lines
 from ordertrail.sources.records import align_records, file_headers, require_headers
 from ordertrail.storage import join, literal_path
 from ordertrail.workspace import materialize
@@ -33,11 +35,11 @@ class CsvFormat:
     """CSV files with the platform's headers, in any order and padding.
 
     Records are ordered by file and line, unless they carry their own running number under `order_header`.
-    With `multiline` off, a line is always a record, even if it leaves a quote open.
+    Columns that are declared as times, such as the `Created` of a bill, are read by `time_patterns`.
     """
 
     null_tokens: tuple[str, ...] = NULL_TOKENS
-    multiline: bool = True
+    time_patterns: tuple[str, ...] = (ISO,)
     order_header: str | None = None
     extension: ClassVar[str] = "csv"
 
@@ -46,13 +48,13 @@ class CsvFormat:
             return Scan(no_rows(spark, _record_types(fields)))
         numbering = [Field("_number", self.order_header, "bigint", required=True)] if self.order_header else []
         wanted = [*fields, *numbering]
-        with fixed_splits(spark), session_settings(spark, COMPILABLE_METHODS):
+        with session_settings(spark, COMPILABLE_METHODS):
             lines, headers = self._lines_and_headers(spark, exports)
             require_headers(_describe(exports), headers, [field.header for field in wanted if field.required])
-            aligned = align_records(lines, headers, wanted, self.null_tokens)
+            aligned = align_records(lines, headers, wanted, self.null_tokens, self.time_patterns)
             if numbering:
                 aligned = aligned.drop("seq").withColumnRenamed("_number", "seq")
-            # Text is parsed once, however often a load goes over the records, and `seq` is fixed for good.
+            # Text is parsed once, however often a load goes over the records.
             parsed = materialize(aligned)
         rejected_line = F.col("rejected_line")
         return Scan(
@@ -62,34 +64,54 @@ class CsvFormat:
 
     def read_unparsed(self, spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
         """The text of every header and record, for checks on files whose columns are not known."""
-        with fixed_splits(spark):
-            return materialize(self._lines_and_headers(spark, exports)[0])
+        return self._lines_and_headers(spark, exports)[0].select(*PROVENANCE, "line_text", "part_no")
 
     def _lines_and_headers(self, spark: SparkSession, exports: Sequence[Export]) -> tuple[DataFrame, DataFrame]:
-        """The pass for the headers also finds the files with line breaks in fields, which are then read anew."""
+        """The look for the headers also shows whether records span lines, and which files end lines in a bare CR."""
         lines = read_lines(spark, exports)
-        if self.multiline:
-            headers = file_headers(lines, F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("multiline"))
-            parts = {part_no for (part_no,) in headers.where("multiline").select("part_no").collect()}
-            if not parts:
-                return lines, headers
-            lines = read_lines(spark, exports, multiline_parts=parts)
-        return lines, file_headers(lines)
+        headers, has_open_quotes, ended_by_returns = _survey(lines)
+        if ended_by_returns:
+            lines = read_lines(spark, exports, set(ended_by_returns))
+            headers, has_open_quotes, _ = _survey(lines)
+        if has_open_quotes:
+            lines = materialize(join_continued_lines(lines))
+            headers = file_headers(lines.where("in_first_split"))
+        return lines, headers
+
+
+def _survey(lines: DataFrame) -> tuple[DataFrame, bool | None, list[int]]:
+    is_one_long_line = (F.count("*") == 1) & F.bool_or(F.col("line_text").contains("\r"))
+    headers = file_headers(
+        lines.where("in_first_split OR opens_quote"),
+        F.bool_or("opens_quote").alias("has_open_quotes"),
+        F.when(is_one_long_line, F.col("part_no")).alias("ended_by_returns"),
+    )
+    return headers, *headers.agg(F.bool_or("has_open_quotes"), F.collect_list("ended_by_returns")).first()
 
 
 @dataclass(frozen=True)
 class ParquetFormat:
-    """Parquet files with the columns of the raw tables. `seq` orders the records of all but the alias list."""
+    """Parquet files with the columns of the raw tables. `seq` orders the records of all but the alias list.
+
+    If exports repeat values of `seq`, each has been numbered on its own, and records are ordered by file first.
+    """
 
     extension: ClassVar[str] = "parquet"
 
     def read(self, spark: SparkSession, exports: Sequence[Export], fields: Sequence[Field]) -> Scan:
         if not exports:
             return Scan(no_rows(spark, _record_types(fields)))
-        rows = trim_headers(spark.read.parquet(*[literal_path(e.path) for e in exports], mergeSchema=True))
+        scanned = spark.read.parquet(*[literal_path(e.path) for e in exports], mergeSchema=True)
+        rows = trim_headers(scanned.withColumn("uri", F.col("_metadata.file_path")))
         order = [] if fields == STORE_ALIASES.fields else ["seq"]
         require_columns(_describe(exports), rows.columns, [*order, *(field.name for field in fields if field.required)])
-        return Scan(conform(rows, _record_types(fields)))
+        rows = conform(rows, {**_record_types(fields), "uri": TEXT})
+        if order and exports[1:] and not rows.groupBy("seq").count().where(F.col("count") > 1).isEmpty():
+            low, high = rows.agg(F.min("seq"), F.max("seq")).first()
+            files = file_listing(spark, physical_files(spark, exports)).select("uri", "part_no")
+            rows = lookup_join(rows, files, ["uri"])
+            rows = rows.withColumn("seq", F.col("part_no") * (F.lit(high) - low + 1) + F.col("seq"))
+        return Scan(rows.select(*_record_types(fields)))
 
 
 FileFormat = CsvFormat | ParquetFormat

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
-from ordertrail.storage import Storage, join
+from ordertrail.storage import Storage, join, parent
 
 
 @dataclass(frozen=True, order=True)
 class Export:
-    """A landed file, or a folder of part files. Exports sort by arrival, then by name."""
+    """A landed file, or a folder of part files. Exports sort by arrival, then by name.
+
+    Names are used again, so an export is known by its name, size and time together.
+    """
 
     landed_ms: int
     name: str
     path: str
+    size: int
 
 
 def list_exports(spark: SparkSession, folder: str) -> list[Export]:
     """Everything in the landing folder, oldest first."""
-    return sorted(Export(entry.modified_ms, entry.name, entry.path) for entry in Storage(spark).entries(folder))
+    return sorted(Export(e.modified_ms, e.name, e.path, e.size) for e in Storage(spark).entries(folder))
 
 
 def named_like(exports: Iterable[Export], *patterns: str) -> list[Export]:
@@ -31,10 +35,9 @@ def named_like(exports: Iterable[Export], *patterns: str) -> list[Export]:
     return list(dict.fromkeys(e for pattern in patterns for e in exports if fnmatchcase(e.name, pattern)))
 
 
-def archive_exports(spark: SparkSession, exports: Iterable[Export], folder: str) -> None:
-    """Move exports into `folder`. Those that an interrupted attempt has already moved are passed over."""
+def archive_exports(spark: SparkSession, exports: Collection[Export], folder: str) -> None:
+    """Move exports into `folder`. One that is gone, or that a newer file of its name has replaced, is passed over."""
     storage = Storage(spark)
-    archived = set(storage.names(folder))
-    for export in exports:
-        if export.name not in archived:
+    for landing in {parent(export.path) for export in exports}:
+        for export in sorted(set(list_exports(spark, landing)).intersection(exports)):
             storage.move(export.path, join(folder, export.name))

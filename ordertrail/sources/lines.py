@@ -3,65 +3,130 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertrail.functions.csv_fields import join_fields
+from ordertrail.functions.csv_fields import closes_quotes, ends_inside_quotes, has_lone_quote
 from ordertrail.operators.columns import no_rows, union_by_name
-from ordertrail.operators.joins import lookup_join
-from ordertrail.operators.sequences import ROW_BITS, row_in_partition
-from ordertrail.schemas import RAW_TABLES, TIMESTAMP
-from ordertrail.session import session_settings
+from ordertrail.operators.joins import lookup_join, rows_per_salt
+from ordertrail.operators.sequences import ROW_BITS, row_in_partition, with_neighbours, with_running_total
+from ordertrail.schemas import RAW_TABLES, TEXT, TIMESTAMP
 from ordertrail.sources.landing import Export
 from ordertrail.storage import Entry, Storage, literal_path
+from ordertrail.workspace import materialize
 
-LINE_TYPES = {**RAW_TABLES["landing_lines"], "part_no": "bigint"}
+LINE_TYPES = {
+    **RAW_TABLES["landing_lines"],
+    "part_no": "bigint",
+    "line_end": TEXT,
+    "in_first_split": "boolean",
+    "opens_quote": "boolean",
+}
 
 _SPLIT_BITS = 29
-_MOST_MULTILINE_COLUMNS = 96
-_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def fixed_splits(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark cut the same files into the same splits for the length of a block.
+def read_lines(spark: SparkSession, exports: Sequence[Export], ended_by_returns: Collection[int] = ()) -> DataFrame:
+    """One stored row per line of the exports. `seq` rises in the order given; `part_no` numbers the physical files.
 
-    Splits normally follow the number of live cores, and a line's `seq` follows its split. Two passes over
-    the files would disagree on it if executors came or went in between.
+    The text is read once, and large files are split over tasks. Lines end in LF or CR LF, but those of the files
+    numbered in `ended_by_returns` in a bare CR.
     """
-    splits = spark.conf.get(_LEAST_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism
-    return session_settings(spark, {_LEAST_SPLITS_SETTING: str(splits)})
-
-
-def read_lines(spark: SparkSession, exports: Sequence[Export], multiline_parts: Collection[int] = ()) -> DataFrame:
-    """One row per line of the exports. `seq` rises in the order given; `part_no` numbers the physical files.
-
-    Large files are split over tasks. Those in `multiline_parts` have line breaks inside quoted fields, so
-    each is read from start to end and gives one row per record. Passes that must agree on `seq` belong in
-    one `fixed_splits` block.
-    """
-    storage = Storage(spark)
-    parts = [(export, entry) for export in exports for entry in storage.entries(export.path) if entry.size]
+    parts = physical_files(spark, exports)
     if not parts:
         return no_rows(spark, LINE_TYPES)
-    paths = [literal_path(entry.path) for _, entry in parts]
-    plain_paths = [path for part_no, path in enumerate(paths) if part_no not in multiline_parts]
-    scans = [_placed(spark.read.text(plain_paths), F.col("value"))] if plain_paths else []
-    if multiline_parts:
-        scans.append(_whole_records(spark, [paths[part_no] for part_no in sorted(multiline_parts)]))
-    lines = lookup_join(union_by_name(scans), _listing(spark, parts), ["uri"], spread_by=["split_start"])
+    paths: dict[str, list[str]] = {}
+    for part_no, (_, entry) in enumerate(parts):
+        paths.setdefault("\r" if part_no in ended_by_returns else "\n", []).append(literal_path(entry.path))
+    scans = [_scan_lines(spark, files, separator) for separator, files in paths.items()]
+    lines = lookup_join(union_by_name(scans), file_listing(spark, parts), ["uri"], spread_by=["split_start"])
 
     # Splits are told apart by where they start, in units so large that the numbers fit above the row count.
     unit = (sum(entry.size for _, entry in parts) >> _SPLIT_BITS) + 1
     split_no = F.floor((F.col("start") + F.col("split_start")) / unit) + F.col("part_no")
-    seq = F.shiftleft(split_no, ROW_BITS) + row_in_partition(F.col("row_id"))
-    return lines.withColumn("seq", seq).select(*LINE_TYPES)
+    derived = {
+        "seq": F.shiftleft(split_no, ROW_BITS) + row_in_partition(F.col("row_id")),
+        "in_first_split": F.col("split_start") == 0,
+        "opens_quote": ends_inside_quotes(F.col("line_text")),
+    }
+    return materialize(lines.withColumns(derived).select(*LINE_TYPES))
+
 
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Make one row of the lines of each record that has line breaks inside quoted fields.
 
-def _listing(spark: SparkSession, parts: Sequence[tuple[Export, Entry]]) -> DataFrame:
+    An open field runs to the next lone quote, if that properly ends it. Otherwise the opening quote is a stray one:
+    its line is left open, to be rejected, and the lines after it stay records of their own.
+    """
+    lines = numbered_after(lines, 0)[0]
+    # Lines less the line breaks inside fields so far: the same number for all fields of one record.
+    spans = _fields_over_lines(lines).withColumn("breaks", F.col("seq") - F.col("opened_at"))
+    spans = with_running_total(spans, ["part_no"], ["seq"], F.col("block"), "breaks", "all_breaks")
+    members = spans.select(
+        F.explode(F.sequence("opened_at", "seq")).alias("line"), (F.col("seq") - F.col("all_breaks")).alias("record")
+    )
+    marked = lookup_join(lines, materialize(members.toDF("seq", "record").distinct()), ["seq"], "left")
+    pieces = F.sort_array(F.collect_list(F.struct("seq", F.concat("line_text", "line_end").alias("piece"))))["piece"]
+    joined = (
+        marked.where(F.col("record").isNotNull())
+        .groupBy("part_no", "file_name", "landed_at", "record")
+        .agg(
+            F.min("seq").alias("seq"),
+            F.regexp_replace(F.array_join(pieces, ""), r"(\r\n|\r|\n)\z", "").alias("line_text"),
+            F.bool_or("in_first_split").alias("in_first_split"),
+        )
+    )
+    return joined.unionByName(marked.where(F.col("record").isNull()).select(*joined.columns)).drop("record")
+
+
+def _fields_over_lines(lines: DataFrame) -> DataFrame:
+    """Each line that ends a quoted field of an earlier one, with the `seq` that it was `opened_at`.
+
+    Nearly every line ends inside quotes, or outside, however it began. That settles the state, so that it need only
+    be followed through the few other lines, and no task goes through a whole file.
+    """
+    text, opens = F.col("line_text"), F.col("opens_quote")
+    settles = ~closes_quotes(text) | (opens == ends_inside_quotes(F.concat(F.lit('"'), text)))
+    quoted = lines.where(has_lone_quote(text)).select(
+        "part_no",
+        "seq",
+        "opens_quote",
+        F.floor(F.col("seq") / rows_per_salt(lines.sparkSession)).alias("block"),
+        closes_quotes(text).alias("closes"),
+        settles.cast("int").alias("settles"),
+    )
+    runs = with_running_total(quoted, ["part_no"], ["seq"], F.col("block"), "settles", "run")
+    is_left_open = F.count_if(opens).over(Window.partitionBy("part_no", "run").orderBy("seq")) % 2 == 1
+    states = runs.withColumn("open", F.when(is_left_open, F.col("seq")))
+    followed = with_neighbours(states, ["part_no"], ["seq"], F.col("block"), {"opened_at": ("open", -1)})
+    return materialize(followed.where("closes").select("part_no", "block", "opened_at", "seq").dropna())
+
+
+def numbered_after(rows: DataFrame, last_seq: int) -> tuple[DataFrame, int]:
+    """Lines or records with a `seq` that carries on from `last_seq` in the same order, and the new last one.
+
+    The reader leaves wide gaps between file splits. Closing them moves each split by a constant, so the rows
+    are not sorted, and only one row per split passes through the window.
+    """
+    split = F.shiftright("seq", ROW_BITS).alias("split")
+    spans = rows.groupBy(split).agg(F.min("seq").alias("first"), F.max("seq").alias("last"))
+    new_last = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy("split")) + last_seq
+    spans = materialize(spans.withColumn("new_last", new_last))
+    moved = lookup_join(rows.select("*", split), spans, ["split"])
+    moved = moved.withColumn("seq", F.col("seq") - F.col("last") + F.col("new_last"))
+    return moved.select(*rows.columns), spans.agg(F.coalesce(F.max("new_last"), F.lit(last_seq))).first()[0]
+
+
+def physical_files(spark: SparkSession, exports: Sequence[Export]) -> list[tuple[Export, Entry]]:
+    """The files of the exports that are not empty, in reading order."""
+    storage = Storage(spark)
+    return [(export, entry) for export in exports for entry in storage.entries(export.path) if entry.size]
+
+
+def file_listing(spark: SparkSession, parts: Sequence[tuple[Export, Entry]]) -> DataFrame:
     """One row per physical file, with the byte at which it would `start` if all were laid end to end."""
     storage = Storage(spark)
     listing = pa.table(
@@ -76,19 +141,13 @@ def _listing(spark: SparkSession, parts: Sequence[tuple[Export, Entry]]) -> Data
     return spark.createDataFrame(listing).withColumn("landed_at", F.col("landed_at").cast(TIMESTAMP))
 
 
-def _placed(scan: DataFrame, line: Column) -> DataFrame:
-    return scan.select(
+def _scan_lines(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    value = F.col("value")
+    has_return = value.endswith("\r")
+    return spark.read.text(paths, lineSep=separator).select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
-        line.alias("line_text"),
+        F.when(has_return, F.left(value, F.length(value) - 1)).otherwise(value).alias("line_text"),
+        F.when(has_return, "\r" + separator).otherwise(separator).alias("line_end"),
     )
-
-
-def _whole_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Let Spark's CSV reader find where records end, and put each one back together as text."""
-    columns = [f"field_{number}" for number in range(_MOST_MULTILINE_COLUMNS)]
-    schema = ", ".join(f"{name} string" for name in columns)
-    records = spark.read.csv(paths, schema=schema, multiLine=True, escape='"')
-    too_wide = F.raise_error(f"files with line breaks in fields must have under {len(columns)} columns")
-    return _placed(records, F.when(F.col(columns[-1]).isNull(), join_fields(F.array(*columns))).otherwise(too_wide))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.functions.csv_fields import NULL_TOKENS, field_value, header_names, split_fields
+from ordertrail.functions.csv_fields import NULL_TOKENS, ends_inside_quotes, field_value, header_names, split_fields
 from ordertrail.functions.money import parse_amount
 from ordertrail.functions.times import ISO, parse_time
 from ordertrail.operators.joins import lookup_join
@@ -48,33 +48,39 @@ def require_headers(source: str, headers: DataFrame, required: Sequence[str]) ->
 
 
 def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines after each header, with their `fields`. One with more fields than its header is `rejected`.
+    """The lines after each header, with their `fields`.
 
-    Other columns of `headers` are passed on to the file's records.
+    One with more fields than its header, or with a quote that is never closed, is `rejected`. Other columns of
+    `headers` are passed on to the file's records.
     """
     widths = headers.withColumn("width", F.size("header")).drop("header")
     split = filled_lines(lines).withColumn("fields", split_fields(F.col("line_text")))
     records = lookup_join(split, widths, file_keys(lines)).where(F.col("seq") != F.col("header_seq"))
-    return records.withColumn("rejected", F.size("fields") > F.col("width"))
+    return records.withColumn("rejected", (F.size("fields") > F.col("width")) | ends_inside_quotes(F.col("line_text")))
 
 
 def align_records(
-    lines: DataFrame, headers: DataFrame, fields: Sequence[Field], null_tokens: Sequence[str] = NULL_TOKENS
+    lines: DataFrame,
+    headers: DataFrame,
+    fields: Sequence[Field],
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    time_patterns: Sequence[str] = (ISO,),
 ) -> DataFrame:
     """One typed column per field, and `rejected_line`: the text of a rejected record, else null."""
     wanted = F.lit([field.header for field in fields])
     positions = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
     texts = [f"get(fields, positions[{place}]) AS {field.name}" for place, field in enumerate(fields)]
+    typed = {each.name: _typed(field_value(F.col(each.name), null_tokens), each.type, time_patterns) for each in fields}
     return (
         split_records(lines, headers.withColumn("positions", positions))
         .selectExpr(*PROVENANCE, "if(rejected, line_text, NULL) AS rejected_line", *texts)
-        .withColumns({field.name: _typed(field_value(F.col(field.name), null_tokens), field.type) for field in fields})
+        .withColumns(typed)
     )
 
 
-def _typed(text: Column, column_type: str) -> Column:
+def _typed(text: Column, column_type: str, time_patterns: Sequence[str]) -> Column:
     if column_type == MONEY:
         return parse_amount(text)
     if column_type == TIMESTAMP:
-        return parse_time(text, ISO)
+        return parse_time(text, *time_patterns)
     return text if column_type == TEXT else text.try_cast(column_type)

@@ -118,20 +118,40 @@ class Storage:
             stream.close()
         self.move(draft, path)
 
+    def new_folder(self, within: str) -> OwnFolder:
+        """Make a uniquely named folder inside another, which stays unless this run discards it."""
+        path = join(within, uuid.uuid4().hex)
+        return OwnFolder(path, *self._locate(path))
+
     def temporary_folder(self, within: str) -> TemporaryFolder:
         """Make a new, uniquely named folder inside another."""
         path = join(within, f"_temporary-{uuid.uuid4().hex}")
         return TemporaryFolder(path, *self._locate(path))
 
 
-class TemporaryFolder:
-    """A folder made by this run. It goes away after its `with` block, or when the application ends."""
+class OwnFolder:
+    """A folder made by this run. The library deletes no other."""
 
     def __init__(self, path: str, system, location):
         self.path = path
+        self.name = posixpath.basename(path)
         self._system = system
         self._location = location
         system.mkdirs(location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+
+    def discard_part(self, relative_path: str) -> None:
+        """Delete one of the folders that this run has written inside."""
+        self._system.delete(self._location.suffix(f"/{relative_path}"), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """It goes away after its `with` block, or when the application ends."""
+
+    def __init__(self, path: str, system, location):
+        super().__init__(path, system, location)
         system.deleteOnExit(location)
 
     def __enter__(self) -> TemporaryFolder:
@@ -141,7 +161,7 @@ class TemporaryFolder:
         self.discard()
 
     def discard(self) -> None:
-        self._system.delete(self._location, True)
+        super().discard()
         self._system.cancelDeleteOnExit(self._location)
 
 

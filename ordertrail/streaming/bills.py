@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,21 +18,45 @@ from ordertrail.maintenance.bills import VERSION_COLUMNS, CurrentOrders
 from ordertrail.operators.cleaning import CANCELLED
 from ordertrail.schemas import BILLS, EVENTS
 from ordertrail.sinks.restated import RestatedTable
+from ordertrail.storage import Storage
+from ordertrail.streaming.feeds import landed_so_far
 from ordertrail.streaming.job import AppendingJob, StreamJob
 
+# Phone numbers, separated by commas, to salt whether or not the first events show that they are hot.
+HOT_CUSTOMERS_SETTING = "spark.ordertrail.stream.hotCustomers"
+
 
 class OrderBillMatches(AppendingJob):
     """Pairs each ORDER event with the bills of its customer and shop around its time, or with none.
 
     Whichever side lands first waits in state until the watermark rules out a partner. A time slot is part of
     the join key, so a busy customer's rows spread over tasks and each is compared only with its neighbours.
-    Copies of one event share their slot, so events are also spread over `salts`, each with a copy of the bills.
-    More salts spread them further at the cost of more state. A checkpoint must keep the number it started with.
+    Copies of one event share their slot, so the events of hot customers are also salted, and only their bills are
+    copied. A customer is hot who has `hot_share` of the ORDER events that are there when the job first starts.
     """
 
     name = "order_bill_matches"
     kinds = (EVENTS, BILLS)
-    salts = 4
+    hot_share = 0.01
+
+    @cached_property
+    def _hot_customers(self) -> dict[str, int]:
+        """The salts of at most `1 / hot_share` customers. State is keyed by them, so they are kept for good."""
+        storage, note = Storage(self.spark), self.path("hot_customers.json")
+        if not storage.exists(note):
+            orders = landed_so_far(self.spark, self.landing, EVENTS).where(is_action(ORDER))
+            customers = orders.select(clean_phone("customer_number").alias("customer")).dropna()
+            events = customers.count()
+            hot = customers.groupBy("customer").count().where(F.col("count") >= self.hot_share * events).collect()
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            listed = filter(None, self.spark.conf.get(HOT_CUSTOMERS_SETTING, "").split(","))
+            found = {customer: math.ceil(2 * tasks * count / events) for customer, count in hot}
+            storage.write_json(note, {**found, **dict.fromkeys(listed, tasks)})
+        return storage.read_json(note)
+
+    def _salts(self, customer: Column) -> Column:
+        salted = [F.when(customer == name, salts) for name, salts in self._hot_customers.items() if salts > 1]
+        return F.coalesce(*salted, F.lit(1))
 
     def rows(self) -> DataFrame:
         # The condition on the clocks tells Spark when to forget a row. The last one is exact below a second.
@@ -53,7 +78,7 @@ class OrderBillMatches(AppendingJob):
             "customer",
             "shop_id",
             slot(F.unix_seconds("clock"), HOUR).alias("slot"),
-            F.pmod(F.hash("seq"), self.salts).alias("salt"),
+            F.pmod(F.hash("seq"), self._salts(F.col("customer"))).alias("salt"),
         )
 
     def _bills(self) -> DataFrame:
@@ -70,7 +95,7 @@ class OrderBillMatches(AppendingJob):
             clean_phone("customer_contact").alias("bill_customer"),
             F.col("shop_id").alias("bill_shop_id"),
             F.explode(slots).alias("bill_slot"),
-            F.explode(F.lit(list(range(self.salts)))).alias("bill_salt"),
+            F.explode(F.sequence(F.lit(0), self._salts(clean_phone("customer_contact")) - 1)).alias("bill_salt"),
         )
 
 
@@ -88,6 +113,10 @@ class DailyRevenue(StreamJob):
     def _table(self) -> RestatedTable:
         return RestatedTable(self.spark, self.path(), F.col("date"))
 
+    @cached_property
+    def _orders(self) -> CurrentOrders:
+        return CurrentOrders(self.spark, self.path("current_orders"))
+
     def writers(self) -> dict[str, DataStreamWriter]:
         bills = self.feed(BILLS).select("order_id", "landed_at", *VERSION_COLUMNS)
         return {self.name: self.per_batch(bills, self._apply)}
@@ -96,10 +125,9 @@ class DailyRevenue(StreamJob):
         return self._table.read()
 
     def _apply(self, bills: DataFrame, batch: str) -> None:
-        orders = CurrentOrders(self.spark, self.path("current_orders"))
-        dates = orders.upsert(bills, batch)
+        dates = self._orders.upsert(bills, batch)
         revenue = (
-            orders.table.read(dates)
+            self._orders.table.read(dates)
             .where(F.col("created").isNotNull() & ~F.col("order_status").eqNullSafe(CANCELLED))
             .groupBy("shop_id", F.col("created").cast("date").alias("date"))
             .agg(F.count("*").alias("order_count"), total(PAID).alias("paid"))

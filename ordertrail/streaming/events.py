@@ -12,6 +12,7 @@ from ordertrail.functions.stages import STAGE_LABELS, is_action, is_stage, stage
 from ordertrail.functions.times import from_second
 from ordertrail.operators.cleaning import customer_events, timed_events
 from ordertrail.operators.columns import no_rows
+from ordertrail.operators.dedup import keep_first
 from ordertrail.schemas import TEXT, TIMESTAMP
 from ordertrail.sinks.appended import AppendedTable
 from ordertrail.sinks.restated import RestatedTable
@@ -88,42 +89,38 @@ class HourlyStageCounts(StreamJob):
 class CustomerState(StreamJob):
     """Keeps each customer's first and latest funnel step, in whatever order events arrive.
 
-    No event is too late, so this state never expires. It lives only in the table: each batch is reduced to a
-    row per customer and merged with the stored row.
+    No event is too late, so the state never expires. Spark keeps it, and each batch adds only the customers that
+    it changed to the table, as a partition of their own. A reader takes each customer's newest row, and after
+    `most_partitions` batches the table is compacted to those.
     """
 
     name = "customer_state"
-    _buckets = 16
+    most_partitions = 32
 
     @cached_property
     def _table(self) -> RestatedTable:
-        return RestatedTable(self.spark, self.path(), F.pmod(F.xxhash64("customer"), self._buckets))
+        return RestatedTable(self.spark, self.path(), F.col("batch"))
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        states = customer_events(self.feed().where(is_stage())).select(
-            "customer",
-            F.col("event_time").alias("first_time"),
-            F.col("event_time").alias("last_time"),
-            F.col("seq").alias("last_seq"),
-            F.col("action").alias("last_action"),
-            F.col("shop_id").alias("last_shop_id"),
-            stage_number().alias("deepest_stage"),
-            F.lit(1).alias("event_rows"),
+        states = customer_events(self.feed().where(is_stage())).groupBy("customer").agg(
+            F.min("event_time").alias("first_time"),
+            F.max(F.struct("event_time", "seq", "action", "shop_id")).alias("last"),
+            F.max(stage_number()).alias("deepest_stage"),
+            F.count("*").alias("event_rows"),
         )
-        return {self.name: self.per_batch(states, self._upsert)}
+        return {self.name: self.per_batch(states, self._upsert).outputMode("update")}
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("last_seq")
+        last = ["last.event_time AS last_time", "last.action AS last_action", "last.shop_id AS last_shop_id"]
+        return _newest(self._table.read()).selectExpr("customer", "first_time", *last, "deepest_stage", "event_rows")
 
-    def _upsert(self, states: DataFrame, batch: str) -> None:
-        self._table.upsert(materialize(_merge_states(states)), ["customer"], batch, combine=_merge_states)
+    def _upsert(self, changed: DataFrame, batch: str) -> None:
+        rows, replaced = materialize(changed), set()
+        if len(stored := self._table.partitions()) >= self.most_partitions:
+            rows, replaced = _newest(rows.unionByName(self._table.read().drop("batch"))), stored
+        self._table.replace(rows.withColumn("batch", F.lit(batch)), replaced, batch)
 
 
-def _merge_states(states: DataFrame) -> DataFrame:
-    merged = states.groupBy("customer").agg(
-        F.min("first_time").alias("first_time"),
-        F.max(F.struct("last_time", "last_seq", "last_action", "last_shop_id")).alias("last"),
-        F.max("deepest_stage").alias("deepest_stage"),
-        F.sum("event_rows").alias("event_rows"),
-    )
-    return merged.select("customer", "first_time", "last.*", "deepest_stage", "event_rows")
+def _newest(states: DataFrame) -> DataFrame:
+    """Each change of a customer's state counts more events than the one before."""
+    return keep_first(states.withColumn("age", -F.col("event_rows")), ["customer"], ["age"]).drop("age")

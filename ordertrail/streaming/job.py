@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordertrail.schemas import EVENTS, ExportKind
 from ordertrail.session import session_settings
 from ordertrail.storage import Storage, join
-from ordertrail.streaming.feeds import Lateness, read_feed
+from ordertrail.streaming.feeds import Lateness, files_per_batch, landed_so_far, read_feed
 from ordertrail.workspace import scratch_scope
 
 # Each task merges its own events into sessions first, so that a hot key is shuffled as a few sessions.
@@ -33,6 +33,7 @@ class StreamJob(ABC):
         self.landing = landing
         self.output_dir = output_dir
         self.lateness = lateness
+        self._is_catching_up = False
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -52,17 +53,23 @@ class StreamJob(ABC):
             ]
 
     def catch_up(self) -> None:
-        """Process everything that has landed since the last run, then stop."""
-        queries = self.start()
+        """Process everything that has landed since the last run, a few days of it at a time, then stop."""
+        queries, self._is_catching_up = [], True
         try:
+            queries = self.start()
             for query in queries:
                 query.awaitTermination()
         finally:
+            self._is_catching_up = False
             for query in queries:
                 query.stop()
 
     def feed(self, kind: ExportKind = EVENTS) -> DataFrame:
-        return read_feed(self.spark, self.landing, kind)
+        """The stream of a kind's records. Only a catch-up knows all its files, and so how it may divide them."""
+        if not self._is_catching_up:
+            return read_feed(self.spark, self.landing, kind)
+        limit = files_per_batch(landed_so_far(self.spark, self.landing, kind), self.lateness.allowed)
+        return read_feed(self.spark, self.landing, kind, limit)
 
     def path(self, table: str | None = None) -> str:
         """Where a table of the job is; by default its main one."""

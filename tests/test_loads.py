@@ -81,6 +81,7 @@ def test_the_standard_load_puts_all_orders_on_the_first_order_event(site):
         ],
     )
     assert report.counts["funnel_data_rows"] == site.exported() == 8
+    assert report.counts["untimed_events"] == 1
     assert site.waiting() == {"shops.csv", "notes.txt"}
     assert len(list((site.root / "archive" / report.load_id).glob("*.csv"))) == 3
     assert site.load(presets.FULL) is None
@@ -178,9 +179,11 @@ def test_a_database_can_be_the_target(spark, site):
         site.load(plan)
         later = [event("PLP", "2026-02-09 10:00:00", number) for number in ("5550004", "5" * 21)]
         land_csv(site.landing, EVENTS, 2, FIRST_EVENTS + later)
+        land_csv(site.landing, BILLS, "header_only", [])
         counts = site.load(plan).counts
         assert (counts["funnel_data_rows"], counts["funnel_data_rejected"]) == (1, 1)
         assert "bill_amount_rows" not in counts
+        assert site.exported(presets.BILL_AMOUNT) == 3
         assert [len(site.rows(plan, table=table)) for table in plan.tables] == [7, 3, 3]
         assert rows_of(dashboard_summary_counts(spark, str(site.root), site.locations.target)) == [(7, 4, 2)]
 
@@ -204,6 +207,13 @@ def test_a_load_reads_times_in_the_format_it_is_given(site, time_format, times):
     assert_same_rows(site.rows(presets.INCREMENTAL, "date", "time"), expected)
 
 
+def test_a_load_reads_the_times_of_orders_in_the_format_it_is_given(site):
+    land_csv(site.landing, POS, 1, [till_line("SWYO7", "Rice", created="13.02.2026 09:05")])
+    locations = [f"--{name}={path}" for name, path in vars(site.locations).items()]
+    main(["load", "--plan", "order_items", "--created-format", "dd.MM.yyyy HH:mm", *locations])
+    assert site.rows(presets.ORDER_ITEMS_ONLY, "date", "time") == [(date(2026, 2, 13), "09:05:00")]
+
+
 @pytest.mark.parametrize(("missing_number", "order_id"), [(None, None), ("nan", "SWYO1")])
 def test_missing_phone_numbers_match_only_if_a_text_stands_for_them(spark, missing_number, order_id):
     funnel = build_funnel(

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from ordertrail.catalog import BATCH_JOBS
 from ordertrail.functions.times import DAY, HOUR, slot
 from ordertrail.operators import sequences
+from ordertrail.operators.graphs import component_labels
+from ordertrail.operators.joins import fits_broadcast
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.presets import BILL_FUNNEL
 from ordertrail.session import session_settings
+from ordertrail.sinks.layouts import ByDate
 from tests.compare import rows_of
 from tests.rows import bill, event, frame, shop
 
@@ -71,6 +74,37 @@ def test_a_customer_with_few_events_but_many_bills_is_multiplied_by_several_task
     assert max(sizes) < sum(sizes) / 2
 
 
+def test_a_lookup_of_millions_of_rows_in_a_small_file_is_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("id div 2000 AS key", "id % 2000 AS value").write.parquet(str(tmp_path / "lookup"))
+    assert sum(file.stat().st_size for file in (tmp_path / "lookup").iterdir()) < 5_000_000
+    lookup = spark.read.parquet(str(tmp_path / "lookup"))
+    assert not fits_broadcast(lookup)
+    assert fits_broadcast(lookup.where("key < 10"))
+
+
+@pytest.mark.parametrize("job", FUNNELS)
+def test_beyond_the_size_limit_a_funnel_scans_the_events_at_most_twice(plan_of, as_if_large, job):
+    assert 1 <= len(re.findall(r"Location: .*funnel_events", plan_of(job))) <= 2
+
+
+def test_a_load_makes_the_copies_of_a_row_after_its_last_shuffle(spark):
+    events = frame(spark, "funnel_events", [event("PLP", "2026-02-01 10:00:00")])
+    bills = frame(spark, "bills", [bill(f"SWYO{number}") for number in range(600)])
+    counted = build_funnel(events, frame(spark, "shops", [shop("S1", "Alpha")]), bills, BILL_FUNNEL, counted=True)
+    with redirect_stdout(io.StringIO()) as plan:
+        ByDate().arrange(counted).explain()
+    assert plan.getvalue().index("_copy") < plan.getvalue().index("Exchange")
+    assert (counted.count(), ByDate().arrange(counted).count()) == (3, 600)
+
+
+def test_a_star_graph_is_labelled_by_many_tasks(spark, as_if_large):
+    star = spark.range(1, 2000).selectExpr("0L AS hub", "id AS leaf")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        labels = rows_of(component_labels(star, "hub", "leaf").select("label", F.input_file_name()))
+    assert (len(labels), len({label for label, _ in labels})) == (2000, 1)
+    assert max(Counter(file for _, file in labels).values()) < 2000 / 3
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     plan = plan_of("funnel_by_order")
     assert "In(action, [CHECKOUT,ORDER,PDP,PLP,VIEW_CART])" in plan

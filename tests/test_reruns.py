@@ -6,10 +6,19 @@ import pytest
 
 from ordertrail.dashboards.jobs import dashboard_incremental_refresh
 from ordertrail.expected import expected_sql
-from ordertrail.maintenance.jobs import bills_upsert_latest, events_merge_late
+from ordertrail.maintenance.intake import InputChangedError
+from ordertrail.maintenance.jobs import (
+    bills_upsert_latest,
+    events_merge_late,
+    funnel_restate_new_shops,
+    history_restate_aliases,
+)
+from ordertrail.plans.jobs import order_detail_by_key
+from ordertrail.sinks.jobs import database_append_typed
+from ordertrail.sources.database import throwaway_database
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import at, event, write_tables
+from tests.rows import at, bill, event, shop, write_tables
 from tests.stops import Stopped, stopping_before
 
 TABLES = awkward_tables(seed=3)
@@ -32,3 +41,30 @@ def test_rows_that_arrive_while_a_merge_is_stopped_get_a_run_of_their_own(spark,
     for _ in range(2):
         merged = events_merge_late(spark, data_dir, output)
         assert_same_rows(rows_of(merged.select("action", "run_no")), [("PLP", 1), ("PDP", 2), ("ORDER", 3)])
+
+
+@pytest.mark.parametrize("job", [bills_upsert_latest, order_detail_by_key, history_restate_aliases, database_append_typed])
+def test_a_rerun_that_would_pass_rows_over_is_refused(spark, tmp_path, job):
+    bills, history = [bill("SWYO1", seq=5), bill("SWYO2", seq=3)], [{"action": "PLP"}, {"action": "PDP"}]
+    with throwaway_database(spark) as database:
+        options = {"output_dir": str(tmp_path / "output")} | ({"database": database} if job is database_append_typed else {})
+        earlier = write_tables(tmp_path / "earlier", bills=bills[:1], funnel_history=history[:1])
+        assert [job(spark, earlier, **options).count() for _ in range(2)] == [1, 1]
+        with pytest.raises(InputChangedError):
+            job(spark, write_tables(tmp_path / "later", bills=bills, funnel_history=history), **options)
+
+
+def test_an_order_moves_to_a_recovered_earlier_event_also_after_a_stop(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "raw",
+        funnel_events=[event("ORDER", "2026-02-01 10:00:00", shop="NEW"), event("ORDER", "2026-02-02 10:00:00")],
+        bills=[bill("A", shop_id="NEW", restaurant_name="Wok."), bill("B", shop_id="NEW", restaurant_name="Zest")],
+        shops=[shop("S1", "Alpha"), shop("NEW", None)],
+        store_aliases=[{"spelling": "Wok.", "store_name": "Wok"}],
+    )
+    with stopping_before("new-shops"), pytest.raises(Stopped):
+        funnel_restate_new_shops(spark, data_dir, str(tmp_path))
+    for _ in range(2):
+        funnel = funnel_restate_new_shops(spark, data_dir, str(tmp_path))
+        assert_same_rows(rows_of(funnel.select("pos_order_id", "store_name")), [("A", "Wok"), ("B", "Wok")])
+        assert rows_of(spark.read.parquet(str(tmp_path / "new_shops_report"))) == [(1, 1)]

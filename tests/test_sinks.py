@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from ordertrail.dashboards.daily_summary import DailySummary
 from ordertrail.maintenance.bills import CurrentOrders
+from ordertrail.maintenance.database_copy import copy_funnel
 from ordertrail.maintenance.events import EventStore
 from ordertrail.maintenance.history import restate_store_names
-from ordertrail.plans.targets import ParquetTarget
+from ordertrail.plans.targets import DatabaseTarget, ParquetTarget
 from ordertrail.schemas import TEXT_WIDTHS
 from ordertrail.sinks import database as database_sink
 from ordertrail.sinks.appended import AppendedTable
@@ -120,10 +121,36 @@ def test_a_stopped_upsert_leaves_the_earlier_table_and_can_be_repeated(spark, tm
 def test_restating_twice_replaces_no_name_twice(spark, tmp_path):
     table = RestatedTable(spark, str(tmp_path), F.col("date"))
     rows = history(spark, {"store_name": "A"}, {"store_name": "B"}, {"store_name": "Z", "date": DAY_2})
-    table.replace(rows, (), "copy")
-    aliases = frame(spark, "store_aliases", [{"spelling": old, "store_name": new} for old, new in ("AB", "BC")])
-    assert restate_store_names(table, aliases) == restate_store_names(table, aliases) == {"none"}
-    assert dict(rows_of(table.read().select("id", "store_name"))) == {1: "B", 2: "C", 3: "Z"}
+    table.replace(rows.withColumn("name_as_loaded", F.col("store_name")), (), "copy")
+    entries = [{"spelling": old, "store_name": new} for old, new in ("AB", "BC", "ZY")]
+    rewritten = [restate_store_names(table, frame(spark, "store_aliases", entries[:count])) for count in (2, 2, 3)]
+    assert rewritten == [{"none"}, set(), {"2026-02-02"}]
+    assert dict(rows_of(table.read().select("id", "store_name"))) == {1: "B", 2: "C", 3: "Y"}
+
+
+def test_a_table_expires_the_old_versions_that_it_wrote_itself_and_no_others(spark, tmp_path):
+    RestatedTable(spark, str(tmp_path), F.col("date")).replace(history(spark, {}), (), "earlier run")
+    table = RestatedTable(spark, str(tmp_path), F.col("date"), kept_versions=2)
+    for name in "ABCD":
+        table.replace(history(spark, {"store_name": name}), ["none"], name)
+    assert len(table.obsolete_folders()) == 2
+    assert rows_of(table.read().select("store_name")) == [("D",)]
+
+
+def test_a_table_with_dates_as_text_is_read_in_parallel_appended_to_and_copied(spark, database, tmp_path):
+    days = [None, *(date(2026, 1, day) for day in range(1, 10))]
+    rows = history(spark, *({"date": day, "time": "10:00:00", "total_order_value": Decimal("0.1")} for day in days))
+    as_left = rows.withColumns({"date": rows.date.cast("string"), "total_order_value": F.lit(0.1)})
+    append_to_database(as_left, database, "funnel", "earlier", {**TEXT_WIDTHS, "date": 20})
+    target = DatabaseTarget(database)
+    target.append("funnel", rows, "now")
+    assert_same_rows(rows_of(target.read("funnel")), rows_of(rows) * 2)
+    assert target.read("funnel").select(F.spark_partition_id()).distinct().count() > 1
+    assert target.high_water_mark("funnel") == at("2026-01-09 10:00")
+    assert rows_of(database.query("SELECT COUNT(*) AS n FROM funnel")) == [(20,)]
+    for _ in range(2):
+        copied = copy_funnel(database, "funnel", str(tmp_path / "copy")).select("date", "copied_rows", "total_value")
+        assert_same_rows(rows_of(copied), [(day, 2, Decimal("0.2")) for day in days])
 
 
 def test_a_refresh_stopped_between_its_two_tables_is_completed(spark, tmp_path):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import gzip
+import json
+import random
 from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from ordertrail.plans.raw_tables import import_exports
+from ordertrail.plans.raw_tables import import_exports, import_kind
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS, MissingColumnsError
 from ordertrail.session import session_settings
 from ordertrail.sources import formats
@@ -17,7 +19,7 @@ from ordertrail.sources.formats import CsvFormat, ParquetFormat
 from ordertrail.sources.scans import scan_events, scan_folder, scan_orders
 from ordertrail.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import at, bill, event, land_csv, shop, till_line
+from tests.rows import at, bill, event, land_csv, land_parquet, shop, till_line
 from tests.stops import Stopped, stopping_before
 
 
@@ -74,6 +76,43 @@ def test_records_may_span_lines(spark, landing):
     assert events_in(spark, landing, "event_ts", "store_name") == [("t", name) for name in ["First", *names]]
 
 
+@pytest.mark.parametrize("later_quotes", ["", '"Tea, iced"', '"two\nlines"'])
+def test_an_unclosed_quote_costs_only_its_own_record(spark, landing, later_quotes):
+    # The broken quoting is made up for the test.
+    names = {9: '"never closed', 500: later_quotes}
+    records = [f"PLP,{number},{names.get(number, '')}\n" for number in range(1000)]
+    (landing / "funnelanalysis.csv").write_text("".join(["Action,Timestamp,Store name\n", *records]))
+    assert events_in(spark, landing, "event_ts") == [(str(number),) for number in range(1000) if number != 9]
+    quarantined = spark.read.parquet(str(landing.parent / "rejected_events"))
+    assert rows_of(quarantined.select("line_text")) == [('PLP,9,"never closed',)]
+
+
+def test_wide_files_with_line_breaks_reject_by_the_same_rule(spark, landing):
+    header, gap = ",".join(["Action", *map(str, range(198)), "Shop ID"]), "," * 199
+    (landing / "funnelanalysis.csv").write_text(f'{header}\n"a\nb"{gap}S1\nPLP{gap}S2,\n"c\nd"{gap}S3,\nPDP{gap}S4')
+    assert events_in(spark, landing, "action", "shop_id") == [("a\nb", "S1"), ("PDP", "S4")]
+
+
+def test_any_quoted_text_survives_being_split_over_tasks(spark, landing, as_if_large):
+    draw = random.Random(1)
+    values = [tuple("".join(draw.choices('a",\n\r \\é', k=draw.randint(1, 5))) for _ in range(3)) for _ in range(600)]
+    land_csv(landing, EVENTS, 1, [event(action, time, store_name=name) for action, time, name in values])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"}):
+        assert events_in(spark, landing, "action", "event_ts", "store_name") == values
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, landing):
+    (landing / "funnelanalysis.csv").write_bytes(b"Action,Shop ID\rPLP,S1\rPDP,S2\r")
+    assert events_in(spark, landing, "action", "shop_id") == [("PLP", "S1"), ("PDP", "S2")]
+
+
+def test_parquet_exports_that_are_each_numbered_from_one_are_read_file_by_file(spark, landing):
+    land_parquet(landing, EVENTS, 1, [event("PLP", "a"), event("ORDER", "b")])
+    land_parquet(landing, EVENTS, 2, [event("ORDER", "c")])
+    scanned = scan_events(spark, str(landing), str(landing.parent), ParquetFormat())
+    assert rows_of(scanned.orderBy("seq").select("seq", "event_ts")) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_reading_order_holds_across_files_and_splits(spark, landing):
     land_csv(landing, EVENTS, "z", [event("PLP", n) for n in range(1, 2000)], landed="2026-02-01 02:00")
     land_csv(landing, EVENTS, "a", [event("PLP", n) for n in range(2000, 4000)], landed="2026-02-02 02:00")
@@ -166,3 +205,19 @@ def test_a_stopped_import_is_made_up_for_by_the_next(spark, landing, tmp_path):
         import_exports(spark, str(landing), data_dir)
     assert [import_exports(spark, str(landing), data_dir)["funnel_events"] for _ in range(2)] == [1, 0]
     assert rows_of(read_table(spark, data_dir, "funnel_events").select("action")) == [("PLP",)]
+
+
+def test_a_new_export_under_a_known_name_is_imported_and_archived_once(spark, landing, tmp_path):
+    def run() -> int:
+        return import_kind(spark, str(landing), str(tmp_path / "raw"), POS, archive=str(tmp_path / "archive"))
+
+    land_csv(landing, POS, "", [till_line("SWYO1", "Tea")])
+    with stopping_before("archive/pos_lines"), pytest.raises(Stopped):
+        run()
+    assert run() == 0
+    land_csv(landing, POS, "", [till_line("SWYO2", "Bun")] * 2, landed="2026-02-11 02:00")
+    assert [run(), run()] == [2, 0]
+    assert read_table(spark, str(tmp_path / "raw"), "pos_lines").count() == 3
+    assert (len(list(tmp_path.glob("archive/*/*/data.csv"))), list(landing.iterdir())) == (2, [])
+    notes = sorted(tmp_path.glob("raw/imports/pos_lines/*.json"))
+    assert [json.loads(note.read_text())["records"] for note in notes] == [{"data.csv": 1}, {"data.csv": 2}]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -19,7 +20,7 @@ from ordertrail.sources.formats import CsvFormat
 from ordertrail.streaming.bills import DailyRevenue, OrderBillMatches
 from ordertrail.streaming.events import CustomerState, DistinctEvents, HourlyStageCounts
 from ordertrail.streaming.feeds import Lateness, end_feed
-from ordertrail.streaming.ingest import ContinuousLoad, EventIngest
+from ordertrail.streaming.ingest import ContinuousLoad, EventIngest, RecordIngest
 from ordertrail.streaming.visits import AbandonedCheckouts, ShopVisits
 from tests.awkward import awkward_tables
 from tests.by_hand import grouped, numbered, timed_events
@@ -168,7 +169,7 @@ def test_an_alert_waits_until_no_order_can_still_arrive(spark, tmp_path):
         assert rows_of(job.read().select("customer")) == alerted
 
 
-def test_the_continuous_load_resumes_a_delivery_and_rereads_the_shop_list(spark, tmp_path):
+def test_the_continuous_load_resumes_a_delivery_rereads_the_shop_list_and_lets_bills_wait(spark, tmp_path):
     landing = tmp_path / "landing area"
     job = ContinuousLoad(spark, str(landing), str(tmp_path / "output"), file_format=CsvFormat())
     land_csv(landing, SHOPS, "", [shop("S1", "Alpha")])
@@ -182,6 +183,10 @@ def test_the_continuous_load_resumes_a_delivery_and_rereads_the_shop_list(spark,
     land_csv(landing, BILLS, 3, [bill("SWYO3")])
     job.catch_up()
     assert_same_rows(rows_of(job.read().select("store_name", "pos_order_id")), [("Alpha", "SWYO1"), ("Renamed", None)])
+    assert (landing / "response_3.csv").exists()
+    land_csv(landing, EVENTS, 2, [event("ORDER", "2026-02-03 10:00:00")])
+    job.catch_up()
+    assert ("Renamed", "SWYO3") in rows_of(job.read().select("store_name", "pos_order_id"))
     assert [path.name for path in landing.iterdir()] == ["shops.csv"]
 
 
@@ -196,7 +201,7 @@ def test_a_stream_follows_imported_csv_exports_with_the_lateness_it_is_given(spa
     assert rows_of(job.read()) == [(at("2026-02-01 10:00"), "S1", 2, 0, 0, 0, 0)]
 
 
-def test_ingest_takes_old_files_and_archives_none_that_it_has_not_read(spark, tmp_path):
+def test_ingest_takes_old_files_csv_files_and_new_ones_under_a_used_name(spark, tmp_path):
     landing = tmp_path / "landing"
     job = EventIngest(spark, str(landing), str(tmp_path / "output"))
     land_parquet(landing, SHOPS, "", [shop("S1", "Alpha")])
@@ -207,6 +212,64 @@ def test_ingest_takes_old_files_and_archives_none_that_it_has_not_read(spark, tm
     land_parquet(landing, EVENTS, "_empty", [])
     land_parquet(landing, EVENTS, "_old", [event("PDP", "2026-02-01 10:00:00")])
     os.utime(landing / "funnelanalysis_old.parquet", (DAY, DAY))
+    land_csv(landing, EVENTS, 1, [event("CHECKOUT", "2026-02-01 10:00:00")])
+    job.catch_up()
+    assert_same_rows(rows_of(job.read().select("action")), [("PLP",), ("ORDER",), ("PDP",), ("CHECKOUT",)])
+    assert {path.name for path in landing.iterdir()} == {"shops.parquet"}
+
+
+def test_a_running_job_accounts_for_every_record_also_under_a_used_name(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "notes.csv").write_text("not an export")
+    job = RecordIngest(spark, str(landing), str(tmp_path / "output"), created_patterns=["dd.MM.yyyy"])
+    # The broken records are made up for the test.
+    deliveries = ['01.02.2026,5551.0\n\n2026-02-01,5552\n01.02.2026,5553,surplus\n"open,5554\nNA', "02.02.2026,5555"]
+    (query,) = job.start("1 second")
+    try:
+        for number, records in enumerate(deliveries, 1):
+            (tmp_path / "draft").write_text(f"Created,customer_contact\n{records}\n")
+            (tmp_path / "draft").rename(landing / "data.csv")
+            deadline = time.monotonic() + 120
+            while len(list(tmp_path.glob("output/archive/*/journal/finished.json"))) < number:
+                assert not query.awaitTermination(1) and time.monotonic() < deadline
+    finally:
+        query.stop()
+    assert_same_rows(
+        rows_of(job.read().select("record_no", "customer", "record_time", "outcome")),
+        [
+            (1, "5551", at("2026-02-01"), "ok"),
+            (2, "5552", None, "untimed"),
+            (3, None, None, "rejected"),
+            (4, None, None, "rejected"),
+            (5, None, None, "untimed"),
+            (1, "5555", at("2026-02-02"), "ok"),
+        ],
+    )
+    assert_same_rows(rows_of(spark.read.parquet(job.path("archive/*/report"))), [("data.csv", 1, 2, 2), ("data.csv", 1, 0, 0)])
+    assert [path.name for path in landing.iterdir()] == ["notes.csv"]
+
+
+@pytest.mark.parametrize("in_landing_order", [True, False])
+def test_a_backlog_is_divided_into_batches_only_where_that_drops_nothing(spark, tmp_path, in_landing_order):
+    days = [at("2026-01-05") + timedelta(number) for number in range(20)]
+    for number, day in enumerate(days):
+        land_parquet(tmp_path / "landing", EVENTS, number, [event("PLP", day, landed_at=day + timedelta(1))])
+        written = DAY + (number if in_landing_order else -number)
+        os.utime(tmp_path / "landing" / f"funnelanalysis{number}.parquet", (written, written))
+    job = HourlyStageCounts(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
     job.catch_up()
-    assert_same_rows(rows_of(job.read().select("action")), [("PLP",), ("PDP",)])
-    assert {path.name for path in landing.iterdir()} == {"shops.parquet", "funnelanalysis1.parquet"}
+    assert_same_rows(rows_of(job.read().select("hour_start")), [(day,) for day in days])
+    assert len(list(tmp_path.glob("output/checkpoints/*/sources/0/[0-9]*"))) == (3 if in_landing_order else 1)
+
+
+def test_a_small_batch_writes_only_its_customers_and_compaction_loses_none(spark, tmp_path):
+    job = CustomerState(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
+    job.most_partitions, stored_rows = 2, []
+    for number, customers in enumerate([range(50), [7], [7]]):
+        events = [event("PLP", "2026-02-01 10:00:00", str(customer)) for customer in customers]
+        land_parquet(tmp_path / "landing", EVENTS, number, events)
+        job.catch_up()
+        stored_rows.append(spark.read.parquet(*job.read().inputFiles()).count())
+    assert stored_rows == [50, 51, 50]
+    assert dict(rows_of(job.read().select("customer", "event_rows"))) == {str(n): 3 if n == 7 else 1 for n in range(50)}
