@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordertrail.functions.text import as_column, matches
-from ordertrail.functions.times import ISO, MILLIS, PLAIN, from_second, parse_time
+from ordertrail.functions.times import DAY, ISO, MILLIS, PLAIN, from_second, parse_time, to_second
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
@@ -20,26 +20,32 @@ def _any_word(names: list[str], *others: str) -> str:
 
 _MONTH_NAME = _any_word(_MONTHS, "sept")
 _FILLER = _any_word(_WEEKDAYS, "tues", "thurs", "at", "on", "of", "t", "st", "nd", "rd", "th")
-_ZONE = r"(?: ?(?:z|utc|gmt|ist|bst|ces?t|[ecmp][sd]t)(?![a-z]))?(?: ?[+-]\d\d(?::?\d\d)?(?!\d))?(?: ?\([a-z ]+\))?"
+# Nearly all abbreviations of zones end in T. Two months do too.
+_ZONE_NAME = r"(?!(?:oct|sept)(?![a-z]))(?:z|utc|msk|wib|[a-z]{1,4}t)(?![a-z])"
+_ZONE = rf"(?: ?{_ZONE_NAME})?(?: ?[+-]\d\d(?::?\d\d)?(?!\d))?(?: ?\([a-z ]+\))?"
 _CLOCK = (
     r"(?<!\d)(\d\d?)(?::(\d\d?)(?::(\d\d?)(?:[.,]\d+)?)?(?![\d:])|(?= ?[ap]\.?m(?![a-z])))"
-    r"(?: ?([ap])\.?m(?![a-z])\.?)?" + _ZONE
+    r"(?:,? ?([ap])\.?m(?![a-z])\.?)?" + _ZONE
 )
 _FIRST_TWO_DIGIT_YEAR_OF_1900S = 69
+_PLAUSIBLE_SECONDS = 60 * DAY
 
 
-def parse_free_form(text: Column | str, day_first: bool = False) -> Column:
+def parse_free_form(text: Column | str, day_first: bool = False, near: Column | str | None = None) -> Column:
     """The time that a text spells, to the second; null if it spells none, or an impossible one.
 
     The clock is taken out first; a zone after it is ignored, since the exports deal in wall-clock times.
     What remains must be three numbers, or an English month name and two. Which number is which follows
     from their size, and where that leaves a choice the month comes first unless `day_first` is set.
-    Ten or thirteen digits are seconds or milliseconds since 1970.
+    Ten or thirteen digits could as well be a phone number. They count as seconds or milliseconds since 1970
+    only if that is within 60 days of the time `near`.
 
     Most rows are in a standard form. They are settled by a cast and never reach the regular expressions.
     """
     text = as_column(text)
-    counted = F.when(matches(text, r"\d{10}(\d{3})?"), from_second(F.substring(text, 1, 10).try_cast("bigint")))
+    second = F.when(matches(text, r"\d{10}(\d{3})?"), F.substring(text, 1, 10).try_cast("bigint"))
+    is_plausible = F.lit(False) if near is None else F.abs(second - to_second(near)) <= _PLAUSIBLE_SECONDS
+    counted = F.when(is_plausible, from_second(second))
     spelled = _given(_tidy(text), lambda tidied: _spelled_time(tidied, day_first))
     return F.coalesce(parse_time(text, PLAIN, MILLIS, ISO), counted, spelled)
 
@@ -68,6 +74,8 @@ def _tidy(text: Column) -> Column:
     """Lower case, single spaces, and separators put into all-digit dates such as `20260105T133700`."""
     text = F.trim(F.regexp_replace(F.lower(text), r"[\s  ]+", " "))
     text = F.regexp_replace(text, r"\A(\d{8})[t _]?(\d\d)(\d\d)(\d\d)(?!\d)", "$1 $2:$3:$4")
+    text = F.regexp_replace(text, r"\A(\d{8})[t _]?(\d\d)(\d\d)(?!\d)", "$1 $2:$3")
+    text = F.regexp_replace(text, r"\A(\d{8}|\d{4}-\d\d-\d\d)[t ](\d\d)(?![\d:]| ?[ap]\.?m)", "$1 $2:00")
     return F.regexp_replace(text, r"\A(\d{4})(\d\d)(\d\d)(?!\d)", "$1-$2-$3")
 
 

@@ -44,16 +44,20 @@ def time_formats_per_file(events: DataFrame) -> DataFrame:
 
 
 def recover_times(events: DataFrame, day_first: bool = False) -> DataFrame:
-    """Each event's time, read without a list of formats. `recovered` ones are lost to the standard load."""
+    """Each event's time, read without a list of formats.
+
+    The standard load loses the `recovered` ones, and gets the `corrected` ones wrong by cutting them at a comma.
+    """
     outcome = (
         F.when(F.col("event_ts").isNull(), "missing")
-        .when(F.col("standard").isNotNull(), "standard")
+        .when(F.col("standard") == F.col("event_time"), "standard")
+        .when(F.col("standard").isNotNull(), "corrected")
         .when(F.col("event_time").isNotNull(), "recovered")
         .otherwise("unreadable")
     )
     return (
         events.withColumn("standard", event_time())
-        .withColumn("event_time", F.coalesce("standard", parse_free_form("event_ts", day_first)))
+        .withColumn("event_time", F.coalesce(parse_free_form("event_ts", day_first, "landed_at"), "standard"))
         .select("seq", "file_name", "event_ts", "event_time", outcome.alias("outcome"))
     )
 

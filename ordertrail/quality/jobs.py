@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
-from ordertrail.quality import bills, events, landing, ledger, loads, repairs, repeats
+from ordertrail.quality import bills, events, landing, ledger, loads, repairs, repeats, revenue
 from ordertrail.sinks.files import publish
 from ordertrail.sources.tables import read_table, read_tables
 from ordertrail.workspace import output_folder
@@ -38,6 +38,20 @@ def event_time_free_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.recover_times(read_table(spark, data_dir, "funnel_events"))
 
 
+def partner_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the times of the events from partners' apps, which write them as they like."""
+    return events.recover_times(read_table(spark, data_dir, "partner_events"))
+
+
+def funnel_bill_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain the gap between billed and published revenue order by order, and total it per outcome."""
+    output_dir = output_folder(spark, output_dir)
+    orders = revenue.published_against_billed(*read_tables(spark, data_dir, "funnel_events", "shops", "bills"))
+    orders = publish(orders, output_dir, "published_against_billed")
+    publish(revenue.totals_per_outcome(orders), output_dir, "revenue_per_outcome")
+    return orders
+
+
 def unmapped_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the shop ids and store names that the shop list lacks, and the events that each one costs."""
     return events.unlisted_values(*read_tables(spark, data_dir, "funnel_events", "shops", "store_aliases"))

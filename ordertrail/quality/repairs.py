@@ -18,30 +18,37 @@ IMPOSSIBLE = "impossible"
 def repair_events(events: DataFrame, shops: DataFrame, aliases: DataFrame) -> DataFrame:
     """The raw events with an unreadable time or unlisted shop, mended as far as that takes no guessing.
 
-    A time in another known format is rewritten in the plain one. A shop is looked for by its id without
-    padding and case, then by the corrected store name; either must lead to exactly one listed id.
-    `time_repair` and `shop_repair` say what was done, and `replayable` whether a load would now take the event.
+    A time in another known format is rewritten in the plain one. A shop is looked for by its id without padding and
+    case. Only an event without an id is looked up by its corrected store name, since an unlisted id may be that of
+    a real shop. Either must lead to exactly one listed id. `time_repair` and `shop_repair` say what was done,
+    `replayable` whether a load would now take the event, and two more columns what was sent.
     """
     judged = with_listed_flag(with_computed_once(events, "timed", event_time().isNotNull()), shops)
     timed, listed = F.col("timed"), F.col("listed")
-    dropped = correct_store_names(judged.where(~(timed & listed)), aliases).withColumn("loose_id", _loose_id())
+    as_sent = {f"{name}_as_sent": F.col(name) for name in ("event_ts", "shop_id", "store_name")}
+    dropped = judged.where(~(timed & listed)).withColumns(as_sent)
+    dropped = correct_store_names(dropped, aliases).withColumn("loose_id", _loose_id())
 
     entries = listed_shops(shops).withColumn("loose_id", _loose_id())
     for key in ("loose_id", "store_name"):
         dropped = lookup_join(dropped, _only_shop_per(entries, key), [key], "left")
-    by_id, by_name = F.col("shop_by_loose_id"), F.col("shop_by_store_name")
+    by_id = F.col("shop_by_loose_id")
+    by_name = F.when(F.coalesce("loose_id", F.lit("")) == "", F.col("shop_by_store_name"))
     plain_text = F.when(~timed, parse_time("event_ts", *KNOWN_FORMATS.values()).cast("string"))
 
     repaired = dropped.withColumns(
         {
             "event_ts": F.coalesce(plain_text, "event_ts"),
             "shop_id": F.coalesce(F.when(~listed, F.coalesce(by_id, by_name)), "shop_id"),
+            "store_name": F.col("store_name_as_sent"),
             "time_repair": _first_that_worked(timed, other_format=plain_text),
             "shop_repair": _first_that_worked(listed, tidied_id=by_id, store_name=by_name),
         }
     )
     replayable = (F.col("time_repair") != IMPOSSIBLE) & (F.col("shop_repair") != IMPOSSIBLE)
-    return repaired.select(*events.columns, "time_repair", "shop_repair", replayable.alias("replayable"))
+    return repaired.withColumn("replayable", replayable).select(
+        *events.columns, "time_repair", "shop_repair", "replayable", "event_ts_as_sent", "shop_id_as_sent"
+    )
 
 
 def _loose_id() -> Column:

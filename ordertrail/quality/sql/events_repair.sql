@@ -9,7 +9,7 @@ WITH loose_ids AS (
 ), by_name AS (
     SELECT store_name, min(shop_id) AS found FROM listed_shops GROUP BY store_name HAVING count(DISTINCT shop_id) = 1
 ), judged AS (
-    SELECT e.* REPLACE (coalesce(a.store_name, e.store_name) AS store_name),
+    SELECT e.*, coalesce(a.store_name, e.store_name) AS corrected_name,
            EXISTS (FROM listed_shops s WHERE s.shop_id = e.shop_id) AS listed
     FROM parsed_events e LEFT JOIN store_aliases a ON a.spelling = e.store_name
 )
@@ -25,8 +25,9 @@ SELECT e.seq, e.file_name, e.landed_at, e.action,
             WHEN i.found IS NOT NULL THEN 'tidied_id'
             WHEN n.found IS NOT NULL THEN 'store_name'
             ELSE 'impossible' END AS shop_repair,
-       'impossible' NOT IN (time_repair, shop_repair) AS replayable
+       'impossible' NOT IN (time_repair, shop_repair) AS replayable,
+       e.event_ts AS event_ts_as_sent, e.shop_id AS shop_id_as_sent
 FROM judged e
 LEFT JOIN by_id i ON i.shop_id = e.shop_id
-LEFT JOIN by_name n ON n.store_name = e.store_name
+LEFT JOIN by_name n ON n.store_name = e.corrected_name AND trim(coalesce(e.shop_id, ''), ' ') = ''
 WHERE e.event_time IS NULL OR NOT e.listed

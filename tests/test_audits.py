@@ -27,7 +27,7 @@ def test_a_load_takes_exactly_the_repaired_events_that_are_called_replayable(spa
 
 def test_a_repair_never_chooses_between_shops(spark):
     shops = [shop("S1", "Alpha"), shop("S2", "Chain"), shop("S3", "Chain"), shop("X1", "Big"), shop("x1", "Small")]
-    sent = [(" s1", "Chain"), ("S9", "Alpha."), ("S9", "Chain"), ("X1 ", None)]
+    sent = [(" s1", "Chain"), (None, "Alpha."), ("S9", "Alpha."), ("", "Chain"), ("X1 ", None)]
     events = [event("PLP", "2026-02-01 10:00:00", shop=shop_id, store_name=name) for shop_id, name in sent]
     aliases = [{"spelling": "Alpha.", "store_name": "Alpha"}]
     repaired = repair_events(
@@ -35,8 +35,9 @@ def test_a_repair_never_chooses_between_shops(spark):
     )
     assert_same_rows(
         rows_of(repaired.select("shop_id", "shop_repair")),
-        [("S1", "tidied_id"), ("S1", "store_name"), ("S9", "impossible"), ("X1 ", "impossible")],
+        [("S1", "tidied_id"), ("S1", "store_name"), ("S9", "impossible"), ("", "impossible"), ("X1 ", "impossible")],
     )
+    assert_same_rows(rows_of(repaired.select("shop_id_as_sent", "store_name")), sent)
 
 
 def test_free_form_reading_says_which_times_the_standard_load_would_lose(spark, tmp_path):
@@ -45,6 +46,10 @@ def test_free_form_reading_says_which_times_the_standard_load_would_lose(spark,
         "2026-02-01 10:00:00,250": (at("2026-02-01 10:00"), "standard"),
         "02/01/2026 10:00:00": (at("2026-02-01 10:00"), "recovered"),
         " Sunday, 1 February 2026 10:00 pm": (at("2026-02-01 22:00"), "recovered"),
+        "2026-01-05 10:00:00, PM": (at("2026-01-05 22:00"), "corrected"),
+        "1767607200123": (at("2026-01-05 10:00"), "recovered"),
+        "2026010510": (None, "unreadable"),
+        "5550000001": (None, "unreadable"),
         "2026-02-30 10:00:00": (None, "unreadable"),
         "": (None, "unreadable"),
         None: (None, "missing"),

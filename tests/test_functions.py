@@ -135,7 +135,10 @@ def test_free_form_times_put_the_month_first_when_in_doubt_and_invent_nothing(sp
         "13.04.2026 7:05": at("2026-04-13 07:05"),
         "1st of Sept '26, 5 p.m.": at("2026-09-01 17:00"),
         "20260105": at("2026-01-05"),
-        "1767607200123": at("2026-01-05 10:00"),
+        "1767607200123": None,
+        "2026-01-05T10": at("2026-01-05 10:00"),
+        "10:30 Oct 5 2026": at("2026-10-05 10:30"),
+        **dict.fromkeys(["202601051030", "20260105T1030", "2026-01-05 10:30 JST"], at("2026-01-05 10:30")),
         **dict.fromkeys([*junk, None]),
     }
     check(spark, parse_free_form, cases)
