@@ -48,6 +48,15 @@ def coupon_uplift_model(
     return estimate.customers
 
 
+def coupon_trial_uplift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from a randomised coupon trial which buyers a coupon wins over, and check that on its last wave."""
+    tables = read_tables(spark, data_dir, "coupon_offers", "bills", "campaign_bills", "funnel_events")
+    offers, earlier_bills, trial_bills, events = tables
+    estimate = uplift.estimate_trial_uplift(offers, earlier_bills.union(trial_bills), events)
+    _report(estimate.validation, output_dir, "coupon_trial_quality")
+    return estimate.customers
+
+
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster buyers into five segments by frequency, spend, coupon use and pickup."""
     segmented = segments.segment_buyers(read_table(spark, data_dir, "bills"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +13,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _SCORE_BINS = 1000
 
 # Before seeing data, one deviation of a feature is expected to move the log odds by about a half. A prior,
@@ -29,10 +33,14 @@ class LogisticModel:
 
 
 def fit_logistic(cases: DataFrame, features: Sequence[str], label: str, weight: Column | None = None) -> LogisticModel:
-    """Fit the chance that the boolean `label` is true. Without both outcomes there is nothing to learn from."""
+    """Fit the chance that the boolean `label` is true.
+
+    Without both outcomes there is nothing to learn from. This then warns, and gives everyone the smoothed base rate.
+    """
     outcomes = dict(cases.groupBy(label).count().collect())
     if len(outcomes) < 2:
-        return LogisticModel(0.0, {})
+        log.warning("cannot learn %s from the outcomes %s; does the cutoff suit the data?", label, outcomes)
+        return LogisticModel(math.log((outcomes.get(True, 0) + 1) / (outcomes.get(False, 0) + 1)), {})
     penalty = _PRIOR_PRECISION / sum(outcomes.values())
     weight = F.lit(1.0) if weight is None else weight
     numbers = cases.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight"))
@@ -64,7 +72,8 @@ def probability_error(model: LogisticModel, cases: DataFrame, weight: Column) ->
 def quality_report(scored: DataFrame, label: str) -> DataFrame:
     """One row on how well `probability` foretells `label`: cases, rates, Brier score and area under the ROC curve.
 
-    The area is taken from a histogram of the scores, so the cases are never sorted.
+    The area is taken from a histogram of the scores, so the cases are never sorted. `base_rate_only` flags a model
+    that gives every case the same score, as one does that had too little to learn from.
     """
     probability, happened = F.col("probability"), F.col(label)
     bins = scored.groupBy(F.floor(probability * _SCORE_BINS).alias("bin")).agg(
@@ -72,6 +81,8 @@ def quality_report(scored: DataFrame, label: str) -> DataFrame:
         F.count_if(~happened).alias("negatives"),
         F.sum(probability).alias("predicted"),
         F.sum((probability - happened.cast("int")) ** 2).alias("squared_error"),
+        F.min(probability).alias("lowest"),
+        F.max(probability).alias("highest"),
     )
     negatives_beaten = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
@@ -82,4 +93,5 @@ def quality_report(scored: DataFrame, label: str) -> DataFrame:
         F.try_divide(F.sum("predicted"), cases).alias("predicted_rate"),
         F.try_divide(F.sum("squared_error"), cases).alias("brier_score"),
         F.try_divide(F.sum("wins"), positives.cast("double") * negatives).alias("roc_auc"),
+        (F.min("lowest") == F.max("highest")).alias("base_rate_only"),
     )

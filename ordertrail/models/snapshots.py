@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertrail.analytics.orders import PAID
-from ordertrail.functions.times import date_of
+from ordertrail.functions.times import date_literal, date_of
 from ordertrail.operators.cleaning import CANCELLED, customer_events, customer_orders
 from ordertrail.workspace import materialize
 
@@ -43,11 +43,16 @@ def order_history(bills: DataFrame) -> DataFrame:
     return materialize(orders)
 
 
+def each_date(days: Sequence[date]) -> Column:
+    """A generator that repeats a row once for each distinct date."""
+    return F.explode(F.array(*map(date_literal, sorted(set(days)))))
+
+
 def buyer_snapshots(orders: DataFrame, events: DataFrame, mornings: Sequence[date]) -> DataFrame:
     """One row per `as_of` date and customer who had ordered before it, from earlier orders and events only."""
 
     def per_snapshot(rows: DataFrame) -> GroupedData:
-        dated = rows.withColumn("as_of", F.explode(F.lit(sorted(set(mornings)))))
+        dated = rows.withColumn("as_of", each_date(mornings))
         return dated.where(F.col("date") < F.col("as_of")).groupBy("customer", "as_of")
 
     def fading(half_life: int) -> Column:

@@ -1,7 +1,8 @@
-"""How much a coupon on a customer's next order raises the chance of a further one.
+"""How much a coupon raises the chance that a customer orders again.
 
-Coupons were not handed out at random. Trials are weighted by the inverse of their estimated chance of getting
-the treatment that they got, which removes the bias that the features can explain, but no other.
+The evidence is a randomised trial, or else the coupons on past orders, which were not handed out at random. Either
+way, trials are weighted by the inverse of their estimated chance of getting the treatment that they got. That
+removes the bias that the features can explain, but no other.
 """
 
 from __future__ import annotations
@@ -12,14 +13,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordertrail.functions.text import clean_phone
 from ordertrail.models.logistic import fit_logistic, probability_error
-from ordertrail.models.snapshots import SNAPSHOT_FEATURES, buyer_snapshots, order_history
+from ordertrail.models.snapshots import SNAPSHOT_FEATURES, buyer_snapshots, each_date, order_history
 from ordertrail.operators.dedup import keep_first
 from ordertrail.workspace import materialize
 
 # Estimated chances of a coupon are kept this far from 0 and 1, so that no single trial outweighs the rest.
 _PROPENSITY_MARGIN = 0.05
 
+# Outside these chances of a coupon, one of the two models would be extrapolating.
+_LEAST_OVERLAP = 0.1
+
 # Standard errors by which an estimate must clear the bar: one-sided confidence of 95%.
 _CAUTION = 1.645
 
@@ -35,17 +40,52 @@ class Uplift:
 def estimate_uplift(
     bills: DataFrame, events: DataFrame, cutoff: date, period_days: int = 14, min_uplift: float = 0.03
 ) -> Uplift:
-    """Fit one model of reordering with a coupon and one without, on trials that were over by `cutoff`.
+    """The effect of a coupon on one order on the chance of the next, from every period that was over by `cutoff`.
 
-    Buyers are scored as of the day after the last bill landed. The difference of two models is noisy, so a
-    buyer gets a coupon only if the trials show with confidence that their uplift is at least `min_uplift`.
+    Buyers are scored as of the day after the last bill landed.
     """
     orders = order_history(bills)
-    training = [cutoff - timedelta(2 * period_days), cutoff - timedelta(3 * period_days)]
+    # A trial's outcome is known at the end of the period after its own.
+    periods_back = F.ceil(F.datediff(F.lit(cutoff), "date") / period_days)
+    periods = orders.where(periods_back >= 2).select(periods_back).distinct().collect()
+    training = [cutoff - timedelta(back * period_days) for (back,) in periods if back * period_days < cutoff.toordinal()]
     today = bills.agg(F.date_add(F.max("landed_at").cast("date"), 1)).first()[0] or cutoff
     snapshots = materialize(buyer_snapshots(orders, events, [*training, cutoff, today]))
-    trials = materialize(snapshots.join(_trials(orders, [*training, cutoff], period_days), ["customer", "as_of"]))
+    trials = snapshots.join(_trials(orders, [*training, cutoff], period_days), ["customer", "as_of"])
+    return _learn(materialize(trials), snapshots.where(F.col("as_of") == today), cutoff, min_uplift)
+
+
+def estimate_trial_uplift(
+    offers: DataFrame, bills: DataFrame, events: DataFrame, period_days: int = 14, min_uplift: float = 0.03
+) -> Uplift:
+    """The effect of a coupon sent in a trial on the chance of an order within a period. The last wave is held out.
 
+    An entry without a coupon is a control. Buyers are scored as of the end of the last wave.
+    """
+    entries = (
+        offers.groupBy(clean_phone("customer_number").alias("customer"), F.col("offered_on").alias("as_of"))
+        .agg((F.count("coupon") > 0).alias("with_coupon"))
+        .dropna()
+    )
+    waves = sorted(day for (day,) in entries.select("as_of").distinct().collect()) or [date.today()]
+    orders, today = order_history(bills), waves[-1] + timedelta(period_days)
+    ordered = (
+        orders.withColumn("as_of", each_date(waves))
+        .where(F.datediff("date", "as_of").between(0, period_days - 1))
+        .select("customer", "as_of", F.lit(True).alias("reordered"))
+        .distinct()
+    )
+    snapshots, keys = materialize(buyer_snapshots(orders, events, [*waves, today])), ["customer", "as_of"]
+    trials = snapshots.join(entries, keys).join(ordered, keys, "left").fillna({"reordered": False})
+    return _learn(materialize(trials), snapshots.where(F.col("as_of") == today), waves[-1], min_uplift)
+
+
+def _learn(trials: DataFrame, buyers: DataFrame, cutoff: date, min_uplift: float) -> Uplift:
+    """Fit one model of reordering with a coupon and one without, on the trials before `cutoff`.
+
+    The difference of two models is noisy. A buyer gets a coupon only if the trials show with confidence that their
+    uplift is at least `min_uplift`, and if buyers like them were seen both with a coupon and without.
+    """
     past, with_coupon = trials.where(F.col("as_of") < cutoff), F.col("with_coupon")
     propensity = fit_logistic(past, SNAPSHOT_FEATURES, "with_coupon").probability()
     weight = 1 / F.greatest(F.when(with_coupon, propensity).otherwise(1 - propensity), F.lit(_PROPENSITY_MARGIN))
@@ -56,15 +96,16 @@ def estimate_uplift(
         errors.append(probability_error(model, past.where(group), weight))
 
     def decide(rows: DataFrame) -> DataFrame:
+        comparable = propensity.between(_LEAST_OVERLAP, 1 - _LEAST_OVERLAP)
+        is_proven = F.col("uplift") - _CAUTION * F.col("uplift_error") >= min_uplift
         return (
-            rows.withColumns({**chances, "uplift_error": F.hypot(*errors)})
+            rows.withColumns({**chances, "uplift_error": F.hypot(*errors), "comparable": comparable})
             .withColumn("uplift", F.col("chance_with_coupon") - F.col("chance_without"))
-            .withColumn("send_coupon", F.col("uplift") - _CAUTION * F.col("uplift_error") >= min_uplift)
+            .withColumn("send_coupon", F.col("comparable") & is_proven)
         )
 
-    customers = decide(snapshots.where(F.col("as_of") == today))
     return Uplift(
-        customers.select("customer", "past_orders", *chances, "uplift", "uplift_error", "send_coupon"),
+        decide(buyers).select("customer", "past_orders", *chances, "uplift", "uplift_error", "comparable", "send_coupon"),
         _validate(decide(trials.where(F.col("as_of") == cutoff)).withColumn("weight", weight)),
     )
 
@@ -74,7 +115,7 @@ def _trials(orders: DataFrame, starts: list[date], period_days: int) -> DataFram
     first_of_day = keep_first(orders.drop("paid", "cancelled"), ["customer", "date"], ["created", "seq"])
     day = F.datediff("date", "as_of")
     periods = (
-        first_of_day.withColumn("as_of", F.explode(F.lit(starts)))
+        first_of_day.withColumn("as_of", each_date(starts))
         .where(day.between(0, 2 * period_days - 1))
         .groupBy("customer", "as_of")
         .agg(F.min_by("with_coupon", "date").alias("with_coupon"), F.sort_array(F.collect_list(day)).alias("days"))

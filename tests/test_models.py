@@ -20,7 +20,7 @@ from ordertrail.sources.tables import DEFAULT_CUTOFF as CUTOFF
 from tests.awkward import awkward_tables
 from tests.by_hand import first_of_each, grouped, numbered, timed_events
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.rows import at, bill, write_tables
+from tests.rows import at, bill, event, write_tables
 
 AWKWARD = {name: numbered(rows) for name, rows in awkward_tables(seed=1).items()}
 
@@ -91,6 +91,46 @@ def test_predictions_are_the_same_without_the_held_out_period(spark, awkward_dir
     assert_same_rows(rows_of(job(spark, past_only).drop(outcome)), rows_of(job(spark, awkward_dir).drop(outcome)))
 
 
+def test_conversion_scores_ignore_what_follows_the_first_three_steps(spark, awkward_dir, tmp_path):
+    scored = rows_of(jobs.visit_conversion_model(spark, awkward_dir))
+    last_day = max(day for _, day, ordered, _ in scored if not ordered)
+    late_orders = [event("ORDER", f"{day} 23:59:59", customer) for customer, day, *_ in scored if day == last_day]
+    data_dir = write_tables(tmp_path, funnel_events=AWKWARD["funnel_events"] + late_orders)
+    rescored = jobs.visit_conversion_model(spark, data_dir).where(F.col("date") <= last_day)
+    expected = [(name, day, ordered or day == last_day, score) for name, day, ordered, score in scored if day <= last_day]
+    assert_same_rows(rows_of(rescored), expected)
+
+
+def test_a_model_with_one_outcome_to_learn_from_says_so_and_gives_the_base_rate(spark, tmp_path, caplog):
+    bills = [bill(f"SWYO{number}", str(number), created=at("2026-01-05")) for number in range(8)]
+    scored = jobs.customer_churn_model(spark, write_tables(tmp_path / "raw", bills=bills), str(tmp_path))
+    assert rows_of(scored.select("probability")) == [(pytest.approx(0.9),)] * 8
+    assert "cannot learn churned" in caplog.text
+    assert spark.read.parquet(str(tmp_path / "churn_quality")).first().base_rate_only
+
+
+def test_with_many_orders_the_forecast_clearly_beats_each_shops_mean(spark, tmp_path):
+    draw, bills = np.random.default_rng(1), []
+    for shop_no, level in enumerate(1500 * draw.dirichlet(np.ones(60))):
+        for day in range(70):
+            placed = {"shop_id": f"S{shop_no}", "created": datetime(2026, 1, 5) + timedelta(day)}
+            orders = draw.poisson(level * (1.2 if day % 7 >= 5 else 0.92))
+            bills += [{"order_id": f"{shop_no}-{day}-{number}", **placed} for number in range(orders)]
+    trained = Counter(row["shop_id"] for row in bills if row["created"].date() < CUTOFF)
+    found = rows_of(jobs.shop_demand_forecast(spark, write_tables(tmp_path, bills=bills)))
+    assert sum(actual for _, _, actual, _ in found) >= 20_000
+    error = sum((actual - forecast) ** 2 for _, _, actual, forecast in found)
+    assert error <= 0.9 * sum((actual - trained[shop_id] / 56) ** 2 for shop_id, _, actual, _ in found)
+
+
+def test_buyers_picked_from_the_trial_respond_more_in_its_held_out_wave(spark, sample_dir, tmp_path):
+    decided = jobs.coupon_trial_uplift(spark, sample_dir, str(tmp_path)).toPandas()
+    quality = spark.read.parquet(str(tmp_path / "coupon_trial_quality"))
+    held_out = dict(rows_of(quality.select("send_coupon", "observed_uplift")))
+    assert decided.comparable.all()
+    assert held_out[True] > max(held_out[False], 0.03)
+
+
 def test_segments_are_tight_and_settled(spark, sample_dir, tmp_path):
     buyers = jobs.customer_segments(spark, sample_dir, str(tmp_path)).toPandas()
     axes = [np.log(buyers.order_count), np.log1p(buyers.mean_paid), buyers.coupon_share, buyers.pickup_share]
