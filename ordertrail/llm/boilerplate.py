@@ -49,12 +49,13 @@ def remove_boilerplate(
         .select("kept", all_lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     )
     staying = F.array_except(F.transform("lines", lambda _, number: number), "dropped")
-    return marked.select(
-        "kept.*",
+    cleaned = marked.select(
+        "kept",
         F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
         F.array_size("dropped").cast("long").alias("n_removed"),
     )
+    return cleaned.select("kept.*", "text", "n_lines", "n_removed")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
