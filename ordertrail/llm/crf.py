@@ -36,25 +36,32 @@ class ChainModel(NamedTuple):
 
 
 def fit_chain_model(features: np.ndarray, labels: np.ndarray, places: np.ndarray) -> ChainModel:
-    """Maximise the conditional likelihood under a Gaussian prior with Adam. Time grows with the longest chain."""
+    """Maximise the conditional likelihood under a Gaussian prior with Adam. Time grows with the longest chain.
+
+    Keeping either label earns the same score. Otherwise the transitions could stand in for the bias, and a short
+    chain, which has few of them, would be judged differently from a long one.
+    """
     by_place = [np.flatnonzero(places == place) for place in range(1, places.max(initial=0) + 1)]
     later = np.flatnonzero(places > 0)
-    observed = np.concatenate([labels @ features, np.bincount(2 * labels[later - 1] + labels[later], minlength=4)])
+    observed = np.append(labels @ features, (labels[later - 1] == labels[later]).sum())
     parameters, mean, square = np.zeros((3, len(observed)))
-    model = ChainModel(parameters[:-4], parameters[-4:].reshape(2, 2))
+
+    def model() -> ChainModel:
+        return ChainModel(parameters[:-1], parameters[-1] * np.eye(2))
+
     for step in range(1, _STEPS + 1):
-        gradient = observed - _expected_counts(model, features, by_place, later) - parameters / _PRIOR_VARIANCE
+        gradient = observed - _expected_counts(model(), features, by_place, later) - parameters / _PRIOR_VARIANCE
         mean += 0.1 * (gradient - mean)
         square += 0.05 * (gradient**2 - square)
         rate = _LEARNING_RATE * (1 - step / _STEPS)
         parameters += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
-    return model
+    return model()
 
 
 def _expected_counts(
     model: ChainModel, features: np.ndarray, by_place: list[np.ndarray], later: np.ndarray
 ) -> np.ndarray:
-    """The features and transitions that the model expects, by the forward-backward algorithm on log odds."""
+    """The features and kept labels that the model expects, by the forward-backward algorithm on log odds."""
 
     def passed_on(odds: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.logaddexp(odds + scores[1, 1], scores[0, 1]) - np.logaddexp(odds + scores[1, 0], scores[0, 0])
@@ -69,4 +76,4 @@ def _expected_counts(
     before, after = forward[later - 1], backward[later]
     pairs = np.stack([np.zeros(len(later)), after, before, before + after]) + model.transitions.reshape(4, 1)
     pairs = np.exp(pairs - pairs.max(axis=0))
-    return np.concatenate([is_true @ features, (pairs / pairs.sum(axis=0)).sum(axis=1)])
+    return np.append(is_true @ features, ((pairs[0] + pairs[3]) / pairs.sum(axis=0)).sum())

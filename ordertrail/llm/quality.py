@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import string
 import warnings
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.llm.arrays import covered, first_and_count, owners, ranges, salted
+from ordertrail.llm.arrays import covered, first_and_count, mix, owners, ranges, salted
 from ordertrail.llm.batches import list_sizes, lists, map_column
 from ordertrail.llm.crf import ChainModel, fit_chain_model
 from ordertrail.llm.words import Words, byte_class, in_class, span_hashes, starts_character
@@ -30,10 +31,15 @@ _CAPITALS = byte_class(string.ascii_uppercase.encode())
 _DIGITS = byte_class(string.digits.encode())
 _PUNCTUATION = byte_class(string.punctuation.encode())
 _SENTENCE_ENDS = byte_class(b".!?\"'")
-_FEATURES = 12
+_FEATURES = 18
 
-# For training, a line that this many sampled documents share is boilerplate even in a good document.
+# The model that calls every line content.
+UNTRAINED_MODEL = ChainModel(np.zeros(_FEATURES), np.zeros((2, 2)))
+
+# For training, a line that this many sampled documents share is boilerplate even in a good document. It is shown only
+# that often, so that neither a ubiquitous footer nor a large group of copies outweighs all other lines.
 _SHARED_BY = 4
+_LINES_PER_PASSAGE = 3
 _LINES_PER_TRAINING_CHAIN = 32
 
 _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -77,15 +83,22 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2000,
     is_good = table["quality"].to_numpy() == 1
     if is_good.all() or not is_good.any():
         warnings.warn("the labels lack good or poor documents, so only the fixed rules apply", stacklevel=2)
-        return ChainModel(np.zeros(_FEATURES), np.zeros((2, 2)))
+        return UNTRAINED_MODEL
 
     lines = table["lines"].combine_chunks()
-    counts, hashes = list_sizes(lines), lines.flatten().to_numpy().view(np.uint64)
-    is_new_in_document = first_and_count(salted(hashes, owners(counts)))[0] == np.arange(len(hashes))
-    line = first_and_count(hashes)[0]
-    is_content = np.repeat(is_good, counts) & (np.bincount(line, is_new_in_document)[line] < _SHARED_BY)
+    counts, hashes = list_sizes(lines), lines.flatten().to_pylist()
+    holders: defaultdict[int, dict[int, int]] = defaultdict(dict)
+    pairs = zip(hashes, owners(counts).tolist(), strict=True)
+    is_shown = np.array([holders[line].setdefault(doc, len(holders[line])) < _SHARED_BY for line, doc in pairs])
+    is_content = np.repeat(is_good, counts) & [len(holders[line]) < _SHARED_BY for line in hashes]
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
-    return fit_chain_model(features, is_content.astype(np.int64), ranges(0, counts) % _LINES_PER_TRAINING_CHAIN)
+
+    # Most documents are all content or all boilerplate, from which the model would learn never to change its label.
+    # So their lines are cut into short passages, and those are spliced into mixed chains.
+    passage = np.cumsum(ranges(0, counts) % _LINES_PER_PASSAGE == 0).astype(np.uint64)
+    spliced = np.flatnonzero(is_shown)[np.argsort(mix(passage[is_shown]), kind="stable")]
+    places = np.arange(len(spliced)) % _LINES_PER_TRAINING_CHAIN
+    return fit_chain_model(features[spliced], is_content[spliced].astype(np.int64), places)
 
 
 def _count_between(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -115,17 +128,16 @@ class _Lines:
         self.word_is_repeated = covered(twice, twice + _REPEAT_WORDS, len(words))
 
     def features(self) -> np.ndarray:
-        """What each line looks like, whatever its language, in values of about 0 to 1."""
+        """What each line looks like, whatever its language, and the same again weighted by its length."""
         words = self._words
         word_bytes = np.add.reduceat(words.ends - words.starts, self._word_bounds[:-1])
         symbols, capitals, digits, punctuation = (
             _count_between(in_class(words.data, members), self._byte_bounds)
             for members in (_SYMBOLS, _CAPITALS, _DIGITS, _PUNCTUATION)
         )
-        return np.column_stack(
+        looks = np.column_stack(
             [
                 np.ones(len(self.owner)),
-                np.minimum(np.log1p(self.n_words) / 4, 1),
                 np.minimum(word_bytes / self.n_words / 12, 1),
                 np.minimum(2 * symbols / self.n_words, 1),
                 capitals / word_bytes,
@@ -134,10 +146,9 @@ class _Lines:
                 in_class(words.data[words.ends[self._word_bounds[1:] - 1] - 1], _SENTENCE_ENDS),
                 _count_between(self.word_is_repeated, self._word_bounds) / self.n_words,
                 self.is_duplicate,
-                self.places == 0,
-                self.places == np.diff(self.first)[self.owner] - 1,
             ]
         )
+        return np.hstack([looks, looks * np.log(self.n_words)[:, None] / 2])
 
 
 def _describe(texts: pa.Array) -> list[pa.Array]:

@@ -5,19 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ordertrail.llm import bpe
 from ordertrail.llm.boilerplate import remove_boilerplate
-from ordertrail.llm.crf import ChainModel
 from ordertrail.llm.decontamination import find_leaks
 from ordertrail.llm.html_text import extract_text
 from ordertrail.llm.licenses import scan_licenses
 from ordertrail.llm.near_duplicates import near_duplicate_classes
 from ordertrail.llm.personal_data import find_personal_data
-from ordertrail.llm.quality import judge_quality
+from ordertrail.llm.quality import UNTRAINED_MODEL, judge_quality
 from ordertrail.llm.sharding import assign_shards
 from ordertrail.llm.substrings import remove_repeats
 from tests.llm.corpora import CLASHING_NAMES, prose
@@ -26,14 +24,13 @@ TEXT = prose(random.Random(1), 60) + " made.up@example.com"
 ROWS = [(1, TEXT, "en", "a", 5)] * 2 + [(2, None, None, None, None), (3, "", "en", "a", 0), (None, TEXT, "en", None, 5)]
 EVERY_ROW, EVERY_ID = [1, 1, 2, 3, None], [1, 2, 3]
 KEEP = ["doc_id", *CLASHING_NAMES]
-PLAIN_MODEL = ChainModel(np.zeros(12), np.zeros((2, 2)))
 
 OPERATORS = {
     "personal data": (find_personal_data, EVERY_ROW),
     "html": (lambda docs: extract_text(docs.withColumn("html", docs.text), keep=[*KEEP, "text"]), EVERY_ROW),
     "substrings": (remove_repeats, EVERY_ID),
     "shards": (lambda docs: assign_shards(docs, shards=2), EVERY_ROW),
-    "quality": (lambda docs: judge_quality(docs, PLAIN_MODEL, keep=KEEP), EVERY_ROW),
+    "quality": (lambda docs: judge_quality(docs, UNTRAINED_MODEL, keep=KEEP), EVERY_ROW),
     "leaks": (lambda docs: find_leaks(docs, docs.withColumn("item_id", F.lit(None).cast("long"))), [1, None]),
     "near duplicates": (near_duplicate_classes, EVERY_ID),
     "licenses": (lambda docs: scan_licenses(docs, keep=KEEP), EVERY_ROW),

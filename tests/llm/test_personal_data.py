@@ -49,7 +49,7 @@ def test_rule_spans_on_random_odd_and_very_long_texts(spark):
 
 
 def test_finds_teach_patterns_that_find_more_in_the_next_iteration(spark):
-    texts = [f"Please ring me on +1 555 010 {number:04}" for number in range(150)]
+    texts = [f"Please ring me on +1 555 010 {number:04}" for number in range(300)]
     texts += [f"Please ring me on (555) 020-{number:04}, mobile: (555) 020-{number:04}" for number in range(30)]
     texts += [f"staff badge XB-{number:05}" for number in range(20)]
     texts += [f"order number {900000 + number}" for number in range(30)] + ["order number +1 555 010 0001"] * 40
