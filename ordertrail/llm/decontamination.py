@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +57,8 @@ def find_leaks(
     found = []
     for block in range(blocks):
         table = passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_PassageIndex(table, max_edit_share, target_recall, min_words))
-        searched = map_column(docs, "text", partial(_search, index), _HITS, ["doc_id"])
+        index = _PassageIndex(table, max_edit_share, target_recall, min_words)
+        searched = map_column(docs, "text", index.search, _HITS, ["doc_id"])
         found.append(searched.select("doc_id", F.inline("hits")))
     hits = materialize(reduce(DataFrame.union, found))
     match = F.struct("n_words", "distance", "start", "end")
@@ -80,10 +79,6 @@ def _passage_sources(benchmark: DataFrame) -> DataFrame:
     return items.union(own_lines).distinct().withColumn("passage", F.md5("text"))
 
 
-def _search(index: Broadcast, texts: pa.Array) -> list:
-    return [index.value.search(texts)]
-
-
 def _window_size(n_words: int) -> int:
     """Round a length down by less than a fifth, so that passages of like length share their windows."""
     size = 1
@@ -129,7 +124,7 @@ class _PassageIndex:
         grams = {size: (words.grams(size), words.remaining() >= size) for size in _SCREENED_GRAMS}
 
         def known_grams(is_member: np.ndarray | bool) -> dict[int, HashIndex]:
-            return {size: HashIndex(np.unique(hashes[is_whole & is_member])) for size, (hashes, is_whole) in grams.items()}
+            return {size: HashIndex(np.unique(hashes[whole & is_member])) for size, (hashes, whole) in grams.items()}
 
         self._grams = known_grams(True)
         self._tables = []
@@ -143,8 +138,8 @@ class _PassageIndex:
             screen = known_grams(sizes[words.owner] == size)
             self._tables.append(_WindowTable(hasher, edits, screen, HashIndex(keys.ravel()), passage, skipped))
 
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
-        """For each text, the best place of each passage that it holds."""
+    def search(self, texts: pa.Array) -> list:
+        """One column: for each text, the best place of each passage that it holds."""
         words = Words.normalised(texts)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for passage, text, start, end in self._suspect_regions(words):
@@ -156,7 +151,7 @@ class _PassageIndex:
                 length = closest_end(pattern[::-1], region[stop - 1 :: -1])[1]
                 places = np.array([words.starts[start + stop - length], words.ends[start + stop - 1]])
                 best[text][passage] = (self._names[passage], len(pattern), distance, *words.code_points(text, places))
-        return [list(hits.values()) for hits in best]
+        return [[list(hits.values()) for hits in best]]
 
     def _suspect_regions(self, words: Words) -> list[list[int]]:
         """Passage, text, first word and end of each stretch in which collisions would place a passage."""

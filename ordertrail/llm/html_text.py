@@ -166,4 +166,4 @@ def _width(text: str) -> int:
     """Columns on a screen: two for a wide East Asian character, and none for a combining mark."""
     if text.isascii():
         return len(text)
-    return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in text if not unicodedata.combining(letter))
+    return sum(1 + (unicodedata.east_asian_width(sign) in "WF") for sign in text if not unicodedata.combining(sign))

@@ -89,7 +89,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of each document whether it holds benchmark items, which ones, and how closely."""
     docs = read_corpus_table(spark, data_dir)
     leaks = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark")).groupBy(F.col("doc_id").alias("leaking"))
-    leaks = leaks.agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.min("distance").alias("min_distance"))
+    item_ids = F.sort_array(F.collect_list("item_id")).alias("item_ids")
+    leaks = leaks.agg(item_ids, F.min("distance").alias("min_distance"))
     return docs.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left").select(
         "doc_id",
         F.col("min_distance").isNotNull().alias("contaminated"),

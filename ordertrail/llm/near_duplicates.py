@@ -57,7 +57,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     digested = texts.withColumn("digest", _digest())
-    signed = map_column(digested, "text", partial(_sign, likeness), "weight long, bands array<long>", ["doc_id", "digest"])
+    signature = "weight long, bands array<long>"
+    signed = map_column(digested, "text", partial(_sign, likeness), signature, ["doc_id", "digest"])
     prints = signed.groupBy("doc_id").agg(F.max(F.struct("digest", "weight", "bands")).alias("print"))
     prints = materialize(prints.select("doc_id", "print.*"))
     originals = prints.groupBy("digest").agg(
@@ -75,7 +76,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
     by_digest = lookup_join(classed, materialize(classes), ["root"], spread_by=["doc_id"])
     by_digest = materialize(by_digest.select("digest", "class_id", "class_size"))
     return lookup_join(prints.select("doc_id", "digest"), by_digest, ["digest"], "left", spread_by=["doc_id"]).select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size")
+        "doc_id",
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
     )
 
 

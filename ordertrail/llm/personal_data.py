@@ -98,7 +98,8 @@ def find_personal_data(
     placed = candidates.select(*span, F.explode("patterns").alias("pattern"))
     vouched = lookup_join(placed, trusted, ["pattern"], spread_by=span).select(*span, "kind", "confidence")
     if seeds is not None:
-        vouched = vouched.union(lookup_join(candidates, given, ["value"], spread_by=span).select(*span, "kind", certain))
+        listed = lookup_join(candidates, given, ["value"], spread_by=span)
+        vouched = vouched.union(listed.select(*span, "kind", certain))
     discovered = vouched.groupBy(*span).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(*span, "best.*")
     found = by_rule.select(*span, "kind", certain, F.lit(True).alias("by_rule")).unionByName(
         discovered.withColumn("by_rule", F.lit(False))
@@ -138,12 +139,12 @@ def _mentions(keyed: DataFrame) -> DataFrame:
         .distinct()
         .repartition("row")
     )
-    is_valid = F.coalesce(*(F.when(F.col("kind") == kind, rule.is_valid(F.col("value"))) for kind, rule in rules.items()))
+    tests = [F.when(F.col("kind") == kind, rule.is_valid(F.col("value"))) for kind, rule in rules.items()]
     # Matches and the gaps between them make up the text, so their lengths add up to the offsets.
     located = (
         matches.withColumn("end", F.sum("advance").over(Window.partitionBy("row", "kind").orderBy("number")))
         .withColumn("start", F.col("end") - F.length("value"))
-        .where(is_valid)
+        .where(F.coalesce(*tests))
     )
     is_candidate = F.col("kind") == _CANDIDATE
     reach = F.max(F.when(is_candidate, 0).otherwise(F.col("end")))
@@ -156,10 +157,10 @@ def _mentions(keyed: DataFrame) -> DataFrame:
 
 def _patterns(before: str, after: str) -> Column:
     """One or two words before an identifier, one on each side, and two after it, with the marks between them."""
-    before, after = (F.regexp_replace(F.regexp_replace(F.lower(side), r"\d+", "0"), r"\s+", " ") for side in (before, after))
 
-    def part(side: Column, pattern: str) -> Column:
-        return F.regexp_substr(side, F.lit(pattern))
+    def part(side: str, pattern: str) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(F.lower(side), r"\d+", "0"), r"\s+", " ")
+        return F.regexp_substr(plain, F.lit(pattern))
 
     slot = F.lit("\t")
     one_before, two_before = part(before, r"\p{L}+\P{L}*$"), part(before, r"\p{L}+\P{L}+\p{L}+\P{L}*$")

@@ -78,7 +78,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample_docs: int = 2000,
     )
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
-    described = map_column(sample, "text", _describe, "lines array<long>, features array<double>", ["doc_id", "quality"])
+    description = "lines array<long>, features array<double>"
+    described = map_column(sample, "text", _describe, description, ["doc_id", "quality"])
     table = described.where(F.array_size("lines").between(1, sample_lines)).toArrow().sort_by("doc_id")
     is_good = table["quality"].to_numpy() == 1
     if is_good.all() or not is_good.any():

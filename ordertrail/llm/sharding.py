@@ -152,8 +152,8 @@ def _grow_tree(points: DataFrame, shards: int, is_numeric: Sequence[bool]) -> _T
                 left_bytes[node] = size * len(left) / (len(left) + len(right))
         positions = nodes.select("node", "size", tree.position(F.col("node")).alias("position"))
         tree.cuts.update(_weighted_cuts(positions, left_bytes))
-        children = {2 * node + side: half for node in tree.shards for side, half in enumerate(tree.halves(node)) if half}
-        tree.shards, tree.depth = children, tree.depth + 1
+        children = ((2 * node + side, half) for node in tree.shards for side, half in enumerate(tree.halves(node)))
+        tree.shards, tree.depth = {child: half for child, half in children if half}, tree.depth + 1
     return tree
 
 

@@ -18,7 +18,11 @@ def cleaned_by_brute_force(rows, min_sites):
         for line in (text or "").split("\n"):
             sites[line.strip(BLANKS)].add(source)
     shared = {line for line, found in sites.items() if line and len(found - {None}) >= min_sites}
-    return [text and "\n".join(line for line in text.split("\n") if line.strip(BLANKS) not in shared) for *_, text in rows]
+
+    def clean(text):
+        return text and "\n".join(line for line in text.split("\n") if line.strip(BLANKS) not in shared)
+
+    return [clean(text) for *_, text in rows]
 
 
 def test_only_lines_of_enough_different_sites_go(spark):

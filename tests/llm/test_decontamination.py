@@ -54,9 +54,10 @@ def test_respelled_partial_repeated_and_odd_items(spark):
     items = [f"{instruction}\n{question}\n{answer}", f"{instruction}\n{prose(chance, 30)}", "too short", None, ""]
     items.append(items[0])
     shouted = "🙂 “" + question.upper().replace(" ", " — ") + "”"
-    texts = [shouted, prose(chance, 300_000) + " " + items[0], instruction, "too short", answer[:60], answer[60:], *ODD_TEXTS]
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, items)).collect()
-    assert sorted((row.doc_id, row.item_id, row.distance) for row in leaks) == [(0, 0, 0), (0, 5, 0), (1, 0, 0), (1, 5, 0)]
+    texts = [shouted, prose(chance, 300_000) + " " + items[0], instruction, "too short", answer[:60], answer[60:]]
+    leaks = find_leaks(documents(spark, texts + ODD_TEXTS), benchmark(spark, items)).collect()
+    found = sorted((row.doc_id, row.item_id, row.distance) for row in leaks)
+    assert found == [(0, 0, 0), (0, 5, 0), (1, 0, 0), (1, 5, 0)]
     assert {texts[row.doc_id][row.start : row.end] for row in leaks} == {shouted[3:-2], items[0][:-1]}
 
 

@@ -13,18 +13,27 @@ from tests.llm.corpora import by_id, sample_rows
 
 PAGES = {
     "inline spacing": ("a<b>b</b>  <i> c\n</i>d &amp;&nbsp;&#233;", "ab c d &\xa0é"),
-    "block spacing": ("<h1>T</h1><div>a</div><div><div>b</div></div><p>c<br>d<br><br>e</p>f", "T\n\na\nb\n\nc\nd\n\ne\n\nf"),
+    "block spacing": (
+        "<h1>T</h1><div>a</div><div><div>b</div></div><p>c<br>d<br><br>e</p>f",
+        "T\n\na\nb\n\nc\nd\n\ne\n\nf",
+    ),
     "implied paragraph ends": ("<p hidden><b>x<p>a<div>b</div></p>c", "a\n\nb\n\nc"),
     "implied body": ("<head><title>t</title><meta charset=x>shown<p>too", "shown\n\ntoo"),
     "scripts": ('<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>c --><noscript>n</noscript>a', "a"),
     "hidden": ('<div hidden><p>x</div><span style="color:red; DISPLAY : none">y</span><template>z</template>a', "a"),
     "visibility": ('<div style="visibility:hidden">x<b>y</b><i style="visibility:visible">a</i></div>', "a"),
     "folded": ("<details><summary>s</summary>x<p>y</details><details open>o</details><dialog>z</dialog>", "s\no"),
-    "lists": ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=2>f</ol><li>g</ul>", "- a\n- b\n  9. c\n     d\n  10. e\n  2. f\n- g"),
+    "lists": (
+        "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=2>f</ol><li>g</ul>",
+        "- a\n- b\n  9. c\n     d\n  10. e\n  2. f\n- g",
+    ),
     "hidden item": ("<ol><li>a<li hidden>x<li>b</ol>", "1. a\n2. b"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "preformatted": ("a<pre>\n  x   y\n\n<b>z</b>\n</pre>b", "a\n\n  x   y\n\nz\n\nb"),
-    "table": ("<table><caption>c<tr><th>name<th>n<tbody><tr><td>日本<td>1<tr><td>longer<td>2</table>", "c\nname    n\n日本    1\nlonger  2"),
+    "table": (
+        "<table><caption>c<tr><th>name<th>n<tbody><tr><td>日本<td>1<tr><td>longer<td>2</table>",
+        "c\nname    n\n日本    1\nlonger  2",
+    ),
     "spans": ("<table><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f</table>", "a  b     c\n   d  e  f"),
     "nested table": ("<table><tr><td><table><tr><td>a<td>b<tr><td>c</table><td>d</table>", "a  b  d\nc"),
     "text outside cells": ("<table>x<tr><td>a</div></td><b>y</b></tr></table>", "xy\na"),

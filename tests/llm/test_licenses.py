@@ -21,12 +21,13 @@ def scan(*texts, templates=STANDARD_TEMPLATES):
 def test_each_template_is_told_from_all_the_others_amid_prose():
     chance = random.Random(1)
     found = scan(*(f"{prose(chance, 40)} {template.text} {prose(chance, 40)}" for template in STANDARD_TEMPLATES))
-    assert [[match[:3] for match in each] for each in found] == [[(t.license, t.family, 1.0)] for t in STANDARD_TEMPLATES]
+    expected = [[(template.license, template.family, 1.0)] for template in STANDARD_TEMPLATES]
+    assert [[match[:3] for match in each] for each in found] == expected
 
 
 def test_comment_marks_case_spelling_and_names_do_not_hide_a_licence():
     header = " * " + wording.APACHE_HEADER.upper().replace("LICENSE", "Licence").replace("\n", "\n * ")
-    renamed = wording.BSD_3_CLAUSE.replace("the copyright holder", "“Example Works”").replace("COPYRIGHT HOLDER", "FIRM")
+    renamed = wording.BSD_3_CLAUSE.replace("the copyright holder", "“Example Co”").replace("COPYRIGHT HOLDER", "FIRM")
     assert [[match[0] for match in each] for each in scan(header, renamed)] == [["Apache-2.0"], ["BSD-3-Clause"]]
 
 
@@ -53,7 +54,8 @@ def test_odd_texts_and_offsets_at_the_end_of_a_very_long_one(spark):
     long = "İ🙂 " + prose(random.Random(3), 300_000) + " © All Rights Reserved; under CC BY-NC-SA 4.0"
     *odd, last = by_id(scan_licenses(documents(spark, [*ODD_TEXTS, "all rights", "reserved", long])))
     assert [row.licenses for row in odd] == [[]] * len(odd)
-    assert [long[found.start : found.end] for found in last.licenses] == ["All Rights Reserved", "under CC BY-NC-SA 4.0"]
+    passages = [long[found.start : found.end] for found in last.licenses]
+    assert passages == ["All Rights Reserved", "under CC BY-NC-SA 4.0"]
 
 
 def test_the_job_on_the_sample_corpus(spark, data_root):

@@ -70,6 +70,7 @@ def test_the_job_on_the_sample_corpus(spark, data_root):
     for row, document in zip(result, sample_rows(data_root / "sf0.1"), strict=True):
         spans = [":".join(map(str, span)) for span in spans_by_plain_rules(document["text"])]
         keys = [f"secret:{key.start()}:{key.end()}" for key in re.finditer(r"(?i)\b[0-9a-f]{40}\b", document["text"])]
-        assert row[1:6] == (*(sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES), sha256(",".join(spans)))
+        counts = [sum(span.startswith(kind) for span in spans) for kind in PLAIN_RULES]
+        assert row[1:6] == (*counts, sha256(",".join(spans)))
         assert set(filter(None, row.spans.split(","))) == {*spans, *keys}
     assert any(row.n_discovered for row in result)

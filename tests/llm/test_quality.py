@@ -45,9 +45,11 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_training_recovers_the_field_that_drew_the_labels():
     chance = np.random.default_rng(2)
-    truth, features = ChainModel(np.array([1.5, -0.7]), np.array([[0.8, -0.8], [-0.8, 0.8]])), chance.normal(size=(3000, 4, 2))
+    truth = ChainModel(np.array([1.5, -0.7]), np.array([[0.8, -0.8], [-0.8, 0.8]]))
+    features = chance.normal(size=(3000, 4, 2))
     labellings = np.array(list(product((0, 1), repeat=4)))
-    scores = features @ truth.weights @ labellings.T + truth.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
+    scores = features @ truth.weights @ labellings.T
+    scores += truth.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
     labels = labellings[np.argmax(scores + chance.gumbel(size=scores.shape), axis=1)]
     fitted = fit_chain_model(features.reshape(-1, 2), labels.ravel(), np.arange(12_000) % 4)
     assert fitted.weights == pytest.approx(truth.weights, abs=0.1)
@@ -67,7 +69,8 @@ def test_measures_on_odd_borderline_and_very_long_texts(spark, model):
 def test_the_share_of_content_decides(spark, model):
     chance = random.Random(3)
     menus = [" | ".join(random_words(chance, 15)) for _ in range(6)]
-    article, stub = "\n".join([menus[0], "", prose(chance, 90), prose(chance, 90), menus[1]]), "\n".join([*menus, prose(chance, 30)])
+    article = "\n".join([menus[0], "", prose(chance, 90), prose(chance, 90), menus[1]])
+    stub = "\n".join([*menus, prose(chance, 30)])
     article, stub = by_id(judge_quality(documents(spark, [article, stub]), model))
     assert (article.kept, article.boilerplate_lines, article.content_share) == (True, [0, 4], 180 / 238)
     assert (stub.kept, stub.base_failed) == (False, False)
@@ -76,7 +79,8 @@ def test_the_share_of_content_decides(spark, model):
 def test_held_out_documents_are_judged_as_labelled(spark, data_root, model):
     quality = {row["doc_id"]: row["quality"] for row in sample_rows(data_root / "sf0.01", "labels")}
     result = by_id(judge_quality(jobs.read_corpus_table(spark, str(data_root / "sf0.01")), model))
-    assert [row[1:7] for row in result] == [measured_by_brute_force(row["text"]) for row in sample_rows(data_root / "sf0.01")]
+    texts = [row["text"] for row in sample_rows(data_root / "sf0.01")]
+    assert [row[1:7] for row in result] == list(map(measured_by_brute_force, texts))
     held_out = Counter((quality.get(row.doc_id), row.kept) for row in result if row.doc_id % 2 and not row.base_failed)
     assert held_out[1, True] >= 99 * held_out[1, False]
     assert held_out[0, False] >= max(9 * held_out[0, True], 5)
