@@ -59,5 +59,6 @@ def restate_funnel(table: RestatedTable, events: DataFrame, completed_shops: Dat
         stale_rows = affected(split_by_null(table.read(), "pos_order_id")[0])
         partitions = table.partitions_of(new_rows.unionByName(stale_rows))
         stored_orders, stored_others = split_by_null(table.read(partitions), "pos_order_id")
-        table.replace(union_by_name([stored_others, affected(stored_orders, "left_anti"), new_rows]), partitions, _CHANGE)
+        restated = union_by_name([stored_others, affected(stored_orders, "left_anti"), new_rows])
+        table.replace(restated, partitions, _CHANGE)
     return recovered.agg(F.lit(added_shops.count()).alias("new_shops"), F.count("*").alias("recovered_events"))

@@ -48,7 +48,7 @@ def estimate_uplift(
     # A trial's outcome is known at the end of the period after its own.
     periods_back = F.ceil(F.datediff(F.lit(cutoff), "date") / period_days)
     periods = orders.where(periods_back >= 2).select(periods_back).distinct().collect()
-    training = [cutoff - timedelta(back * period_days) for (back,) in periods if back * period_days < cutoff.toordinal()]
+    training = [date.fromordinal(max(cutoff.toordinal() - back * period_days, 1)) for (back,) in periods]
     today = bills.agg(F.date_add(F.max("landed_at").cast("date"), 1)).first()[0] or cutoff
     snapshots = materialize(buyer_snapshots(orders, events, [*training, cutoff, today]))
     trials = snapshots.join(_trials(orders, [*training, cutoff], period_days), ["customer", "as_of"])
@@ -104,8 +104,9 @@ def _learn(trials: DataFrame, buyers: DataFrame, cutoff: date, min_uplift: float
             .withColumn("send_coupon", F.col("comparable") & is_proven)
         )
 
+    customers = decide(buyers)
     return Uplift(
-        decide(buyers).select("customer", "past_orders", *chances, "uplift", "uplift_error", "comparable", "send_coupon"),
+        customers.select("customer", "past_orders", *chances, "uplift", "uplift_error", "comparable", "send_coupon"),
         _validate(decide(trials.where(F.col("as_of") == cutoff)).withColumn("weight", weight)),
     )
 

@@ -50,7 +50,8 @@ def import_kind(
     The note is written first, and counts only once the import's rows are in the table. Imported exports go to a
     folder per import in `archive`, including those that a stopped run left behind.
     """
-    storage, notes_folder, table = Storage(spark), join(data_dir, "imports", kind.table), raw_table(spark, data_dir, kind)
+    storage, notes_folder = Storage(spark), join(data_dir, "imports", kind.table)
+    table = raw_table(spark, data_dir, kind)
     notes = [storage.read_json(join(notes_folder, name)) for name in storage.names(notes_folder)]
     waiting = set(named_like(list_exports(spark, landing), kind.pattern()))
     imported = {}

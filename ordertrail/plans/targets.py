@@ -69,7 +69,8 @@ class DatabaseTarget:
             return None
         columns = self.database.read(name).columns
         rows = self.database.read(name, split_on="date" if "date" in columns else None)
-        return rows.withColumns({key: rows[key].try_cast(kind) for key, kind in PUBLISHED_TYPES.items() if key in columns})
+        typed = {key: rows[key].try_cast(kind) for key, kind in PUBLISHED_TYPES.items() if key in columns}
+        return rows.withColumns(typed)
 
     def high_water_mark(self, name: str) -> datetime | None:
         return self.database.high_water_mark(name)

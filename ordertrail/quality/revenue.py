@@ -50,7 +50,8 @@ def published_against_billed(events: DataFrame, shops: DataFrame, bills: DataFra
     for name, difference in _COMPARED.items():
         outcome = outcome.when(~F.col("billed")[name].eqNullSafe(F.col("funnel")[name]), difference)
     sides = [F.col(side)[name].alias(f"{side}_{name}") for side in ("billed", "funnel") for name in _COMPARED]
-    return billed.join(published, "order_id", "left").select("order_id", *sides, outcome.otherwise("equal").alias("outcome"))
+    both = billed.join(published, "order_id", "left")
+    return both.select("order_id", *sides, outcome.otherwise("equal").alias("outcome"))
 
 
 def totals_per_outcome(orders: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def test_conversion_scores_ignore_what_follows_the_first_three_steps(spark, awkw
     late_orders = [event("ORDER", f"{day} 23:59:59", customer) for customer, day, *_ in scored if day == last_day]
     data_dir = write_tables(tmp_path, funnel_events=AWKWARD["funnel_events"] + late_orders)
     rescored = jobs.visit_conversion_model(spark, data_dir).where(F.col("date") <= last_day)
-    expected = [(name, day, ordered or day == last_day, score) for name, day, ordered, score in scored if day <= last_day]
+    earlier = [row for row in scored if row[1] <= last_day]
+    expected = [(name, day, ordered or day == last_day, score) for name, day, ordered, score in earlier]
     assert_same_rows(rows_of(rescored), expected)
 
 

@@ -75,7 +75,8 @@ def test_a_customer_with_few_events_but_many_bills_is_multiplied_by_several_task
 
 
 def test_a_lookup_of_millions_of_rows_in_a_small_file_is_not_broadcast(spark, tmp_path):
-    spark.range(3_000_000).selectExpr("id div 2000 AS key", "id % 2000 AS value").write.parquet(str(tmp_path / "lookup"))
+    rows = spark.range(3_000_000).selectExpr("id div 2000 AS key", "id % 2000 AS value")
+    rows.write.parquet(str(tmp_path / "lookup"))
     assert sum(file.stat().st_size for file in (tmp_path / "lookup").iterdir()) < 5_000_000
     lookup = spark.read.parquet(str(tmp_path / "lookup"))
     assert not fits_broadcast(lookup)

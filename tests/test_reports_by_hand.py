@@ -115,7 +115,8 @@ def test_a_bill_is_listed_for_one_cent_or_one_missing_term(check):
 def test_tills_and_bills_get_the_first_outcome_that_applies(check):
     bills = [bill(f"SWYO{number}") for number in (1, 3, 4, 5, 6)] + [bill("SWYO6", paid="99"), bill("swyo7")]
     lines = [{"pos_order_id": "SWYO4"}]
-    lines += [till_line(f"SWYO{number}", "Tea", value=value) for number, value in zip("233456", "9 10 9 10 9 10".split())]
+    totals = [(2, "9"), (3, "10"), (3, "9"), (4, "10"), (5, "9"), (6, "10")]
+    lines += [till_line(f"SWYO{number}", "Tea", value=value) for number, value in totals]
     expected = [
         ("SWYO1", 10, None, "bill_only"),
         ("SWYO2", None, 9, "pos_only"),

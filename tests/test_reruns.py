@@ -43,11 +43,14 @@ def test_rows_that_arrive_while_a_merge_is_stopped_get_a_run_of_their_own(spark,
         assert_same_rows(rows_of(merged.select("action", "run_no")), [("PLP", 1), ("PDP", 2), ("ORDER", 3)])
 
 
-@pytest.mark.parametrize("job", [bills_upsert_latest, order_detail_by_key, history_restate_aliases, database_append_typed])
+@pytest.mark.parametrize(
+    "job", [bills_upsert_latest, order_detail_by_key, history_restate_aliases, database_append_typed]
+)
 def test_a_rerun_that_would_pass_rows_over_is_refused(spark, tmp_path, job):
     bills, history = [bill("SWYO1", seq=5), bill("SWYO2", seq=3)], [{"action": "PLP"}, {"action": "PDP"}]
     with throwaway_database(spark) as database:
-        options = {"output_dir": str(tmp_path / "output")} | ({"database": database} if job is database_append_typed else {})
+        options = {"output_dir": str(tmp_path / "output")}
+        options |= {"database": database} if job is database_append_typed else {}
         earlier = write_tables(tmp_path / "earlier", bills=bills[:1], funnel_history=history[:1])
         assert [job(spark, earlier, **options).count() for _ in range(2)] == [1, 1]
         with pytest.raises(InputChangedError):

@@ -246,7 +246,8 @@ def test_a_running_job_accounts_for_every_record_also_under_a_used_name(spark, t
             (1, "5555", at("2026-02-02"), "ok"),
         ],
     )
-    assert_same_rows(rows_of(spark.read.parquet(job.path("archive/*/report"))), [("data.csv", 1, 2, 2), ("data.csv", 1, 0, 0)])
+    reports = spark.read.parquet(job.path("archive/*/report"))
+    assert_same_rows(rows_of(reports), [("data.csv", 1, 2, 2), ("data.csv", 1, 0, 0)])
     assert [path.name for path in landing.iterdir()] == ["notes.csv"]
 
 
