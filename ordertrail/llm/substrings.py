@@ -52,7 +52,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
         .groupBy("doc_id")
         .agg(F.max("text").alias("text"))
     )
-    seeded = texts.join(_seeds(texts, winnowing), "doc_id")
+    # A later copy of a whole text is one repeat and the first to hold nothing, so it sows no seeds.
+    originals = texts.groupBy(F.unhex(F.md5("text"))).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    seeded = texts.join(_seeds(texts.join(originals, "doc_id", "left_semi"), winnowing), "doc_id")
 
     def surroundings(leading: bool) -> DataFrame:
         schema = "anchor long, doc_id long, start long, before int, passage string"
@@ -69,9 +71,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
     )
     repeated = _in_earlier_documents(matches)
     spans = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(
-        _cut_out, "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, text string"
-    )
+    marked = texts.join(spans, "doc_id", "left").join(originals.withColumn("original", F.lit(True)), "doc_id", "left")
+    schema = "doc_id long, n_words long, n_removed long, repeats array<struct<start:long,end:long>>, text string"
+    return marked.mapInArrow(partial(_cut_out, min_words), schema)
 
 
 class _Anchors(NamedTuple):
@@ -125,8 +127,8 @@ def _seeds(texts: DataFrame, winnowing: _Winnowing) -> DataFrame:
 def _occurrences(winnowing: _Winnowing, batches: _Batches) -> Iterator[pa.RecordBatch]:
     """Each anchor of documents that come in order, with its number in the document and its state as one `code`.
 
-    An anchor that an earlier document of this task holds need not meet the rest, and is salted with its document. So
-    a task sends about one document to the group of a hot anchor, however many hold it.
+    Of an anchor that two documents of this task hold, only the first occurrence need meet the rest, and the others
+    are salted with their document. So a task sends about one row to the group of a hot anchor.
     """
     frequent = np.empty(0, np.uint64)
     for batch in slices(batches, "text"):
@@ -136,8 +138,9 @@ def _occurrences(winnowing: _Winnowing, batches: _Batches) -> Iterator[pa.Record
         doc_ids = batch["doc_id"].to_numpy()[row]
         first = first_and_count(anchors.hashes)[0]
         met_before = np.searchsorted(frequent, anchors.hashes) < np.searchsorted(frequent, anchors.hashes, "right")
-        follows = met_before | (row[first] < row)
-        followed = ~follows & (np.bincount(first[follows], minlength=len(first)) > 0)
+        is_shared = (np.bincount(first[row[first] < row], minlength=len(first)) > 0)[first]
+        follows = met_before | (is_shared & (first < np.arange(len(first))))
+        followed = is_shared & ~follows
         remembered = frequent if len(frequent) < _REMEMBERED_ANCHORS else frequent[:0]
         frequent = np.sort(np.concatenate([remembered, anchors.hashes[followed]]))
         keys = np.where(follows, salted(anchors.hashes, doc_ids), anchors.hashes)
@@ -220,12 +223,14 @@ def _in_earlier_documents(matches: DataFrame) -> DataFrame:
     return earliest.where(F.col("content").isNull() | (F.col("doc_id") > F.col("earliest")))
 
 
-def _cut_out(batches: _Batches) -> Iterator[pa.RecordBatch]:
+def _cut_out(min_words: int, batches: _Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words = Words.verbatim(batch["text"])
         spans = batch["spans"].flatten()
         span_starts = words.first[owners(list_sizes(batch["spans"]))] + spans.field("start").to_numpy()
         removed = covered(span_starts, span_starts + spans.field("length").to_numpy(), len(words))
+        is_copy = batch["original"].is_null().to_numpy(zero_copy_only=False) & (words.counts >= min_words)
+        removed |= is_copy[words.owner]
         bounds = run_bounds(np.where(removed, words.owner, -1))
         is_repeat = removed[bounds[:-1]]
         start, end = bounds[:-1][is_repeat], bounds[1:][is_repeat]
