@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StringType, StructType
@@ -18,6 +18,18 @@ from ordertrail.llm.arrays import run_bounds
 # Working arrays are some tens of times as large as their text, so this sets the memory of a Python worker.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches, unless it has been given a size of its own.
+
+    By default a batch of texts takes tens of megabytes, several times over and outside the executor's heap. The
+    setting is read when a plan runs, so it has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -41,6 +53,7 @@ def map_column(
 
     A kept column gives way to a computed one of its name. Bytes of a text that are not UTF-8 become U+FFFD.
     """
+    limit_batch_bytes(rows.sparkSession)
     computed = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in computed]
     kept = [name for name in keep if name.lower() not in computed.names]
@@ -53,6 +66,9 @@ def map_column(
     names = [*carried, *computed.names]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and their allocators would otherwise hold on to all that earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for batch in slices(batches, "_0"):
             results = [pa.array(values, kind) for values, kind in zip(compute(batch["_0"]), types, strict=True)]
             yield pa.record_batch([*(batch[name] for name in carried), *results], names)

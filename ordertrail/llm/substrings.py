@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.llm.arrays import covered, first_and_count, offsets_of, owners, ranges, run_bounds, salted
-from ordertrail.llm.batches import divided, list_sizes, lists, slices
+from ordertrail.llm.batches import divided, limit_batch_bytes, list_sizes, lists, slices
 from ordertrail.llm.words import Words
 
 # What a task already knows about an occurrence of an anchor, from its own documents.
@@ -44,6 +44,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("an anchor has at least one word, and no more than a repeat")
+    limit_batch_bytes(docs.sparkSession)
     winnowing = _Winnowing(min_words, anchor_words)
     # All later steps read this one shuffle of the texts.
     texts = (
