@@ -127,3 +127,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the lines that ten sources or more share, and return what remains of each document."""
     return remove_boilerplate(read_corpus_table(spark, data_dir))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        personal_data_spans,
+        page_texts,
+        substring_dedup,
+        shard_assignment,
+        quality_verdicts,
+        benchmark_leaks,
+        near_dedup,
+        license_scan,
+        bpe_round_trip,
+        line_dedup,
+    )
+}
