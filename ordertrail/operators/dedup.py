@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import split_by_null
+from ordertrail.operators.joins import lookup_join
 from ordertrail.schemas import PROVENANCE
+from ordertrail.workspace import materialize
 
 
 def group_for_sorting(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -39,8 +41,15 @@ def record_columns(rows: DataFrame) -> list[str]:
 
 
 def distinct_records(rows: DataFrame) -> DataFrame:
-    """The first copy of each record of a raw export, whichever files the copies came in."""
-    return keep_first(rows, record_columns(rows))
+    """The first copy of each record of a raw export, whichever files the copies came in.
+
+    Files go by a hash meanwhile. With nothing but numbers to keep per record, the aggregate does not have to sort.
+    """
+    hashed = rows.withColumn("file_hash", F.xxhash64("file_name"))
+    of_first_copy = [F.min_by(name, "seq").alias(name) for name in ("seq", "landed_at", "file_hash")]
+    firsts = hashed.groupBy(*record_columns(rows)).agg(*of_first_copy)
+    files = materialize(hashed.select("file_hash", "file_name").distinct())
+    return lookup_join(firsts, files, ["file_hash"]).select(*rows.columns)
 
 
 def keep_first_where_keyed(rows: DataFrame, key: str, order_by: Sequence[str] = ("seq",)) -> DataFrame:

@@ -1,6 +1,6 @@
-"""The steps of the loads, each run alone on the raw tables in `data_dir`.
+"""The rules that the loads apply, each run alone on the raw tables in `data_dir`.
 
-When a row is missing from a published table, or is there twice, these show which step is responsible.
+When a row is missing from a published table, or is there twice, these show which rule is responsible.
 Rows keep their `seq` or `id`, so that they can be traced back to the export.
 """
 

@@ -80,11 +80,11 @@ class CsvFormat:
 
 
 def _survey(lines: DataFrame) -> tuple[DataFrame, bool | None, list[int]]:
-    is_one_long_line = (F.count("*") == 1) & F.bool_or(F.col("line_text").contains("\r"))
+    unquoted_header = F.regexp_replace(F.min_by("line_text", "seq"), '"[^"]*+"?', "")
     headers = file_headers(
         lines.where("in_first_split OR opens_quote"),
         F.bool_or("opens_quote").alias("has_open_quotes"),
-        F.when(is_one_long_line, F.col("part_no")).alias("ended_by_returns"),
+        F.when(unquoted_header.contains("\r"), F.col("part_no")).alias("ended_by_returns"),
     )
     return headers, *headers.agg(F.bool_or("has_open_quotes"), F.collect_list("ended_by_returns")).first()
 

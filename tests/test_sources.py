@@ -102,8 +102,8 @@ def test_any_quoted_text_survives_being_split_over_tasks(spark, landing, as_if_l
 
 
 def test_lines_may_end_in_a_bare_carriage_return(spark, landing):
-    (landing / "funnelanalysis.csv").write_bytes(b"Action,Shop ID\rPLP,S1\rPDP,S2\r")
-    assert events_in(spark, landing, "action", "shop_id") == [("PLP", "S1"), ("PDP", "S2")]
+    (landing / "funnelanalysis.csv").write_bytes(b'Action,Shop ID\r"a\nb",S1\rPDP,S2\r')
+    assert events_in(spark, landing, "action", "shop_id") == [("a\nb", "S1"), ("PDP", "S2")]
 
 
 def test_parquet_exports_that_are_each_numbered_from_one_are_read_file_by_file(spark, landing):
