@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertrail.dashboards.measures import summary_counts
@@ -140,18 +142,26 @@ class Load:
         if table == BILL_AMOUNT and not delivery.has_records(BILLS):
             return {}
         rows = after_mark(delivery.build(table), mark if table == FUNNEL else None)
-        appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
-        export_csv(appended.stored, join(self.locations.export, table))
+        # The lost events are counted from the input, so that can go on while the table is written.
+        with ThreadPoolExecutor(1) as pool:
+            lost = pool.submit(inheritable_thread_target(self.spark)(self._count_lost), delivery, table, mark)
+            appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
+            export_csv(appended.stored, join(self.locations.export, table))
         counts = {
             f"{table}_rows": appended.stored.count(),
             f"{table}_rejected": quarantine(appended.rejected, self._quarantine_path(table)),
+            **lost.result(),
         }
-        if table == FUNNEL and (self.plan.funnel.drop_untimed or mark):
-            counts["untimed_events"] = delivery.count_untimed_events()
-            if counts["untimed_events"] > counts[f"{table}_rows"]:
-                log.warning("%d events were left out for their time; check its format", counts["untimed_events"])
+        if counts.get("untimed_events", 0) > counts[f"{table}_rows"]:
+            log.warning("%d events were left out for their time; check its format", counts["untimed_events"])
         if table == FUNNEL and self.plan.report_reach:
             counts.update(summary_counts(appended.stored).first().asDict())
+        return counts
+
+    def _count_lost(self, delivery: Delivery, table: str, mark: datetime | None) -> dict[str, int]:
+        counts = {}
+        if table == FUNNEL and (self.plan.funnel.drop_untimed or mark):
+            counts["untimed_events"] = delivery.count_untimed_events()
         if table == FUNNEL and self.plan.report_unlisted:
             counts["unlisted_events"] = delivery.count_unlisted_events()
         return counts
