@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordertrail.functions.times import DAY, slot
+from ordertrail.functions.times import HOUR, slot
 from ordertrail.operators.joins import lookup_join
 from ordertrail.workspace import materialize
 
@@ -51,8 +51,8 @@ def with_next_within(rows: DataFrame, keys: Sequence[str], column: str, max_gap:
     Both are null where no row follows within `max_gap` seconds.
     """
     blocks = in_balanced_blocks(rows, [*keys, "second", "seq"])
-    # Cutting the blocks by week as well lets hashing deal them out to tasks more evenly.
-    block = F.struct("block", slot("second", 7 * DAY))
+    # Cutting the blocks by time as well lets hashing deal them out to tasks more evenly.
+    block = F.struct("block", slot("second", 6 * HOUR))
     followed = with_neighbours(blocks, keys, ["second", "seq"], block, {"_next": (column, 1), "_then": ("second", 1)})
     gap = F.col("_then") - F.col("second")
     return followed.select(
