@@ -15,16 +15,27 @@ from ordertrail.workspace import materialize
 _BLANKS = " \t\v\f\r"
 # Estimates within this many standard errors of the threshold are not trusted.
 _DOUBTFUL_ERRORS = 6
+# A document with more than this share of its characters in widespread lines is a copy of a widespread text.
+_COPY_SHARE = 0.5
 
 
 def remove_boilerplate(
-    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 9, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    min_sites: int = 10,
+    site: str = "source",
+    sketch_bits: int = 9,
+    keep: Sequence[str] = ("doc_id",),
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Drop from each `text` the lines that occur on `min_sites` different sites or more.
 
     Lines end at line feeds and are compared without their outer blanks. Blank lines stay, and so does a line that one
     site repeats however often. Returns the `keep` columns, the remaining `text`, `n_lines` and `n_removed`.
 
+    An article that enough sites reprint would so vanish from all of them. With `spare_copies`, the spread is counted
+    again without the documents that have over half of their characters in such lines. They then lose the footers that
+    other pages have too, but keep their body, of which near dedup can keep one copy.
+
     Every row gets a result, also a repeated one or one without a `doc_id`. A null text stays null, and like an empty
     one has no lines. A null site adds to no line's spread, but its documents are cleaned. Other columns are ignored,
     and a kept one gives way to a result column of its name.
@@ -32,16 +43,13 @@ def remove_boilerplate(
     kept = [name for name in keep if name.lower() not in ("text", "n_lines", "n_removed")]
     # Rows with the same id and text lose the same lines, so they may share a key.
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.xxhash64("text").alias("version")]
-    split = docs.select(*key, named(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = split.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.col("line") != "")
-    lines = materialize(trimmed.withColumn("line", F.unhex(F.md5("line"))))
+    lines = materialize(_hashed_lines(docs.select(*key, named(site).alias("site"), "text")))
 
-    shared = widespread_lines(lines, min_sites, sketch_bits)
-    dropped = (
-        lookup_join(lines, shared, ["line"], "left_semi", spread_by=["id", "number"])
-        .groupBy("id", "version")
-        .agg(F.collect_set("number").alias("dropped"))
-    )
+    shared = _occurrences(lines, widespread_lines(lines, min_sites, sketch_bits))
+    if spare_copies:
+        shared = materialize(shared)
+        shared = _occurrences(shared, widespread_lines(_outside_copies(shared), min_sites, sketch_bits))
+    dropped = shared.groupBy("id", "version").agg(F.collect_set("number").alias("dropped"))
     all_lines = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
     marked = (
         docs.select(*key, "text", F.struct(*map(named, kept)).alias("kept"))
@@ -70,9 +78,35 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     likely = materialize(estimates.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") > min_sites + margin
     recounted = (
-        lookup_join(lines, likely.where(~is_certain).select("line"), ["line"], "left_semi", spread_by=["id", "number"])
+        _occurrences(lines, likely.where(~is_certain).select("line"))
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
     return materialize(likely.where(is_certain).unionByName(recounted).select("line"))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """The `number`, the hash as `line` and the `size` of each line that is not blank, and the `text_size`."""
+    # Whatever is selected beside an explode is computed again for every line, so the text is measured before it.
+    measured = texts.withColumn("text_size", F.length("text"))
+    split = measured.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line")).drop("text")
+    trimmed = split.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.col("line") != "")
+    return trimmed.withColumns({"size": F.length("line"), "line": F.unhex(F.md5("line"))})
+
+
+def _occurrences(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    return lookup_join(lines, listed, ["line"], "left_semi", spread_by=["id", "number"])
+
+
+def _outside_copies(shared: DataFrame) -> DataFrame:
+    """Those occurrences of widespread lines whose document is not mostly made of them."""
+    pages = (
+        shared.select("id", "version", "text_size", "number", "size")
+        .distinct()
+        .groupBy("id", "version", "text_size")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") <= _COPY_SHARE * F.col("text_size"))
+    )
+    pages = materialize(pages.select("id", "version"))
+    return lookup_join(shared, pages, ["id", "version"], "left_semi", spread_by=["site", "number"])

@@ -58,6 +58,16 @@ def test_lines_near_the_threshold_are_exact_however_coarse_the_sketch(spark, as_
     assert [row.text for row in by_id(result)] == cleaned_by_brute_force(rows, 100)
 
 
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_reprints_lose_their_footer_and_keep_their_body_only_if_spared(spark, spare_copies):
+    body = "the first line of an agency report\nand the second"
+    rows = [(number, site, f"news of {site} alone\nfooter") for number, site in enumerate("abc")] * 3
+    rows += [(3, "a", body), (4, "b", f"{body}\nfooter"), (5, "c", f"by c\n{body}"), (6, "d", "footer")]
+    result = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=3, spare_copies=spare_copies)
+    reprints = [body, body, f"by c\n{body}"] if spare_copies else ["", "", "by c"]
+    assert [row.text for row in by_id(result.distinct())] == [*map("news of {} alone".format, "abc"), *reprints, ""]
+
+
 def test_odd_and_very_long_texts(spark):
     long = "\n".join(f"line {number}" for number in range(60_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[: len(long) // 2]]
