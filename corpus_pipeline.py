@@ -34,8 +34,11 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site boilerplate from every row, and bring `n_chars` up to date. Rows left without a word go."""
-    cleaned = remove_boilerplate(_packed(docs, "doc_id", "source"), keep=["others"])
+    """Remove cross-site boilerplate from every row, and bring `n_chars` up to date. Rows left without a word go.
+
+    A text that many sites reprint is no boilerplate. Its copies pass, and the next stage keeps one of them.
+    """
+    cleaned = remove_boilerplate(_packed(docs, "doc_id", "source"), keep=["others"], spare_copies=True)
     kept = _unpacked(cleaned.where(F.col("text").rlike(r"\S")), docs)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
