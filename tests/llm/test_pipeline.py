@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from ordertrail.workspace import materialize
 from tests.llm.corpora import CLASHING_NAMES, edited, prose, random_words
 
 COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
@@ -44,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in tokens if row.round_trip_ok and row.n_tokens > 150) == [*range(20), 60]
 
 
+def test_one_copy_stays_of_an_article_that_many_sites_reprint(spark, tmp_path):
+    chance = random.Random(2)
+    article = "\n".join(prose(chance, 40) for _ in range(5))
+    reprints = [(number, article + f"\nBy desk {number}" * (number % 2), f"site{number}") for number in range(24)]
+    write_corpus(tmp_path, reprints, {}, [])
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs.select(*COLUMNS.names), str(tmp_path)))
+    assert [(row.doc_id, row.text) for row in docs.collect()] == [(0, article)]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_corpus(tmp_path, [], {}, [])
     with pytest.warns(UserWarning, match="only the fixed rules"):
