@@ -5,7 +5,8 @@
    graph are neighbourhoods, and near duplicates lie in the same one.
 3. A task finds the links within a neighbourhood from the exact similarities.
 4. A neighbourhood that is too large for a task is dealt into blocks, each with a copy of its most central text. The
-   texts that do not reach it within their block are then held against the other blocks, so no link is lost.
+   strays, which are not linked to it within their block, then meet all texts that are light enough to be their
+   partner, so no link is lost. Pages that merely share a template have no such partner and are not compared.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertrail.llm.arrays import first_and_count, offsets_of, owners, ranges, salted
@@ -86,8 +87,12 @@ def _digest() -> Column:
     return F.unhex(F.md5("text"))
 
 
+def _load() -> Column:
+    return F.greatest("weight", F.lit(_LEAST_LOAD))
+
+
 def _blocks_needed(block_load: int) -> Column:
-    return F.ceil(F.sum(F.greatest("weight", F.lit(_LEAST_LOAD))) / block_load)
+    return F.ceil(F.sum(_load()) / block_load)
 
 
 def _own_block(blocks: str) -> Column:
@@ -130,24 +135,44 @@ def _linked_roots(neighbours: DataFrame, likeness: Likeness, block_load: int) ->
     divided = neighbours.where(F.col("blocks") > 1)
     if divided.isEmpty():
         return roots
-    divided = materialize(_sharing_enough(divided, likeness).join(roots.toDF("doc_id", "node"), "doc_id"))
-    is_stray = F.col("node") != F.col("pivot")
-    stray_plans = divided.where(is_stray).groupBy("label").agg(_blocks_needed(block_load).alias("stray_blocks"))
-    divided = lookup_join(divided, materialize(stray_plans), ["label"], spread_by=["doc_id"])
-    visitors = divided.where(is_stray).select(
-        "*", F.explode(_every_block("blocks")).alias("block"), _own_block("stray_blocks").alias("stray_block")
-    )
-    hosts = divided.select(
-        "*", _own_block("blocks").alias("block"), F.explode(_every_block("stray_blocks")).alias("stray_block")
-    )
-    merged = component_labels(roots_within(visitors.unionByName(hosts), "block", "stray_block"), "node", "root")
+    divided = materialize(_with_reach(divided, likeness).join(roots.toDF("doc_id", "node"), "doc_id"))
+    merged = component_labels(roots_within(_meetings(divided, block_load), "block", "stray_block"), "node", "root")
     return lookup_join(roots, merged.toDF("root", "merged"), ["root"], "left", spread_by=["doc_id"]).select(
         "doc_id", F.coalesce("merged", "root").alias("root")
     )
 
 
-def _sharing_enough(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Leave out the texts that can have no link, because too many of their shingles are theirs alone."""
+def _meetings(texts: DataFrame, block_load: int) -> DataFrame:
+    """Copies of the texts, by `block` and `stray_block`, such that each stray meets all texts within its reach.
+
+    These blocks are cut in order of weight, so a stray visits only the first few, and mostly none.
+    """
+    loads = texts.select("label", "weight", _load().alias("load")).union(texts.select("label", "reach", F.lit(0)))
+    ladder = loads.groupBy("label", "weight").agg(F.sum("load").alias("load"))
+    by_weight = Window.partitionBy("label").orderBy("weight")
+    ladder = materialize(ladder.withColumn("last", F.sum("load").over(by_weight) - 1))
+
+    hosts = lookup_join(texts, ladder, ["label", "weight"], spread_by=["doc_id"])
+    place = F.col("last") - F.pmod(F.xxhash64("doc_id", "weight"), "load")
+    hosts = hosts.withColumn("block", F.floor(place / block_load))
+    reached = ladder.where(F.col("last") >= 0).withColumnRenamed("weight", "reach")
+    strays = lookup_join(texts.where("node != pivot"), reached, ["label", "reach"], spread_by=["doc_id"])
+    visitors = strays.withColumn("block", F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / block_load))))
+
+    plans = materialize(visitors.groupBy("label", "block").agg(_blocks_needed(block_load).alias("stray_blocks")))
+    hosts, visitors = (lookup_join(side, plans, ["label", "block"], spread_by=["doc_id"]) for side in (hosts, visitors))
+    return visitors.withColumn("stray_block", _own_block("stray_blocks")).unionByName(
+        hosts.withColumn("stray_block", F.explode(_every_block("stray_blocks")))
+    )
+
+
+def _reach(weight: Column | np.ndarray, shared: Column | np.ndarray, threshold: float) -> Column | np.ndarray:
+    """The greatest weight that a partner can have, if no more than `shared` of a text's weight is found elsewhere."""
+    return shared / threshold + shared - weight
+
+
+def _with_reach(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add each text's `reach`, and leave out those that have too many shingles of their own for any link."""
     shingled = map_column(texts, "text", lambda batch: [_units(likeness, batch)], "units array<long>", ["doc_id"])
     unshared = (
         shingled.select("doc_id", F.explode("units").alias("unit"))
@@ -158,7 +183,11 @@ def _sharing_enough(texts: DataFrame, likeness: Likeness) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     shared = F.col("weight") - F.coalesce("unshared", F.lit(0))
-    return texts.join(unshared, "doc_id", "left").where(shared >= likeness.threshold * F.col("weight") - _ROUNDING)
+    return (
+        texts.join(unshared, "doc_id", "left")
+        .where(shared >= likeness.threshold * F.col("weight") - _ROUNDING)
+        .withColumn("reach", F.round(_reach(F.col("weight"), shared, likeness.threshold)).cast("long"))
+    )
 
 
 def _shingles(likeness: Likeness, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +238,9 @@ def _classes(sets: pa.ListArray, threshold: float, order: np.ndarray) -> np.ndar
     sizes = list_sizes(sets)
     owner = owners(sizes)
     unit, holders = first_and_count(sets.flatten().to_numpy())
-    waiting = np.bincount(owner[holders > 1], minlength=len(sets)) >= threshold * sizes - _ROUNDING
+    shared = np.bincount(owner[holders > 1], minlength=len(sets))
+    waiting = shared >= threshold * sizes - _ROUNDING
+    waiting &= np.round(_reach(sizes, shared, threshold)) >= sizes.min(where=waiting, initial=sizes.max())
     matters = (holders > 1) & waiting[owner]
     is_marked = np.zeros(len(unit), bool)
     owner, unit = owner[matters], unit[matters]

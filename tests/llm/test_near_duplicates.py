@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ordertrail.llm import jobs
+from ordertrail.llm import jobs, near_duplicates
 from ordertrail.llm.arrays import mix
 from ordertrail.llm.darts import dart_signatures
 from ordertrail.llm.near_duplicates import near_duplicate_classes
@@ -53,6 +53,22 @@ def test_no_link_is_lost_when_neighbourhoods_are_dealt_into_blocks(spark):
     assert [(row.class_id, row.class_size) for row in by_id(result)] == classes_by_brute_force(texts)
 
 
+def test_pages_that_share_only_a_template_are_not_held_against_every_block(spark, monkeypatch):
+    template = [f"w{number}" for number in range(104)]
+    pages = [template + [f"p{page}x{place}" for place in range(14 + page % 5)] for page in range(240)]
+    texts = [" ".join(words) for words in [*pages, [*pages[0], "more"], [*pages[4], "more"]]]
+    meetings, arrange = [], near_duplicates._meetings
+
+    def recorded(*arguments):
+        meetings.append(arrange(*arguments))
+        return meetings[-1]
+
+    monkeypatch.setattr(near_duplicates, "_meetings", recorded)
+    result = near_duplicate_classes(documents(spark, texts), block_load=3000)
+    assert [row.class_id for row in by_id(result)] == [*range(240), 0, 4]
+    assert meetings[0].count() < 2 * len(texts)
+
+
 def test_the_job_on_the_sample_corpus(spark, data_root):
     expected = classes_by_brute_force([row["text"] for row in sample_rows(data_root / "sf0.01")])
     result = by_id(jobs.near_dedup(spark, str(data_root / "sf0.01")))
