@@ -59,8 +59,9 @@ def find_leaks(
         table = passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block).toArrow()
         index = _PassageIndex(table, max_edit_share, target_recall, min_words)
         searched = map_column(docs, "text", index.search, _HITS, ["doc_id"])
-        found.append(searched.select("doc_id", F.inline("hits")))
-    hits = materialize(reduce(DataFrame.union, found))
+        # Storing a block's hits releases its index, so no plan or task carries more than one.
+        found.append(materialize(searched.select("doc_id", F.inline("hits"))))
+    hits = reduce(DataFrame.union, found)
     match = F.struct("n_words", "distance", "start", "end")
     return (
         lookup_join(hits, sources.select("passage", "item_id"), ["passage"], spread_by=["doc_id"])
