@@ -27,8 +27,8 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFr
 
     Blocks start new lines, and paragraphs, headings, lists and tables stand between blank ones. List items get their
     bullet or number and are indented by depth, table cells line up in columns, and `pre` keeps its spacing. Scripts,
-    styles, comments, closed dialogs and details, and what attributes or inline styles hide are left out. Style sheets
-    are not applied.
+    styles, comments, closed dialogs and details, and what attributes, inline styles or the page's own style sheets
+    hide are left out. Linked sheets are not fetched.
 
     Null or empty HTML gives an empty text and a null title, and broken markup is mended. Every row gets a result,
     also a repeated one or one without an id. Columns not named in `keep` are ignored, and a kept one gives way to a

@@ -7,6 +7,8 @@ from collections.abc import Set
 from html import unescape
 from typing import NamedTuple
 
+from ordertrail.llm.html_styles import PageStyles
+
 # Classes of elements, from the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -48,7 +50,6 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"(?i)</{tag}(?=[\s/>])|\Z")
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
-_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
 _SHOWS_TEXT = {"visible": True, "hidden": False, "collapse": False}
 _HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 # As in browsers, the content of deeper elements goes to their ancestor at this depth.
@@ -65,7 +66,7 @@ class Element(NamedTuple):
 def visible_tree(html: str) -> tuple[str | None, Element]:
     """A page's title, and its body without the elements that a reader would not see."""
     html = html.removeprefix("\ufeff").replace("\x00", "").replace("\r\n", "\n").replace("\r", "\n")
-    builder, place = _TreeBuilder(), 0
+    builder, place = _TreeBuilder(PageStyles(html)), 0
     while markup := _MARKUP.search(html, place):
         builder.add_text(html[place : markup.start()])
         place = markup.end()
@@ -86,7 +87,8 @@ def visible_tree(html: str) -> tuple[str | None, Element]:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
+    def __init__(self, styles: PageStyles):
+        self._styles = styles
         self.body = Element("body", {}, [])
         self.title: Element | None = None
         self._open = [self.body]
@@ -101,10 +103,10 @@ class _TreeBuilder:
             self.start("tr", {})
 
         parent = self._open[-1]
-        style = dict(_STYLE.findall(attributes["style"])) if "style" in attributes else {}
+        style = self._styles.of(tag, attributes)
         is_hidden = (
             tag in _NEVER_SHOWN
-            or style.get("display", "none" if "hidden" in attributes else "") == "none"
+            or style.get("display") == "none"
             or (tag == "dialog" and "open" not in attributes)
             or (tag != "summary" and _is_folded(parent))
         )

@@ -72,3 +72,25 @@ def test_the_job_keeps_every_letter_of_the_sample_pages(spark, data_root):
     for row, page in zip(result, sample_rows(data_root / "sf0.01", "pages"), strict=True):
         shown = re.sub(r"(?s)<(script|style|title)>.*?</\1>|<!--.*?-->|<[^>]*(>|$)", "", page["html"])
         assert list(filter(str.isalpha, row.text)) == list(filter(str.isalpha, html.unescape(shown)))
+
+
+@pytest.mark.parametrize(
+    ("head", "text"),
+    [
+        ("<style>.Ad, #c { color: red; display: none }</style>", "a"),
+        ("<style>b.ad.wide{display:none} u.ad{display:none}</style>", "a c"),
+        ("<style>#c{display:inline} i{display:none} .ad{display:block} .wide{display:none}</style>", "a c"),
+        ("<style>u{display:none} i{visibility:hidden}</style>", "a b"),
+        ("<style>@import 'x'; u{display:none !important} /* b{display:none} */</style>", "b c"),
+        ("<style media='screen'>b{display:none}</style><style media=print>i{display:none}</style>", "a c"),
+        ("<style>@media print{b{display:none}} i{display:none}</style>", "a b"),
+        ("<style>nav b, i:hover, :is(p, b, q), i[lang]{display:none}</style>", "a b c"),
+        ("<style>b,i{display:none} p>b{display:inline} @media (min-width:9em){i{display:inline}}</style>", "a b c"),
+        ("<!-- <style>b{display:none}</style> --><noscript><style>i{display:none}</style></noscript>", "a b c"),
+        ("<style>" + "{([/" * 50_000 + "</style>", "a b c"),
+    ],
+    ids=lambda value: value[:40],
+)
+def test_style_sheets_hide_only_what_they_are_sure_to(head, text):
+    body = '<p><u style="display:inline">a</u> <b class="ad wide">b</b> <i id=c>c</i></p>'
+    assert render(head + body)[1] == render(body + head)[1] == text
