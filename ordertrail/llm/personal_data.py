@@ -18,6 +18,8 @@ from ordertrail.workspace import materialize
 
 _CONTEXT_CHARACTERS = 48
 _LEAST_IDENTIFIER_LENGTH = 6
+# The poorest random key, of 32 hexadecimal digits, has this many different characters 998 times in 1,000.
+_LEAST_KEY_CHARACTERS = 11
 # The normal quantile of a 99% confidence interval.
 _Z = 2.576
 
@@ -111,7 +113,8 @@ def find_personal_data(
 
 
 def _looks_random(value: Column) -> Column:
-    return value.rlike("^[A-Za-z0-9]{32,256}$") & (F.array_size(F.array_distinct(F.split(value, ""))) >= 14)
+    characters = F.array_size(F.array_distinct(F.split(value, "")))
+    return value.rlike("^[A-Za-z0-9]{32,256}$") & (characters >= _LEAST_KEY_CHARACTERS)
 
 
 def _mentions(keyed: DataFrame) -> DataFrame:

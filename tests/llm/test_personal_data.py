@@ -65,6 +65,14 @@ def test_finds_teach_patterns_that_find_more_in_the_next_iteration(spark):
     ]
 
 
+def test_a_few_short_random_keys_teach_their_context(spark):
+    chance = random.Random(1)
+    texts = [f"api key {chance.getrandbits(128):032x}" for _ in range(12)]
+    result = by_id(find_personal_data(documents(spark, ["api key hunter22", "build 20250101", *texts]), iterations=1))
+    expected = [[("secret", 8, 16)], [], *[[("secret", 8, 40)]] * len(texts)]
+    assert [[span[:3] for span in row.spans] for row in result] == expected
+
+
 def test_the_job_on_the_sample_corpus(spark, data_root):
     result = by_id(jobs.personal_data_spans(spark, str(data_root / "sf0.1")))
     for row, document in zip(result, sample_rows(data_root / "sf0.1"), strict=True):
