@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructType
 from ordertrail.llm.arrays import run_bounds
 
 # Working arrays are some tens of times as large as their text, so this sets the memory of a Python worker.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -25,7 +25,7 @@ from ordertrail.llm.words import BLANKS, in_class, starts_character
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _ENCODED = "ids array<int>, starts array<int>, ends array<int>"
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 150_000
 _PIECES_PER_CALL = 2_000
 _WHITE_SPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 
