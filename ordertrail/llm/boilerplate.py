@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.llm.batches import named
@@ -49,21 +49,15 @@ def remove_boilerplate(
     if spare_copies:
         shared = materialize(shared)
         shared = _occurrences(shared, widespread_lines(_outside_copies(shared), min_sites, sketch_bits))
-    dropped = shared.groupBy("id", "version").agg(F.collect_set("number").alias("dropped"))
-    all_lines = F.when(F.col("text") == "", F.array()).otherwise(F.split("text", "\n"))
-    marked = (
-        docs.select(*key, "text", F.struct(*map(named, kept)).alias("kept"))
-        .join(dropped, ["id", "version"], "left")
-        .select("kept", all_lines.alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
+    dropped = materialize(shared.groupBy("id", "version").agg(F.collect_set("number").alias("dropped")))
+    keyed = docs.select(*key, "text", F.struct(*map(named, kept)).alias("kept"), named(site).alias("site"))
+    n_lines = F.when(F.col("text") != "", F.array_size(F.split("text", "\n"))).otherwise(0)
+    return lookup_join(keyed, dropped, ["id", "version"], "left", spread_by=["site"]).select(
+        "kept.*",
+        F.when(F.col("dropped").isNull(), F.col("text")).otherwise(_without_lines("text", "dropped")).alias("text"),
+        n_lines.cast("long").alias("n_lines"),
+        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_removed"),
     )
-    staying = F.array_except(F.transform("lines", lambda _, number: number), "dropped")
-    cleaned = marked.select(
-        "kept",
-        F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n").alias("text"),
-        F.coalesce(F.array_size("lines"), F.lit(0)).cast("long").alias("n_lines"),
-        F.array_size("dropped").cast("long").alias("n_removed"),
-    )
-    return cleaned.select("kept.*", "text", "n_lines", "n_removed")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
@@ -95,6 +89,15 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return trimmed.withColumns({"size": F.length("line"), "line": F.unhex(F.md5("line"))})
 
 
+def _without_lines(text: str, numbers: str) -> Column:
+    def rest(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
+
+    # As a column, the split would be inlined into a later filter, and be repeated there for every line.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def _occurrences(lines: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup_join(lines, listed, ["line"], "left_semi", spread_by=["id", "number"])
 

@@ -76,6 +76,13 @@ def test_odd_and_very_long_texts(spark):
     assert [row.text for row in by_id(result)] == cleaned_by_brute_force(rows, 2)
 
 
+def test_a_filter_on_the_result_does_not_split_a_long_text_once_per_line(spark):
+    long = "\n".join(f"line {number}" for number in range(100_000))
+    docs = spark.createDataFrame([(1, "a", f"menu\n{long}"), (2, "b", "menu")], SCHEMA)
+    result = remove_boilerplate(docs, min_sites=2).where("text != ''")
+    assert [tuple(row) for row in result.collect()] == [(1, long, 100_001, 1)]
+
+
 def test_repeated_and_missing_ids_each_get_their_own_result(spark):
     rows = [(0, "a", "menu\nx"), (0, "a", "menu\nx"), (0, "b", "y\nmenu"), (None, "c", "z\nw\nmenu")]
     result = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=3)
