@@ -15,8 +15,9 @@ from ordertrail.workspace import materialize
 _BLANKS = " \t\v\f\r"
 # Estimates within this many standard errors of the threshold are not trusted.
 _DOUBTFUL_ERRORS = 6
-# A document with more than this share of its characters in widespread lines is a copy of a widespread text.
-_COPY_SHARE = 0.5
+# A reprint adds no more than a byline to widespread lines: at most so many characters, and this share of its text.
+_BYLINE_CHARACTERS = 60
+_BYLINE_SHARE = 0.1
 
 
 def remove_boilerplate(
@@ -32,9 +33,10 @@ def remove_boilerplate(
     Lines end at line feeds and are compared without their outer blanks. Blank lines stay, and so does a line that one
     site repeats however often. Returns the `keep` columns, the remaining `text`, `n_lines` and `n_removed`.
 
-    An article that enough sites reprint would so vanish from all of them. With `spare_copies`, the spread is counted
-    again without the documents that have over half of their characters in such lines. They then lose the footers that
-    other pages have too, but keep their body, of which near dedup can keep one copy.
+    An article that enough sites reprint would so vanish from all of them. With `spare_copies`, a document is a
+    reprint if no more than a byline would remain of it: at most 60 characters and a tenth of its text. Reprints keep
+    their body, of which near dedup can keep one copy, and lose only the footers that `min_sites` sites have on pages
+    of mostly their own text. Every other document loses the same lines as without the option.
 
     Every row gets a result, also a repeated one or one without a `doc_id`. A null text stays null, and like an empty
     one has no lines. A null site adds to no line's spread, but its documents are cleaned. Other columns are ignored,
@@ -47,8 +49,7 @@ def remove_boilerplate(
 
     shared = _occurrences(lines, widespread_lines(lines, min_sites, sketch_bits))
     if spare_copies:
-        shared = materialize(shared)
-        shared = _occurrences(shared, widespread_lines(_outside_copies(shared), min_sites, sketch_bits))
+        shared = _outside_reprinted_bodies(materialize(shared), min_sites, sketch_bits)
     dropped = materialize(shared.groupBy("id", "version").agg(F.collect_set("number").alias("dropped")))
     keyed = docs.select(*key, "text", F.struct(*map(named, kept)).alias("kept"), named(site).alias("site"))
     n_lines = F.when(F.col("text") != "", F.array_size(F.split("text", "\n"))).otherwise(0)
@@ -81,9 +82,10 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """The `number`, the hash as `line` and the `size` of each line that is not blank, and the `text_size`."""
+    """The `number`, the hash as `line` and the `size` of each line that is not blank, and their sum `text_size`."""
+    sizes = F.transform(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(_BLANKS))))
     # Whatever is selected beside an explode is computed again for every line, so the text is measured before it.
-    measured = texts.withColumn("text_size", F.length("text"))
+    measured = texts.withColumn("text_size", F.aggregate(sizes, F.lit(0), lambda total, size: total + size))
     split = measured.select("*", F.posexplode(F.split("text", "\n")).alias("number", "line")).drop("text")
     trimmed = split.withColumn("line", F.btrim("line", F.lit(_BLANKS))).where(F.col("line") != "")
     return trimmed.withColumns({"size": F.length("line"), "line": F.unhex(F.md5("line"))})
@@ -102,14 +104,21 @@ def _occurrences(lines: DataFrame, listed: DataFrame) -> DataFrame:
     return lookup_join(lines, listed, ["line"], "left_semi", spread_by=["id", "number"])
 
 
-def _outside_copies(shared: DataFrame) -> DataFrame:
-    """Those occurrences of widespread lines whose document is not mostly made of them."""
-    pages = (
-        shared.select("id", "version", "text_size", "number", "size")
+def _outside_reprinted_bodies(shared: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
+    """All occurrences of widespread lines in pages with a text of their own, and those of footers in reprints."""
+    page = ["id", "version"]
+    sizes = materialize(
+        shared.select(*page, "text_size", "number", "size")
         .distinct()
-        .groupBy("id", "version", "text_size")
-        .agg(F.sum("size").alias("size"))
-        .where(F.col("size") <= _COPY_SHARE * F.col("text_size"))
+        .groupBy(*page, "text_size")
+        .agg((F.col("text_size") - F.sum("size")).alias("own"))
     )
-    pages = materialize(pages.select("id", "version"))
-    return lookup_join(shared, pages, ["id", "version"], "left_semi", spread_by=["site", "number"])
+
+    def within(condition: Column) -> DataFrame:
+        pages = materialize(sizes.where(condition).select(*page))
+        return lookup_join(shared, pages, page, "left_semi", spread_by=["site", "number"])
+
+    is_reprint = F.col("own") <= F.least(F.lit(_BYLINE_CHARACTERS), _BYLINE_SHARE * F.col("text_size"))
+    # Edited copies of an article must not make its body pass for a footer, or no whole copy would be left.
+    footers = widespread_lines(within(F.col("own") >= F.col("text_size") / 2), min_sites, sketch_bits)
+    return within(~is_reprint).unionByName(_occurrences(within(is_reprint), footers))

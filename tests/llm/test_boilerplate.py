@@ -68,6 +68,21 @@ def test_reprints_lose_their_footer_and_keep_their_body_only_if_spared(spark, sp
     assert [row.text for row in by_id(result.distinct())] == [*map("news of {} alone".format, "abc"), *reprints, ""]
 
 
+def test_widespread_lines_are_spared_in_reprints_and_nowhere_else(spark, as_if_large):
+    article = "\n\n".join(f"  paragraph {number} of an agency report\r" for number in range(100))
+    rows = [(number, site, f"by {site}\n{article}") for number, site in enumerate("abc")]
+    rows += [(3, "d", "a comment of its own, which is longer than its quote\nparagraph 7 of an agency report")]
+    result = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=3, spare_copies=True)
+    assert [row.text for row in by_id(result)] == [text for *_, text in rows[:3]] + cleaned_by_brute_force(rows, 3)[3:]
+
+
+def test_edited_copies_do_not_cost_a_reprint_its_body(spark):
+    article = "\n".join(f"paragraph {number} of an agency report" for number in range(5))
+    rows = [(number, f"site{number}", article.replace(f"paragraph {number}", f"part {number}")) for number in range(6)]
+    result = remove_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=3, spare_copies=True)
+    assert [row.text for row in by_id(result)] == [*cleaned_by_brute_force(rows, 3)[:5], article]
+
+
 def test_odd_and_very_long_texts(spark):
     long = "\n".join(f"line {number}" for number in range(60_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, long, long[: len(long) // 2]]

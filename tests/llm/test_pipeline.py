@@ -56,6 +56,18 @@ def test_one_copy_stays_of_an_article_that_many_sites_reprint(spark, tmp_path):
     assert [(row.doc_id, row.text) for row in docs.collect()] == [(0, article)]
 
 
+@pytest.mark.parametrize("notice_words", [120, 2_000])
+def test_different_pages_lose_a_notice_that_outweighs_them_and_all_stay(spark, tmp_path, notice_words):
+    chance = random.Random(3)
+    notice, bodies = prose(chance, notice_words), [prose(chance, 80) for _ in range(20)]
+    pages = [(number, f"{notice}\n{body}", f"site{number}") for number, body in enumerate(bodies)]
+    write_corpus(tmp_path, pages, {}, [])
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = materialize(stage(spark, docs.select(*COLUMNS.names), str(tmp_path)))
+    assert sorted((row.doc_id, row.text) for row in docs.collect()) == list(enumerate(bodies))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_corpus(tmp_path, [], {}, [])
     with pytest.warns(UserWarning, match="only the fixed rules"):
