@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, also when some of their words were changed.
 
 The benchmark is indexed in blocks of bounded size, and the corpus is read once per block and never shuffled. Windows
-of about an item's length are hashed by `cgk`, and every collision is verified by exact edit distance.
+of about an item's length are hashed by `cgk`, and every collision is verified by exact edit distance. A text that
+is shorter than an item is also compared with it if they share a piece, since `cgk` copes badly with many deletions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertrail.llm.arrays import HashIndex, ranges
+from ordertrail.llm.arrays import STEP, HashIndex, mix, owners, ranges
 from ordertrail.llm.batches import map_column
 from ordertrail.llm.cgk import EditHasher, closest_end, hasher_for_recall
 from ordertrail.llm.words import Words
@@ -41,7 +42,8 @@ def find_leaks(
     Words are runs of letters and digits, in any case. An item is held if inserting, deleting or replacing at most
     `max_edit_share` of its words gives a part of the text. One line of it is enough too, unless another item has that
     line. Items and lines of under `min_words` words cannot be told from chance and match nothing. Unchanged copies
-    are always found, and `target_recall` is the share found of those with the most edits allowed.
+    are always found, and so are those in a text shorter than the item. Of other copies with the most edits allowed,
+    of random kinds and at random places, `target_recall` is the share found.
 
     Each row describes the longest match: its `n_words`, its edit `distance`, and its `start` and `end` in code
     points. Null and empty texts match nothing on either side. Rows that share an id, or have none, are reported as
@@ -88,6 +90,46 @@ def _window_size(n_words: int) -> int:
     return size
 
 
+class _PaddedTexts:
+    """The word `hashes` of several texts, with `margin` fillers around each, so that windows can overhang its ends.
+
+    Text `t` has `counts[t]` words from `first[t]` on, which is `shift[t]` later than without the fillers.
+    """
+
+    def __init__(self, words: Words, margin: int):
+        self.counts = words.counts
+        self.shift = (np.arange(len(self.counts)) + 1) * margin
+        self.first = words.first[:-1] + self.shift
+        # A walk passes this filler like any unrelated word, whereas it would never leave a zero.
+        self.hashes = np.full(len(words) + (len(self.counts) + 1) * margin, STEP)
+        self.hashes[ranges(self.first, self.counts)] = words.hashes
+
+
+class _Pieces:
+    """One piece more of each of some passages than it allows edits, so that every copy holds one unchanged."""
+
+    def __init__(self, words: Words, passages: np.ndarray, edits: np.ndarray):
+        self._size = int((words.counts[passages] // (edits + 1)).min())
+        self._passage = np.repeat(passages, edits + 1)
+        self._lengths, self._edits = words.counts[self._passage], np.repeat(edits, edits + 1)
+        self._keys = HashIndex(self._hash(words.hashes, words.first[self._passage] + ranges(0, edits + 1) * self._size))
+
+    def in_shorter_texts(self, words: Words, texts: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of passages, those of the `texts` that may be shortened copies of them, and the texts' first words."""
+        texts = np.unique(texts[words.counts[texts] < self._lengths.max()])
+        places = ranges(words.first[texts], np.maximum(words.counts[texts] - self._size + 1, 0))
+        for begin in range(0, len(places), _WINDOWS_AT_ONCE):
+            starts = places[begin : begin + _WINDOWS_AT_ONCE]
+            query, piece = self._keys.find(self._hash(words.hashes, starts))
+            text = words.owner[starts[query]]
+            lacking = self._lengths[piece] - words.counts[text]
+            found = np.stack([self._passage[piece], text, words.first[text]])
+            yield found[:, (lacking > 0) & (lacking <= self._edits[piece])]
+
+    def _hash(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return reduce(lambda key, shift: mix(key + words[starts + shift]), range(self._size), STEP)
+
+
 class _WindowTable(NamedTuple):
     """The windows of one size: the `passage` of each, and how many of its words are `skipped` before the window."""
 
@@ -97,10 +139,14 @@ class _WindowTable(NamedTuple):
     keys: HashIndex
     passage: np.ndarray
     skipped: np.ndarray
+    pieces: _Pieces
+
+    def worth_hashing(self, texts: _PaddedTexts, grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Rows of the texts and the starts of the windows that can match.
 
-    def worth_hashing(self, remaining: np.ndarray, grams: dict[int, tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The starts of the windows that can match: an edit spoils at most q of a passage's runs of q words."""
-        possible = remaining >= self.hasher.size
+        An edit spoils at most q of a passage's runs of q words, and leaves its copy at most one word shorter.
+        """
+        possible = np.ones(len(texts.hashes), bool)
         for size, (places, hashes) in grams.items():
             runs = self.hasher.size - size + 1
             needed = runs - size * self.edits
@@ -111,7 +157,11 @@ class _WindowTable(NamedTuple):
                 has_enough = np.zeros(len(possible), bool)
                 has_enough[ranges(earliest, np.maximum(known[: len(last)] + 1 - earliest, 0))] = True
                 possible &= has_enough
-        return np.flatnonzero(possible)
+        starts, fewest = np.flatnonzero(possible), self.hasher.size - self.edits
+        low = np.searchsorted(starts, texts.first - self.edits)
+        high = np.searchsorted(starts, texts.first + texts.counts - fewest, "right")
+        counts = np.where(texts.counts >= fewest, high - low, 0)
+        return np.stack([owners(counts), starts[ranges(low, counts)]])
 
 
 class _PassageIndex:
@@ -137,7 +187,8 @@ class _PassageIndex:
             hasher = hasher_for_recall(size, edits, target_recall)
             keys = hasher.keys(words.hashes, words.first[passage] + skipped)
             screen = known_grams(sizes[words.owner] == size)
-            self._tables.append(_WindowTable(hasher, edits, screen, HashIndex(keys.ravel()), passage, skipped))
+            pieces = _Pieces(words, passage[::2], self._edits[passage[::2]])
+            self._tables.append(_WindowTable(hasher, edits, screen, HashIndex(keys.ravel()), passage, skipped, pieces))
 
     def search(self, texts: pa.Array) -> list:
         """One column: for each text, the best place of each passage that it holds."""
@@ -168,16 +219,18 @@ class _PassageIndex:
 
     def _collisions(self, words: Words) -> Iterator[np.ndarray]:
         """Rows of passages, texts, and the words at which the passages would start."""
+        padded = _PaddedTexts(words, max((table.edits for table in self._tables), default=0))
         remaining, grams = words.remaining(), {}
         for size, known in self._grams.items():
             hashes = words.grams(size)
-            places = np.flatnonzero(known.may_hold(hashes))
-            grams[size] = (places, hashes[places])
+            places = np.flatnonzero(known.may_hold(hashes) & (remaining >= size))
+            grams[size] = (places + padded.shift[words.owner[places]], hashes[places])
         for table in self._tables:
-            windows, entries = table.worth_hashing(remaining, grams), len(table.passage)
-            for begin in range(0, len(windows), _WINDOWS_AT_ONCE):
-                starts = windows[begin : begin + _WINDOWS_AT_ONCE]
-                query, entry = table.keys.find(table.hasher.keys(words.hashes, starts).ravel())
+            windows, entries = table.worth_hashing(padded, grams), len(table.passage)
+            yield from table.pieces.in_shorter_texts(words, windows[0])
+            for begin in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
+                texts, starts = windows[:, begin : begin + _WINDOWS_AT_ONCE]
+                query, entry = table.keys.find(table.hasher.keys(padded.hashes, starts).ravel())
                 window, entry = np.divmod(np.unique(query % len(starts) * entries + entry % entries), entries)
-                start = starts[window]
-                yield np.stack([table.passage[entry], words.owner[start], start - table.skipped[entry]])
+                text = texts[window]
+                yield np.stack([table.passage[entry], text, starts[window] - padded.shift[text] - table.skipped[entry]])

@@ -48,6 +48,24 @@ def test_recall_at_the_most_edits_and_exact_distances(spark):
     assert len(found) >= 0.98 * len(expected)
 
 
+def test_a_document_that_is_only_an_item_with_words_deleted(spark):
+    chance = random.Random(4)
+    items = [random_words(chance, length) for length in (8, 10, 15, 22, 33, 51, 55, 97) for _ in range(5)]
+    cases = [
+        (number, [item[place] for place in sorted(chance.sample(range(len(item)), len(item) - deleted))])
+        for number, item in enumerate(items)
+        for deleted in [1, *[len(item) // 5] * 5]
+    ]
+    for number, item in enumerate(items):
+        cases += [(number, text) for cut in (1, len(item) // 5) for text in (item[cut:], item[:-cut])]
+    expected = {(doc, item): len(items[item]) - len(text) for doc, (item, text) in enumerate(cases)}
+    # Neighbouring documents must not make up an item between them.
+    halves = [half for item in items for half in (item[: len(item) // 2], item[len(item) // 2 :])]
+    docs = documents(spark, map(" ".join, [text for _, text in cases] + halves), partitions=1)
+    leaks = find_leaks(docs, benchmark(spark, map(" ".join, items)))
+    assert {(row.doc_id, row.item_id): row.distance for row in leaks.collect()} == expected
+
+
 def test_respelled_partial_repeated_and_odd_items(spark):
     chance = random.Random(3)
     question, answer, instruction = "Straße " + prose(chance, 20), prose(chance, 25), prose(chance, 9)
