@@ -77,9 +77,10 @@ def find_personal_data(
 
     A span has a `kind`, a `start` and an exclusive `end` in code points, whether it was found `by_rule`, and a
     `confidence`. Rules find the kinds `email`, `ip`, `card` and `phone`, and their spans always stay. Long keys that
-    look random seed the kind `secret`, and `seeds` may list more values of `kind` and `value`, which are reported
+    look random seed the kind `secret`, and `seeds` may list more values of `kind` and `value`. Both are reported
     wherever they stand. Any other identifier is reported where it stands in a trusted pattern: one whose share of
-    known identifiers of a kind is, with 99% certainty, `min_confidence` or more.
+    known identifiers of a kind is, with 99% certainty, `min_confidence` or more. A key for which only its look speaks
+    gets just that confidence.
 
     A null text is empty and has no spans. Every row gets a result, also a repeated one or one without an id, and
     copies add no evidence. A tie between kinds goes to the later name. Other columns are ignored.
@@ -92,13 +93,14 @@ def find_personal_data(
     is_candidate = F.col("kind") == _CANDIDATE
     by_rule, candidates = mentions.where(~is_candidate), mentions.where(is_candidate).drop("kind")
     given = (by_rule.limit(0) if seeds is None else seeds).select("value", "kind").dropna()
-    keys = candidates.where(_looks_random(F.col("value"))).select("value", F.lit("secret"))
-    all_seeds = by_rule.select("value", "kind").union(keys).union(given)
+    keys = candidates.where(_looks_random(F.col("value"))).withColumn("kind", F.lit("secret"))
+    all_seeds = by_rule.select("value", "kind").union(keys.select("value", "kind")).union(given)
     trusted = _trusted_patterns(mentions, all_seeds, min_confidence, iterations)
 
     span, certain = ["row", "start", "end"], F.lit(1.0).alias("confidence")
     placed = candidates.select(*span, F.explode("patterns").alias("pattern"))
     vouched = lookup_join(placed, trusted, ["pattern"], spread_by=span).select(*span, "kind", "confidence")
+    vouched = vouched.union(keys.select(*span, "kind", F.lit(min_confidence)))
     if seeds is not None:
         listed = lookup_join(candidates, given, ["value"], spread_by=span)
         vouched = vouched.union(listed.select(*span, "kind", certain))

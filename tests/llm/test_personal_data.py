@@ -73,6 +73,15 @@ def test_a_few_short_random_keys_teach_their_context(spark):
     assert [[span[:3] for span in row.spans] for row in result] == expected
 
 
+def test_a_random_key_is_reported_without_a_trusted_context(spark):
+    rare, copied, listed = (sha256(word)[:40] for word in ("rare", "copied", "listed"))
+    texts = [rare, f"badge {listed}", "filler " + "a1" * 20, *[f"log in with {copied} today"] * 30]
+    seeds = spark.createDataFrame([("badge", listed)], "kind string, value string")
+    result = by_id(find_personal_data(documents(spark, texts), seeds, iterations=1))
+    expected = [[("secret", 0, 40, False)], [("badge", 6, 46, False)], [], *[[("secret", 12, 52, False)]] * 30]
+    assert [[span[:4] for span in row.spans] for row in result] == expected
+
+
 def test_the_job_on_the_sample_corpus(spark, data_root):
     result = by_id(jobs.personal_data_spans(spark, str(data_root / "sf0.1")))
     for row, document in zip(result, sample_rows(data_root / "sf0.1"), strict=True):
