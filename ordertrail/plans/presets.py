@@ -94,6 +94,7 @@ class LoadPlan:
         archive: Move the consumed exports out of the landing folder.
         report_reach: Also count the distinct customers and stores among the new funnel rows.
         report_unlisted: Also count the events that are lost because their shop is not listed.
+        most_plain_rows: A CSV export of more rows than this is written as `.csv.gz`; none leaves all plain.
     """
 
     name: str
@@ -109,6 +110,7 @@ class LoadPlan:
     archive: bool = True
     report_reach: bool = False
     report_unlisted: bool = False
+    most_plain_rows: int | None = 1_000_000
 
     @property
     def tables(self) -> tuple[str, ...]:
@@ -130,6 +132,9 @@ class LoadPlan:
         """The order id by which a table is stored, or none if it is stored by date."""
         return ORDER_KEYS[table] if self.store_by_order or "date" not in self.columns(table) else None
 
+    def compresses_export(self, row_count: int) -> bool:
+        return self.most_plain_rows is not None and row_count > self.most_plain_rows
+
     def patterns(self, kind: ExportKind, extension: str) -> list[str]:
         """The file names read as `kind`. Where till lines play no part, bills may come under their name."""
         under_till_names = kind is BILLS and self.funnel and POS not in self.sources

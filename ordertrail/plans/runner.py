@@ -20,7 +20,9 @@ from ordertrail.plans.journal import FINISHED, STARTED, Journal
 from ordertrail.plans.presets import BILL_AMOUNT, FUNNEL, LoadPlan
 from ordertrail.plans.targets import Target, as_target
 from ordertrail.schemas import BILLS, PUBLISHED_TYPES
+from ordertrail.session import session_settings
 from ordertrail.sinks.files import export_csv, quarantine
+from ordertrail.sizing import bounded_tasks
 from ordertrail.sources.formats import CsvFormat, FileFormat
 from ordertrail.sources.landing import Export, archive_exports, list_exports
 from ordertrail.storage import join
@@ -145,10 +147,12 @@ class Load:
         # The lost events are counted from the input, so that can go on while the table is written.
         with ThreadPoolExecutor(1) as pool:
             lost = pool.submit(inheritable_thread_target(self.spark)(self._count_lost), delivery, table, mark)
-            appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
-            export_csv(appended.stored, join(self.locations.export, table))
+            with session_settings(self.spark, bounded_tasks(rows)):
+                appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
+            row_count = appended.stored.count()
+            export_csv(appended.stored, join(self.locations.export, table), self.plan.compresses_export(row_count))
         counts = {
-            f"{table}_rows": appended.stored.count(),
+            f"{table}_rows": row_count,
             f"{table}_rejected": quarantine(appended.rejected, self._quarantine_path(table)),
             **lost.result(),
         }
