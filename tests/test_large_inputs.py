@@ -55,3 +55,13 @@ def test_partitions_follow_the_size_of_the_files_and_finer_settings_are_kept(spa
     assert settings["spark.sql.files.maxPartitionBytes"] == "1024"
     for rows in (events, spark.createDataFrame([(1,)], "of_unknown_size int")):
         assert bounded_tasks(rows)[SHUFFLE_PARTITIONS] == spark.conf.get(SHUFFLE_PARTITIONS)
+
+
+def test_a_small_increment_replaces_the_compressed_export_of_a_backfill(spark, tmp_path, locations):
+    plan, export = replace(presets.INCREMENTAL, most_plain_rows=10), tmp_path / "export" / presets.FUNNEL
+    run_load(spark, plan, locations, ParquetFormat())
+    assert_compressed_export(export, read_loaded(spark, plan, locations.target))
+    land_parquet(tmp_path / "landing", EVENTS, 2, views(2, "2026-02-10"))
+    run_load(spark, plan, locations, ParquetFormat())
+    assert {part.suffix for part in export.glob("part-*")} == {".csv"}
+    assert read_csv_export(spark, str(export)).count() == 2
