@@ -13,8 +13,10 @@ from ordertrail.maintenance.events import EventStore
 from ordertrail.maintenance.intake import require_same_input, take_in_new_rows
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.presets import BILL_FUNNEL
+from ordertrail.session import session_settings
 from ordertrail.sinks.files import publish
 from ordertrail.sinks.restated import RestatedTable
+from ordertrail.sizing import bounded_tasks
 from ordertrail.sources.tables import DEFAULT_CUTOFF, read_table, read_tables
 from ordertrail.storage import join
 from ordertrail.workspace import output_folder
@@ -80,9 +82,11 @@ def funnel_restate_new_shops(spark: SparkSession, data_dir: str, output_dir: str
     if output_dir:
         require_same_input(join(output_dir, "progress", "restated_funnel.json"), events, shops, bills, aliases)
     output_dir = output_folder(spark, output_dir)
-    table = RestatedTable(spark, join(output_dir, "restated_funnel"), F.col("date"))
+    table = RestatedTable(spark, join(output_dir, "restated_funnel"), new_shops.funnel_partition())
     if not table.exists():
-        table.replace(build_funnel(events, shops, bills, BILL_FUNNEL), (), "load")
+        funnel = build_funnel(events, shops, bills, BILL_FUNNEL, counted=True)
+        with session_settings(spark, bounded_tasks(funnel)):
+            table.replace(funnel, (), "load", counted=True)
     completed = publish(new_shops.completed_shop_list(shops, bills, aliases), output_dir, "completed_shops")
     publish(new_shops.restate_funnel(table, events, completed, bills), output_dir, "new_shops_report")
     return table.read()

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.functions.stages import ORDER
 from ordertrail.operators.cleaning import first_bills
-from ordertrail.operators.columns import split_by_null, union_by_name
+from ordertrail.operators.columns import COPIES, split_by_null
 from ordertrail.operators.joins import lookup_join
 from ordertrail.operators.sequences import with_row_numbers
-from ordertrail.operators.shops import correct_store_names, pair_with_shops, unlisted_events
+from ordertrail.operators.shops import correct_store_names, listed_shops, pair_with_shops, unlisted_events
 from ordertrail.plans.funnel import attach_orders, build_funnel, clean_events, orders_from_bills
 from ordertrail.plans.presets import BILL_FUNNEL
 from ordertrail.sinks.restated import RestatedTable
@@ -35,6 +35,12 @@ def completed_shop_list(shops: DataFrame, bills: DataFrame, aliases: DataFrame)
     )
 
 
+def funnel_partition() -> Column:
+    """A date's rows without an order id are stored apart from its orders, so that restating never rewrites them."""
+    day = F.col("date").cast("string")
+    return F.when(F.col("pos_order_id").isNull(), F.concat(day, F.lit("-events"))).otherwise(day)
+
+
 def restate_funnel(table: RestatedTable, events: DataFrame, completed_shops: DataFrame, bills: DataFrame) -> DataFrame:
     """Bring the events of added shops into a stored standard funnel, once, and count shops and events.
 
@@ -42,8 +48,9 @@ def restate_funnel(table: RestatedTable, events: DataFrame, completed_shops: Dat
     attached anew, as that event may now be their first.
     """
     added_shops = completed_shops.where("added")
-    cleaned = clean_events(events, BILL_FUNNEL)
-    recovered = pair_with_shops(cleaned, added_shops)
+    added_ids = listed_shops(added_shops).select("shop_id")
+    at_added_shops = materialize(lookup_join(events, added_ids, ["shop_id"], "left_semi"))
+    recovered = pair_with_shops(clean_events(at_added_shops, BILL_FUNNEL), added_shops)
     if table.touched_by(_CHANGE) is None:
         orders = orders_from_bills(bills).dropna(subset=["pos_order_id"])
         buyers = recovered.where(F.col("action") == ORDER).select("customer_number").distinct()
@@ -53,12 +60,16 @@ def restate_funnel(table: RestatedTable, events: DataFrame, completed_shops: Dat
         def affected(rows: DataFrame, how: str = "left_semi") -> DataFrame:
             return lookup_join(rows, order_ids, ["pos_order_id"], how, spread_by=rows.columns)
 
-        _, plain_rows = split_by_null(build_funnel(events, added_shops, bills, BILL_FUNNEL), "pos_order_id")
-        attached = attach_orders(pair_with_shops(cleaned, completed_shops), affected(orders))
-        new_rows = materialize(plain_rows.unionByName(attached.select(*plain_rows.columns)))
+        def once(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(COPIES, F.lit(1))
+
+        recovered_rows = build_funnel(at_added_shops, added_shops, bills, BILL_FUNNEL, counted=True)
+        _, plain_rows = split_by_null(recovered_rows, "pos_order_id")
+        attached = attach_orders(pair_with_shops(clean_events(events, BILL_FUNNEL), completed_shops), affected(orders))
+        new_rows = materialize(plain_rows.unionByName(once(attached).select(*plain_rows.columns)))
         stale_rows = affected(split_by_null(table.read(), "pos_order_id")[0])
-        partitions = table.partitions_of(new_rows.unionByName(stale_rows))
+        partitions = table.partitions_of(split_by_null(new_rows, "pos_order_id")[0].unionByName(once(stale_rows)))
         stored_orders, stored_others = split_by_null(table.read(partitions), "pos_order_id")
-        restated = union_by_name([stored_others, affected(stored_orders, "left_anti"), new_rows])
-        table.replace(restated, partitions, _CHANGE)
+        restated = new_rows.unionByName(once(stored_others.unionByName(affected(stored_orders, "left_anti"))))
+        table.replace(restated, partitions, _CHANGE, counted=True, extend=True)
     return recovered.agg(F.lit(added_shops.count()).alias("new_shops"), F.count("*").alias("recovered_events"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordertrail.operators.columns import repeat_rows
 from ordertrail.sinks.layouts import write_partitioned
 from ordertrail.storage import OwnFolder, Storage, join, literal_path
 
@@ -47,14 +48,14 @@ class RestatedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         folders = [
             literal_path(join(self.path, "data", folder))
-            for partition, folder in current["folders"].items()
-            if partitions is None or partition in partitions
+            for key, folder in current["folders"].items()
+            if partitions is None or _partition_of(key) in partitions
         ]
         reader = self.spark.read.schema(StructType.fromJson(current["schema"]))
         return reader.option("recursiveFileLookup", True).parquet(*folders)
 
     def partitions(self) -> set[str]:
-        return set((self._current() or {}).get("folders", {}))
+        return set(map(_partition_of, (self._current() or {}).get("folders", {})))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         return {partition for (partition,) in rows.select(self._partition).distinct().collect()}
@@ -64,24 +65,34 @@ class RestatedTable:
         record = self._changes().get(change)
         return set(self._storage.read_json(record)["touched"]) if record else None
 
-    def replace(self, rows: DataFrame, partitions: Collection[str], change: str) -> set[str]:
-        """Make `rows` the whole content of `partitions`, and of any new partitions that they fall in."""
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str], change: str, counted: bool = False, extend: bool = False
+    ) -> set[str]:
+        """Make `rows` the whole content of `partitions`, and of any new partitions that they fall in.
+
+        With `extend`, rows may also fall in other stored partitions, and are added to those without rewriting them.
+        With `counted`, each row has a number of `copies`, which are made only after the shuffle.
+        """
         touched = self.touched_by(change)
         if touched is not None:
             return touched
         edition = self._storage.new_folder(join(self.path, "data"))
         arranged = rows.select("*", self._partition).hint("rebalance", _PARTITION)
+        if counted:
+            arranged = repeat_rows(arranged)
         write_partitioned(arranged, _PARTITION, join(edition.path, "rows"))
         written = {
             name.removeprefix(f"{_PARTITION}="): join(edition.name, "rows", name)
             for name in self._storage.names(join(edition.path, "rows"))
         }
         earlier = (self._current() or {}).get("folders", {})
-        kept = {partition: folder for partition, folder in earlier.items() if partition not in partitions}
-        if kept.keys() & written.keys():
+        kept = {key: folder for key, folder in earlier.items() if _partition_of(key) not in partitions}
+        if kept.keys() & written.keys() and not extend:
             raise ValueError(f"rows fall in partitions that are not being replaced: {kept.keys() & written.keys()}")
         touched = {*partitions, *written}
-        record = {"schema": rows.schema.jsonValue(), "folders": {**kept, **written}, "touched": sorted(touched)}
+        written = {join(key, edition.name) if key in kept else key: folder for key, folder in written.items()}
+        schema = arranged.drop(_PARTITION).schema
+        record = {"schema": schema.jsonValue(), "folders": {**kept, **written}, "touched": sorted(touched)}
         self._storage.write_json(join(self.path, "changes", f"{len(self._changes()):08d}-{change}.json"), record)
         self._own_folders.update(dict.fromkeys(written.values(), edition))
         self._expire_own_folders()
@@ -135,3 +146,8 @@ class RestatedTable:
     def _current(self) -> dict | None:
         records = list(self._changes().values())
         return self._storage.read_json(records[-1]) if records else None
+
+
+def _partition_of(key: str) -> str:
+    """A partition's first folder is listed under its name, and each that extends it as `name/edition`."""
+    return key.partition("/")[0]

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import pytest
 
+from ordertrail.maintenance.jobs import funnel_restate_new_shops
 from ordertrail.plans import presets
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.schemas import BILLS, EVENTS, SHOPS
@@ -65,3 +66,18 @@ def test_a_small_increment_replaces_the_compressed_export_of_a_backfill(spark, t
     run_load(spark, plan, locations, ParquetFormat())
     assert {part.suffix for part in export.glob("part-*")} == {".csv"}
     assert read_csv_export(spark, str(export)).count() == 2
+
+
+def test_restating_moves_orders_and_rewrites_no_stored_row_without_one(spark, tmp_path):
+    unlisted = [event(action, "2026-02-09 09:00:00", shop="S2") for action in ("PDP", "ORDER")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        funnel_events=[*unlisted, *views(3), event("ORDER", "2026-02-09 11:00:00")],
+        shops=[shop("S1", "Alpha Deli")],
+        bills=[bill(f"SWYO{n}", shop_id="S2", restaurant_name="Beta Wok") for n in range(2)],
+    )
+    restated = funnel_restate_new_shops(spark, data_dir, str(tmp_path / "out"))
+    expected = [("PLP", "S1")] * 4 + [("PDP", "S2"), ("ORDER", "S2")] * 2
+    assert_same_rows(rows_of(restated.select("action", "shop_id")), expected)
+    ever_written = spark.read.parquet(str(tmp_path / "out" / "restated_funnel" / "data"), recursiveFileLookup=True)
+    assert ever_written.where("pos_order_id IS NULL").count() == 6
