@@ -16,6 +16,7 @@ from ordertrail.sinks.files import read_csv_export
 from ordertrail.sizing import SHUFFLE_PARTITIONS, TASK_BYTES_SETTING, bounded_tasks
 from ordertrail.sources.formats import ParquetFormat
 from ordertrail.sources.tables import read_table
+from ordertrail.streaming.ingest import ContinuousLoad
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import bill, event, land_parquet, shop, write_tables
 
@@ -81,3 +82,10 @@ def test_restating_moves_orders_and_rewrites_no_stored_row_without_one(spark, tm
     assert_same_rows(rows_of(restated.select("action", "shop_id")), expected)
     ever_written = spark.read.parquet(str(tmp_path / "out" / "restated_funnel" / "data"), recursiveFileLookup=True)
     assert ever_written.where("pos_order_id IS NULL").count() == 6
+
+
+def test_a_continuous_load_compresses_the_export_of_a_large_delivery(spark, tmp_path, locations):
+    job = ContinuousLoad(spark, locations.landing, str(tmp_path), replace(presets.INCREMENTAL, most_plain_rows=10))
+    job.catch_up()
+    assert job.read().count() == 82
+    assert_compressed_export(tmp_path / "export" / presets.FUNNEL, job.read())
