@@ -16,6 +16,7 @@ from ordertrail.sinks.files import read_csv_export
 from ordertrail.sizing import SHUFFLE_PARTITIONS, TASK_BYTES_SETTING, bounded_tasks
 from ordertrail.sources.formats import ParquetFormat
 from ordertrail.sources.tables import read_table
+from ordertrail.streaming.events import DistinctEvents
 from ordertrail.streaming.ingest import ContinuousLoad
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import bill, event, land_parquet, shop, write_tables
@@ -89,3 +90,20 @@ def test_a_continuous_load_compresses_the_export_of_a_large_delivery(spark, tmp_
     job.catch_up()
     assert job.read().count() == 82
     assert_compressed_export(tmp_path / "export" / presets.FUNNEL, job.read())
+
+
+def test_a_backlog_of_events_gets_as_many_state_partitions_as_it_needs(spark, tmp_path):
+    land_parquet(tmp_path / "landing", EVENTS, 1, views(1000) * 2)
+    (export,) = (tmp_path / "landing").iterdir()
+    job = DistinctEvents(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
+    with session_settings(spark, {TASK_BYTES_SETTING: str(export.stat().st_size // 4), SHUFFLE_PARTITIONS: "2"}):
+        job.catch_up()
+    assert len(list((tmp_path / "output" / "checkpoints" / job.name / "state" / "0").glob("[0-9]*"))) == 5
+    assert job.read().count() == 1000
+
+
+def test_a_catch_up_before_the_first_export_finds_nothing(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    job = DistinctEvents(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
+    job.catch_up()
+    assert job.read().count() == 0
