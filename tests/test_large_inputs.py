@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 
 from ordertrail.maintenance.jobs import funnel_restate_new_shops
+from ordertrail.operators.dedup import distinct_records
 from ordertrail.plans import presets
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.schemas import BILLS, EVENTS, SHOPS
@@ -107,3 +108,13 @@ def test_a_catch_up_before_the_first_export_finds_nothing(spark, tmp_path):
     job = DistinctEvents(spark, str(tmp_path / "landing"), str(tmp_path / "output"))
     job.catch_up()
     assert job.read().count() == 0
+
+
+def test_distinct_records_are_found_by_as_many_tasks_as_the_input_needs(spark, tmp_path):
+    events = read_table(spark, write_tables(tmp_path, funnel_events=views(3000) * 2), "funnel_events")
+    share = (tmp_path / "funnel_events.parquet").stat().st_size // 12
+    settings = {TASK_BYTES_SETTING: str(share), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        firsts = distinct_records(events)
+    assert len(firsts.inputFiles()) > 12
+    assert_same_rows(rows_of(firsts), rows_of(events.where("seq <= 3000")))
