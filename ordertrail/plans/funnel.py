@@ -17,7 +17,7 @@ from ordertrail.functions.times import date_and_time, parse_time
 from ordertrail.operators.cleaning import APP_ORDER_PREFIX, app_orders
 from ordertrail.operators.columns import in_bounded_runs, mask_unless, repeat_rows, select_renamed, with_computed_once
 from ordertrail.operators.dedup import keep_first
-from ordertrail.operators.joins import lookup_join, sampled_counts
+from ordertrail.operators.joins import lookup_join, rows_per_salt, sampled_counts
 from ordertrail.operators.shops import correct_store_names, pair_with_shops
 from ordertrail.plans.presets import FunnelRules, Grain
 from ordertrail.workspace import materialize
@@ -65,8 +65,12 @@ def build_funnel(
     else:
         # Both sides are distinct before the join, which leaves no repeats to remove after it.
         orders = orders_from_till_lines(orders, order_prefix)
-        distinct_events = located.select(*rules.event_columns).distinct()
-        rows = _with_details(distinct_events, _line_details(orders, rules), events).where(F.col("copies") > 0)
+        sent, details = located.select(*rules.event_columns), _line_details(orders, rules)
+        if _has_hot_event(events, rules):
+            rows = _with_details(sent.distinct(), details, events)
+        else:
+            rows = _with_details(sent, details, events, distinct=True)
+        rows = rows.where(F.col("copies") > 0)
     columns = [*rules.event_columns, *rules.order_columns]
     if rules.grain is Grain.ITEM:
         return rows.select(*columns)
@@ -150,11 +154,20 @@ def _line_details(lines: DataFrame, rules: FunnelRules) -> DataFrame:
     return masked.select(*_PAIRING_KEYS, *rules.order_columns, stays.cast("bigint").alias("copies")).distinct()
 
 
-def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame) -> DataFrame:
+def _has_hot_event(events: DataFrame, rules: FunnelRules) -> bool:
+    """Whether a sample shows an event with more copies than one task should get."""
+    identity = ["action", "date", "time", "customer_number"]
+    counts = sampled_counts(events, lambda sample: clean_events(sample, rules).select(*identity))
+    return not counts.where(F.col("count") > rows_per_salt(events.sparkSession)).isEmpty()
+
+
+def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame, distinct: bool = False) -> DataFrame:
     """Each event with each detail of its customer, and the `copies` of that pair. Without details it stays once.
 
     A customer is spread over tasks by the rows that they will yield, not only by their events. Those are
     estimated from a sample of `raw_events`, which spares parsing any time twice.
+
+    With `distinct`, equal events count as one.
     """
     details = materialize(details)
     for_order_event = is_action(ORDER).alias("for_order_event")
@@ -167,5 +180,5 @@ def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame)
         )
 
     keyed = events.select("*", for_order_event)
-    paired = lookup_join(keyed, details, _PAIRING_KEYS, "left", spread_by=events.columns, rows_per_key=rows_per_key)
+    paired = lookup_join(keyed, details, _PAIRING_KEYS, "left", events.columns, rows_per_key, distinct)
     return paired.fillna({"copies": 1})

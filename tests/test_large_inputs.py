@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import io
+import re
+from contextlib import redirect_stdout
 from dataclasses import replace
 
 import pytest
@@ -10,6 +13,7 @@ import pytest
 from ordertrail.maintenance.jobs import funnel_restate_new_shops
 from ordertrail.operators.dedup import distinct_records
 from ordertrail.plans import presets
+from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.schemas import BILLS, EVENTS, SHOPS
 from ordertrail.session import session_settings
@@ -20,7 +24,7 @@ from ordertrail.sources.tables import read_table
 from ordertrail.streaming.events import DistinctEvents
 from ordertrail.streaming.ingest import ContinuousLoad
 from tests.compare import assert_same_rows, rows_of
-from tests.rows import bill, event, land_parquet, shop, write_tables
+from tests.rows import bill, event, frame, land_parquet, shop, till_line, write_tables
 
 
 def views(count: int, day: str = "2026-02-09") -> list[dict]:
@@ -118,3 +122,26 @@ def test_distinct_records_are_found_by_as_many_tasks_as_the_input_needs(spark, t
         firsts = distinct_records(events)
     assert len(firsts.inputFiles()) > 12
     assert_same_rows(rows_of(firsts), rows_of(events.where("seq <= 3000")))
+
+
+def shuffles_by(column: str, rows) -> int:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return len(re.findall(rf"Exchange hashpartitioning\(.*\b{column}#", plan.getvalue()))
+
+
+def assert_events_take_one_shuffle_unless_hot(spark, rules, row_count: int) -> None:
+    shops = frame(spark, "shops", [shop("S1", "Alpha Deli")])
+    lines = frame(spark, "pos_lines", [till_line("SWYO1", "Tea"), till_line("SWYO1", "Bun")])
+    guest = [{**view, "customer_number": number} for view in views(30) for number in ("5550000", "5550000.0", None)]
+    sent = [{**row, "store_name": "Alpha Deli"} for row in (event("ORDER", "2026-02-09 11:00:00"), *guest)] * 2
+    usual, flooded = (
+        build_funnel(frame(spark, "funnel_events", rows), shops, lines, rules) for rows in (sent, sent + sent[:1] * 50)
+    )
+    assert (shuffles_by("time", usual), shuffles_by("time", flooded)) == (0, 1)
+    assert len(rows := rows_of(usual)) == row_count
+    assert_same_rows(rows, rows_of(flooded))
+
+
+def test_the_funnel_by_name_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
+    assert_events_take_one_shuffle_unless_hot(spark, presets.ORDER_FUNNEL_BY_NAME, 61)
