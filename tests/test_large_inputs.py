@@ -145,3 +145,7 @@ def assert_events_take_one_shuffle_unless_hot(spark, rules, row_count: int) -> N
 
 def test_the_funnel_by_name_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
     assert_events_take_one_shuffle_unless_hot(spark, presets.ORDER_FUNNEL_BY_NAME, 61)
+
+
+def test_the_funnel_by_id_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
+    assert_events_take_one_shuffle_unless_hot(spark, presets.ORDER_FUNNEL_BY_ID, 61)
