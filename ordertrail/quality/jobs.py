@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ordertrail.operators.columns import union_by_name
 from ordertrail.quality import bills, events, landing, ledger, loads, repairs, repeats, revenue
+from ordertrail.session import session_settings
 from ordertrail.sinks.files import publish
+from ordertrail.sizing import bounded_tasks
 from ordertrail.sources.tables import read_table, read_tables
 from ordertrail.workspace import output_folder
 
@@ -74,7 +76,8 @@ def export_repeats_report(spark: SparkSession, data_dir: str, output_dir: str |
     for source in ("funnel_events", "pos_lines", "bills"):
         rows = read_table(spark, data_dir, source)
         files = repeats.list_files(rows)
-        originals = publish(repeats.original_records(rows, files), output_dir, f"{source}_originals")
+        with session_settings(spark, bounded_tasks(rows)):
+            originals = publish(repeats.original_records(rows, files), output_dir, f"{source}_originals")
         reports.append(repeats.repeats_per_file(files, originals).select(F.lit(source).alias("source"), "*"))
     return union_by_name(reports)
 

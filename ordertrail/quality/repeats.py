@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertrail.operators.dedup import record_columns
-from ordertrail.operators.joins import lookup_join
+from ordertrail.operators.joins import lookup_join, rows_per_salt, sampled_counts
 from ordertrail.workspace import materialize
 
 
@@ -19,19 +19,25 @@ def original_records(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The first copy of each record, with the number of `copies_in_file` that its file holds.
 
     Files go by number meanwhile. With nothing but numbers to keep per record, neither aggregate has to sort.
+    Both share one shuffle. Only records with enough copies to flood a task are reduced before it.
     """
     record = record_columns(rows)
 
     def of_first_copy(*columns: str) -> list[Column]:
         return [F.min_by(name, "seq").alias(name) for name in ("seq", "landed_at", *columns)]
 
-    originals = (
-        lookup_join(rows, files, ["file_name"])
-        .groupBy(*record, "file_no")
-        .agg(*of_first_copy(), F.count("*").alias("copies_in_file"))
-        .groupBy(*record)
-        .agg(*of_first_copy("file_no", "copies_in_file"))
-    )
+    def once_per_file(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*record, "file_no").agg(*of_first_copy(), F.sum("copies_in_file").alias("copies_in_file"))
+
+    hashed = rows.withColumn("record_hash", F.xxhash64(*record))
+    copies = lookup_join(hashed, files, ["file_name"]).withColumn("copies_in_file", F.lit(1))
+    counts = sampled_counts(hashed.select("record_hash"))
+    hot_hashes = materialize(counts.where(F.col("count") > rows_per_salt(rows.sparkSession)).drop("count"))
+    if not hot_hashes.isEmpty():
+        hot = once_per_file(lookup_join(copies, hot_hashes, ["record_hash"], "left_semi"))
+        copies = hot.union(lookup_join(copies, hot_hashes, ["record_hash"], "left_anti").select(*hot.columns))
+    per_file = once_per_file(copies.repartition(*record))
+    originals = per_file.groupBy(*record).agg(*of_first_copy("file_no", "copies_in_file"))
     return lookup_join(originals, files, ["file_no"]).select(*rows.columns, "copies_in_file")
 
 

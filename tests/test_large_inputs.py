@@ -15,6 +15,7 @@ from ordertrail.operators.dedup import distinct_records
 from ordertrail.plans import presets
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.runner import Locations, read_loaded, run_load
+from ordertrail.quality import repeats
 from ordertrail.schemas import BILLS, EVENTS, SHOPS
 from ordertrail.session import session_settings
 from ordertrail.sinks.files import read_csv_export
@@ -149,3 +150,14 @@ def test_the_funnel_by_name_drops_repeats_in_the_shuffle_of_its_join(spark, as_i
 
 def test_the_funnel_by_id_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
     assert_events_take_one_shuffle_unless_hot(spark, presets.ORDER_FUNNEL_BY_ID, 61)
+
+
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (50, 2)])
+def test_only_hot_records_take_a_second_shuffle_to_find_their_original(spark, as_if_large, copies, shuffles):
+    repeated = event(None, None)
+    records = [{**repeated, "file_name": "b.csv"}] * copies + [{**repeated, "file_name": "a.csv"}] * 3 + views(2)
+    events = frame(spark, "funnel_events", records)
+    originals = repeats.original_records(events, repeats.list_files(events))
+    assert shuffles_by("event_ts", originals) == shuffles
+    expected = [(1, "b.csv", copies), (copies + 4, "export.csv", 1), (copies + 5, "export.csv", 1)]
+    assert_same_rows(rows_of(originals.select("seq", "file_name", "copies_in_file")), expected)
