@@ -115,13 +115,13 @@ def test_a_catch_up_before_the_first_export_finds_nothing(spark, tmp_path):
     assert job.read().count() == 0
 
 
-def test_distinct_records_are_found_by_as_many_tasks_as_the_input_needs(spark, tmp_path):
+def test_distinct_records_are_found_by_as_many_tasks_as_the_input_needs(spark, tmp_path, capsys):
     events = read_table(spark, write_tables(tmp_path, funnel_events=views(3000) * 2), "funnel_events")
     share = (tmp_path / "funnel_events.parquet").stat().st_size // 12
-    settings = {TASK_BYTES_SETTING: str(share), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+    with session_settings(spark, {TASK_BYTES_SETTING: str(share)}):
         firsts = distinct_records(events)
-    assert len(firsts.inputFiles()) > 12
+    firsts.explain()
+    assert ", 13), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(rows_of(firsts), rows_of(events.where("seq <= 3000")))
 
 
