@@ -161,3 +161,7 @@ def test_only_hot_records_take_a_second_shuffle_to_find_their_original(spark, as
     assert shuffles_by("event_ts", originals) == shuffles
     expected = [(1, "b.csv", copies), (copies + 4, "export.csv", 1), (copies + 5, "export.csv", 1)]
     assert_same_rows(rows_of(originals.select("seq", "file_name", "copies_in_file")), expected)
+
+
+def test_the_item_funnel_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
+    assert_events_take_one_shuffle_unless_hot(spark, presets.ITEM_FUNNEL, 62)
