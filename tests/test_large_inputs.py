@@ -16,7 +16,7 @@ from ordertrail.plans import presets
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.quality import repeats
-from ordertrail.schemas import BILLS, EVENTS, SHOPS
+from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS
 from ordertrail.session import session_settings
 from ordertrail.sinks.files import read_csv_export
 from ordertrail.sizing import SHUFFLE_PARTITIONS, TASK_BYTES_SETTING, bounded_tasks
@@ -26,6 +26,7 @@ from ordertrail.streaming.events import DistinctEvents
 from ordertrail.streaming.ingest import ContinuousLoad
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import bill, event, frame, land_parquet, shop, till_line, write_tables
+from tests.stops import Stopped, stopping_before
 
 
 def views(count: int, day: str = "2026-02-09") -> list[dict]:
@@ -165,3 +166,14 @@ def test_only_hot_records_take_a_second_shuffle_to_find_their_original(spark, as
 
 def test_the_item_funnel_drops_repeats_in_the_shuffle_of_its_join(spark, as_if_large):
     assert_events_take_one_shuffle_unless_hot(spark, presets.ITEM_FUNNEL, 62)
+
+
+def test_a_resumed_load_leaves_one_compressed_export_of_each_table(spark, tmp_path, locations):
+    land_parquet(tmp_path / "landing", POS, 1, [till_line(f"SWYO{n}", "Tea") for n in range(40)])
+    plan = replace(presets.THREE_TABLES_BY_ID, most_plain_rows=10)
+    with stopping_before("funnel_data.json"), pytest.raises(Stopped):
+        run_load(spark, plan, locations, ParquetFormat())
+    counts = run_load(spark, plan, locations, ParquetFormat()).counts
+    assert [counts[f"{table}_rows"] for table in plan.tables] == [43, 40, 40]
+    for table in plan.tables:
+        assert_compressed_export(tmp_path / "export" / table, read_loaded(spark, plan, locations.target, table))
