@@ -8,6 +8,7 @@ import re
 from contextlib import redirect_stdout
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from ordertrail.maintenance.jobs import funnel_restate_new_shops
@@ -177,3 +178,14 @@ def test_a_resumed_load_leaves_one_compressed_export_of_each_table(spark, tmp_pa
     assert [counts[f"{table}_rows"] for table in plan.tables] == [43, 40, 40]
     for table in plan.tables:
         assert_compressed_export(tmp_path / "export" / table, read_loaded(spark, plan, locations.target, table))
+
+
+def test_a_load_stores_the_rows_of_a_visit_together_and_compactly(spark, tmp_path, locations):
+    crowd = [{**view, "customer_number": f"555000{n % 3}"} for n, view in enumerate(views(30, "2026-02-10"))]
+    run_load(spark, presets.INCREMENTAL, locations, ParquetFormat())
+    land_parquet(tmp_path / "landing", EVENTS, 2, crowd)
+    run_load(spark, presets.INCREMENTAL, locations, ParquetFormat())
+    (part,) = map(pq.ParquetFile, tmp_path.glob("target/*/*/date=2026-02-10/part-*"))
+    stored = [(row["customer_number"], row["time"]) for row in part.read().to_pylist()]
+    assert stored == sorted((view["customer_number"], view["event_ts"][11:]) for view in crowd)
+    assert part.metadata.row_group(0).column(0).compression == "ZSTD"
