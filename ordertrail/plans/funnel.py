@@ -76,6 +76,8 @@ def build_funnel(
         return rows.select(*columns)
     attached = attach_orders(located, orders.select("order_seq", "customer_number", *rules.order_columns))
     if rules.grain is Grain.ORDER:
+        # Only attached rows have an order id. Saying so lets a filter for orders skip the join of all other events.
+        rows = mask_unless(rows, F.lit(False), ["pos_order_id"])
         return rows.select(*columns).unionByName(attached.select(*columns))
     all_rows = rows.select(*columns, "copies").union(attached.select(*columns, F.lit(1)))
     return in_bounded_runs(all_rows) if counted else repeat_rows(all_rows)

@@ -20,6 +20,7 @@ from ordertrail.quality import repeats
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS
 from ordertrail.session import session_settings
 from ordertrail.sinks.files import read_csv_export
+from ordertrail.sinks.layouts import ByOrder
 from ordertrail.sizing import SHUFFLE_PARTITIONS, TASK_BYTES_SETTING, bounded_tasks
 from ordertrail.sources.formats import ParquetFormat
 from ordertrail.sources.tables import read_table
@@ -189,3 +190,15 @@ def test_a_load_stores_the_rows_of_a_visit_together_and_compactly(spark, tmp_pat
     stored = [(row["customer_number"], row["time"]) for row in part.read().to_pylist()]
     assert stored == sorted((view["customer_number"], view["event_ts"][11:]) for view in crowd)
     assert part.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_the_orders_of_a_funnel_are_shuffled_into_their_buckets(spark, as_if_large):
+    events = frame(spark, "funnel_events", [*views(30), event("ORDER", "2026-02-09 11:00:00")])
+    lines = frame(spark, "pos_lines", [till_line("SWYO1", "Tea"), till_line("SWYO2", "Bun")])
+    funnel = build_funnel(events, frame(spark, "shops", [shop("S1", "Alpha Deli")]), lines, presets.ORDER_FUNNEL_BY_ID)
+    arranged = ByOrder("pos_order_id").arrange(funnel)
+    assert (shuffles_by("_together", arranged), shuffles_by("order_bucket", arranged)) == (0, 1)
+    assert shuffles_by("for_order_event", funnel.where("pos_order_id IS NOT NULL")) == 0
+    assert shuffles_by("for_order_event", arranged) == shuffles_by("for_order_event", funnel)
+    assert len(rows := rows_of(arranged.drop("order_bucket"))) == 32
+    assert_same_rows(rows, rows_of(funnel))
