@@ -20,6 +20,8 @@ from ordertrail.operators.dedup import keep_first
 from ordertrail.operators.joins import lookup_join, rows_per_salt, sampled_counts
 from ordertrail.operators.shops import correct_store_names, pair_with_shops
 from ordertrail.plans.presets import FunnelRules, Grain
+from ordertrail.session import session_settings
+from ordertrail.sizing import bounded_tasks
 from ordertrail.workspace import materialize
 
 _FROM_BILLS = {
@@ -171,7 +173,8 @@ def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame,
 
     With `distinct`, equal events count as one.
     """
-    details = materialize(details)
+    with session_settings(details.sparkSession, bounded_tasks(details)):
+        details = materialize(details)
     for_order_event = is_action(ORDER).alias("for_order_event")
 
     def rows_per_key() -> DataFrame:

@@ -26,6 +26,7 @@ from ordertrail.sources.formats import ParquetFormat
 from ordertrail.sources.tables import read_table
 from ordertrail.streaming.events import DistinctEvents
 from ordertrail.streaming.ingest import ContinuousLoad
+from ordertrail.workspace import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import bill, event, frame, land_parquet, shop, till_line, write_tables
 from tests.stops import Stopped, stopping_before
@@ -202,3 +203,24 @@ def test_only_the_orders_of_a_funnel_are_shuffled_into_their_buckets(spark, as_i
     assert shuffles_by("for_order_event", arranged) == shuffles_by("for_order_event", funnel)
     assert len(rows := rows_of(arranged.drop("order_bucket"))) == 32
     assert_same_rows(rows, rows_of(funnel))
+
+
+def test_the_details_of_till_lines_are_found_by_as_many_tasks_as_they_need(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(
+        tmp_path,
+        funnel_events=[event("ORDER", "2026-02-09 11:00:00")],
+        shops=[shop("S1", "Alpha Deli")],
+        pos_lines=[till_line(f"SWYO{n}", "Tea") for n in range(3000)],
+    )
+    tasks = []
+
+    def counting_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr("ordertrail.plans.funnel.materialize", counting_tasks)
+    inputs = [read_table(spark, data_dir, name) for name in ("funnel_events", "shops", "pos_lines")]
+    share = (tmp_path / "pos_lines.parquet").stat().st_size // 12
+    with session_settings(spark, {TASK_BYTES_SETTING: str(share), "spark.sql.adaptive.enabled": "false"}):
+        assert build_funnel(*inputs, presets.ITEM_FUNNEL).count() == 3000
+    assert tasks == [13]
