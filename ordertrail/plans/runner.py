@@ -145,10 +145,9 @@ class Load:
             return {}
         rows = after_mark(delivery.build(table), mark if table == FUNNEL else None)
         # The lost events are counted from the input, so that can go on while the table is written.
-        with ThreadPoolExecutor(1) as pool:
+        with session_settings(self.spark, bounded_tasks(rows)), ThreadPoolExecutor(1) as pool:
             lost = pool.submit(inheritable_thread_target(self.spark)(self._count_lost), delivery, table, mark)
-            with session_settings(self.spark, bounded_tasks(rows)):
-                appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
+            appended = self.target.append(table, rows, self.journal.load_id, self.plan.order_key(table))
             row_count = appended.stored.count()
             export_csv(appended.stored, join(self.locations.export, table), self.plan.compresses_export(row_count))
         counts = {

@@ -7,6 +7,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from dataclasses import replace
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ import pytest
 from ordertrail.maintenance.jobs import funnel_restate_new_shops
 from ordertrail.operators.dedup import distinct_records
 from ordertrail.plans import presets
+from ordertrail.plans.delivery import Delivery
 from ordertrail.plans.funnel import build_funnel
 from ordertrail.plans.runner import Locations, read_loaded, run_load
 from ordertrail.quality import repeats
@@ -224,3 +226,18 @@ def test_the_details_of_till_lines_are_found_by_as_many_tasks_as_they_need(spark
     with session_settings(spark, {TASK_BYTES_SETTING: str(share), "spark.sql.adaptive.enabled": "false"}):
         assert build_funnel(*inputs, presets.ITEM_FUNNEL).count() == 3000
     assert tasks == [13]
+
+
+def test_unlisted_events_are_counted_in_bounded_tasks_also_after_the_append(spark, locations, monkeypatch):
+    appended, task_bytes = Event(), []
+
+    def count_late(delivery):
+        assert appended.wait(300)
+        task_bytes.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return 0
+
+    monkeypatch.setattr(Delivery, "count_unlisted_events", count_late)
+    monkeypatch.setattr("ordertrail.plans.runner.export_csv", lambda *_: appended.set())
+    with session_settings(spark, {TASK_BYTES_SETTING: "50000"}):
+        run_load(spark, replace(presets.THREE_TABLES_BY_ID, side_tables=()), locations, ParquetFormat())
+    assert task_bytes == ["50000"]
