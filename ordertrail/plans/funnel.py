@@ -17,7 +17,7 @@ from ordertrail.functions.times import date_and_time, parse_time
 from ordertrail.operators.cleaning import APP_ORDER_PREFIX, app_orders
 from ordertrail.operators.columns import in_bounded_runs, mask_unless, repeat_rows, select_renamed, with_computed_once
 from ordertrail.operators.dedup import keep_first
-from ordertrail.operators.joins import lookup_join, rows_per_salt, sampled_counts
+from ordertrail.operators.joins import fits_broadcast, lookup_join, rows_per_salt, sampled_counts
 from ordertrail.operators.shops import correct_store_names, pair_with_shops
 from ordertrail.plans.presets import FunnelRules, Grain
 from ordertrail.session import session_settings
@@ -63,11 +63,17 @@ def build_funnel(
     located = locate_events(clean_events(events, rules), shops, rules, aliases)
     if rules.grain is Grain.BILL:
         orders = orders_from_bills(orders)
-        rows = _with_details(located, _bill_details(orders, rules), events)
+        details = _stored(_bill_details(orders, rules))
+        if fits_broadcast(details):
+            rows = _with_details(located, details, events)
+        else:
+            # Only the ORDER events are needed again below. Storing them spares a third pass over all events.
+            browsing, located = located.where(~is_action(ORDER)), _stored(located.where(is_action(ORDER)))
+            rows = _with_many_bills(located, browsing, details, events)
     else:
         # Both sides are distinct before the join, which leaves no repeats to remove after it.
         orders = orders_from_till_lines(orders, order_prefix)
-        sent, details = located.select(*rules.event_columns), _line_details(orders, rules)
+        sent, details = located.select(*rules.event_columns), _stored(_line_details(orders, rules))
         if _has_hot_event(events, rules):
             rows = _with_details(sent.distinct(), details, events)
         else:
@@ -82,7 +88,7 @@ def build_funnel(
         rows = mask_unless(rows, F.lit(False), ["pos_order_id"])
         return rows.select(*columns).unionByName(attached.select(*columns))
     all_rows = rows.select(*columns, "copies").union(attached.select(*columns, F.lit(1)))
-    return in_bounded_runs(all_rows) if counted else repeat_rows(all_rows)
+    return in_bounded_runs(_visits_together(all_rows)) if counted else repeat_rows(all_rows)
 
 
 def clean_events(events: DataFrame, rules: FunnelRules) -> DataFrame:
@@ -165,25 +171,52 @@ def _has_hot_event(events: DataFrame, rules: FunnelRules) -> bool:
     return not counts.where(F.col("count") > rows_per_salt(events.sparkSession)).isEmpty()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """`materialize` in tasks of bounded size."""
+    with session_settings(rows.sparkSession, bounded_tasks(rows)):
+        return materialize(rows)
+
+
+def _visits_together(rows: DataFrame) -> DataFrame:
+    """Put each task's rows of one shop and customer side by side, where a shuffle compresses what they share.
+
+    Both are hashed into one number, which Spark sorts without comparing rows.
+    """
+    shop, customer = (F.hash(name).cast("bigint") for name in ("store_name", "customer_number"))
+    return rows.sortWithinPartitions(F.shiftleft(shop, 32).bitwiseOR(customer.bitwiseAND(0xFFFFFFFF)))
+
+
+def _with_many_bills(ordering: DataFrame, browsing: DataFrame, details: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """`_with_details` for the ORDER events and for all others, where the bills' details are too many to broadcast.
+
+    The others, which are most, need only their customer's number of bills, and stay once with one bill as with none.
+    A count per returning customer is a far smaller lookup, and while that can be broadcast they are not shuffled.
+    """
+    for_order_event, is_order = F.col("for_order_event"), is_action(ORDER)
+    returning = details.where(~for_order_event & (F.col("copies") > 1)).select("customer_number", "copies")
+    with_details = _with_details(ordering, details.where(for_order_event), raw_events.where(is_order))
+    with_counts = _with_details(browsing, _stored(returning), raw_events.where(~is_order))
+    return with_details.unionByName(with_counts, allowMissingColumns=True)
+
+
 def _with_details(events: DataFrame, details: DataFrame, raw_events: DataFrame, distinct: bool = False) -> DataFrame:
     """Each event with each detail of its customer, and the `copies` of that pair. Without details it stays once.
 
     A customer is spread over tasks by the rows that they will yield, not only by their events. Those are
     estimated from a sample of `raw_events`, which spares parsing any time twice.
 
-    With `distinct`, equal events count as one.
+    Details that have a `for_order_event` meet only that kind of event. With `distinct`, equal events count as one.
     """
-    with session_settings(details.sparkSession, bounded_tasks(details)):
-        details = materialize(details)
+    keys = [name for name in _PAIRING_KEYS if name in details.columns]
     for_order_event = is_action(ORDER).alias("for_order_event")
 
     def rows_per_key() -> DataFrame:
         return (
             sampled_counts(raw_events.select(clean_phone("customer_number").alias("customer_number"), for_order_event))
-            .join(details.groupBy(*_PAIRING_KEYS).agg(F.sum("copies").alias("copies")), _PAIRING_KEYS, "left")
+            .join(details.groupBy(*keys).agg(F.sum("copies").alias("copies")), keys, "left")
             .withColumn("count", F.col("count") * F.greatest("copies", F.lit(1)))
         )
 
     keyed = events.select("*", for_order_event)
-    paired = lookup_join(keyed, details, _PAIRING_KEYS, "left", events.columns, rows_per_key, distinct)
+    paired = lookup_join(keyed, details, keys, "left", events.columns, rows_per_key, distinct)
     return paired.fillna({"copies": 1})

@@ -7,6 +7,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from dataclasses import replace
+from itertools import groupby
 from threading import Event
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ import pytest
 
 from ordertrail.maintenance.jobs import funnel_restate_new_shops
 from ordertrail.operators.dedup import distinct_records
+from ordertrail.operators.joins import BROADCAST_BYTES_SETTING
 from ordertrail.plans import presets
 from ordertrail.plans.delivery import Delivery
 from ordertrail.plans.funnel import build_funnel
@@ -22,7 +24,7 @@ from ordertrail.quality import repeats
 from ordertrail.schemas import BILLS, EVENTS, POS, SHOPS
 from ordertrail.session import session_settings
 from ordertrail.sinks.files import read_csv_export
-from ordertrail.sinks.layouts import ByOrder
+from ordertrail.sinks.layouts import ByDate, ByOrder
 from ordertrail.sizing import SHUFFLE_PARTITIONS, TASK_BYTES_SETTING, bounded_tasks
 from ordertrail.sources.formats import ParquetFormat
 from ordertrail.sources.tables import read_table
@@ -241,3 +243,37 @@ def test_unlisted_events_are_counted_in_bounded_tasks_also_after_the_append(spar
     with session_settings(spark, {TASK_BYTES_SETTING: "50000"}):
         run_load(spark, replace(presets.THREE_TABLES_BY_ID, side_tables=()), locations, ParquetFormat())
     assert task_bytes == ["50000"]
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled_joins"), [(1000, 1), (0, 2)])
+def test_browsing_events_are_shuffled_only_if_the_returning_customers_are_too_many(
+    spark, tmp_path, capsys, broadcast_bytes, shuffled_joins
+):
+    numbers = ("5550001", "5550002", "5559999", None)
+    sent = [event(action, "2026-02-09 11:00:00", number) for action in ("PLP", None, "ORDER") for number in numbers]
+    data_dir = write_tables(
+        tmp_path,
+        funnel_events=sent * 2,
+        shops=[shop("S1", "Alpha Deli")],
+        bills=[*(bill(f"SWYO{n}", f"555{n:04d}") for n in range(200)), *[bill(None, customer_name="Ann")] * 2],
+    )
+    inputs = [read_table(spark, data_dir, name) for name in ("funnel_events", "shops", "bills")]
+    limits = {BROADCAST_BYTES_SETTING: str(broadcast_bytes), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        funnel = build_funnel(*inputs, presets.BILL_FUNNEL)
+        funnel.explain()
+        joins = re.findall(r"(\w+Join) \[customer_number#.*LeftOuter", capsys.readouterr().out)
+        assert len(rows := rows_of(funnel)) == 34
+    assert joins == ["SortMergeJoin"] * shuffled_joins + ["BroadcastHashJoin"] * (2 - shuffled_joins)
+    assert_same_rows(rows, rows_of(build_funnel(*inputs, presets.BILL_FUNNEL)))
+
+
+def test_the_rows_of_a_visit_enter_the_shuffle_of_a_load_side_by_side(spark, tmp_path, capsys):
+    crowd = [{**view, "customer_number": f"555000{n % 3}", "shop_id": f"S{n % 2}"} for n, view in enumerate(views(60))]
+    data_dir = write_tables(tmp_path, funnel_events=crowd, shops=[shop("S0", "Alpha Deli"), shop("S1", "Beta Wok")])
+    inputs = [read_table(spark, data_dir, name) for name in ("funnel_events", "shops", "bills")]
+    counted = build_funnel(*inputs, presets.BILL_FUNNEL, counted=True)
+    visits = groupby(counted.collect(), lambda row: (row.store_name, row.customer_number))
+    assert [len(list(rows)) for _, rows in visits] == [10] * 6
+    ByDate().arrange(counted).explain()
+    assert re.search(r"REBALANCE_PARTITIONS_BY_COL.* Sort \[\(shiftleft", capsys.readouterr().out, re.DOTALL)
